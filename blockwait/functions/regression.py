@@ -4,9 +4,9 @@ With a single standardised feature, coordinate descent ends after one soft-thres
 Tibshirani, 2010, "Regularization Paths for Generalized Linear Models via Coordinate Descent"). A fit therefore needs
 only a few moments of the data, so one aggregation can fit millions of models and a stream can keep a fit up to date.
 
-Moments are a struct of ``count``, ``mean_x``, ``mean_y``, the population statistics ``var_x``, ``var_y`` and
-``cov``, and the extremes ``min_x``, ``max_x``, ``min_y`` and ``max_y``. A line is a struct of ``slope`` and
-``intercept``.
+Moments are a struct of ``count``, ``mean_x``, ``mean_y`` and the population statistics ``var_x``, ``var_y`` and
+``cov``; the variance of a constant is exactly 0. A line is a struct of ``slope`` and ``intercept``. Arguments that are
+text name columns.
 """
 
 from __future__ import annotations
@@ -31,32 +31,40 @@ def array_sum(values: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
 
-def moments(x: Column, y: Column) -> Column:
+def moments(x: str, y: str) -> Column:
     """The aggregate that gives the moments of a group's rows."""
-    return named_struct(
-        count=F.count(x),
-        mean_x=F.avg(x),
-        mean_y=F.avg(y),
-        var_x=F.var_pop(x),
-        var_y=F.var_pop(y),
-        cov=F.covar_pop(x, y),
-        min_x=F.min(x),
-        max_x=F.max(x),
-        min_y=F.min(y),
-        max_y=F.max(y),
-    )
-
-
-def fit_line(data: Column, strength: Column | float = STRENGTH, mixing: Column | float = MIXING) -> Column:
+    # Rounding can move a constant's mean and give it a tiny variance, so the extremes decide what is constant.
+    return F.expr(f"""named_struct(
+        'count', count({x}),
+        'mean_x', if(min({x}) < max({x}), avg({x}), min({x})),
+        'mean_y', if(min({y}) < max({y}), avg({y}), min({y})),
+        'var_x', if(min({x}) < max({x}), var_pop({x}), 0),
+        'var_y', if(min({y}) < max({y}), var_pop({y}), 0),
+        'cov', covar_pop({x}, {y}))""")
+
+
+def array_moments(points: str, x: str, y: str) -> Column:
+    """The moments of a non-empty array of structs with the fields ``x`` and ``y``, by Welford's updates."""
+    dx, dy, count = f"(p.{x} - m.mean_x)", f"(p.{y} - m.mean_y)", "(m.count + 1)"
+    return F.expr(f"""aggregate(
+        {points},
+        named_struct('count', 0L, 'mean_x', 0D, 'mean_y', 0D, 'var_x', 0D, 'var_y', 0D, 'cov', 0D),
+        (m, p) -> named_struct(
+            'count', {count}, 'mean_x', m.mean_x + {dx} / {count}, 'mean_y', m.mean_y + {dy} / {count},
+            'var_x', (m.var_x + {dx} * {dx} / {count}) * m.count / {count},
+            'var_y', (m.var_y + {dy} * {dy} / {count}) * m.count / {count},
+            'cov', (m.cov + {dx} * {dy} / {count}) * m.count / {count}))""")
+
+
+def fit_line(data: str, strength: str | float = STRENGTH, mixing: str | float = MIXING) -> Column:
     """The elastic-net line through data with the given moments. It is flat if x or y is constant."""
-    strength, mixing = F.lit(strength), F.lit(mixing)
-    sd_x, sd_y = F.sqrt(data["var_x"]), F.sqrt(data["var_y"])
-    # Rounding can leave a constant with a tiny variance, so the extremes have a say too.
-    varies = (data["min_x"] < data["max_x"]) & (data["min_y"] < data["max_y"]) & (sd_x > 0) & (sd_y > 0)
-    pull = data["cov"] / sd_x
-    shrunk = F.signum(pull) * (F.abs(pull) - strength * mixing) / (sd_x * (1 + strength * (1 - mixing) / sd_y))
-    slope = F.when(varies & (F.abs(pull) > strength * mixing), shrunk).otherwise(0.0)
-    return named_struct(slope=slope, intercept=data["mean_y"] - slope * data["mean_x"])
+    lasso, ridge = f"double({strength}) * {mixing}", f"double({strength}) * (1 - {mixing})"
+    pull = f"try_divide(abs({data}.cov), sqrt({data}.var_x))"
+    slope = f"""case
+        when {data}.var_x <= 0 or {data}.var_y <= 0 or {pull} <= {lasso} then 0
+        else signum({data}.cov) * ({pull} - {lasso}) / (sqrt({data}.var_x) * (1 + {ridge} / sqrt({data}.var_y)))
+    end"""
+    return F.expr(f"named_struct('slope', {slope}, 'intercept', {data}.mean_y - {slope} * {data}.mean_x)")
 
 
 def predict(line: Column, x: Column) -> Column:

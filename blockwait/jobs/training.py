@@ -18,6 +18,11 @@ from blockwait.sources.storage import Location
 log = logging.getLogger(__name__)
 
 _SET_ASIDE = f"{GAS_SNAPSHOTS}, health string, unusable_positions array<int>"
+_PREVIEW_ROWS = 100
+
+
+class DamagedTables(ValueError):
+    """Strict training met a payload or an element that it can't use."""
 
 
 def set_aside(folder: Location) -> BatchFolder:
@@ -25,10 +30,11 @@ def set_aside(folder: Location) -> BatchFolder:
     return BatchFolder(folder / "set_aside", _SET_ASIDE)
 
 
-def train(snapshots: DataFrame, folder: Location) -> DataFrame:
+def train(snapshots: DataFrame, folder: Location, strict: bool = False, preview: bool = False) -> DataFrame:
     """Fit the wait model on all usable entries, save it as a new version in ``folder`` and return its metrics.
 
-    Payloads are parsed once. Raises :class:`NothingToTrainOn` if there is no usable entry.
+    Raises :class:`NothingToTrainOn` if there is no usable entry and, if ``strict``, :class:`DamagedTables` if anything
+    had to be set aside. With ``preview`` the first entries are printed.
     """
     positions = F.transform("elements", lambda element, position: F.when(~is_usable(element), position))
     parsed = materialize(
@@ -43,7 +49,11 @@ def train(snapshots: DataFrame, folder: Location) -> DataFrame:
     )
     label = new_label()
     set_aside(folder).append(parsed.where(F.col("health") != "ok"), label)
+    if strict and (damaged := set_aside(folder).read([label]).count()):
+        raise DamagedTables(f"{damaged} gas-price table(s) can't be used in full; see {set_aside(folder).location}.")
     entries = explode_entries(parsed.select("entries"))
+    if preview:
+        entries.show(_PREVIEW_ROWS, truncate=False)
     model = fit(entries)
     ModelStore(folder).save(model, label)
     log.info("Saved %s as version %s in %s", model, label, folder)

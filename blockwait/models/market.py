@@ -25,6 +25,9 @@ _TABLE_MEMORY = 72
 
 # The premium, a difference of log prices, enters the models as a broken line with these corners.
 _PREMIUM_CORNERS = (-1.2, -0.8, -0.4, 0.0, 0.4, 0.8)
+
+# Limits that keep a freak bid or table from swaying the features.
+_MAX_GWEI = 5000
 _MAX_DISAGREEMENT = 0.5
 
 
@@ -59,11 +62,13 @@ def _market_by_slot(bids: DataFrame, snapshots: DataFrame) -> DataFrame:
     return looked_back.where((F.col("stretch") == stretch) & F.col("bids").isNotNull()).select("slot", *levels)
 
 
-def with_market_features(outcomes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the array ``features`` to stored rows that have ``first_seen`` and ``gwei``."""
-    bids = outcomes.withColumns(
-        {"slot": slot_number("first_seen", SLOT_SECONDS), "log_price": F.log1p(F.least("gwei", F.lit(5000)))}
-    )
+def _as_bids(rows: DataFrame) -> DataFrame:
+    log_price = F.log1p(F.least("gwei", F.lit(_MAX_GWEI)))
+    return rows.withColumns({"slot": slot_number("first_seen", SLOT_SECONDS), "log_price": log_price})
+
+
+def with_market_features(rows: DataFrame, announced: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add the array ``features``. Both ``rows`` and all ``announced`` transactions have ``first_seen`` and ``gwei``."""
     bid_level, table_level = F.col("bid_level"), F.col("table_level")
     going_price = F.coalesce(table_level, bid_level, "log_price")
     premium = F.col("log_price") - going_price
@@ -71,5 +76,5 @@ def with_market_features(outcomes: DataFrame, snapshots: DataFrame) -> DataFrame
         *(_clip(premium, low, high) - low for low, high in pairwise(_PREMIUM_CORNERS)),
         _clip(F.coalesce(bid_level - table_level, F.lit(0.0)), -_MAX_DISAGREEMENT, _MAX_DISAGREEMENT),
     )
-    in_market = look_up(bids, _market_by_slot(bids, snapshots), ["slot"])
-    return in_market.select(*outcomes.columns, features.alias("features"))
+    in_market = look_up(_as_bids(rows), _market_by_slot(_as_bids(announced), snapshots), ["slot"])
+    return in_market.select(*rows.columns, features.alias("features"))

@@ -7,12 +7,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwait.functions.regression import MIXING, STRENGTH, array_sum, fit_line, moments, named_struct, predict
-from blockwait.operators.gas_tables import FETCH_ORDER
+from blockwait.functions.regression import MIXING, STRENGTH, array_moments, array_sum, fit_line, moments, predict
+from blockwait.operators.gas_tables import FETCH_ORDER, training_entries
 from blockwait.operators.parsing import with_computed_once
 from blockwait.sources.folders import new_label
 from blockwait.sources.storage import Location
 
+_LIKELY_TABLES = 16
+
 
 class NothingToTrainOn(ValueError):
     """No gas-price table has a usable entry."""
@@ -64,13 +66,13 @@ class ModelStore:
 
 def entry_moments() -> Column:
     """The aggregate that sums up training entries, as a column named ``moments``."""
-    return moments(F.col("gasprice"), F.col("expected_time")).alias("moments")
+    return moments("gasprice", "expected_time").alias("moments")
 
 
 def fit(entries: DataFrame, strength: float = STRENGTH, mixing: float = MIXING) -> WaitModel:
     """Fit ``expected_time`` on ``gasprice`` in one pass over the entries."""
     summary = entries.agg(entry_moments()).where("moments.count > 0")
-    lines = summary.select(fit_line(F.col("moments"), strength, mixing).alias("line")).collect()
+    lines = summary.select(fit_line("moments", strength, mixing).alias("line")).collect()
     if not lines:
         raise NothingToTrainOn()
     return WaitModel(**lines[0].line.asDict())
@@ -94,33 +96,26 @@ def evaluate(model: WaitModel, entries: DataFrame) -> DataFrame:
 
 def fit_each_table(tables: DataFrame) -> DataFrame:
     """Add the ``moments`` and the ``line`` of each row's own array of ``entries``. Nothing is shuffled."""
-    entries, size = F.col("entries"), F.size("entries")
-    prices, times = entries["gasprice"], entries["expected_time"]
-    means = named_struct(x=array_sum(prices, lambda x: x) / size, y=array_sum(times, lambda y: y) / size)
-    mean_x, mean_y = F.col("means.x"), F.col("means.y")
-    own_moments = named_struct(
-        count=size.cast("bigint"),
-        mean_x=mean_x,
-        mean_y=mean_y,
-        var_x=array_sum(prices, lambda x: F.pow(x - mean_x, 2)) / size,
-        var_y=array_sum(times, lambda y: F.pow(y - mean_y, 2)) / size,
-        cov=array_sum(entries, lambda entry: (entry["gasprice"] - mean_x) * (entry["expected_time"] - mean_y)) / size,
-        min_x=F.array_min(prices),
-        max_x=F.array_max(prices),
-        min_y=F.array_min(times),
-        max_y=F.array_max(times),
-    )
-    summarized = with_computed_once(with_computed_once(tables, "means", means), "moments", own_moments)
-    return summarized.withColumn("line", fit_line(F.col("moments"))).drop("means")
+    summarized = with_computed_once(tables, "moments", array_moments("entries", "gasprice", "expected_time"))
+    return summarized.withColumn("line", fit_line("moments"))
 
 
-def fit_first_and_last(tables: DataFrame) -> list[tuple[int, WaitModel]]:
-    """The ``snapshot_id`` and own model of the table fetched first and of that fetched last."""
-    fitted = F.struct(*FETCH_ORDER, "line")
-    ends = fit_each_table(tables).agg(*(end(fitted).dropFields("fetched_at") for end in (F.min, F.max))).first()
-    if ends[0] is None:
-        raise NothingToTrainOn()
-    return [(end.snapshot_id, WaitModel(**end.line.asDict())) for end in ends]
+def table_lines(snapshots: DataFrame) -> DataFrame:
+    """``fetched_at``, ``snapshot_id`` and the own ``line`` of each snapshot that has an entry."""
+    summaries = training_entries(snapshots).groupBy(*FETCH_ORDER).agg(entry_moments())
+    return summaries.select(*FETCH_ORDER, fit_line("moments").alias("line"))
+
+
+def fit_single_table(snapshots: DataFrame, newest: bool = True) -> tuple[int, WaitModel]:
+    """The ``snapshot_id`` and own model of the newest, or else the oldest, snapshot that has an entry.
+
+    It is nearly always among the first few, so the others are parsed only if it isn't.
+    """
+    order = [F.desc(column) if newest else F.asc(column) for column in FETCH_ORDER]
+    for candidates in (snapshots.orderBy(*order).limit(_LIKELY_TABLES), snapshots):
+        if found := table_lines(candidates).orderBy(*order).first():
+            return found.snapshot_id, WaitModel(**found.line.asDict())
+    raise NothingToTrainOn()
 
 
 def error_sum(power: int) -> Column:

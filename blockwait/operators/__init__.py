@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Building a large column expression takes hundreds of calls into the JVM, so those that many jobs share are cached.
+"""

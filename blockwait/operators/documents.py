@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def utc_text(instant: Column) -> Column:
     return F.get_json_object(F.to_json(F.struct(instant.alias("at")), options), "$.at")
 
 
-def document_members(clock: Column | None = None) -> list[Column]:
+def document_members(clock: datetime | None = None) -> list[Column]:
     """The members of a scored transaction's document, in order, stamped with ``clock`` or the current time."""
     vector = F.struct(F.lit(_DENSE_VECTOR).alias("type"), F.array(F.col("gwei").cast("double")).alias("values"))
     return [
@@ -25,7 +27,7 @@ def document_members(clock: Column | None = None) -> list[Column]:
         F.col("ether").alias("value"),
         vector.alias("gas_price"),
         F.col("expected_time"),
-        utc_text(F.current_timestamp() if clock is None else clock).alias("timestamp"),
+        utc_text(F.current_timestamp() if clock is None else F.lit(clock)).alias("timestamp"),
     ]
 
 
@@ -34,7 +36,7 @@ def document_id() -> Column:
     return F.concat_ws("-", "topic_partition", "msg_offset").alias("document_id")
 
 
-def document_text(clock: Column | None = None) -> Column:
+def document_text(clock: datetime | None = None) -> Column:
     """A scored transaction's document as one line of JSON, without its null members."""
     return F.to_json(F.struct(*document_members(clock)), {"ignoreNullFields": "true"})
 

@@ -6,6 +6,8 @@ The node *announces* the hash of each pending transaction in a notification. Ask
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,30 +35,34 @@ def describe_frames(frames: DataFrame) -> DataFrame:
     * ``error_code``, ``error_message``: of an error, where they have the right types.
     """
     fields = ",".join(f"{name}:variant" for name in _CLASS_BY_MEMBER)
-    envelope, frame_class = F.col("envelope"), F.col("frame_class")
-    classes = F.when(envelope.isNull(), "malformed")
+    parsed = with_parsed_json(frames, "envelope", "frame", f"struct<{fields}>")
+    return parsed.withColumn("frame_class", _frame_class()).select("*", *_contents()).drop("envelope")
+
+
+@cache
+def _frame_class() -> Column:
+    classes = F.when(F.col("envelope").isNull(), "malformed")
     for name, label in _CLASS_BY_MEMBER.items():
-        classes = classes.when(envelope[name].isNotNull(), label)
-    classified = with_parsed_json(frames, "envelope", F.col("frame"), f"struct<{fields}>").withColumn(
-        "frame_class", classes.otherwise("other")
-    )
+        classes = classes.when(F.col("envelope")[name].isNotNull(), label)
+    return classes.otherwise("other")
+
 
-    error, params, result = (envelope[name] for name in _CLASS_BY_MEMBER)
-    is_result = frame_class == "result"
+@cache
+def _contents() -> tuple[Column, ...]:
+    error, params, result = (F.col("envelope")[name] for name in _CLASS_BY_MEMBER)
+    is_notification, is_result = F.col("frame_class") == "notification", F.col("frame_class") == "result"
     is_reply = is_result & is_object(result)
-    return classified.withColumns(
-        {
-            "payload_type": json_type(F.coalesce(error, params, result)),
-            "announced_hash": F.when(frame_class == "notification", string_value(member(params, "result"))),
-            "is_reply": is_reply,
-            "reply_hash": F.when(is_result, string_value(member(result, "hash"))),
-            "reply_block_hash": F.when(is_result, string_value(member(result, "blockHash"))),
-            "reply_text": F.when(is_reply, F.from_json("frame", "result string")["result"]),
-            "is_miss": is_result & F.is_variant_null(result),
-            "error_code": int_value(member(error, "code")),
-            "error_message": string_value(member(error, "message")),
-        }
-    ).drop("envelope")
+    return (
+        json_type(F.coalesce(error, params, result)).alias("payload_type"),
+        F.when(is_notification, string_value(member(params, "result"))).alias("announced_hash"),
+        is_reply.alias("is_reply"),
+        F.when(is_result, string_value(member(result, "hash"))).alias("reply_hash"),
+        F.when(is_result, string_value(member(result, "blockHash"))).alias("reply_block_hash"),
+        F.when(is_reply, F.from_json("frame", "result string")["result"]).alias("reply_text"),
+        (is_result & F.is_variant_null(result)).alias("is_miss"),
+        int_value(member(error, "code")).alias("error_code"),
+        string_value(member(error, "message")).alias("error_message"),
+    )
 
 
 def _frames_that_may_have(frames: DataFrame, name: str) -> DataFrame:

@@ -5,6 +5,8 @@ The provider doesn't state the unit of ``expectedTime``; every ``expected_time``
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,22 @@ def _numbers(element: Column) -> Column:
     )
 
 
+@cache
+def _all_numbers() -> Column:
+    return F.transform("elements", _numbers)
+
+
+@cache
+def _own_numbers() -> Column:
+    return _numbers(F.col("element"))
+
+
+def _with_raw_elements(snapshots: DataFrame) -> DataFrame:
+    # By way of a variant, an element that is no object becomes null without spoiling its neighbours.
+    members = F.col("elements").try_cast("array<struct<gasprice:string,expectedTime:string>>")
+    return with_parsed_json(snapshots, "elements", "payload", "variant").withColumn("elements", members)
+
+
 def is_usable(element: Column) -> Column:
     """Whether an element has both of its numbers, which makes it an *entry* that can be trained on."""
     return element["gasprice"].isNotNull() & element["expected_time"].isNotNull()
@@ -32,9 +50,7 @@ def with_elements(snapshots: DataFrame) -> DataFrame:
 
     Each element has ``gasprice`` and ``expected_time``, null unless that member is a finite number, quoted or not.
     """
-    members = F.col("elements").try_cast("array<struct<gasprice:string,expectedTime:string>>")
-    parsed = with_parsed_json(snapshots, "elements", F.col("payload"), "variant")
-    return with_computed_once(parsed, "elements", F.transform(members, _numbers))
+    return with_computed_once(_with_raw_elements(snapshots), "elements", _all_numbers())
 
 
 def usable_tables(snapshots: DataFrame) -> DataFrame:
@@ -50,7 +66,8 @@ def explode_entries(tables: DataFrame) -> DataFrame:
 
 def training_entries(snapshots: DataFrame) -> DataFrame:
     """The entries of all snapshots, repeats kept."""
-    return explode_entries(usable_tables(snapshots))
+    elements = _with_raw_elements(snapshots).select(*FETCH_ORDER, F.explode_outer("elements").alias("element"))
+    return with_computed_once(elements, "element", _own_numbers()).select(*FETCH_ORDER, "element.*").dropna()
 
 
 def health() -> Column:

@@ -68,7 +68,8 @@ def salted_join(
     if hot:
         fan_out = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
         copies = F.coalesce(F.try_element_at(fan_out, slot), F.lit(1))
-        stored = stored.withColumn("_salt", F.pmod(F.hash(*stored.columns), copies))
+        # A stored row keeps its partition, so a retried task salts it alike, and equal rows still spread out.
+        stored = stored.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *stored.columns), copies))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         on = [*on, "_salt"]
     theirs = {key: f"_table_{key}" for key in on}

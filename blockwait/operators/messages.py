@@ -6,6 +6,7 @@ Members are read by their exact names, so extra, missing and reordered members d
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +20,21 @@ POSITION = ("topic_partition", "msg_offset")
 SEND_ORDER = ("sent_at", *POSITION)
 
 
-def message_text() -> Column:
-    """The message's value as text. Its key is never used."""
-    return F.col("msg_value").cast("string")
-
-
 def with_raw_members(messages: DataFrame, columns: Iterable[str] = TRANSACTION_MEMBERS) -> DataFrame:
     """Add ``malformed`` and the given transaction columns, unchecked; a member that is no string gives its JSON."""
     members = {column: TRANSACTION_MEMBERS[column] for column in columns}
     fields = ",".join(f"`{name}`:string" for name in members.values())
-    body = F.col("body")
-    values = {"malformed": body.isNull(), **{column: body[name] for column, name in members.items()}}
-    return with_parsed_json(messages, "body", message_text(), f"struct<{fields}>").withColumns(values).drop("body")
+    values = (f"body.`{name}` as {column}" for column, name in members.items())
+    parsed = with_parsed_json(messages, "body", "msg_value", f"struct<{fields}>")
+    return parsed.selectExpr("*", "body is null as malformed", *values).drop("body")
 
 
+@cache
 def _only_if_string(column: str) -> Column:
     # No other JSON value begins with 0x, so the message is parsed again only for unusual text.
     raw, name = F.col(column), TRANSACTION_MEMBERS[column]
-    is_string = F.schema_of_variant(F.from_json(message_text(), f"`{name}` variant")[name]) == "STRING"
-    return F.when(raw.isNull() | raw.startswith("0x"), raw).when(is_string, raw)
+    typed = F.from_json(F.col("msg_value").cast("string"), f"`{name}` variant")[name]
+    return F.when(raw.isNull() | raw.startswith("0x"), raw).when(F.schema_of_variant(typed) == "STRING", raw)
 
 
 def message_hashes(messages: DataFrame) -> DataFrame:
@@ -46,6 +43,7 @@ def message_hashes(messages: DataFrame) -> DataFrame:
     return rows.where(F.col("tx_hash").isNotNull()).select("tx_hash", "sent_at")
 
 
+@cache
 def _rejection_reason() -> Column:
     price, value = F.col("gas_price"), F.col("tx_value")
     price_fault = F.when(quantities.is_quantity(price), "gas_price_too_large").otherwise("bad_gas_price")
@@ -58,6 +56,17 @@ def _rejection_reason() -> Column:
     )
 
 
+@cache
+def _amounts() -> tuple[Column, ...]:
+    price, value = quantities.decode_long(F.col("gas_price")), quantities.decode_wide(F.col("tx_value"))
+    return (
+        price.alias("gas_price_wei"),
+        quantities.whole_gwei(price).alias("gwei"),
+        value.alias("value_wei"),
+        quantities.ether(value).alias("ether"),
+    )
+
+
 def decode_messages(messages: DataFrame, strings: Iterable[str] = (), raw: Iterable[str] = ()) -> DataFrame:
     """Add the decoded transaction to every message, in batch or on a stream.
 
@@ -69,20 +78,21 @@ def decode_messages(messages: DataFrame, strings: Iterable[str] = (), raw: Itera
     strings = ["tx_hash", "from_address", "to_address", *strings]
     parsed = with_raw_members(messages, [*strings, "gas_price", "tx_value", *raw])
     typed = parsed.withColumns({column: _only_if_string(column) for column in strings})
-    price, value = quantities.decode_long(F.col("gas_price")), quantities.decode_wide(F.col("tx_value"))
-    return (
-        with_computed_once(typed, "reason", _rejection_reason())
-        .withColumns({"gas_price_wei": price, "value_wei": value})
-        .withColumns(
-            {"gwei": quantities.whole_gwei(F.col("gas_price_wei")), "ether": quantities.ether(F.col("value_wei"))}
-        )
-        .drop("malformed")
-    )
+    return with_computed_once(typed, "reason", _rejection_reason()).select("*", *_amounts()).drop("malformed")
 
 
 def valid_messages(messages: DataFrame, strings: Iterable[str] = (), raw: Iterable[str] = ()) -> DataFrame:
     """The messages that can be scored, decoded as by :func:`decode_messages`."""
-    return decode_messages(messages, strings, raw).where(F.col("reason").isNull()).drop("reason")
+    return decode_messages(messages, strings, raw).where("reason is null").drop("reason")
+
+
+def with_units(decoded: DataFrame, fractional_gwei: bool = False, legacy_ether: bool = False) -> DataFrame:
+    """Optionally keep the fraction of ``gwei``, or give ``ether`` as older indexes hold it."""
+    if fractional_gwei:
+        decoded = decoded.withColumn("gwei", quantities.fractional_gwei(F.col("gas_price_wei")))
+    if legacy_ether:
+        decoded = decoded.withColumn("ether", quantities.legacy_ether(F.col("value_wei")))
+    return decoded
 
 
 def first_per_hash(valid: DataFrame, *columns: Column | str) -> DataFrame:
@@ -91,6 +101,7 @@ def first_per_hash(valid: DataFrame, *columns: Column | str) -> DataFrame:
     return valid.groupBy("tx_hash").agg(first).select("tx_hash", "first.*")
 
 
+@cache
 def transaction_json() -> Column:
     """The fourteen transaction columns as a message's JSON text, members in alphabetical order and nulls kept."""
     members = sorted((name, column) for column, name in TRANSACTION_MEMBERS.items())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockwait.session import materialize
+from blockwait.session import materialize, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,7 @@ def with_preceding(rows: DataFrame, by: Sequence[str], order: Sequence[str], **a
     sliced = materialize(
         rows.repartitionByRange(*by, *order)
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumns({**partial, "_ends_group": F.lead(F.lit(False), 1, True).over(in_slice)})
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,24 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add the text parsed as ``data_type``, or null unless it is exactly one JSON value of that shape.
+def with_parsed_json(rows: DataFrame, name: str, source: str, data_type: str) -> DataFrame:
+    """Add the text or bytes in ``source`` as ``data_type``; null unless they are exactly one JSON value of that shape.
 
     Spark's parsers stop after the first value and ignore whatever follows. Inside an envelope, anything that
     follows either breaks the syntax or shows up as a second value.
     """
-    enveloped = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
-    envelope = F.from_json(enveloped, f"found array<{data_type}>, complete boolean, damage string", _STRICT)
-    parsed = F.col(name)
-    sound = parsed["complete"] & parsed["damage"].isNull() & (F.size(parsed["found"]) == 1)
-    return with_computed_once(rows, name, envelope).withColumn(name, F.when(sound, F.get(parsed["found"], 0)))
+    parsed = with_computed_once(rows, name, _parse_in_envelope(source, data_type))
+    return parsed.withColumn(name, _open_envelope(name))
+
+
+@cache
+def _parse_in_envelope(source: str, data_type: str) -> Column:
+    enveloped = F.concat(F.lit('{"found":['), F.col(source).cast("string"), F.lit('],"complete":true}'))
+    return F.from_json(enveloped, f"found array<{data_type}>, complete boolean, damage string", _STRICT)
+
+
+@cache
+def _open_envelope(name: str) -> Column:
+    envelope = F.col(name)
+    is_sound = envelope["complete"] & envelope["damage"].isNull() & (F.size(envelope["found"]) == 1)
+    return F.when(is_sound, F.get(envelope["found"], 0))

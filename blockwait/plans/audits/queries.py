@@ -13,7 +13,7 @@ from blockwait.functions.instants import HOUR, seconds_between, slot_number, slo
 from blockwait.functions.json_values import json_type
 from blockwait.operators.frames import announcements, describe_frames, sightings
 from blockwait.operators.gas_tables import FETCH_ORDER, health, is_usable, with_elements
-from blockwait.operators.messages import message_hashes, message_text
+from blockwait.operators.messages import message_hashes
 from blockwait.operators.ordered import last_of, max_of, percentiles, with_preceding
 from blockwait.operators.parsing import with_parsed_json
 from blockwait.session import materialize
@@ -40,7 +40,7 @@ def gas_snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level members the messages have, with which JSON types, how often, and from when to when."""
-    bodies = with_parsed_json(Archive(spark, data_dir).messages, "body", message_text(), "map<string,variant>")
+    bodies = with_parsed_json(Archive(spark, data_dir).messages, "body", "msg_value", "map<string,variant>")
     members = bodies.select("sent_at", F.explode("body").alias("member_name", "value"))
     report = members.groupBy("member_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")

@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -26,19 +27,22 @@ def plans() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def statements() -> dict[str, str]:
-    """The plans' results in DuckDB's SQL over the archive's tables, for those that SQL can state.
+@cache
+def _sql_files() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in _ROOT.glob("*/*.sql")}
+
 
-    A file names the files that it builds on in a line ``-- Uses: a, b``; they become common table expressions.
-    """
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in _ROOT.glob("*/*.sql")}
+def _needs(sql: str) -> list[str]:
+    direct = [name for line in _USES.findall(sql) for name in line.split(", ")]
+    return list(dict.fromkeys(step for name in direct for step in [*_needs(_sql_files()[name]), name]))
 
-    def needs(name: str) -> list[str]:
-        direct = [used for line in _USES.findall(texts[name]) for used in line.split(", ")]
-        return list(dict.fromkeys(step for used in direct for step in [*needs(used), used]))
 
-    def assemble(name: str) -> str:
-        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in [*needs(name), name])
-        return f"WITH {steps}\nSELECT * FROM {name}"
+def complete(sql: str) -> str:
+    """Put the files that a statement names in its line ``-- Uses: a, b`` before it, as common table expressions."""
+    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{_sql_files()[name]})" for name in _needs(sql))
+    return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
 
-    return {name: assemble(name) for name in plans() if name in texts}
+
+def statements() -> dict[str, str]:
+    """The plans' results in DuckDB's SQL, for those that SQL can state. Its time zone must be UTC."""
+    return {name: complete(_sql_files()[name]) for name in plans() if name in _sql_files()}

@@ -27,8 +27,8 @@ FAST_SECONDS = 60
 
 def _training_and_test(archive: Archive, has_outcome: Column) -> tuple[DataFrame, DataFrame]:
     announced = materialize(archive_outcomes(archive).select("tx_hash", "first_seen", "gwei", "wait_seconds"))
-    examples = with_market_features(announced, archive.snapshots).where(has_outcome)
-    examples = materialize(with_training_flag(examples, ["first_seen", "tx_hash"]))
+    examples = with_training_flag(announced.where(has_outcome), ["first_seen", "tx_hash"])
+    examples = materialize(with_market_features(examples, announced, archive.snapshots))
     return examples.where("is_training"), examples.where("not is_training")
 
 

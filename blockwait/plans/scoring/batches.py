@@ -13,7 +13,7 @@ from blockwait.jobs.fail_fast import score_whole_batches
 from blockwait.jobs.rescoring import RescorableIndex
 from blockwait.jobs.validation import DailyScores
 from blockwait.models import mllib
-from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit, fit_each_table, fit_first_and_last
+from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit, fit_single_table, table_lines
 from blockwait.operators.documents import document_text, from_documents
 from blockwait.operators.gas_tables import FETCH_ORDER, training_entries, usable_tables
 from blockwait.operators.joins import LookupTable
@@ -74,7 +74,7 @@ def rescore_index_after_retrain(spark: SparkSession, data_dir: str, work_dir: st
     archive, work = Archive(spark, data_dir), workspace(spark, work_dir)
     models, index = ModelStore(work / "models"), RescorableIndex(work / "index")
     try:
-        old, new = (models.save(model) for _, model in fit_first_and_last(usable_tables(archive.snapshots)))
+        old, new = (models.save(fit_single_table(archive.snapshots, newest)[1]) for newest in (False, True))
     except NothingToTrainOn as problem:
         log.warning("%s Nothing is indexed.", problem)
     else:
@@ -90,7 +90,7 @@ def prediction_documents(
 
     They are stamped with ``clock``, or with the current time if that is none.
     """
-    document = document_text(None if clock is None else F.lit(clock)).alias("document")
+    document = document_text(clock).alias("document")
     rendered = materialize(scored_messages(Archive(spark, data_dir)).select(*POSITION, document))
     rendered.select("document").write.text((workspace(spark, work_dir) / "documents").path)
     parsed = with_computed_once(rendered, "members", F.from_json("document", DOCUMENT))
@@ -136,10 +136,9 @@ def score_with_log_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid message with the model of the gas-price table that was current when it was sent."""
     archive = Archive(spark, data_dir)
-    lines = materialize(fit_each_table(usable_tables(archive.snapshots)).select(*FETCH_ORDER, "line"))
     messages = materialize(valid_messages(archive.messages).select(*SEND_ORDER, "tx_hash", "gwei"))
     expected_time = predict(F.col("line"), F.col("gwei")).alias("expected_time")
-    current = as_of_join(messages, lines, "sent_at", FETCH_ORDER)
+    current = as_of_join(messages, table_lines(archive.snapshots), "sent_at", FETCH_ORDER)
     return current.select(*POSITION, "tx_hash", "gwei", "snapshot_id", expected_time)
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from blockwait.jobs.cold_start import skip_backlog
 from blockwait.jobs.system import SystemSettings, run_system
-from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit_first_and_last
+from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit_single_table
 from blockwait.operators.documents import from_documents
-from blockwait.operators.gas_tables import usable_tables
 from blockwait.operators.joins import look_up
 from blockwait.operators.messages import POSITION
 from blockwait.plans.inputs import archive_model, replay_job
@@ -21,7 +20,13 @@ from blockwait.sources.files import stream_files
 from blockwait.sources.folders import BatchFolder, KeyedFolder
 from blockwait.sources.indexes import FolderIndex
 from blockwait.sources.schemas import TOPIC_MESSAGES
-from blockwait.streaming.scoring import LATEST_BY_HASH, start_scoring, start_scoring_once_per_hash, start_upserting
+from blockwait.streaming.scoring import (
+    LATEST_BY_HASH,
+    ScoringOptions,
+    start_scoring,
+    start_scoring_once_per_hash,
+    start_upserting,
+)
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +34,10 @@ _PREDICTION = ("tx_hash", "from_address", "to_address", "ether", "gwei", "expect
 _POSITION_MEMBERS = "topic_partition bigint, msg_offset bigint"
 
 
+def _naming(member: str) -> ScoringOptions:
+    return ScoringOptions(extra_members=[*POSITION, member])
+
+
 def score_stream_to_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train once, then give every valid message on the topic an expected wait and append it to the index."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
@@ -64,7 +73,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str, work_dir: str | Non
         if run in arrivals:
             topic.append(messages.where(arrivals[run]), f"before-run-{run}")
         stream = stream_files(topic.location, TOPIC_MESSAGES).withColumn("run_number", F.lit(run))
-        start_scoring(stream, models.load(), index, job, extra_members=[*POSITION, "run_number"]).awaitTermination()
+        start_scoring(stream, models.load(), index, job, _naming("run_number")).awaitTermination()
     return from_documents(index.read()).select(*POSITION, "tx_hash", "gwei", "expected_time", "run_number")
 
 
@@ -75,13 +84,13 @@ def score_from_cold_start(spark: SparkSession, data_dir: str, work_dir: str | No
     span = archive.messages.agg(F.min(F.unix_micros("sent_at")), F.max(F.unix_micros("sent_at"))).first()
     start = F.timestamp_micros(F.lit(None if None in span else sum(span) // 2).cast("bigint"))
     try:
-        _, (snapshot_id, model) = fit_first_and_last(usable_tables(archive.snapshots.where(F.col("fetched_at") <= start)))
+        snapshot_id, model = fit_single_table(archive.snapshots.where(F.col("fetched_at") <= start))
     except NothingToTrainOn as problem:
         log.warning("%s Only tables fetched before the start count, so nothing is scored.", problem)
     else:
         stream = skip_backlog(archive.stream("topic_messages"), archive.messages, start, job)
         stream = stream.withColumn("snapshot_id", F.lit(snapshot_id))
-        start_scoring(stream, model, index, job, extra_members=[*POSITION, "snapshot_id"]).awaitTermination()
+        start_scoring(stream, model, index, job, _naming("snapshot_id")).awaitTermination()
     return from_documents(index.read()).select(*POSITION, "tx_hash", "snapshot_id", "gwei", "expected_time")
 
 

@@ -57,7 +57,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the first 80% of the tables, and compare the error on them and on the rest with that of the mean."""
     tables = with_training_flag(materialize(usable_tables(Archive(spark, data_dir).snapshots)), FETCH_ORDER)
     summary = explode_entries(tables.where("is_training")).agg(entry_moments())
-    line, mean_time = summary.select(fit_line(F.col("moments")), "moments.mean_y").first()
+    line, mean_time = summary.select(fit_line("moments"), "moments.mean_y").first()
     if mean_time is None:
         return no_rows(
             spark,
@@ -98,14 +98,14 @@ def tune_penalties(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
     grid = F.array(*(named_struct(strength=F.lit(s), mixing=F.lit(m)) for s, m in product(STRENGTHS, MIXINGS)))
     trials = folds.dropna().select("*", F.inline(grid))
-    trials = trials.withColumn("line", fit_line(F.col("training"), F.col("strength"), F.col("mixing")))
+    trials = trials.withColumn("line", fit_line("training", "strength", "mixing"))
     fold_rmse = F.sqrt(mean_squared_error(F.col("line"), F.col("held_out")))
     scores = trials.groupBy("strength", "mixing").agg(F.avg(fold_rmse).alias("cv_rmse"))
     best = scores.orderBy("cv_rmse", "strength", "mixing").first()
     if best is None:
         return scores.withColumn("chosen", F.lit(False))
 
-    refit = folds.where(F.col("fold") == FOLDS).select(fit_line(F.col("training"), best.strength, best.mixing))
+    refit = folds.where(F.col("fold") == FOLDS).select(fit_line("training", best.strength, best.mixing))
     ModelStore(workspace(spark, work_dir) / "models").save(WaitModel(**refit.first()[0].asDict()))
     return scores.withColumn("chosen", (F.col("strength") == best.strength) & (F.col("mixing") == best.mixing))
 

@@ -81,8 +81,10 @@ def start_live_ingest(
     """Hold each announced hash by the wall clock, ask ``node`` for it and publish the answer.
 
     ``node`` turns rows with a ``request`` into answer frames, as :class:`blockwait.sources.node.LiveNode` does.
-    Error answers are set aside. The job's timers keep it running until it is stopped.
+    Error answers are set aside.
     """
+    if job.catch_up:
+        raise ValueError("A live ingest can't catch up and end, because its timers run until it is stopped.")
     rejected = RejectedFrames(job)
 
     def ask_and_publish(due: DataFrame, label: str) -> None:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwait.functions.instants import HOUR, slot_start
-from blockwait.functions.regression import fit_line, named_struct
+from blockwait.functions.regression import fit_line
 from blockwait.models.wait_model import ModelStore, WaitModel, entry_moments
 from blockwait.operators.gas_tables import training_entries
 from blockwait.sources.folders import VersionedFolder
@@ -37,7 +37,7 @@ class ModelRefresh:
         return self._versions.read()
 
     def _store(self, hours: DataFrame, label: str) -> None:
-        fitted = _accumulate(hours).withColumn("line", fit_line(F.col("moments")))
+        fitted = _accumulate(hours).withColumn("line", fit_line("moments"))
         self._versions.replace(fitted.select("hour_start", F.col("moments.count").alias("entries"), "line.*"), label)
         newest = self._versions.read_version(label).orderBy(F.desc("hour_start")).select("slope", "intercept").first()
         self._models.save(WaitModel(**newest.asDict()), label)
@@ -45,22 +45,16 @@ class ModelRefresh:
 
 def _accumulate(hours: DataFrame) -> DataFrame:
     """Pool each hour's ``moments`` with those of all earlier hours: under 9,000 rows a year, at any volume."""
-    own, so_far = F.col("moments"), Window.orderBy("hour_start")
+    so_far = "over (order by hour_start)"
 
-    def mean(value: Column) -> Column:
-        return F.sum(own["count"] * value).over(so_far) / F.sum(own["count"]).over(so_far)
+    def mean(term: str) -> str:
+        return f"(sum(count * ({term})) {so_far} / sum(count) {so_far})"
 
     # Measuring from the first hour's means keeps large prices from cancelling the variance away.
-    shifted = hours.withColumns({f"d{axis}": own[f"mean_{axis}"] - F.first(own[f"mean_{axis}"]).over(so_far) for axis in "xy"})
-    dx, dy = F.col("dx"), F.col("dy")
-    pooled = named_struct(
-        count=F.sum(own["count"]).over(so_far),
-        mean_x=mean(own["mean_x"]),
-        mean_y=mean(own["mean_y"]),
-        var_x=F.greatest(mean(own["var_x"] + dx * dx) - mean(dx) * mean(dx), F.lit(0.0)),
-        var_y=F.greatest(mean(own["var_y"] + dy * dy) - mean(dy) * mean(dy), F.lit(0.0)),
-        cov=mean(own["cov"] + dx * dy) - mean(dx) * mean(dy),
-        **{name: F.min(own[name]).over(so_far) for name in ("min_x", "min_y")},
-        **{name: F.max(own[name]).over(so_far) for name in ("max_x", "max_y")},
-    )
-    return shifted.select("hour_start", pooled.alias("moments"))
+    shifts = (f"moments.mean_{axis} - first(moments.mean_{axis}) {so_far} as d{axis}" for axis in "xy")
+    pooled = f"""named_struct(
+        'count', sum(count) {so_far}, 'mean_x', {mean("mean_x")}, 'mean_y', {mean("mean_y")},
+        'var_x', {mean("var_x + dx * dx")} - pow({mean("dx")}, 2),
+        'var_y', {mean("var_y + dy * dy")} - pow({mean("dy")}, 2),
+        'cov', {mean("cov + dx * dy")} - {mean("dx")} * {mean("dy")})"""
+    return hours.selectExpr("hour_start", "moments.*", *shifts).selectExpr("hour_start", f"{pooled} as moments")

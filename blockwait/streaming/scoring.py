@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwait.models.wait_model import WaitModel
 from blockwait.operators.documents import document_id, document_members
-from blockwait.operators.messages import POSITION, SEND_ORDER, decode_messages, valid_messages
+from blockwait.operators.messages import POSITION, SEND_ORDER, decode_messages, valid_messages, with_units
 from blockwait.session import cached
 from blockwait.sources.folders import KeyedFolder
 from blockwait.sources.indexes import Index, SearchIndex
@@ -29,38 +31,44 @@ class InvalidBatch(ValueError):
     """A batch holds a message that can't be scored."""
 
 
-def start_scoring(
-    messages: DataFrame,
-    model: WaitModel,
-    index: Index,
-    job: Job,
-    *,
-    strict: bool = False,
-    preview: bool = False,
-    clock: Column | None = None,
-    extra_members: Sequence[str] = (),
-) -> StreamingQuery:
-    """Append a document for every valid message to the index. A batch without one writes nothing there.
+@dataclass(frozen=True)
+class ScoringOptions:
+    """Choices of the scoring job.
 
-    Invalid messages go to the job's quarantine or, if ``strict``, stop the job before any of their batch is written.
-    With ``preview`` the first documents of each batch are printed. All documents of a batch bear the same time: the
-    ``clock``, by default the moment at which the batch was first attempted. ``extra_members`` names columns of the
-    messages to add to their documents.
+    * ``strict``: an invalid message stops the job, before any of its batch is written, instead of being quarantined.
+    * ``preview``: print the first documents of each batch.
+    * ``fractional_gwei``, ``legacy_ether``: as in :func:`blockwait.operators.messages.with_units`.
+    * ``clock``: the documents' time stamp, by default the moment at which their batch was first attempted.
+    * ``extra_members``: columns of the messages to add to their documents.
     """
-    document = F.when(F.col("reason").isNull(), F.struct(*document_members(clock), *extra_members))
-    scored = model.score(decode_messages(messages)).select(*Quarantine.columns(), document.alias("document"))
+
+    strict: bool = False
+    preview: bool = False
+    fractional_gwei: bool = False
+    legacy_ether: bool = False
+    clock: datetime | None = None
+    extra_members: Sequence[str] = ()
+
+
+def start_scoring(
+    messages: DataFrame, model: WaitModel, index: Index, job: Job, options: ScoringOptions = ScoringOptions()
+) -> StreamingQuery:
+    """Append a document for every valid message to the index. A batch without one writes nothing there."""
+    decoded = with_units(decode_messages(messages), options.fractional_gwei, options.legacy_ether)
+    document = F.struct(*document_members(options.clock), *options.extra_members).alias("document")
+    scored = model.score(decoded).select(*Quarantine.columns(), document)
     quarantine = Quarantine(job)
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
             total, invalid = batch.agg(F.count("*"), F.count("reason")).first()
-            if invalid and strict:
+            if invalid and options.strict:
                 raise InvalidBatch(_describe_faults(batch, invalid))
             if invalid:
                 quarantine.append(batch, label)
             if total > invalid:
                 valid = batch.where(F.col("reason").isNull())
-                if preview:
+                if options.preview:
                     valid.select("document.*").show(PREVIEW_ROWS, truncate=False)
                 index.append(valid.select("document.*", document_id()), label)
 
