@@ -72,7 +72,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int | None:
     if args.stop_on_error:
         recorded = _read(spark, args.frames, schemas.RPC_FRAMES, args.format)
         return _exit_status(ingest_until_error(recorded, topic, job.folder / "stops"))
-    frames = stream_files(Location(spark, args.frames), schemas.RPC_FRAMES, args.format)
+    frames = stream_files(Location(spark, args.frames), schemas.LANDED_FRAMES, args.format)
     if args.node:
         start_live_ingest(frames, LiveNode(args.node), topic, job, args.delay).awaitTermination()
     elif args.transactions:
@@ -109,7 +109,9 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, ingest and score in one go."""
-    settings = SystemSettings(args.data, args.topic, args.index, args.work_dir, args.delay, args.interval, args.catch_up)
+    settings = SystemSettings(
+        args.data, args.topic, args.index, args.work_dir, args.delay, args.interval, args.catch_up
+    )
     if run_system(spark, settings):
         spark.streams.awaitAnyTermination()
 

@@ -11,8 +11,6 @@ text name columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,16 +19,6 @@ STRENGTH = 0.3
 MIXING = 0.8
 
 
-def named_struct(**fields: Column) -> Column:
-    """A struct with the given fields."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def array_sum(values: Column, term: Callable[[Column], Column]) -> Column:
-    """The sum of ``term`` over the elements of an array."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
-
-
 def moments(x: str, y: str) -> Column:
     """The aggregate that gives the moments of a group's rows."""
     # Rounding can move a constant's mean and give it a tiny variance, so the extremes decide what is constant.

@@ -33,10 +33,11 @@ def ingest_until_error(frames: DataFrame, topic: Topic, report: Location) -> Dat
     first_error = F.min(F.struct("received_at", "frame_id", "error_code", "error_message", "frame")).alias("stop")
     stops = error_frames(frames).groupBy("connection_id").agg(first_error)
     reported.append(stops.select("connection_id", "stop.*"), label)
-    stops = reported.read([label]).select("connection_id", F.struct("received_at", "frame_id").alias("stop"), "error_code")
+    moment = F.struct("received_at", "frame_id")
+    stops = reported.read([label]).select("connection_id", moment.alias("stop"), "error_code")
 
     described = describe_frames(frames).select("frame_id", "connection_id", "received_at", "is_reply", *reply_message())
-    in_time = F.col("stop").isNull() | (F.struct("received_at", "frame_id") < F.col("stop"))
+    in_time = F.col("stop").isNull() | (moment < F.col("stop"))
     judged = materialize(LookupTable(stops, ["connection_id"]).join_to(described, "left"))
     topic.publish(judged.where(F.col("is_reply") & in_time), label)
     return judged.groupBy("connection_id").agg(

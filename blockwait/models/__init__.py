@@ -1 +1 @@
-"""Models of waiting time, and ways to fit and judge them."""
+"""Models of waiting time, and ways to fit and assess them."""

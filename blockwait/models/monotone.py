@@ -44,7 +44,7 @@ def with_decreasing_fit(
     columns = pools.columns
     for shift in itertools.cycle([0, pools_per_task // 2]):
         lined_up = with_preceding(pools, by, ["start"], position=row_count(), level_before=last_of(F.col("level")))
-        rises, last_position = lined_up.agg(F.bool_or(F.col("level") > F.col("level_before")), F.max("position")).first()
+        rises, last_position = lined_up.selectExpr("bool_or(level > level_before)", "max(position)").first()
         if not rises:
             break
         stretches = lined_up.select(*columns, floor_div(F.col("position") + shift, pools_per_task).alias("stretch"))

@@ -25,7 +25,7 @@ def _assign_tiers(counts: Mapping[int, int], tiers: int) -> dict[int, int]:
     centres = [next(price for price, rows in covered if rows >= share * covered[-1][1]) for share in shares]
     assigned: dict[int, int] = {}
     for _ in range(_MAX_ITERATIONS):
-        nearest = {price: min((abs(price - centre), tier) for tier, centre in enumerate(centres))[1] for price in prices}
+        nearest = {p: min((abs(p - centre), tier) for tier, centre in enumerate(centres))[1] for p in prices}
         if nearest == assigned:
             break
         assigned = nearest

@@ -7,7 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwait.functions.regression import MIXING, STRENGTH, array_moments, array_sum, fit_line, moments, predict
+from blockwait.functions.nested import array_sum
+from blockwait.functions.regression import MIXING, STRENGTH, array_moments, fit_line, moments, predict
 from blockwait.operators.gas_tables import FETCH_ORDER, training_entries
 from blockwait.operators.parsing import with_computed_once
 from blockwait.sources.folders import new_label

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockwait.functions.nested import named_struct
 from blockwait.operators.joins import LookupTable, look_up
 from blockwait.session import materialize, runs_on_executors
 
@@ -40,7 +41,7 @@ def _finish(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"))
+    first_end = F.least(*(named_struct(lot=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in "ab"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
@@ -57,7 +58,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
-    """One row per ``node`` in the links between the strings ``a`` and ``b``, with a ``leader`` that its component shares."""
+    """One row per ``node`` in the links between the strings ``a`` and ``b``, with its component's ``leader``."""
     edges, merges = materialize(_tidy(links)), []
     for seed in itertools.count():
         merges.append(materialize(_choose_leaders(edges, seed)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwait.functions.instants import MICROS_PER_SECOND, MINUTE, floor_div, seconds_between
-from blockwait.functions.regression import named_struct
+from blockwait.functions.nested import named_struct
 from blockwait.operators.ordered import row_count, top_per_group, with_preceding
 from blockwait.session import materialize, runs_on_executors, shuffle_partitions
 
@@ -50,9 +50,9 @@ def pool_depth(waits: DataFrame) -> DataFrame:
         F.min("first_seen").over(backwards).alias("oldest"),
     ).where("waiting > 0")
     at_minute = F.timestamp_seconds(F.col("minute") * MINUTE)
-    return steady_runs.withColumn("minute", F.explode(F.sequence("first_minute", "last_minute"))).select(
-        at_minute.alias("at_minute"), "price_band", "waiting", seconds_between("oldest", at_minute).alias("oldest_seconds")
-    )
+    oldest_seconds = seconds_between("oldest", at_minute).alias("oldest_seconds")
+    minutes = steady_runs.withColumn("minute", F.explode(F.sequence("first_minute", "last_minute")))
+    return minutes.select(at_minute.alias("at_minute"), "price_band", "waiting", oldest_seconds)
 
 
 @runs_on_executors

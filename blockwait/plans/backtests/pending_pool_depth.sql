@@ -1,6 +1,7 @@
 -- Uses: waits
 WITH minutes AS (
-    SELECT *, unnest(generate_series(epoch_us(date_trunc('minute', first_seen)), epoch_us(mined_at), 60000000)) AS micros
+    SELECT *,
+        unnest(generate_series(epoch_us(date_trunc('minute', first_seen)), epoch_us(mined_at), 60000000)) AS micros
     FROM waits
 )
 SELECT to_timestamp(micros // 1000000) AS at_minute, price_band, count(*) AS waiting,

@@ -55,7 +55,7 @@ def _ranks_within_day(rows: DataFrame, value: str, *summaries: Column) -> DataFr
 def backtest_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, Spearman's correlation of predicted and observed waits, which doesn't depend on the model's unit."""
     waits = materialize(_predicted_waits(Archive(spark, data_dir)).select("seen_date", "expected_time", "wait_seconds"))
-    predictions = _ranks_within_day(waits, "expected_time").select("seen_date", "expected_time", F.col("rank").alias("x"))
+    predictions = _ranks_within_day(waits, "expected_time").selectExpr("seen_date", "expected_time", "rank as x")
     x, y, ties = F.col("x"), F.col("rank"), F.col("ties")
     by_wait = _ranks_within_day(
         look_up(waits, predictions, ["seen_date", "expected_time"]),
@@ -76,7 +76,7 @@ def backtest_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_gas_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The gas-price table at every block time, from the last 200 mined transactions instead of a provider.
 
-    The tables are also saved as ``gas_snapshots`` in ``work_dir``, so that training can take that folder as its archive.
+    The tables are also saved as ``gas_snapshots`` in ``work_dir``, which training can then take as its archive.
     """
     tables = materialize(pool.recent_waits_by_price(archive_waits(Archive(spark, data_dir))))
     rebuilt = Archive(spark, workspace(spark, work_dir).path)
@@ -144,6 +144,7 @@ def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and worst observed waits of each price band, from mergeable summaries of bounded size."""
     shares = [pct / 100 for pct in WAIT_PERCENTILES]
     estimates = F.percentile_approx("wait_seconds", shares, _QUANTILE_ACCURACY).alias("estimates")
-    bands = archive_waits(Archive(spark, data_dir)).groupBy("price_band").agg(F.count("*").alias("transactions"), estimates)
+    waits = archive_waits(Archive(spark, data_dir))
+    bands = waits.groupBy("price_band").agg(F.count("*").alias("transactions"), estimates)
     by_pct = F.explode(F.map_from_arrays(F.lit(list(WAIT_PERCENTILES)), "estimates")).alias("pct", "wait_seconds")
     return bands.select("*", by_pct).select("price_band", "pct", "transactions", "wait_seconds")

@@ -2,7 +2,8 @@
 WITH spans AS (
     SELECT *, (SELECT max(mined_at) FROM block_heads) AS horizon FROM outcomes
 ), durations AS (
-    SELECT *, ceil(greatest(epoch_us(coalesce(mined_at, horizon)) - epoch_us(first_seen), 0) / 6e7)::BIGINT AS wait_minutes
+    SELECT *,
+        ceil(greatest(epoch_us(coalesce(mined_at, horizon)) - epoch_us(first_seen), 0) / 6e7)::BIGINT AS wait_minutes
     FROM spans
     WHERE first_seen <= horizon
 ), steps AS (

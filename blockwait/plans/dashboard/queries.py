@@ -134,7 +134,7 @@ def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     links = transfers.select(F.lower("from_address").alias("a"), F.lower("to_address").alias("b")).dropna()
     members = connected_components(links)
     clusters = members.groupBy("leader").agg(F.min("node").alias("cluster_address"), F.count("*").alias("cluster_size"))
-    return look_up(members, clusters, ["leader"]).select(F.col("node").alias("address"), "cluster_address", "cluster_size")
+    return look_up(members, clusters, ["leader"]).selectExpr("node as address", "cluster_address", "cluster_size")
 
 
 def _range_names() -> list[Column]:

@@ -7,7 +7,8 @@ WITH arrays AS (
 ), numbers AS (
     SELECT *,
         [
-            CASE WHEN regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') AND isfinite(TRY_CAST(text AS DOUBLE))
+            CASE WHEN regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+                AND isfinite(TRY_CAST(text AS DOUBLE))
                 THEN TRY_CAST(text AS DOUBLE) END
             FOR text IN [element ->> '$.gasprice', element ->> '$.expectedTime']
         ] AS pair

@@ -1,7 +1,8 @@
 -- Uses: frames
 WITH counted AS (
     SELECT *,
-        count(*) FILTER (frame_class = 'error') OVER (PARTITION BY connection_id ORDER BY received_at, frame_id) AS errors,
+        count(*) FILTER (frame_class = 'error')
+            OVER (PARTITION BY connection_id ORDER BY received_at, frame_id) AS errors,
         frame_class = 'error' AND errors = 1 AS is_stop
     FROM frames
 )

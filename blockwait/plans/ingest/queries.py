@@ -12,7 +12,7 @@ from blockwait.session import workspace
 from blockwait.sources.archive import Archive
 from blockwait.sources.files import stream_files, write_json_lines
 from blockwait.sources.folders import BatchFolder
-from blockwait.sources.schemas import RPC_FRAMES
+from blockwait.sources.schemas import LANDED_FRAMES, RPC_FRAMES
 from blockwait.sources.topics import FolderTopic
 from blockwait.streaming.delay import DUE, FeedClockDelay
 from blockwait.streaming.ingest import AnnouncementIngest, start_landing, start_reply_ingest
@@ -55,7 +55,7 @@ def land_frames_by_day(spark: SparkSession, data_dir: str, work_dir: str | None
     if not recording.exists():
         write_json_lines(Archive(spark, data_dir).frames, recording)
     start_landing(stream_files(recording, RPC_FRAMES, "json"), table, job).awaitTermination()
-    landed = spark.read.schema(f"{RPC_FRAMES}, received_date date").parquet(table.path)
+    landed = spark.read.schema(LANDED_FRAMES).parquet(table.path)
     return landed.groupBy("received_date", "connection_id").agg(
         F.count("*").alias("frames"),
         F.count_if(F.col("frame").isNull()).alias("null_frames"),

@@ -49,7 +49,9 @@ def stream_overdue_transactions(spark: SparkSession, data_dir: str, work_dir: st
     return watch.read()
 
 
-def stream_refresh_model(spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_refresh_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """The wait model as of the end of each hour, kept up to date while the gas-price tables arrive in batches."""
     job = replay_job(spark, work_dir)
     refresh = ModelRefresh(job, ModelStore(job.folder / "models"))

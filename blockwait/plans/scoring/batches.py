@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockwait.functions.regression import array_sum, predict
+from blockwait.functions.nested import array_sum
+from blockwait.functions.regression import predict
 from blockwait.jobs.fail_fast import score_whole_batches
 from blockwait.jobs.rescoring import RescorableIndex
 from blockwait.jobs.validation import DailyScores
@@ -109,8 +110,8 @@ def preview_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return the first 20 valid messages in short and the first 100 predictions in full."""
     scored = scored_messages(Archive(spark, data_dir)).select(*SEND_ORDER, "tx_hash", "gas_price", "expected_time")
     line_number = F.row_number().over(Window.orderBy(*SEND_ORDER)).alias("line_number")
-    first = scored.orderBy(*SEND_ORDER).limit(SCORED_PREVIEW_ROWS)
-    full = materialize(first.select(F.lit("scored").alias("stage"), line_number, "tx_hash", "gas_price", "expected_time"))
+    first = scored.orderBy(*SEND_ORDER).limit(SCORED_PREVIEW_ROWS).withColumn("stage", F.lit("scored"))
+    full = materialize(first.select("stage", line_number, "tx_hash", "gas_price", "expected_time"))
     short = full.where(F.col("line_number") <= RAW_PREVIEW_ROWS).select(
         F.lit("raw").alias("stage"), "line_number", _shortened("tx_hash"), _shortened("gas_price")
     )
@@ -128,7 +129,8 @@ def score_with_log_model(spark: SparkSession, data_dir: str) -> DataFrame:
         model = fit(entries.withColumns({"gasprice": F.log1p("gasprice"), "expected_time": F.log("expected_time")}))
     except NothingToTrainOn as problem:
         log.warning("%s Nothing is scored.", problem)
-        return no_rows(spark, "topic_partition bigint, msg_offset bigint, tx_hash string, gwei bigint, expected_time double")
+        schema = "topic_partition bigint, msg_offset bigint, tx_hash string, gwei bigint, expected_time double"
+        return no_rows(spark, schema)
     expected_time = F.exp(model.predict(F.log1p("gwei"))).alias("expected_time")
     return valid_messages(archive.messages).select(*POSITION, "tx_hash", "gwei", expected_time)
 
@@ -143,7 +145,7 @@ def score_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_wait_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A baseline without a model: the wait that the current gas-price table lists for the best price a message meets."""
+    """A baseline without a model: the current gas-price table's wait for the highest price that a message meets."""
     archive = Archive(spark, data_dir)
     tables = materialize(usable_tables(archive.snapshots))
     messages = materialize(valid_messages(archive.messages).select(*SEND_ORDER, "gwei"))

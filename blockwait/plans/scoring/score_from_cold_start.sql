@@ -12,7 +12,8 @@ WITH start AS (
     WHERE 2 * epoch_us(sent_at) > (SELECT twice FROM start)
     GROUP BY topic_partition
 )
-SELECT topic_partition, msg_offset, tx_hash, snapshot_id, gwei::DOUBLE AS gwei, intercept + slope * gwei AS expected_time
+SELECT topic_partition, msg_offset, tx_hash, snapshot_id, gwei::DOUBLE AS gwei,
+    intercept + slope * gwei AS expected_time
 FROM valid
 JOIN offsets USING (topic_partition)
 JOIN current_model USING (snapshot_id)

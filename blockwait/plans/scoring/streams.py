@@ -16,7 +16,6 @@ from blockwait.operators.messages import POSITION
 from blockwait.plans.inputs import archive_model, replay_job
 from blockwait.session import workspace
 from blockwait.sources.archive import Archive
-from blockwait.sources.files import stream_files
 from blockwait.sources.folders import BatchFolder, KeyedFolder
 from blockwait.sources.indexes import FolderIndex
 from blockwait.sources.schemas import TOPIC_MESSAGES
@@ -72,7 +71,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str, work_dir: str | Non
     for run in (1, 2, 3):
         if run in arrivals:
             topic.append(messages.where(arrivals[run]), f"before-run-{run}")
-        stream = stream_files(topic.location, TOPIC_MESSAGES).withColumn("run_number", F.lit(run))
+        stream = topic.stream().withColumn("run_number", F.lit(run))
         start_scoring(stream, models.load(), index, job, _naming("run_number")).awaitTermination()
     return from_documents(index.read()).select(*POSITION, "tx_hash", "gwei", "expected_time", "run_number")
 
@@ -81,8 +80,8 @@ def score_from_cold_start(spark: SparkSession, data_dir: str, work_dir: str | No
     """Start scoring half-way through the archive, with that moment's gas-price table and without the backlog."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
     index = FolderIndex(job.folder / "index", f"{_POSITION_MEMBERS}, snapshot_id bigint")
-    span = archive.messages.agg(F.min(F.unix_micros("sent_at")), F.max(F.unix_micros("sent_at"))).first()
-    start = F.timestamp_micros(F.lit(None if None in span else sum(span) // 2).cast("bigint"))
+    first, last = archive.messages.agg(F.min(F.unix_micros("sent_at")), F.max(F.unix_micros("sent_at"))).first()
+    start = F.timestamp_micros(F.lit(None if first is None else (first + last) // 2).cast("bigint"))
     try:
         snapshot_id, model = fit_single_table(archive.snapshots.where(F.col("fetched_at") <= start))
     except NothingToTrainOn as problem:
@@ -102,7 +101,9 @@ def stream_score_once_per_hash(spark: SparkSession, data_dir: str, work_dir: str
     return from_documents(index.read()).select("tx_hash", *POSITION, F.col("gwei").cast("bigint"), "expected_time")
 
 
-def index_upsert_by_hash(spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3) -> DataFrame:
+def index_upsert_by_hash(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep one document per transaction, that of its latest message, by upserting batch after batch."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
     index = KeyedFolder(job.folder / "index", LATEST_BY_HASH, ["tx_hash"])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.instants import HOUR, plus_seconds, utc_date
-from blockwait.functions.regression import fit_line, mean_squared_error, named_struct
+from blockwait.functions.nested import named_struct
+from blockwait.functions.regression import fit_line, mean_squared_error
 from blockwait.jobs.training import train
 from blockwait.models import mllib
 from blockwait.models.monotone import with_decreasing_fit

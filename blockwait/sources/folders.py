@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blockwait.sources.files import stream_files
 from blockwait.sources.storage import Location
 
 _LABEL = "batch"
@@ -35,6 +36,7 @@ class BatchFolder:
         self.columns = StructType.fromDDL(schema).names
         self._schema = schema
         self._format = file_format
+        self._written: set[str] = set()
         location.create_folder()
 
     def _batch(self, label: str) -> Location:
@@ -53,8 +55,15 @@ class BatchFolder:
         if note is not None:
             draft.write_json(_NOTE, note)
         draft.rename_to(self._batch(label))
+        self._written.add(label)
         return True
 
+    def prune_own(self, keep: int) -> None:
+        """Of the batches that this very object wrote, remove all but the newest ``keep``."""
+        for label in sorted(self._written)[:-keep]:
+            self._batch(label).remove()
+            self._written.remove(label)
+
     def note(self, label: str) -> Any:
         return self._batch(label).read_json(_NOTE)
 
@@ -69,15 +78,17 @@ class BatchFolder:
         """The rows of the given batches, or of all."""
         return self.read_labelled(labels).drop(_LABEL)
 
+    def stream(self) -> DataFrame:
+        """All batches, present and future, as a stream."""
+        return stream_files(self.location, f"{self._schema}, {_LABEL} string", self._format).drop(_LABEL)
+
 
 class VersionedFolder:
     """A table that each batch replaces whole. A version that fails half-way leaves the previous one in force."""
 
-    _VERSIONS_KEPT = 10
-
-    def __init__(self, location: Location, schema: str, file_format: str = "parquet"):
+    def __init__(self, location: Location, schema: str, file_format: str = "parquet", versions_kept: int = 10):
         self._versions = BatchFolder(location, schema, file_format)
-        self._written: list[Location] = []
+        self._versions_kept = versions_kept
 
     def latest(self, before: str | None = None) -> str | None:
         """The label of the newest version, or of the newest one older than ``before``."""
@@ -85,10 +96,8 @@ class VersionedFolder:
 
     def replace(self, rows: DataFrame, label: str, note: Any = None) -> None:
         """Write a new version. Of the versions that this object wrote itself, only the last few are kept."""
-        if self._versions.append(rows, label, note):
-            self._written.append(self._versions._batch(label))
-        if len(self._written) > self._VERSIONS_KEPT:
-            self._written.pop(0).remove()
+        self._versions.append(rows, label, note)
+        self._versions.prune_own(self._versions_kept)
 
     def note(self, label: str) -> Any:
         return self._versions.note(label)
@@ -128,6 +137,8 @@ class KeyedFolder:
         """Merge in rows that have different keys."""
         if self._changes.append(rows, label) and len(self._labels_in_force()) > self._compact_every:
             self._changes.append(self.read(), label + self._WHOLE)
+            # A reader that began before this compaction still needs the batches since the previous one.
+            self._changes.prune_own(self._compact_every + 2)
 
     def read(self) -> DataFrame:
         labels = self._labels_in_force()

@@ -2,6 +2,9 @@
 
 RPC_FRAMES = "frame_id bigint, connection_id bigint, received_at timestamp, frame string"
 
+# Frames as they are landed. Frames without the date can be read with this schema too.
+LANDED_FRAMES = f"{RPC_FRAMES}, received_date date"
+
 TOPIC_MESSAGES = "topic_partition bigint, msg_offset bigint, sent_at timestamp, msg_key binary, msg_value binary"
 
 GAS_SNAPSHOTS = "snapshot_id bigint, fetched_at timestamp, payload string"

@@ -9,7 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwait.sources.files import stream_files
+from blockwait.functions.nested import named_struct
 from blockwait.sources.folders import BatchFolder
 from blockwait.sources.schemas import TOPIC_MESSAGES
 from blockwait.sources.storage import Location
@@ -42,7 +42,7 @@ class FolderTopic:
         self._batches.append(transactions.withColumns(envelope), label)
 
     def stream(self) -> DataFrame:
-        return stream_files(self._batches.location, TOPIC_MESSAGES)
+        return self._batches.stream().drop("tx_hash")
 
     def read(self) -> DataFrame:
         """Everything published so far, with key and value as text."""
@@ -69,7 +69,7 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def publish(self, transactions: DataFrame, label: str) -> None:
-        origin = F.struct(F.lit("frame_id").alias("key"), F.col("frame_id").cast("string").cast("binary").alias("value"))
+        origin = named_struct(key=F.lit("frame_id"), value=F.col("frame_id").cast("string").cast("binary"))
         records = transactions.select(F.col("msg_value").alias("value"), F.array(origin).alias("headers"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()

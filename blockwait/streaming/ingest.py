@@ -49,7 +49,12 @@ class AnnouncementIngest:
     """Holds each announced hash until it is due, looks it up in a table and publishes the transaction."""
 
     def __init__(
-        self, frames: DataFrame, transactions: DataFrame, topic: Topic, job: Job, delay_seconds: int = LOOKUP_DELAY_SECONDS
+        self,
+        frames: DataFrame,
+        transactions: DataFrame,
+        topic: Topic,
+        job: Job,
+        delay_seconds: int = LOOKUP_DELAY_SECONDS,
     ):
         self._frames = frames
         self._transactions = transactions

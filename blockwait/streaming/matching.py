@@ -32,6 +32,8 @@ class ReplyMatcher:
         self._max_seconds = max_seconds
         self._log = BatchFolder(job.folder / "sightings", _SIGHTINGS)
         self._pairs = BatchFolder(job.folder / "pairs", _PAIRS)
+        # The first and last instant of each batch so far, which tell the batches that a new one needs to open.
+        self._spans = {label: self._pairs.note(label) for label in self._pairs.labels()}
 
     def start(self, frames: DataFrame) -> StreamingQuery:
         return self._job.start(sightings(frames).withColumn("micros", F.unix_micros("received_at")), self._match)
@@ -46,16 +48,23 @@ class ReplyMatcher:
     def _match(self, batch: DataFrame, label: str) -> None:
         self._log.append(batch, label)
         new = self._log.read([label])
+        start, end = new.agg(F.min("micros"), F.max("micros")).first()
+        if start is None:
+            return
         nearby = new.withColumn("is_new", F.lit(True))
-        if self._log.labels()[0] < label:
-            nearby = nearby.unionByName(self._earlier_partners(new, label).withColumn("is_new", F.lit(False)))
-        self._pairs.append(self._new_pairs(nearby.withColumn("at", F.timestamp_micros("micros"))), label)
+        if neighbours := self._batches_near(start, end, before=label):
+            earlier = narrow_to(self._log.read(neighbours), new, _CONVERSATION)
+            nearby = nearby.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        self._pairs.append(self._new_pairs(nearby.withColumn("at", F.timestamp_micros("micros"))), label, [start, end])
+        self._spans[label] = [start, end]
 
-    def _earlier_partners(self, new: DataFrame, label: str) -> DataFrame:
+    def _batches_near(self, start: int, end: int, before: str) -> list[str]:
         reach = self._max_seconds * MICROS_PER_SECOND
-        start, end = new.agg(F.min("micros") - reach, F.max("micros") + reach).first()
-        earlier = self._log.read_labelled().where((F.col("batch") < label) & F.col("micros").between(start, end))
-        return narrow_to(earlier.drop("batch"), new, _CONVERSATION)
+        return [
+            label
+            for label, (first, last) in self._spans.items()
+            if label < before and first - reach <= end and start <= last + reach
+        ]
 
     def _new_pairs(self, nearby: DataFrame) -> DataFrame:
         # With slots as long as the span, a reply's announcements lie in two slots, however often its hash recurs.

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockwait.functions.instants import MINUTE, plus_seconds
 from blockwait.operators.frames import announcements
-from blockwait.operators.joins import look_up, narrow_to
+from blockwait.operators.joins import LookupTable, narrow_to
 from blockwait.operators.waits import horizon
 from blockwait.session import cached
-from blockwait.sources.folders import BatchFolder, VersionedFolder
+from blockwait.sources.folders import KeyedFolder, VersionedFolder
 from blockwait.streaming.job import Job
 
 _BLOCKS = "block_hash string, mined_at timestamp"
@@ -21,7 +21,7 @@ _WATCHED = "tx_hash string, first_seen timestamp, block_hash string, mined_at ti
 class OverdueWatch:
     """Follows announcements and blocks, and reports transactions not mined within ``limit_seconds``.
 
-    Each batch judges the watch list anew, so a late block withdraws an alert and a late announcement corrects one.
+    Each batch assesses the watch list anew, so a late block withdraws an alert and a late announcement corrects one.
     A transaction mined in time leaves the list: only an earlier announcement can make it overdue, and that brings
     it back by itself.
     """
@@ -30,26 +30,26 @@ class OverdueWatch:
         self._job = job
         self._transactions = transactions.select("tx_hash", "block_hash")
         self._limit_seconds = limit_seconds
-        self._blocks = BatchFolder(job.folder / "blocks", _BLOCKS)
+        self._blocks = KeyedFolder(job.folder / "blocks", _BLOCKS, ["block_hash"])
         self._watched = VersionedFolder(job.folder / "watched", _WATCHED)
 
     def start(self, frames: DataFrame, blocks: DataFrame) -> StreamingQuery:
         announced = announcements(frames).select("tx_hash", F.col("received_at").alias("first_seen"))
         news = announced.unionByName(blocks.select("block_hash", "mined_at"), allowMissingColumns=True)
-        return self._job.start(news, self._judge)
+        return self._job.start(news, self._update)
 
     def read(self) -> DataFrame:
         """The alerts in force. ``mined_at`` is null while the transaction's block is unknown."""
         return self._watched.read().where("is_overdue").select("tx_hash", "first_seen", "mined_at")
 
-    def _judge(self, news: DataFrame, label: str) -> None:
+    def _update(self, news: DataFrame, label: str) -> None:
         with cached(news):
             if news.agg(F.count("block_hash")).first()[0]:
-                self._blocks.append(news.where(F.col("block_hash").isNotNull()), label)
+                self._blocks.upsert(news.select("block_hash", "mined_at").dropna().distinct(), label)
             blocks = self._blocks.read()
             cases = self._cases(news.where(F.col("tx_hash").isNotNull()).select("tx_hash", "first_seen"), label)
             deadline = plus_seconds("first_seen", self._limit_seconds)
-            dated = look_up(cases, blocks.distinct(), ["block_hash"], "left")
+            dated = LookupTable(blocks, ["block_hash"]).join_to(cases, "left")
             still_open = dated.where(F.col("mined_at").isNull() | (F.col("mined_at") > deadline))
             self._watched.replace(still_open.withColumn("is_overdue", deadline <= horizon(blocks)), label)
 
@@ -58,5 +58,7 @@ class OverdueWatch:
         watched = self._watched.read_version(self._watched.latest(before=label)).drop("mined_at", "is_overdue")
         known = narrow_to(self._transactions, announced, ["tx_hash"]).unionByName(watched, allowMissingColumns=True)
         facts = announced.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
-        merged = facts.groupBy("tx_hash").agg(*(F.min(name).alias(name) for name in ("first_seen", "block_hash", "is_known")))
+        merged = facts.groupBy("tx_hash").agg(
+            *(F.min(name).alias(name) for name in ("first_seen", "block_hash", "is_known"))
+        )
         return merged.where("is_known and first_seen is not null").drop("is_known")

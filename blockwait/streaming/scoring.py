@@ -99,7 +99,9 @@ def start_scoring_once_per_hash(messages: DataFrame, model: WaitModel, index: In
     return job.start_stateful(documents, index.append, "update", LARGE_STATE)
 
 
-def start_upserting(messages: DataFrame, model: WaitModel, index: KeyedFolder | SearchIndex, job: Job) -> StreamingQuery:
+def start_upserting(
+    messages: DataFrame, model: WaitModel, index: KeyedFolder | SearchIndex, job: Job
+) -> StreamingQuery:
     """Keep one scored row per hash in the index: that of its latest message, whatever the order of arrival.
 
     The running result is Spark state, so a batch costs as much as its own hashes and never reads the index.

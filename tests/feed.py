@@ -16,7 +16,10 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 GWEI = 10**9
 ETHER = 10**18
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+
+def arrow_schema(table: str) -> pa.Schema:
+    types = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+    return pa.schema((name, types[data_type]) for name, data_type in map(str.split, TABLES[table].split(", ")))
 
 
 def at(seconds: float) -> datetime:
@@ -55,11 +58,9 @@ class Feed:
             (root / f"{table}.parquet").mkdir(parents=True)
 
     def add(self, table: str, rows: list[dict]) -> None:
-        columns = (column.split() for column in TABLES[table].split(", "))
-        schema = pa.schema((name, _ARROW_TYPES[data_type]) for name, data_type in columns)
         target = self._root / f"{table}.parquet" / f"part-{next(self._files):04d}.parquet"
         hidden = target.with_name(f"_{target.name}")
-        pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), hidden)
         hidden.rename(target)
 
     def frames(self, *timed: tuple[float, str | None], connection: int = 1) -> None:

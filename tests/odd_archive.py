@@ -34,7 +34,8 @@ def _odd_frames(feed: Feed) -> None:
         '{"params":{"result":"0xboth"},"result":{"hash":"0xboth"}}',
         '{"params":null,"result":{"hash":"0xhidden"}}',
         *map(announcement, ["", 'say "é"', "17", 17, None, {"hash": "0x1"}]),
-        *map(reply, [None, "0xack", '{"hash":"0x1"}', True, 2.5, [{}], {}, {"hash": 17}, {"hash": "17", "blockHash": 3}]),
+        *map(reply, [None, "0xack", '{"hash":"0x1"}', True, 2.5, [{}]]),
+        *map(reply, [{}, {"hash": 17}, {"hash": "17", "blockHash": 3}]),
     ]
     feed.frames(*enumerate(texts), connection=7)
     errors = ['{"error":null,"params":{"result":"0xno"}}', '{"error":"text"}', error("5", 5), error(2**31), error(1.5)]
@@ -68,7 +69,8 @@ def _odd_messages(feed: Feed) -> None:
 
 
 def _odd_snapshots(feed: Feed) -> None:
-    numbers = [("12", "1.5e1"), (True, 1), (3, "NaN"), (" 4", 1), (5, None), ("1e999", 1), ("0x10", 1), (-2, 0), (30, 2)]
+    numbers = [("12", "1.5e1"), (True, 1), (3, "NaN"), (" 4", 1), (5, None), ("1e999", 1), ("0x10", 1)]
+    numbers += [(-2, 0), (30, 2)]
     mixed = json.dumps([7, None, [], '{"gasprice":1,"expectedTime":1}', *json.loads(gas_table(*numbers))])
     curve = gas_table((10, 30), (20, 12), (20, 10), (30, 5), (40, 2), (60, 0.5))
     broken = [None, None, "[]", curve[:-9], "<html>", '{"status":"denied"}', '[{"gasPrice":1,"expectedTime":1}]']
@@ -79,7 +81,10 @@ def _odd_snapshots(feed: Feed) -> None:
 
 def _odd_transactions(feed: Feed) -> None:
     amounts = [hex(2**63 - 1), hex(2**63), hex(2**120 - 1), hex(2**120), "0x0", "0x", None]
-    rows = [dict(tx_hash=f"0xq{n}", gas_price=a, gas=a, nonce=a, tx_value=a, block_hash="0xb1") for n, a in enumerate(amounts)]
+    rows = [
+        dict(tx_hash=f"0xq{n}", gas_price=amount, gas=amount, nonce=amount, tx_value=amount, block_hash="0xb1")
+        for n, amount in enumerate(amounts)
+    ]
     feed.add("node_transactions", rows * 2)
     feed.known(("0xtimed", 5, "0xb-unknown"), ("", 0, "0xb0"), ("0xquiet", 9, None), ("17", 2**63 // GWEI, "0xb3"))
 
@@ -101,7 +106,8 @@ def _crowded_traffic(feed: Feed) -> None:
         return dict(sender=dice.choice(["0xaa", "0xAA", "0xbb"]), gwei=dice.choice([0, 9, 10, 10, 20, 31, 250]))
 
     feed.frames(*((moment(), announcement(some_hash())) for _ in range(150)))
-    feed.frames(*((moment(), reply({"hash": some_hash(), "blockHash": dice.choice([None, "0xb1"])})) for _ in range(80)))
+    results = ({"hash": some_hash(), "blockHash": dice.choice([None, "0xb1"])} for _ in range(80))
+    feed.frames(*((moment(), reply(result)) for result in results))
     for partition in (0, 0, 1, 0):
         bodies = (transaction(some_hash(), nonce=dice.choice(["0x1", "0x01", "0x2"]), **bid()) for _ in range(40))
         feed.messages(*((moment(), body) for body in bodies), partition=partition)

@@ -1,4 +1,4 @@
-"""Fetching results from Spark and DuckDB, and comparing them."""
+"""Making small DataFrames, and fetching and comparing the results of Spark and DuckDB."""
 
 from __future__ import annotations
 
@@ -7,9 +7,21 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blockwait.sources.schemas import TABLES
+from tests.feed import arrow_schema
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, built through Arrow because that needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -28,9 +40,9 @@ def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple
     """The column names and rows that DuckDB gives over an archive."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for name in TABLES:
+            path = Path(data_dir) / f"{name}.parquet"
+            connection.register(name, pq.read_table(path, schema=arrow_schema(name)))
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
