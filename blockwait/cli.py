@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,7 +77,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int | None:
     if args.node:
         start_live_ingest(frames, LiveNode(args.node), topic, job, args.delay).awaitTermination()
     elif args.transactions:
-        transactions = _read(spark, args.transactions, schemas.NODE_TRANSACTIONS)
+        transactions = partial(_read, spark, args.transactions, schemas.NODE_TRANSACTIONS)
         AnnouncementIngest(frames, transactions, topic, job, args.delay).run_to_end()
     else:
         start_reply_ingest(frames, topic, job).awaitTermination()

@@ -33,6 +33,14 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))
 
 
+def utc_text(instant: Column | str) -> Column:
+    """The instant in ISO 8601 with milliseconds. ``date_format`` would use the session's time zone."""
+    units = ((HOUR, 24), (MINUTE, 60), (1, 60))
+    clock = [F.pmod(slot_number(instant, seconds), F.lit(per_turn)) for seconds, per_turn in units]
+    millis = F.pmod(F.unix_millis(instant), F.lit(1000))
+    return F.format_string("%sT%02d:%02d:%02d.%03dZ", utc_date(instant).cast("string"), *clock, millis)
+
+
 def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
     """The instant moved by a whole number of seconds."""
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("bigint") * MICROS_PER_SECOND)

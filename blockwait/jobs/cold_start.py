@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockwait.operators.joins import fits_broadcast
 from blockwait.sources.folders import BatchFolder
 from blockwait.streaming.job import Job
 
@@ -22,5 +23,6 @@ def skip_backlog(stream: DataFrame, archived: DataFrame, start: Column, job: Job
     offsets = starting_offsets(job)
     by_partition = archived.where(F.col("sent_at") > start).groupBy("topic_partition")
     offsets.append(by_partition.agg(F.min("msg_offset").alias("first_offset")), "start")
-    joined = stream.join(offsets.read(), "topic_partition")
+    recorded = offsets.read()
+    joined = stream.join(F.broadcast(recorded) if fits_broadcast(recorded) else recorded, "topic_partition")
     return joined.where(F.col("msg_offset") >= F.col("first_offset")).drop("first_offset")

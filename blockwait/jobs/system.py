@@ -77,7 +77,7 @@ def run_system(spark: SparkSession, settings: SystemSettings) -> list[StreamingQ
         Job(work / stage, settings.catch_up, settings.interval_seconds) for stage in ("ingest", "scoring")
     )
     frames = archive.stream("rpc_frames")
-    ingest = AnnouncementIngest(frames, archive.transactions, topic, ingest_job, settings.delay_seconds)
+    ingest = AnnouncementIngest(frames, lambda: archive.transactions, topic, ingest_job, settings.delay_seconds)
     if not settings.catch_up:
         return [ingest.start(), start_scoring(topic.stream(), model, index, scoring_job)]
     ingest.run_to_end()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.operators.frames import sightings
@@ -18,14 +18,15 @@ _STATE = (
 _ID_SHIFT = 2**63
 
 
-def _merged_facts() -> list[Column]:
-    # Sums, minima and maxima give the same result in any order, so a late frame can't overwrite a newer fact.
-    return [
-        F.sum("announcements").alias("announcements"),
-        F.sum("replies").alias("replies"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_reply").alias("last_reply"),
-    ]
+def _facts_by_hash(frames: DataFrame) -> DataFrame:
+    is_reply = F.col("is_reply")
+    hashes = sightings(frames).groupBy("tx_hash")
+    return hashes.agg(
+        F.count_if(~is_reply).alias("announcements"),
+        F.count_if(is_reply).alias("replies"),
+        F.min(F.when(~is_reply, F.col("received_at"))).alias("first_seen"),
+        F.max(F.when(is_reply, F.struct("received_at", "frame_id", "block_hash"))).alias("last_reply"),
+    )
 
 
 class TransactionStates:
@@ -45,17 +46,15 @@ class TransactionStates:
         if done is not None and through <= done:
             return
         is_new = F.lit(True) if done is None else F.col("frame_id") > done
-        is_reply = F.col("is_reply")
-        facts = sightings(frames.where(is_new & (F.col("frame_id") <= through))).select(
+        new = _facts_by_hash(frames.where(is_new & (F.col("frame_id") <= through))).alias("new")
+        # Sums, minima and maxima come out the same in any order, so a late frame can't overwrite a newer fact.
+        changed = new.join(self._table.read().alias("old"), "tx_hash", "left").selectExpr(
             "tx_hash",
-            (~is_reply).cast("bigint").alias("announcements"),
-            is_reply.cast("bigint").alias("replies"),
-            F.when(~is_reply, F.col("received_at")).alias("first_seen"),
-            F.when(is_reply, F.struct("received_at", "frame_id", "block_hash")).alias("last_reply"),
-            F.lit(True).alias("is_new"),
+            "new.announcements + coalesce(old.announcements, 0) as announcements",
+            "new.replies + coalesce(old.replies, 0) as replies",
+            "least(new.first_seen, old.first_seen) as first_seen",
+            "greatest(new.last_reply, old.last_reply) as last_reply",
         )
-        by_hash = facts.unionByName(self._table.read(), allowMissingColumns=True).groupBy("tx_hash")
-        changed = by_hash.agg(*_merged_facts(), F.bool_or("is_new").alias("is_new")).where("is_new")
         self._table.upsert(changed, f"{through + _ID_SHIFT:020d}")
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ MLlib's Huber regression also fits a scale, which moves the threshold with the d
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,10 @@ _TOLERANCE = 1e-11
 
 # How much the outliers count towards the curvature of each trial step: 0 is Newton's method, which is exact once
 # the outliers are known, and 1 is reweighted least squares, which is slow but always goes downhill.
-_DAMPING = (0.0, 0.01, 0.2, 1.0)
+# The values between are tried only when the first passes haven't settled the line.
+_USUAL_DAMPING = (0.0, 1.0)
+_STUBBORN_DAMPING = (0.0, *(0.25**power for power in range(12)))
+_USUAL_PASSES = 5
 
 
 @dataclass(frozen=True)
@@ -39,25 +43,31 @@ class _Trial:
     inlier_curvature: np.ndarray
     outlier_curvature: np.ndarray
 
-    def next_lines(self) -> list[np.ndarray]:
-        curvatures = (self.inlier_curvature + damping * self.outlier_curvature for damping in _DAMPING)
+    def next_lines(self, dampings: Sequence[float]) -> list[np.ndarray]:
+        curvatures = (self.inlier_curvature + damping * self.outlier_curvature for damping in dampings)
         return [self.line + np.linalg.lstsq(curvature, self.descent)[0] for curvature in curvatures]
 
 
+def _curvature(weight: Column) -> Column:
+    plain, by_x, by_xx = (F.avg(weight * factor) for factor in (1, F.col("x"), F.col("x") * F.col("x")))
+    return F.array(F.array(plain, by_x), F.array(by_x, by_xx))
+
+
 def _best_of(points: DataFrame, lines: list[np.ndarray], threshold: float) -> _Trial:
     """Try several lines, each an intercept and a slope, in one pass over the points."""
     x = F.col("x")
     residual = F.col("y") - F.col("line")[0] - F.col("line")[1] * x
     pull = F.greatest(F.least(residual, F.lit(threshold)), F.lit(-threshold))
     is_inlier = F.abs(residual) <= threshold
-    weights = (is_inlier.cast("double"), F.when(is_inlier, 0.0).otherwise(threshold / F.abs(residual)))
-    terms = [pull * (residual - pull / 2), pull, pull * x, *(weight * f for weight in weights for f in (1, x, x * x))]
+    inlier_weight, outlier_weight = is_inlier.cast("double"), F.when(is_inlier, 0.0).otherwise(pull / residual)
     tried = points.select("x", "y", F.posexplode(F.lit([line.tolist() for line in lines])).alias("number", "line"))
-    trials = [
-        _Trial(lines[number], means[0], means[1:3], means[[[3, 4], [4, 5]]], means[[[6, 7], [7, 8]]])
-        for number, listed in tried.groupBy("number").agg(F.array(*map(F.avg, terms))).collect()
-        for means in [np.array(listed)]
-    ]
+    summaries = tried.groupBy("number").agg(
+        F.avg(pull * (residual - pull / 2)),
+        F.array(F.avg(pull), F.avg(pull * x)),
+        _curvature(inlier_weight),
+        _curvature(outlier_weight),
+    )
+    trials = [_Trial(lines[number], loss, *map(np.array, rest)) for number, loss, *rest in summaries.collect()]
     # Near the minimum the losses differ only by rounding, and the gradient is the better guide.
     lowest = min(trial.loss for trial in trials)
     return min((t for t in trials if t.loss <= lowest * (1 + 1e-13)), key=lambda t: np.abs(t.descent).max())
@@ -73,10 +83,10 @@ def fit_huber_line(points: DataFrame, threshold: float = THRESHOLD) -> RobustLin
         return None
     standardized = points.withColumn("x", (F.col("x") - centre) / scale)
     lines = [np.array([mean_y, covariance / scale])]
-    for _ in range(_MAX_PASSES):
+    for passes in range(_MAX_PASSES):
         best = _best_of(standardized, lines, threshold)
         if np.abs(best.descent).max() < _TOLERANCE:
             slope = float(best.line[1] / scale)
             return RobustLine(rows, slope, float(best.line[0] - slope * centre), float(best.loss))
-        lines = best.next_lines()
+        lines = best.next_lines(_USUAL_DAMPING if passes < _USUAL_PASSES else _STUBBORN_DAMPING)
     raise ArithmeticError(f"The robust line did not settle within {_MAX_PASSES} passes.")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from blockwait.operators.joins import LookupTable, look_up
 from blockwait.session import materialize
 
-_JUMPS_PER_PASS = 8
+# A jump by broadcast is nearly free, so a pass makes many; one by shuffle is not, so a pass only doubles the reach.
+_BROADCAST_JUMPS = 8
 
 
 def _pointer_table(pointers: DataFrame, *columns: str) -> LookupTable:
@@ -29,14 +30,15 @@ def _mark_main_chain(links: DataFrame, count: int) -> DataFrame:
     reach = 1
     while reach < count:
         pointers, jumped = _pointer_table(blocks, "target"), blocks
-        stops = [f"stop_{jump}" for jump in range(1, _JUMPS_PER_PASS)]
+        jumps = _BROADCAST_JUMPS if pointers.is_small else 2
+        stops = [f"stop_{jump}" for jump in range(1, jumps)]
         for stop in stops:
             jumped = pointers.join_to(jumped, "left").withColumnsRenamed({"target": stop, "next_target": "target"})
         reached = jumped.where("is_main").select(F.explode(F.array(*stops)).alias("block_hash"), "is_main")
         merged = jumped.drop(*stops).unionByName(reached, allowMissingColumns=True).groupBy("block_hash")
         merged = merged.agg(*(F.max(column).alias(column) for column in ("parent_hash", "target", "is_main")))
         blocks = materialize(merged.where(F.col("parent_hash").isNotNull()))
-        reach *= _JUMPS_PER_PASS
+        reach *= jumps
     return blocks.drop("target")
 
 

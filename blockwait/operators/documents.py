@@ -7,20 +7,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockwait.functions.instants import utc_text
+from blockwait.session import built_once
+
 # MLlib's tag for a dense vector, which is the shape in which documents hold the gas price.
 _DENSE_VECTOR = 1
 
 
-def utc_text(instant: Column) -> Column:
-    """An instant in ISO 8601 with milliseconds, in UTC whatever the session's time zone."""
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
-    return F.get_json_object(F.to_json(F.struct(instant.alias("at")), options), "$.at")
-
-
-def document_members(clock: datetime | None = None) -> list[Column]:
+@built_once
+def document_members(clock: datetime | None = None, /) -> tuple[Column, ...]:
     """The members of a scored transaction's document, in order, stamped with ``clock`` or the current time."""
     vector = F.struct(F.lit(_DENSE_VECTOR).alias("type"), F.array(F.col("gwei").cast("double")).alias("values"))
-    return [
+    return (
         F.col("from_address").alias("from"),
         F.col("to_address").alias("to"),
         F.col("tx_hash").alias("hash"),
@@ -28,7 +26,7 @@ def document_members(clock: datetime | None = None) -> list[Column]:
         vector.alias("gas_price"),
         F.col("expected_time"),
         utc_text(F.current_timestamp() if clock is None else F.lit(clock)).alias("timestamp"),
-    ]
+    )
 
 
 def document_id() -> Column:

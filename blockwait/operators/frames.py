@@ -6,14 +6,13 @@ The node *announces* the hash of each pending transaction in a notification. Ask
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.functions.instants import plus_seconds
 from blockwait.functions.json_values import int_value, is_object, json_type, may_have_member, member, string_value
 from blockwait.operators.parsing import with_computed_once, with_parsed_json
+from blockwait.session import built_once
 
 # How long a hash is held before it is looked up, which gives the node time to learn the whole transaction.
 LOOKUP_DELAY_SECONDS = 30
@@ -21,6 +20,11 @@ LOOKUP_DELAY_SECONDS = 30
 # The top-level members that decide a frame's class, strongest first.
 _CLASS_BY_MEMBER = {"error": "error", "params": "notification", "result": "result"}
 
+# Half of all frames are announcements in exactly this spelling, which is much cheaper to match than to parse.
+_USUAL_ANNOUNCEMENT = (
+    r'\A\{"jsonrpc":"2\.0","method":"eth_subscription","params":\{"subscription":"\w*+","result":"(\w++)"\}\}\z'
+)
+
 
 def describe_frames(frames: DataFrame) -> DataFrame:
     """Add what each ``frame`` says. Columns that a job doesn't use cost nothing.
@@ -35,26 +39,30 @@ def describe_frames(frames: DataFrame) -> DataFrame:
     * ``error_code``, ``error_message``: of an error, where they have the right types.
     """
     fields = ",".join(f"{name}:variant" for name in _CLASS_BY_MEMBER)
-    parsed = with_parsed_json(frames, "envelope", "frame", f"struct<{fields}>")
-    return parsed.withColumn("frame_class", _frame_class()).select("*", *_contents()).drop("envelope")
+    matched = with_computed_once(frames, "usual_hash", F.regexp_extract("frame", _USUAL_ANNOUNCEMENT, 1))
+    unusual = matched.withColumn("envelope", F.expr("if(usual_hash = '', frame, null)"))
+    parsed = with_parsed_json(unusual, "envelope", "envelope", f"struct<{fields}>")
+    return parsed.withColumn("frame_class", _frame_class()).select("*", *_contents()).drop("envelope", "usual_hash")
 
 
-@cache
+@built_once
 def _frame_class() -> Column:
-    classes = F.when(F.col("envelope").isNull(), "malformed")
+    classes = F.when(F.col("usual_hash") != "", "notification").when(F.col("envelope").isNull(), "malformed")
     for name, label in _CLASS_BY_MEMBER.items():
         classes = classes.when(F.col("envelope")[name].isNotNull(), label)
     return classes.otherwise("other")
 
 
-@cache
+@built_once
 def _contents() -> tuple[Column, ...]:
     error, params, result = (F.col("envelope")[name] for name in _CLASS_BY_MEMBER)
     is_notification, is_result = F.col("frame_class") == "notification", F.col("frame_class") == "result"
     is_reply = is_result & is_object(result)
+    is_usual = F.col("usual_hash") != ""
+    announced = F.when(is_usual, F.col("usual_hash")).when(is_notification, string_value(member(params, "result")))
     return (
-        json_type(F.coalesce(error, params, result)).alias("payload_type"),
-        F.when(is_notification, string_value(member(params, "result"))).alias("announced_hash"),
+        F.when(is_usual, "object").otherwise(json_type(F.coalesce(error, params, result))).alias("payload_type"),
+        announced.alias("announced_hash"),
         is_reply.alias("is_reply"),
         F.when(is_result, string_value(member(result, "hash"))).alias("reply_hash"),
         F.when(is_result, string_value(member(result, "blockHash"))).alias("reply_block_hash"),

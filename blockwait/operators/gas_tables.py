@@ -5,13 +5,12 @@ The provider doesn't state the unit of ``expectedTime``; every ``expected_time``
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.functions.json_values import finite_number
 from blockwait.operators.parsing import with_computed_once, with_parsed_json
+from blockwait.session import built_once
 
 # The order in which snapshots count as fetched.
 FETCH_ORDER = ("fetched_at", "snapshot_id")
@@ -24,12 +23,12 @@ def _numbers(element: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _all_numbers() -> Column:
     return F.transform("elements", _numbers)
 
 
-@cache
+@built_once
 def _own_numbers() -> Column:
     return _numbers(F.col("element"))
 

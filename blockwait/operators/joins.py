@@ -31,11 +31,11 @@ class LookupTable:
     def __init__(self, stored: DataFrame, on: Sequence[str]):
         self._stored = stored
         self._on = list(on)
-        self._is_small = fits_broadcast(stored)
+        self.is_small = fits_broadcast(stored)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join by broadcast if the table is small, else by :func:`salted_join`."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._stored), self._on, how)
         return salted_join(materialize(rows), self._stored, self._on, how)
 
@@ -52,12 +52,18 @@ def narrow_to(table: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def salted_join(
-    stored: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", condition: Column | None = None
+    stored: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join by shuffle that spreads each hot key of ``stored`` over several tasks.
 
     Rows are first counted by hash slot, which needs no shuffle of keys. Only a slot that would overload its task
-    is salted, and only the table's rows in that slot are copied. ``stored`` is read twice.
+    is salted, and only the table's rows in that slot are copied. ``stored`` is read twice. With ``drop_repeats``,
+    the table's rows with the same key count once; they are removed in the join's own shuffle.
     """
     spark = stored.sparkSession
     tasks = shuffle_partitions(spark)
@@ -72,6 +78,8 @@ def salted_join(
         stored = stored.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *stored.columns), copies))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         on = [*on, "_salt"]
+    if drop_repeats:
+        table = table.dropDuplicates(list(on))
     theirs = {key: f"_table_{key}" for key in on}
     conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
     joined = stored.join(table.withColumnsRenamed(theirs), conditions + ([] if condition is None else [condition]), how)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from blockwait.operators.joins import narrow_to, salted_join
+from blockwait.operators.messages import transaction_json
 
 
 def resolve(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the node's columns to each stored row by ``tx_hash``.
+    """Add to each stored row the transaction with its ``tx_hash``, as the JSON text ``msg_value``.
 
     A miss gives no row and a hash that is asked for twice gives two. Repeated rows of ``transactions`` count once.
     """
-    known = narrow_to(transactions, stored, ["tx_hash"]).dropDuplicates(["tx_hash"])
-    return salted_join(stored, known, ["tx_hash"])
+    known = narrow_to(transactions, stored, ["tx_hash"]).select("tx_hash", transaction_json().alias("msg_value"))
+    return salted_join(stored, known, ["tx_hash"], drop_repeats=True)

@@ -6,13 +6,13 @@ Members are read by their exact names, so extra, missing and reordered members d
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.functions import quantities
 from blockwait.operators.parsing import with_computed_once, with_parsed_json
+from blockwait.session import built_once
 from blockwait.sources.schemas import TRANSACTION_MEMBERS
 
 # What identifies a message, and the order in which messages count as sent.
@@ -29,7 +29,7 @@ def with_raw_members(messages: DataFrame, columns: Iterable[str] = TRANSACTION_M
     return parsed.selectExpr("*", "body is null as malformed", *values).drop("body")
 
 
-@cache
+@built_once
 def _only_if_string(column: str) -> Column:
     # No other JSON value begins with 0x, so the message is parsed again only for unusual text.
     raw, name = F.col(column), TRANSACTION_MEMBERS[column]
@@ -43,7 +43,7 @@ def message_hashes(messages: DataFrame) -> DataFrame:
     return rows.where(F.col("tx_hash").isNotNull()).select("tx_hash", "sent_at")
 
 
-@cache
+@built_once
 def _rejection_reason() -> Column:
     price, value = F.col("gas_price"), F.col("tx_value")
     price_fault = F.when(quantities.is_quantity(price), "gas_price_too_large").otherwise("bad_gas_price")
@@ -56,7 +56,7 @@ def _rejection_reason() -> Column:
     )
 
 
-@cache
+@built_once
 def _amounts() -> tuple[Column, ...]:
     price, value = quantities.decode_long(F.col("gas_price")), quantities.decode_wide(F.col("tx_value"))
     return (
@@ -101,7 +101,7 @@ def first_per_hash(valid: DataFrame, *columns: Column | str) -> DataFrame:
     return valid.groupBy("tx_hash").agg(first).select("tx_hash", "first.*")
 
 
-@cache
+@built_once
 def transaction_json() -> Column:
     """The fourteen transaction columns as a message's JSON text, members in alphabetical order and nulls kept."""
     members = sorted((name, column) for column, name in TRANSACTION_MEMBERS.items())

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockwait.session import built_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
@@ -29,13 +29,13 @@ def with_parsed_json(rows: DataFrame, name: str, source: str, data_type: str) ->
     return parsed.withColumn(name, _open_envelope(name))
 
 
-@cache
+@built_once
 def _parse_in_envelope(source: str, data_type: str) -> Column:
     enveloped = F.concat(F.lit('{"found":['), F.col(source).cast("string"), F.lit('],"complete":true}'))
     return F.from_json(enveloped, f"found array<{data_type}>, complete boolean, damage string", _STRICT)
 
 
-@cache
+@built_once
 def _open_envelope(name: str) -> Column:
     envelope = F.col(name)
     is_sound = envelope["complete"] & envelope["damage"].isNull() & (F.size(envelope["found"]) == 1)

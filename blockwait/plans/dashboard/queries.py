@@ -6,10 +6,10 @@ once by its first valid message. Days and hours are those of ``sent_at`` in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockwait.functions.instants import HOUR, MINUTE, plus_seconds, slot_number, slot_start, utc_date
+from blockwait.functions.instants import HOUR, MINUTE, plus_seconds, slot_start, utc_date, utc_text
 from blockwait.functions.quantities import price_band
 from blockwait.jobs.activity import ActivitySummaries
 from blockwait.operators.components import connected_components
@@ -137,16 +137,13 @@ def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_up(members, clusters, ["leader"]).selectExpr("node as address", "cluster_address", "cluster_size")
 
 
-def _range_names() -> list[Column]:
-    day = utc_date("hour_start").cast("string")
-    return [F.format_string("%s %02d", day, F.pmod(slot_number("hour_start", HOUR), F.lit(24))), day]
-
-
 def approx_active_addresses(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimated distinct transactions, senders and recipients per hour, per day and overall, from hourly sketches."""
     summaries = ActivitySummaries(workspace(spark, work_dir) / "activity")
     summaries.add(valid_messages(Archive(spark, data_dir).messages), "archive")
-    hours, days = (summaries.estimate(name.alias("time_range")) for name in _range_names())
+    hour = F.translate(F.substring_index(utc_text("hour_start"), ":", 1), "T", " ")
+    day = utc_date("hour_start").cast("string")
+    hours, days = (summaries.estimate(name.alias("time_range")) for name in (hour, day))
     return hours.unionByName(days).unionByName(summaries.estimate().withColumn("time_range", F.lit("all")))
 
 

@@ -30,7 +30,7 @@ def ingest_announcements_to_topic(spark: SparkSession, data_dir: str, work_dir:
     """Hold each announced hash for 30 seconds, look it up and publish the transaction, and return the topic."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
     topic = FolderTopic(job.folder / "topic")
-    AnnouncementIngest(archive.stream("rpc_frames"), archive.transactions, topic, job).run_to_end()
+    AnnouncementIngest(archive.stream("rpc_frames"), lambda: archive.transactions, topic, job).run_to_end()
     return topic.read().select("frame_id", "tx_hash", F.col("sent_at").alias("due_at"), "msg_key", "msg_value")
 
 
@@ -71,8 +71,8 @@ def merge_transaction_state(
     """Each transaction's last known state, after merging the frames in increments of about equal size."""
     frames = Archive(spark, data_dir).frames
     states = TransactionStates(workspace(spark, work_dir) / "states")
-    shares = [step / increments for step in range(1, increments)]
-    cuts, last = frames.agg(F.percentile_approx("frame_id", shares or [1.0]), F.max("frame_id")).first()
-    for through in [*cuts, last] if cuts else []:
-        states.merge(frames, min(through, last))
+    cuts = (F.percentile_approx("frame_id", step / increments) for step in range(1, increments))
+    bounds = F.array_compact(F.array(*(F.least(cut, F.max("frame_id")) for cut in cuts), F.max("frame_id")))
+    for through in frames.agg(bounds).first()[0]:
+        states.merge(frames, through)
     return states.read()

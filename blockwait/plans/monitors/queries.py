@@ -44,7 +44,7 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_overdue_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The transactions that weren't mined within ten minutes of their first announcement."""
     archive = Archive(spark, data_dir)
-    watch = OverdueWatch(replay_job(spark, work_dir), archive.transactions)
+    watch = OverdueWatch(replay_job(spark, work_dir), lambda: archive.transactions)
     watch.start(archive.stream("rpc_frames"), archive.stream("block_heads")).awaitTermination()
     return watch.read()
 

@@ -7,19 +7,22 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache, wraps
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -31,6 +34,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -39,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="blockwait-")
     if context.getCheckpointDir() is None:
@@ -72,6 +79,12 @@ def one_row(spark: SparkSession, schema: str, values: Iterable[float]) -> DataFr
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(F.struct(*map(F.lit, values)).cast(f"struct<{schema}>"))))
 
 
+def built_once(build: Callable) -> Callable:
+    """Keep a large column expression for the life of the Spark context; building it takes hundreds of JVM calls."""
+    for_context = cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: for_context(SparkContext.getOrCreate(), *arguments))
+
+
 def runs_on_executors(function: Callable) -> Callable:
     """Ship a function with its tasks, so that executors needn't have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
@@ -79,8 +92,11 @@ def runs_on_executors(function: Callable) -> Callable:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that Spark can't resize while it runs: as set, or else enough for all cores."""
+    if chosen := spark.conf.get(PARTITIONS_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 @contextmanager

@@ -45,43 +45,41 @@ class FeedClockDelay:
         arrivals = describe_frames(frames).select(
             *RejectedFrames.columns(),
             F.col("announced_hash").alias("tx_hash"),
+            F.when(F.col("announced_hash").isNotNull(), due_time(self._delay_seconds)).alias("due_at"),
             F.unix_micros("received_at").alias("clock"),
         )
         stream = arrivals.unionByName(ticks, allowMissingColumns=True)
         return self._job.start(stream, lambda batch, label: self._advance(batch, label, release))
 
-    def held(self) -> DataFrame:
-        """The announcements that aren't due yet."""
-        return self._held.read()
-
     def let_time_pass(self) -> bool:
         """After the end of a recording, move the clock on so far that the next batch releases all that is held.
 
         Returns false, and leaves the clock alone, if nothing is held.
         """
-        if self.held().isEmpty():
+        latest = self._held.latest()
+        if latest is None or not (progress := self._held.note(latest))["holding"]:
             return False
-        clock = self._held.note(self._held.latest()) + self._delay_seconds * MICROS_PER_SECOND
+        clock = progress["clock"] + self._delay_seconds * MICROS_PER_SECOND
         self._ticks.write_json(f"{new_label()}.json", {"clock": clock})
         return True
 
     def _advance(self, batch: DataFrame, label: str, release: BatchWriter) -> None:
         previous = self._held.latest(before=label)
+        due = F.unix_micros("due_at")
         with cached(batch):
-            clock, rejects = batch.agg(F.max("clock"), F.count("reason")).first()
+            rows = batch.unionByName(self._held.read_version(previous), allowMissingColumns=True)
+            summary = rows.agg(F.max("clock"), F.count("reason"), F.min(due), F.max(due))
+            clock, rejects, first_due, last_due = summary.first()
             if clock is None:
                 return
             if previous:
-                clock = max(clock, self._held.note(previous))
+                clock = max(clock, self._held.note(previous)["clock"])
             if rejects:
                 self._rejected.append(batch, label)
-            announced = batch.where(F.col("tx_hash").isNotNull())
-            waiting = announced.select("frame_id", "tx_hash", due_time(self._delay_seconds).alias("due_at"))
-            waiting = waiting.unionByName(self._held.read_version(previous))
-            is_due = F.unix_micros("due_at") <= clock
-            if not waiting.where(is_due).isEmpty():
-                release(waiting.where(is_due), label)
-            self._held.replace(waiting.where(~is_due), label, note=clock)
+            if first_due is not None and first_due <= clock:
+                release(rows.where(due <= clock).select("frame_id", "tx_hash", "due_at"), label)
+            holding = last_due is not None and last_due > clock
+            self._held.replace(rows.where(due > clock), label, note={"clock": clock, "holding": holding})
 
 
 @runs_on_executors

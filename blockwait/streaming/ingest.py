@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from blockwait.functions.instants import utc_date
 from blockwait.operators.frames import LOOKUP_DELAY_SECONDS, announcements, describe_frames, lookup_request
 from blockwait.operators.lookups import resolve
-from blockwait.operators.messages import transaction_json
 from blockwait.session import cached
 from blockwait.sources.storage import Location
 from blockwait.sources.topics import Topic
@@ -46,12 +45,15 @@ def start_reply_ingest(frames: DataFrame, topic: Topic, job: Job) -> StreamingQu
 
 
 class AnnouncementIngest:
-    """Holds each announced hash until it is due, looks it up in a table and publishes the transaction."""
+    """Holds each announced hash until it is due, looks it up in a table and publishes the transaction.
+
+    ``transactions`` opens that table. It is called for every batch, so that files added meanwhile are seen.
+    """
 
     def __init__(
         self,
         frames: DataFrame,
-        transactions: DataFrame,
+        transactions: Callable[[], DataFrame],
         topic: Topic,
         job: Job,
         delay_seconds: int = LOOKUP_DELAY_SECONDS,
@@ -72,8 +74,7 @@ class AnnouncementIngest:
             self.start().awaitTermination()
 
     def _publish(self, due: DataFrame, label: str) -> None:
-        found = resolve(due, self._transactions)
-        self._topic.publish(found.withColumns({"sent_at": F.col("due_at"), "msg_value": transaction_json()}), label)
+        self._topic.publish(resolve(due, self._transactions()).withColumnRenamed("due_at", "sent_at"), label)
 
 
 def start_live_ingest(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blockwait.session import cached, overriding
+from blockwait.session import PARTITIONS_SETTING, cached, overriding, shuffle_partitions
 from blockwait.sources.folders import new_label
 from blockwait.sources.storage import Location
 
@@ -76,6 +76,7 @@ class Job:
                     write(batch, label)
 
         spark = stream.sparkSession
-        unset = {key: value for key, value in (defaults or {}).items() if spark.conf.get(key, None) is None}
+        wanted = {PARTITIONS_SETTING: str(shuffle_partitions(spark)), **(defaults or {})}
+        unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         with overriding(spark, unset):
             return self.start(stream, compute_and_write, output_mode)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,12 +25,12 @@ class OverdueWatch:
 
     Each batch assesses the watch list anew, so a late block withdraws an alert and a late announcement corrects one.
     A transaction mined in time leaves the list: only an earlier announcement can make it overdue, and that brings
-    it back by itself.
+    it back by itself. ``transactions`` opens the node's table anew for each batch.
     """
 
-    def __init__(self, job: Job, transactions: DataFrame, limit_seconds: int = 10 * MINUTE):
+    def __init__(self, job: Job, transactions: Callable[[], DataFrame], limit_seconds: int = 10 * MINUTE):
         self._job = job
-        self._transactions = transactions.select("tx_hash", "block_hash")
+        self._transactions = transactions
         self._limit_seconds = limit_seconds
         self._blocks = KeyedFolder(job.folder / "blocks", _BLOCKS, ["block_hash"])
         self._watched = VersionedFolder(job.folder / "watched", _WATCHED)
@@ -56,7 +58,8 @@ class OverdueWatch:
     def _cases(self, announced: DataFrame, label: str) -> DataFrame:
         """The watch list, merged with those newly announced hashes that the node knows."""
         watched = self._watched.read_version(self._watched.latest(before=label)).drop("mined_at", "is_overdue")
-        known = narrow_to(self._transactions, announced, ["tx_hash"]).unionByName(watched, allowMissingColumns=True)
+        reported = narrow_to(self._transactions().select("tx_hash", "block_hash"), announced, ["tx_hash"])
+        known = reported.unionByName(watched, allowMissingColumns=True)
         facts = announced.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
         merged = facts.groupBy("tx_hash").agg(
             *(F.min(name).alias(name) for name in ("first_seen", "block_hash", "is_known"))

@@ -18,8 +18,8 @@ class _Rejects:
         self._batches = BatchFolder(job.folder / self._NAME, f"{self._SCHEMA}, reason string")
 
     def append(self, batch: DataFrame, label: str) -> None:
-        """Keep the rows of a batch that have a ``reason``."""
-        self._batches.append(batch.where(F.col("reason").isNotNull()), label)
+        """Keep the rows of a batch that have a ``reason``, in few files rather than a tiny one per task."""
+        self._batches.append(batch.where(F.col("reason").isNotNull()).hint("rebalance"), label)
 
     def read(self) -> DataFrame:
         return self._batches.read()

@@ -27,7 +27,8 @@ def at(seconds: float) -> datetime:
 
 
 def announcement(tx_hash) -> str:
-    return json.dumps({"jsonrpc": "2.0", "method": "eth_subscription", "params": {"result": tx_hash}})
+    params = {"subscription": "0x5ab", "result": tx_hash}
+    return json.dumps({"jsonrpc": "2.0", "method": "eth_subscription", "params": params}, separators=(",", ":"))
 
 
 def reply(result) -> str:

@@ -65,12 +65,20 @@ CHAINS = {
 }
 
 
-@pytest.mark.parametrize("blocks", CHAINS.values(), ids=CHAINS)
-def test_chain_positions(spark, as_if_large, blocks):
+def assert_positions_match_a_walk(spark, blocks: list[tuple]) -> None:
     positions = chain_positions(table(spark, "block_hash string, parent_hash string, block_number bigint", blocks * 2))
     assert_same_rows(rows_of(positions), [(block, *position) for block, position in walk_chain(blocks).items()])
 
 
+@pytest.mark.parametrize("blocks", CHAINS.values(), ids=CHAINS)
+def test_chain_positions(spark, blocks):
+    assert_positions_match_a_walk(spark, blocks)
+
+
+def test_chain_positions_of_blocks_too_many_to_broadcast(spark, as_if_large):
+    assert_positions_match_a_walk(spark, [*CHAINS["circles"], *line("f", "a1", 0, 4)])
+
+
 def test_reorged_messages_of_the_sample_archive(spark, data_root):
     archive = Archive(spark, str(data_root / "sf0.01"))
     positions = walk_chain(rows_of(archive.blocks, "block_hash", "parent_hash", "block_number"))

@@ -31,6 +31,11 @@ FRAME_CLASSES = {
     '{"id":"raw\ttab","result":1}': ("malformed", None),
     '"{\\"result\\":1}"': ("malformed", None),
     '""': ("malformed", None),
+    announcement("0xa1"): ("notification", "object"),
+    announcement("0xa1") + "\n": ("notification", "object"),
+    announcement("0xa1") + "}": ("malformed", None),
+    "x" + announcement("0xa1"): ("malformed", None),
+    announcement("0xa1")[:-1] + ',"error":null}': ("error", "null"),
 }
 
 
