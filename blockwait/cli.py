@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwait.jobs.fail_fast import ingest_until_error
@@ -187,6 +188,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     try:
         return args.handler(spark or build_session(), args) or 0
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         log.error("%s", problem)
         return 2

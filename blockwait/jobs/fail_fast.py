@@ -38,9 +38,9 @@ def ingest_until_error(frames: DataFrame, topic: Topic, report: Location) -> Dat
 
     described = describe_frames(frames).select("frame_id", "connection_id", "received_at", "is_reply", *reply_message())
     in_time = F.col("stop").isNull() | (moment < F.col("stop"))
-    judged = materialize(LookupTable(stops, ["connection_id"]).join_to(described, "left"))
-    topic.publish(judged.where(F.col("is_reply") & in_time), label)
-    return judged.groupBy("connection_id").agg(
+    marked = materialize(LookupTable(stops, ["connection_id"]).join_to(described, "left"))
+    topic.publish(marked.where(F.col("is_reply") & in_time), label)
+    return marked.groupBy("connection_id").agg(
         F.max("stop.frame_id").alias("stop_frame_id"),
         F.max("stop.received_at").alias("stopped_at"),
         F.max("error_code").alias("exit_code"),

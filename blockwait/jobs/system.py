@@ -14,6 +14,7 @@ from blockwait.jobs.training import train
 from blockwait.models.wait_model import ModelStore
 from blockwait.operators.frames import LOOKUP_DELAY_SECONDS
 from blockwait.sources.archive import Archive
+from blockwait.sources.folders import new_label
 from blockwait.sources.indexes import open_index
 from blockwait.sources.storage import Location
 from blockwait.sources.topics import KafkaTopic, open_topic
@@ -28,7 +29,7 @@ _TABLES_NEEDED = ("rpc_frames", "node_transactions", "gas_snapshots")
 
 @dataclass(frozen=True)
 class SystemSettings:
-    """``source`` is the archive's folder and ``work_dir`` holds models and progress.
+    """``source`` is the archive's folder and ``work_dir`` holds models, their metrics and progress.
 
     ``topic`` and ``index`` are addresses as :func:`open_topic` and :func:`open_index` take them.
     """
@@ -70,7 +71,9 @@ def run_system(spark: SparkSession, settings: SystemSettings) -> list[StreamingQ
         # Scoring must not miss what ingest publishes before scoring has subscribed.
         topic.options.setdefault("startingOffsets", "earliest")
 
-    log.info("Trained the wait model: %s", train(archive.snapshots, work / "models").first().asDict())
+    metrics = train(archive.snapshots, work / "models").first().asDict()
+    log.info("Trained the wait model: %s", metrics)
+    (work / "metrics").write_json(f"{new_label()}.json", metrics)
     model = ModelStore(work / "models").load()
 
     ingest_job, scoring_job = (

@@ -14,9 +14,10 @@ from blockwait.session import materialize, shuffle_partitions
 BROADCAST_BYTES = ("spark.blockwait.broadcastBytes", str(32 * 1024 * 1024))
 HOT_KEY_ROWS = ("spark.blockwait.hotKeyRows", "10000")
 
-# Keys are counted in this many slots per task, and no slot may fill more than this share of an average task.
+# Keys are counted in a bounded number of hash slots. A slot is hot if it holds this many times its even share.
 _SLOTS_PER_TASK = 64
-_SHARE_OF_TASK = 1 / 8
+_MAX_SLOTS = 65_536
+_HOT_FACTOR = 8
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -52,24 +53,18 @@ def narrow_to(table: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def salted_join(
-    stored: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-    drop_repeats: bool = False,
+    stored: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join by shuffle that spreads each hot key of ``stored`` over several tasks.
 
     Rows are first counted by hash slot, which needs no shuffle of keys. Only a slot that would overload its task
-    is salted, and only the table's rows in that slot are copied. ``stored`` is read twice. With ``drop_repeats``,
-    the table's rows with the same key count once; they are removed in the join's own shuffle.
+    is salted, and only the table's rows in that slot are copied. ``stored`` is read twice.
     """
     spark = stored.sparkSession
-    tasks = shuffle_partitions(spark)
-    slot = F.pmod(F.xxhash64(*on), F.lit(tasks * _SLOTS_PER_TASK)).cast("int")
+    slots = min(shuffle_partitions(spark) * _SLOTS_PER_TASK, _MAX_SLOTS)
+    slot = F.pmod(F.xxhash64(*on), F.lit(slots)).cast("int")
     loads = dict(stored.groupBy(slot).count().collect())
-    limit = max(sum(loads.values()) / tasks * _SHARE_OF_TASK, int(spark.conf.get(*HOT_KEY_ROWS)))
+    limit = max(_HOT_FACTOR * sum(loads.values()) / slots, int(spark.conf.get(*HOT_KEY_ROWS)))
     hot = {number: math.ceil(load / limit) for number, load in loads.items() if load > limit}
     if hot:
         fan_out = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
@@ -78,8 +73,6 @@ def salted_join(
         stored = stored.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *stored.columns), copies))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         on = [*on, "_salt"]
-    if drop_repeats:
-        table = table.dropDuplicates(list(on))
     theirs = {key: f"_table_{key}" for key in on}
     conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
     joined = stored.join(table.withColumnsRenamed(theirs), conditions + ([] if condition is None else [condition]), how)

@@ -14,4 +14,5 @@ def resolve(stored: DataFrame, transactions: DataFrame) -> DataFrame:
     A miss gives no row and a hash that is asked for twice gives two. Repeated rows of ``transactions`` count once.
     """
     known = narrow_to(transactions, stored, ["tx_hash"]).select("tx_hash", transaction_json().alias("msg_value"))
-    return salted_join(stored, known, ["tx_hash"], drop_repeats=True)
+    # Repeats go before the join copies the rows of hot hashes, since the same hash may be hot on both sides.
+    return salted_join(stored, known.dropDuplicates(["tx_hash"]), ["tx_hash"])

@@ -1 +1 @@
-"""Fitting and judging the wait model on gas-price tables."""
+"""Fitting and assessing the wait model on gas-price tables."""

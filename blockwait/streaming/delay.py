@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,19 +86,19 @@ class FeedClockDelay:
 @runs_on_executors
 def _release_due(shard: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit what is due in one shard, keep the rest, and set a timer for the next that falls due."""
-    parts = [pd.DataFrame(dict(zip(_HELD_COLUMNS, state.get)))] if state.exists else []
-    if not state.hasTimedOut:
-        parts.extend(part[list(_HELD_COLUMNS)] for part in arrivals)
-    waiting = pd.concat(parts, ignore_index=True)
     now_micros = state.getCurrentProcessingTimeMs() * 1000
-    is_due = waiting["due_micros"] <= now_micros
-    held = waiting[~is_due]
+    stored = [pd.DataFrame(dict(zip(_HELD_COLUMNS, state.get)))] if state.exists else []
+    not_due = []
+    for part in chain(stored, () if state.hasTimedOut else arrivals):
+        is_due = part["due_micros"] <= now_micros
+        not_due.append(part[~is_due])
+        yield part.loc[is_due, list(_HELD_COLUMNS)]
+    held = pd.concat(not_due)
     if held.empty:
         state.remove()
     else:
         state.update(tuple(held[column].tolist() for column in _HELD_COLUMNS))
         state.setTimeoutDuration(int(held["due_micros"].min() - now_micros) // 1000 + 1)
-    yield waiting[is_due]
 
 
 def hold_by_wall_clock(

@@ -49,6 +49,7 @@ def test_the_whole_system_runs_continuously_and_resumes(spark, feed, folder, run
     assert rows_of(FolderIndex(index).read(), "hash") == [("0x1",)]
     assert run("run --catch-up --data {data} --topic {work}/topic --index {work}/index --work-dir {work}") == 0
     assert rows_of(FolderIndex(index).read(), "hash") == [("0x1",), ("0x2",)]
+    assert [(folder / "metrics").read_json(name)["rmse"] for name in (folder / "metrics").names()] == [0, 0]
 
 
 def test_bad_settings_are_all_reported_before_anything_runs(folder, run, caplog):

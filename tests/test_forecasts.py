@@ -1,4 +1,4 @@
-"""The learned models, judged on the later transactions that they weren't trained on."""
+"""The learned models, measured on the later transactions that they weren't trained on."""
 
 import numpy as np
 import pandas as pd
