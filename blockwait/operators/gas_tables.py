@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.functions.json_values import finite_number
+from blockwait.functions.nested import array_sum
+from blockwait.operators.joins import LookupTable
+from blockwait.operators.ordered import as_of_join
 from blockwait.operators.parsing import with_computed_once, with_parsed_json
-from blockwait.session import built_once
+from blockwait.session import built_once, materialize
 
 # The order in which snapshots count as fetched.
 FETCH_ORDER = ("fetched_at", "snapshot_id")
@@ -69,6 +72,24 @@ def training_entries(snapshots: DataFrame) -> DataFrame:
     return with_computed_once(elements, "element", _own_numbers()).select(*FETCH_ORDER, "element.*").dropna()
 
 
+def with_table_time(rows: DataFrame, snapshots: DataFrame, at: str) -> DataFrame:
+    """Read each row's wait from the newest usable table fetched at or before its ``at`` column.
+
+    Adds that table's ``snapshot_id``, the highest ``table_price`` in it that the row's ``gwei`` meets, and the mean
+    ``table_time`` listed for that price. Each is null if there is none.
+    """
+    tables = materialize(usable_tables(snapshots))
+    current = as_of_join(materialize(rows), tables.select(*FETCH_ORDER), at, FETCH_ORDER).drop("fetched_at")
+    listed = LookupTable(tables.drop("fetched_at"), ["snapshot_id"]).join_to(current, "left")
+
+    met = F.filter("entries.gasprice", lambda price: price <= F.col("gwei"))
+    listed = with_computed_once(listed, "table_price", F.array_max(met))
+    at_that_price = F.filter("entries", lambda entry: entry["gasprice"] == F.col("table_price"))
+    listed = with_computed_once(listed, "times", at_that_price["expected_time"])
+    table_time = F.try_divide(array_sum(F.col("times"), lambda time: time), F.size("times"))
+    return listed.select(*rows.columns, "snapshot_id", "table_price", table_time.alias("table_time"))
+
+
 def health() -> Column:
     """The state of a snapshot that has its ``elements``: missing, malformed, empty, damaged or ok."""
     return (

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.instants import MICROS_PER_SECOND, MINUTE, floor_div, utc_date
 from blockwait.functions.quantities import decode_long
 from blockwait.operators import pool
-from blockwait.operators.joins import look_up
-from blockwait.operators.ordered import percentiles, sum_of, with_preceding
+from blockwait.operators.gas_tables import with_table_time
+from blockwait.operators.ordered import percentiles
+from blockwait.operators.statistics import rank_correlation, survival_curve
 from blockwait.operators.waits import horizon
 from blockwait.plans.inputs import archive_model, archive_outcomes, archive_waits
 from blockwait.session import materialize, workspace
@@ -45,32 +46,23 @@ def backtest_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ranks_within_day(rows: DataFrame, value: str, *summaries: Column) -> DataFrame:
-    """One row per day and value, with the number of ``ties`` and the mean ``rank`` that they share."""
-    tied = rows.groupBy("seen_date", value).agg(F.count("*").alias("ties"), *summaries)
-    ranked = with_preceding(tied, ["seen_date"], [value], below=sum_of(F.col("ties")))
-    return ranked.withColumn("rank", F.col("below") + (F.col("ties") + 1) / 2)
-
-
 def backtest_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, Spearman's correlation of predicted and observed waits, which doesn't depend on the model's unit."""
-    waits = materialize(_predicted_waits(Archive(spark, data_dir)).select("seen_date", "expected_time", "wait_seconds"))
-    predictions = _ranks_within_day(waits, "expected_time").selectExpr("seen_date", "expected_time", "rank as x")
-    x, y, ties = F.col("x"), F.col("rank"), F.col("ties")
-    by_wait = _ranks_within_day(
-        look_up(waits, predictions, ["seen_date", "expected_time"]),
-        "wait_seconds",
-        F.sum(x).alias("sum_x"),
-        F.sum(x * x).alias("sum_xx"),
-        F.min(x).alias("min_x"),
-        F.max(x).alias("max_x"),
-    )
-    # Either side's ranks have the mean (n + 1) / 2.
-    centre = F.sum(ties) * F.pow((F.sum(ties) + 1) / 2, 2)
-    spread = F.sqrt((F.sum("sum_xx") - centre) * (F.sum(ties * y * y) - centre))
-    both_vary = (F.min("min_x") < F.max("max_x")) & (F.count("*") > 1)
-    correlation = F.when(both_vary, F.try_divide(F.sum(F.col("sum_x") * y) - centre, spread))
-    return by_wait.groupBy("seen_date").agg(F.sum(ties).alias("transactions"), correlation.alias("rank_correlation"))
+    days = rank_correlation(_predicted_waits(Archive(spark, data_dir)), ["seen_date"], "expected_time", "wait_seconds")
+    return days.withColumnRenamed("rows", "transactions")
+
+
+def calibrate_table_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many observed seconds one unit of the provider's expected time is worth, by price band.
+
+    Each wait is divided by the positive time that the current gas-price table listed when the transaction appeared.
+    """
+    archive = Archive(spark, data_dir)
+    waits = archive_waits(archive).select("tx_hash", "first_seen", "gwei", "price_band", "wait_seconds")
+    listed = with_table_time(waits, archive.snapshots, "first_seen").where("table_time > 0")
+    ratios = listed.withColumn("ratio", F.try_divide("wait_seconds", "table_time"))
+    wanted = {f"p{share}_seconds_per_unit": share for share in (25, 50, 75)}
+    return percentiles(ratios, ["price_band"], "ratio", wanted, transactions=F.count("*"))
 
 
 def rebuild_gas_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -128,16 +120,9 @@ def wait_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     end = horizon(archive.blocks)
     lasted = F.unix_micros(F.coalesce("mined_at", end)) - F.unix_micros("first_seen")
     minutes = -floor_div(-F.greatest(lasted, F.lit(0)), MINUTE * MICROS_PER_SECOND)
-    observed = archive_outcomes(archive).where(F.col("first_seen") <= end)
-    # From here on a band has at most one row per minute of the archive.
-    exits = observed.groupBy("price_band", minutes.alias("wait_minutes")).agg(
-        F.count("*").alias("leaving"), F.count("mined_at").alias("mined")
-    )
-    band = Window.partitionBy("price_band")
-    at_risk = F.sum("leaving").over(band.orderBy(F.desc("wait_minutes"))).alias("at_risk")
-    steps = exits.select("price_band", "wait_minutes", at_risk, "mined").where("mined > 0")
-    survival = F.product(1 - F.col("mined") / F.col("at_risk")).over(band.orderBy("wait_minutes"))
-    return steps.withColumn("survival", survival)
+    observed = archive_outcomes(archive).where(F.col("first_seen") <= end).withColumn("wait_minutes", minutes)
+    curve = survival_curve(observed, ["price_band"], "wait_minutes", F.col("mined_at").isNotNull())
+    return curve.withColumnRenamed("ended", "mined")
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.instants import HOUR, slot_start
-from blockwait.functions.quantities import decode_long, whole_gwei
+from blockwait.functions.quantities import whole_gwei
 from blockwait.operators.chain import chain_positions
 from blockwait.operators.joins import look_up
-from blockwait.operators.messages import POSITION, SEND_ORDER, first_per_hash, valid_messages
-from blockwait.operators.ordered import last_of, min_of, percentiles, row_count, with_preceding
+from blockwait.operators.messages import POSITION, first_per_hash, valid_messages
+from blockwait.operators.nonces import replacements, sender_queues
+from blockwait.operators.ordered import percentiles
 from blockwait.plans.inputs import archive_model
 from blockwait.session import materialize
 from blockwait.sources.archive import Archive
@@ -18,63 +19,21 @@ from blockwait.sources.archive import Archive
 
 def fee_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions sent again with the same sender and nonce, and what the new price does to the predicted wait."""
-    archive, price = Archive(spark, data_dir), F.col("gas_price_wei")
-    transactions = first_per_hash(
-        valid_messages(archive.messages, raw=["nonce"]),
-        F.lower("from_address").alias("sender"),
-        decode_long(F.col("nonce")).alias("nonce"),
-        price,
-    )
-    attempts = with_preceding(
-        transactions.dropna(subset=["sender", "nonce"]),
-        ["sender", "nonce"],
-        SEND_ORDER,
-        earlier=row_count(),
-        previous_hash=last_of(F.col("tx_hash")),
-        previous_price=last_of(price),
-    )
-    gwei_change = whole_gwei(price) - whole_gwei(F.col("previous_price"))
-    return attempts.where("earlier > 0").select(
+    archive, price, previous = Archive(spark, data_dir), F.col("price"), F.col("previous_price")
+    return replacements(archive.messages).select(
         "tx_hash",
         "sender",
         "nonce",
         "previous_hash",
-        (F.col("earlier") + 1).cast("int").alias("attempt"),
-        (price - F.col("previous_price")).alias("price_change_wei"),
-        (archive_model(archive).slope * gwei_change).alias("expected_time_change"),
+        "attempt",
+        (price - previous).alias("price_change_wei"),
+        (archive_model(archive).slope * (whole_gwei(price) - whole_gwei(previous))).alias("expected_time_change"),
     )
 
 
 def blocked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each unmined transaction is its sender's next, is blocked by lower nonces, or is superseded.
-
-    A sender's transactions are mined in the order of their nonces, so a blocked one moves only as fast as the worst
-    of the best offers ahead of it: its ``bottleneck_wei``.
-    """
-    transactions = Archive(spark, data_dir).transactions.select(
-        "tx_hash",
-        F.lower("from_address").alias("sender"),
-        decode_long(F.col("nonce")).alias("nonce"),
-        decode_long(F.col("gas_price")).alias("price"),
-        F.col("block_hash").isNotNull().alias("is_mined"),
-    ).dropna()
-    unmined = materialize(transactions.where("not is_mined").drop("is_mined").distinct())
-    mined_up_to = transactions.where("is_mined").groupBy("sender").agg(F.max("nonce").alias("mined_up_to"))
-
-    nonces = unmined.groupBy("sender", "nonce").agg(F.max("price").alias("best_price"))
-    still_open = look_up(nonces, mined_up_to, ["sender"], "left").where("mined_up_to is null or nonce > mined_up_to")
-    queues = with_preceding(still_open, ["sender"], ["nonce"], ahead=row_count(), worst=min_of(F.col("best_price")))
-
-    ahead = F.col("ahead")
-    state = F.when(ahead.isNull(), "superseded").when(ahead > 0, "blocked").otherwise("next")
-    return look_up(unmined, queues.select("sender", "nonce", ahead, "worst"), ["sender", "nonce"], "left").select(
-        "tx_hash",
-        "sender",
-        "nonce",
-        state.alias("queue_state"),
-        F.when(ahead > 0, ahead).alias("nonces_ahead"),
-        F.col("worst").alias("bottleneck_wei"),
-    )
+    """Whether each unmined transaction is its sender's next, is blocked by lower nonces, or is superseded."""
+    return sender_queues(Archive(spark, data_dir).transactions)
 
 
 def overpaid_transactions(spark: SparkSession, data_dir: str, times_median: int = 5) -> DataFrame:

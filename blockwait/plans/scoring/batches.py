@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockwait.functions.nested import array_sum
 from blockwait.functions.regression import predict
 from blockwait.jobs.fail_fast import score_whole_batches
 from blockwait.jobs.rescoring import RescorableIndex
@@ -16,8 +15,7 @@ from blockwait.jobs.validation import DailyScores
 from blockwait.models import mllib
 from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit, fit_single_table, table_lines
 from blockwait.operators.documents import document_text, from_documents
-from blockwait.operators.gas_tables import FETCH_ORDER, training_entries, usable_tables
-from blockwait.operators.joins import LookupTable
+from blockwait.operators.gas_tables import FETCH_ORDER, training_entries, with_table_time
 from blockwait.operators.messages import POSITION, SEND_ORDER, valid_messages
 from blockwait.operators.ordered import as_of_join
 from blockwait.operators.parsing import with_computed_once
@@ -147,14 +145,5 @@ def score_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_wait_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline without a model: the current gas-price table's wait for the highest price that a message meets."""
     archive = Archive(spark, data_dir)
-    tables = materialize(usable_tables(archive.snapshots))
-    messages = materialize(valid_messages(archive.messages).select(*SEND_ORDER, "gwei"))
-    current = as_of_join(messages, tables.select(*FETCH_ORDER), "sent_at", FETCH_ORDER).drop("sent_at", "fetched_at")
-    rows = LookupTable(tables.drop("fetched_at"), ["snapshot_id"]).join_to(current, "left")
-
-    met = F.filter("entries.gasprice", lambda price: price <= F.col("gwei"))
-    rows = with_computed_once(rows, "table_price", F.array_max(met))
-    listed = F.filter("entries", lambda entry: entry["gasprice"] == F.col("table_price"))
-    rows = with_computed_once(rows, "times", listed["expected_time"])
-    table_time = F.try_divide(array_sum(F.col("times"), lambda time: time), F.size("times")).alias("table_time")
-    return rows.select(*POSITION, "gwei", "snapshot_id", "table_price", table_time)
+    messages = valid_messages(archive.messages).select(*SEND_ORDER, "gwei")
+    return with_table_time(messages, archive.snapshots, "sent_at").drop("sent_at")

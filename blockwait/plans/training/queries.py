@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwait.functions.instants import HOUR, plus_seconds, utc_date
-from blockwait.functions.nested import named_struct
-from blockwait.functions.regression import fit_line, mean_squared_error
+from blockwait.functions.instants import utc_date
 from blockwait.jobs.training import train
 from blockwait.models import mllib
 from blockwait.models.monotone import with_decreasing_fit
-from blockwait.models.wait_model import ModelStore, WaitModel, entry_moments, error_sum, fit_each_table
-from blockwait.operators.gas_tables import FETCH_ORDER, explode_entries, training_entries, usable_tables
-from blockwait.operators.ordered import as_of_join, with_training_flag
-from blockwait.session import materialize, no_rows, workspace
+from blockwait.models.validation import cross_validate, errors_by_age, holdout_errors
+from blockwait.models.wait_model import ModelStore, error_sum, fit_each_table
+from blockwait.operators.gas_tables import training_entries, usable_tables
+from blockwait.session import materialize, workspace
 from blockwait.sources.archive import Archive
 
-FOLDS = 5
 STRENGTHS = (0.01, 0.3, 1.0, 3.0)
 MIXINGS = (0.0, 0.5, 0.8, 1.0)
 MODEL_AGES_HOURS = (0, 1, 6, 24)
@@ -56,77 +51,20 @@ def fit_model_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the first 80% of the tables, and compare the error on them and on the rest with that of the mean."""
-    tables = with_training_flag(materialize(usable_tables(Archive(spark, data_dir).snapshots)), FETCH_ORDER)
-    summary = explode_entries(tables.where("is_training")).agg(entry_moments())
-    line, mean_time = summary.select(fit_line("moments"), "moments.mean_y").first()
-    if mean_time is None:
-        return no_rows(
-            spark,
-            "split_name string, snapshots bigint, entries bigint, slope double, intercept double, "
-            "mae double, rmse double, baseline_rmse double",
-        )
-    error = F.col("entry.expected_time") - WaitModel(**line.asDict()).predict(F.col("entry.gasprice"))
-    split_name = F.when(F.col("is_training"), "train").otherwise("test").alias("split_name")
-    entries = tables.select(split_name, F.posexplode("entries").alias("position", "entry"))
-    return entries.groupBy("split_name").agg(
-        F.count_if(F.col("position") == 0).alias("snapshots"),
-        F.count("*").alias("entries"),
-        F.lit(line.slope).alias("slope"),
-        F.lit(line.intercept).alias("intercept"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("entry.expected_time") - mean_time, 2))).alias("baseline_rmse"),
-    )
+    return holdout_errors(Archive(spark, data_dir).snapshots)
 
 
 def tune_penalties(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Cross-validate a grid of penalties, then refit the best pair on all entries and save that model.
-
-    One pass gives the moments inside and outside each fold; all fits and their errors follow from those.
-    """
-    # Nothing lies in the extra fold, so what lies outside it is the whole training set.
-    entries = training_entries(Archive(spark, data_dir).snapshots).withColumn(
-        "fold", F.explode(F.lit(list(range(FOLDS + 1))))
-    )
-    is_inside = F.pmod("snapshot_id", F.lit(FOLDS)) == F.col("fold")
-    sides = entries.groupBy("fold", is_inside.alias("is_inside")).agg(entry_moments())
-    folds = materialize(
-        sides.groupBy("fold").agg(
-            F.max(F.when(F.col("is_inside"), F.col("moments"))).alias("held_out"),
-            F.max(F.when(~F.col("is_inside"), F.col("moments"))).alias("training"),
-        )
-    )
-
-    grid = F.array(*(named_struct(strength=F.lit(s), mixing=F.lit(m)) for s, m in product(STRENGTHS, MIXINGS)))
-    trials = folds.dropna().select("*", F.inline(grid))
-    trials = trials.withColumn("line", fit_line("training", "strength", "mixing"))
-    fold_rmse = F.sqrt(mean_squared_error(F.col("line"), F.col("held_out")))
-    scores = trials.groupBy("strength", "mixing").agg(F.avg(fold_rmse).alias("cv_rmse"))
-    best = scores.orderBy("cv_rmse", "strength", "mixing").first()
-    if best is None:
-        return scores.withColumn("chosen", F.lit(False))
-
-    refit = folds.where(F.col("fold") == FOLDS).select(fit_line("training", best.strength, best.mixing))
-    ModelStore(workspace(spark, work_dir) / "models").save(WaitModel(**refit.first()[0].asDict()))
-    return scores.withColumn("chosen", (F.col("strength") == best.strength) & (F.col("mixing") == best.mixing))
+    """Cross-validate a grid of penalties in five folds, then refit the best pair on all entries and save that model."""
+    scores, model = cross_validate(Archive(spark, data_dir).snapshots, STRENGTHS, MIXINGS)
+    if model is not None:
+        ModelStore(workspace(spark, work_dir) / "models").save(model)
+    return scores
 
 
 def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error made on each gas-price table by the model of the table in force 0, 1, 6 and 24 hours earlier."""
-    fitted = materialize(fit_each_table(usable_tables(Archive(spark, data_dir).snapshots)).drop("moments"))
-    targets = fitted.select(F.col("snapshot_id").alias("target_id"), "fetched_at", "entries")
-    ages = targets.withColumn("age_hours", F.explode(F.lit(list(MODEL_AGES_HOURS)))).select(
-        "target_id", "age_hours", plus_seconds("fetched_at", -F.col("age_hours") * HOUR).alias("trained_at")
-    )
-    partners = as_of_join(ages, fitted.drop("entries"), "trained_at", FETCH_ORDER)
-    pairs = partners.select("target_id", "age_hours", "line").dropna().join(targets, "target_id")
-    count = F.sum(F.size("entries"))
-    return pairs.groupBy("age_hours").agg(
-        F.count("*").alias("snapshots"),
-        count.alias("entries"),
-        (F.sum(error_sum(power=1)) / count).alias("mae"),
-        F.sqrt(F.sum(error_sum(power=2)) / count).alias("rmse"),
-    )
+    """What training only once costs: the error of models that are 0, 1, 6 and 24 hours older than a table."""
+    return errors_by_age(Archive(spark, data_dir).snapshots, MODEL_AGES_HOURS)
 
 
 def price_for_target_wait(spark: SparkSession, data_dir: str) -> DataFrame:
