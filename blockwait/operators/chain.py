@@ -34,9 +34,12 @@ def _mark_main_chain(links: DataFrame, count: int) -> DataFrame:
         stops = [f"stop_{jump}" for jump in range(1, jumps)]
         for stop in stops:
             jumped = pointers.join_to(jumped, "left").withColumnsRenamed({"target": stop, "next_target": "target"})
-        reached = jumped.where("is_main").select(F.explode(F.array(*stops)).alias("block_hash"), "is_main")
-        merged = jumped.drop(*stops).unionByName(reached, allowMissingColumns=True).groupBy("block_hash")
-        merged = merged.agg(*(F.max(column).alias(column) for column in ("parent_hash", "target", "is_main")))
+        # Each block reports on itself, and a marked one also marks the blocks at which its pointer stopped.
+        addressees = F.when(F.col("is_main"), F.array("block_hash", *stops)).otherwise(F.array("block_hash"))
+        addressed = F.posexplode(addressees).alias("stop", "block_hash")
+        reports = jumped.select("parent_hash", "target", "is_main", addressed)
+        own = (F.max(F.when(F.col("stop") == 0, F.col(name))).alias(name) for name in ("parent_hash", "target"))
+        merged = reports.groupBy("block_hash").agg(*own, F.bool_or("is_main").alias("is_main"))
         blocks = materialize(merged.where(F.col("parent_hash").isNotNull()))
         reach *= jumps
     return blocks.drop("target")

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data."""
 
 from __future__ import annotations
 
@@ -19,6 +19,8 @@ _SLOTS_PER_TASK = 64
 _MAX_SLOTS = 65_536
 _HOT_FACTOR = 8
 
+_SALTS = ("_stored_salt", "_table_salt")
+
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure rows that are cheap to read, and tell whether they are small enough to send to every executor."""
@@ -52,13 +54,10 @@ def narrow_to(table: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFra
     return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table
 
 
-def salted_join(
-    stored: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", condition: Column | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join by shuffle that spreads each hot key of ``stored`` over several tasks.
+def _fan_out(stored: DataFrame, on: Sequence[str]) -> Column | None:
+    """The number of parts into which to split each key's rows; none if no key needs splitting.
 
-    Rows are first counted by hash slot, which needs no shuffle of keys. Only a slot that would overload its task
-    is salted, and only the table's rows in that slot are copied. ``stored`` is read twice.
+    Rows are counted by hash slot, which needs no shuffle of the keys and gives a bounded result.
     """
     spark = stored.sparkSession
     slots = min(shuffle_partitions(spark) * _SLOTS_PER_TASK, _MAX_SLOTS)
@@ -66,14 +65,32 @@ def salted_join(
     loads = dict(stored.groupBy(slot).count().collect())
     limit = max(_HOT_FACTOR * sum(loads.values()) / slots, int(spark.conf.get(*HOT_KEY_ROWS)))
     hot = {number: math.ceil(load / limit) for number, load in loads.items() if load > limit}
-    if hot:
-        fan_out = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        copies = F.coalesce(F.try_element_at(fan_out, slot), F.lit(1))
-        # A stored row keeps its partition, so a retried task salts it alike, and equal rows still spread out.
-        stored = stored.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *stored.columns), copies))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        on = [*on, "_salt"]
-    theirs = {key: f"_table_{key}" for key in on}
-    conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
-    joined = stored.join(table.withColumnsRenamed(theirs), conditions + ([] if condition is None else [condition]), how)
-    return joined.drop("_salt", *theirs.values())
+    if not hot:
+        return None
+    parts_by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(parts_by_slot, slot), F.lit(1))
+
+
+def _split_and_copy(split: DataFrame, copied: DataFrame, parts: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    # A stored row keeps its partition, so a retried task salts it alike, and equal rows still spread out.
+    own_part = F.pmod(F.hash(F.spark_partition_id(), *(name for name in split.columns if name not in _SALTS)), parts)
+    return split.withColumn(salt, own_part), copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
+def salted_join(
+    stored: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", many_to_many: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle that spreads each hot key of ``stored`` over several tasks.
+
+    Only the hot keys are salted, and only their rows in the table are copied. ``stored`` is read twice. An inner join
+    can be ``many_to_many``: the table, which is then read twice too, has its own hot keys spread as well.
+    """
+    if many_to_many and how != "inner":
+        raise ValueError("Only an inner join can be salted on both sides.")
+    stored_parts, table_parts = _fan_out(stored, on), _fan_out(table, on) if many_to_many else None
+    if stored_parts is not None:
+        stored, table = _split_and_copy(stored, table, stored_parts, _SALTS[0])
+    if table_parts is not None:
+        table, stored = _split_and_copy(table, stored, table_parts, _SALTS[1])
+    salts = [name for name in stored.columns if name in _SALTS]
+    return stored.join(table, [*on, *salts], how).drop(*salts)

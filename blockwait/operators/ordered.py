@@ -2,7 +2,7 @@
 
 A plain window sends each group to one task, which fails when one sender, hour or topic partition holds a large
 share of the rows. Here the rows are cut into even *slices* along the whole sort key, so that a large group spans
-many tasks. Windows run inside each slice, and one summary row per slice carries the totals over to the next.
+many tasks. Windows run inside each slice, and a tiny table of each slice's totals carries them across the cuts.
 """
 
 from __future__ import annotations
@@ -66,24 +66,25 @@ def with_preceding(rows: DataFrame, by: Sequence[str], order: Sequence[str], **a
         .withColumns({**partial, "_ends_group": F.lead(F.lit(False), 1, True).over(in_slice)})
     )
 
-    carried = _carried_totals(sliced, by, aggregates)
-    continues = [F.col("_slice") == F.col("_next_slice"), *(F.col(key).eqNullSafe(F.col("_tail")[key]) for key in by)]
+    sliced = sliced.withColumn("_group", F.struct(*by))
+    carried = sliced.join(F.broadcast(_carried_totals(sliced, aggregates)), ["_slice", "_group"], "left")
     merged = {name: running.merge(F.col("_carry")[name], F.col(name)) for name, running in aggregates.items()}
-    return sliced.join(F.broadcast(carried), continues, "left").withColumns(merged).select(*rows.columns, *aggregates)
+    return carried.withColumns(merged).select(*rows.columns, *aggregates)
 
 
-def _carried_totals(sliced: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    """What each slice hands to the next: the totals so far of its last group, the only one that can continue.
+def _carried_totals(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+    """What the earlier slices add to the first and the last group of each slice, the only ones that can be cut.
 
-    This has one row per shuffle partition whatever the size of the data, so it is safe to order and to broadcast.
+    That is at most two rows per shuffle partition whatever the size of the data, so they are safe to put in order
+    and to broadcast.
     """
-    totals = [running.merge(F.col(name), running.value).alias(name) for name, running in aggregates.items()]
-    tail = F.max_by(F.struct(*by, *totals), F.struct("_slice", *by)).alias("_tail")
-    tails = sliced.where("_ends_group").groupBy("_slice").agg(tail)
-    tails = tails.withColumn("_next_slice", F.lead("_slice").over(Window.orderBy("_slice")))
-    so_far = Window.partitionBy(*(F.col("_tail")[key] for key in by)).orderBy("_slice")
-    carry = [running.aggregate(F.col("_tail")[name]).over(so_far).alias(name) for name, running in aggregates.items()]
-    return tails.select("_next_slice", "_tail", F.struct(*carry).alias("_carry"))
+    totals = (running.merge(F.col(name), running.value).alias(name) for name, running in aggregates.items())
+    group_total = F.struct("_group", *totals)
+    edges = F.array_distinct(F.array(F.min_by(group_total, "_group"), F.max_by(group_total, "_group")))
+    parts = sliced.where("_ends_group").groupBy("_slice").agg(edges.alias("edges")).select("_slice", F.inline("edges"))
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (running.aggregate(F.col(name)).over(earlier).alias(name) for name, running in aggregates.items())
+    return parts.select("_slice", "_group", F.struct(*carry).alias("_carry"))
 
 
 def as_of_join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.regression import predict
@@ -107,9 +107,10 @@ def _shortened(name: str) -> Column:
 def preview_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return the first 20 valid messages in short and the first 100 predictions in full."""
     scored = scored_messages(Archive(spark, data_dir)).select(*SEND_ORDER, "tx_hash", "gas_price", "expected_time")
-    line_number = F.row_number().over(Window.orderBy(*SEND_ORDER)).alias("line_number")
-    first = scored.orderBy(*SEND_ORDER).limit(SCORED_PREVIEW_ROWS).withColumn("stage", F.lit("scored"))
-    full = materialize(first.select("stage", line_number, "tx_hash", "gas_price", "expected_time"))
+    first = scored.orderBy(*SEND_ORDER).limit(SCORED_PREVIEW_ROWS)
+    lines = first.select(F.posexplode(F.sort_array(F.collect_list(F.struct("*")))).alias("position", "line"))
+    shown = ("line.tx_hash", "line.gas_price", "line.expected_time")
+    full = materialize(lines.selectExpr("'scored' as stage", "position + 1 as line_number", *shown))
     short = full.where(F.col("line_number") <= RAW_PREVIEW_ROWS).select(
         F.lit("raw").alias("stage"), "line_number", _shortened("tx_hash"), _shortened("gas_price")
     )

@@ -13,7 +13,7 @@ from blockwait.sources.folders import BatchFolder
 from blockwait.streaming.job import Job
 
 _SIGHTINGS = "frame_id bigint, connection_id bigint, tx_hash string, is_reply boolean, micros bigint"
-_PAIRS = "frame_id bigint, tx_hash string, reply_frame_id bigint, reply_seconds double, answers_earlier_batch boolean"
+_PAIRS = "frame_id bigint, tx_hash string, reply_frame_id bigint, reply_seconds double"
 _CONVERSATION = ["connection_id", "tx_hash"]
 
 
@@ -40,10 +40,10 @@ class ReplyMatcher:
 
     def read(self) -> DataFrame:
         """One row per pair, and one without a reply for each announcement that has none so far."""
-        rows = self._pairs.read()
-        answered_later = rows.where("answers_earlier_batch").select("frame_id").distinct()
-        unanswered = rows.where(F.col("reply_frame_id").isNull()).join(answered_later, "frame_id", "left_anti")
-        return rows.where(F.col("reply_frame_id").isNotNull()).unionByName(unanswered).drop("answers_earlier_batch")
+        finished = self._pairs.labels()
+        pairs, announced = self._pairs.read(finished), self._log.read(finished).where("not is_reply")
+        unanswered = announced.join(pairs.select("frame_id").distinct(), "frame_id", "left_anti")
+        return pairs.unionByName(unanswered.select("frame_id", "tx_hash"), allowMissingColumns=True)
 
     def _match(self, batch: DataFrame, label: str) -> None:
         self._log.append(batch, label)
@@ -78,11 +78,7 @@ class ReplyMatcher:
         announced = nearby.where("not is_reply").withColumn("slot", slot_number("at", span))
         seconds = seconds_between("at", "reply.at")
         in_time = seconds.between(self._min_seconds, self._max_seconds)
-        pairs = salted_join(announced, replies, [*_CONVERSATION, "slot"], "left", in_time)
-        return pairs.where(F.col("is_new") | F.col("reply.is_new")).select(
-            "frame_id",
-            "tx_hash",
-            F.col("reply.frame_id").alias("reply_frame_id"),
-            seconds.alias("reply_seconds"),
-            (~F.col("is_new")).alias("answers_earlier_batch"),
+        pairs = salted_join(announced, replies, [*_CONVERSATION, "slot"], many_to_many=True)
+        return pairs.where(in_time & (F.col("is_new") | F.col("reply.is_new"))).select(
+            "frame_id", "tx_hash", F.col("reply.frame_id").alias("reply_frame_id"), seconds.alias("reply_seconds")
         )

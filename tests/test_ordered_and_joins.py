@@ -102,6 +102,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert rows_of(look_up(rows, names, ["key"], how)) == rows_of(rows.join(names, "key", how))
 
 
+def test_a_join_salted_on_both_sides_gives_every_pair_once(spark):
+    left = table(spark, "key string, n int, value int", crowded_rows(60))
+    right = table(spark, "key string, m int, other int", crowded_rows(50) + [("k7", 0, 0)] * 30)
+    assert rows_of(salted_join(left, right, ["key"], many_to_many=True)) == rows_of(left.join(right, "key"))
+
+
 def test_copies_of_one_row_are_spread_by_a_salted_join(spark):
     rows = materialize(spark.range(0, 30_000, 1, 24).selectExpr("if(id % 2 = 0, 0, id) as id"))
     joined = salted_join(rows, spark.range(30_000), ["id"])
