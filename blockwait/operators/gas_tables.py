@@ -66,10 +66,17 @@ def explode_entries(tables: DataFrame) -> DataFrame:
     return tables.select("*", F.inline("entries")).drop("entries")
 
 
+def element_rows(snapshots: DataFrame) -> DataFrame:
+    """One row per element, with its ``entry_index``. This is faster than unpacking :func:`with_elements`."""
+    numbered = F.posexplode_outer("elements").alias("entry_index", "element")
+    elements = _with_raw_elements(snapshots).select(*FETCH_ORDER, numbered).where("entry_index is not null")
+    checked = with_computed_once(elements, "element", _own_numbers())
+    return checked.select("snapshot_id", "entry_index", "fetched_at", "element.*")
+
+
 def training_entries(snapshots: DataFrame) -> DataFrame:
     """The entries of all snapshots, repeats kept."""
-    elements = _with_raw_elements(snapshots).select(*FETCH_ORDER, F.explode_outer("elements").alias("element"))
-    return with_computed_once(elements, "element", _own_numbers()).select(*FETCH_ORDER, "element.*").dropna()
+    return element_rows(snapshots).drop("entry_index").dropna(subset=["gasprice", "expected_time"])
 
 
 def with_table_time(rows: DataFrame, snapshots: DataFrame, at: str) -> DataFrame:

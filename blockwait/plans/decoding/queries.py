@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blockwait.functions import quantities
 from blockwait.jobs.validation import ValidatedMessages
 from blockwait.operators.frames import announcements, describe_frames, error_frames, lookup_request
-from blockwait.operators.gas_tables import is_usable, with_elements
+from blockwait.operators.gas_tables import element_rows, is_usable
 from blockwait.operators.messages import POSITION, valid_messages, with_raw_members
 from blockwait.session import workspace
 from blockwait.sources.archive import Archive
@@ -79,8 +79,5 @@ def quarantine_messages(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def gas_table_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every gas-price table, and whether training can use it."""
-    elements = with_elements(Archive(spark, data_dir).snapshots).select(
-        "snapshot_id", "fetched_at", F.posexplode("elements").alias("entry_index", "element")
-    )
-    usable = is_usable(F.col("element")).alias("usable")
-    return elements.select("snapshot_id", "entry_index", "fetched_at", "element.*", usable)
+    usable = is_usable(F.struct("gasprice", "expected_time"))
+    return element_rows(Archive(spark, data_dir).snapshots).withColumn("usable", usable)

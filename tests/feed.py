@@ -32,7 +32,7 @@ def announcement(tx_hash) -> str:
 
 
 def reply(result) -> str:
-    return json.dumps({"jsonrpc": "2.0", "id": 1, "result": result})
+    return json.dumps({"jsonrpc": "2.0", "id": 1, "result": result}, separators=(",", ":"))
 
 
 def error(code=-32000, message="refused") -> str:

@@ -6,7 +6,7 @@ from blockwait.operators.frames import announcements, describe_frames
 from blockwait.operators.messages import decode_messages, valid_messages
 from blockwait.plans.decoding.queries import gas_table_entries
 from blockwait.sources.archive import Archive
-from tests.feed import announcement, gas_table, transaction
+from tests.feed import announcement, gas_table, reply, transaction
 from tests.results import rows_of
 
 FRAME_CLASSES = {
@@ -45,6 +45,14 @@ def test_a_frame_must_be_exactly_one_json_object(spark, feed):
     assert {frame: tuple(found) for frame, *found in described} == FRAME_CLASSES
 
 
+def test_the_text_of_a_reply_is_its_whole_result_and_no_more(spark, feed):
+    results = [{}, {"hash": "0xa1", "to": None}, {"input": "}"}, {"accessList": [{"a": {}}]}, {"text": '{"\\'}]
+    frames = [*map(reply, results), reply({"a": 1})[:-1] + ',"extra":{}}', reply({"a": 1})[:-1] + ',"extra":2}']
+    feed.frames(*enumerate(frames))
+    texts = rows_of(describe_frames(Archive(spark, feed.path).frames), "frame_id", "reply_text")
+    assert [json.loads(text) for _, text in texts] == [json.loads(frame)["result"] for frame in frames]
+
+
 def test_long_frames_are_read_to_their_end(spark, feed):
     padded = json.dumps({"padding": "x" * 3_000_000, **json.loads(announcement("0xa1"))})
     feed.frames((0, padded), (1, padded[:-1] + ',"error":null}'))

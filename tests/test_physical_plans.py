@@ -5,6 +5,15 @@ import pytest
 from blockwait.plans.catalog import plans
 from blockwait.session import overriding
 
+ROW_BY_ROW = [
+    "classify_frames",
+    "expected_waits",
+    "fit_model_per_snapshot",
+    "gas_table_entries",
+    "lookup_requests",
+    "normalize_transactions",
+]
+
 
 @pytest.fixture
 def explain(spark, data_root, capsys):
@@ -16,9 +25,7 @@ def explain(spark, data_root, capsys):
     return physical_plan
 
 
-@pytest.mark.parametrize(
-    "name", ["expected_waits", "lookup_requests", "classify_frames", "normalize_transactions", "fit_model_per_snapshot"]
-)
+@pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_row_by_row_plans_parse_once_and_need_neither_a_shuffle_nor_python(explain, name):
     plan = explain(name)
     assert plan.count('{"found":[') == 1
