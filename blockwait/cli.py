@@ -19,16 +19,22 @@ from blockwait.jobs.validation import DailyScores
 from blockwait.models.wait_model import ModelStore
 from blockwait.operators.frames import LOOKUP_DELAY_SECONDS
 from blockwait.plans.catalog import plans
+from blockwait.plans.inputs import archive_model
 from blockwait.session import build_session
 from blockwait.sources import schemas
+from blockwait.sources.archive import Archive
 from blockwait.sources.files import read_downloads, stream_files
-from blockwait.sources.indexes import open_index
+from blockwait.sources.indexes import open_index, open_keyed_index
 from blockwait.sources.node import LiveNode
 from blockwait.sources.storage import Location
 from blockwait.sources.topics import open_topic
 from blockwait.streaming.ingest import AnnouncementIngest, start_landing, start_live_ingest, start_reply_ingest
 from blockwait.streaming.job import Job
-from blockwait.streaming.scoring import ScoringOptions, start_scoring
+from blockwait.streaming.matching import ReplyMatcher
+from blockwait.streaming.monitors import ErrorAlerts, SenderBursts, SlidingPrices
+from blockwait.streaming.overdue import OverdueWatch
+from blockwait.streaming.refresh import ModelRefresh
+from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash, start_upserting
 
 log = logging.getLogger("blockwait")
 
@@ -102,6 +108,40 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     start_scoring(messages, model, index, _job(spark, args), options).awaitTermination()
 
 
+def _score_unique(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the topic into an index that holds each transaction once."""
+    model = ModelStore(Location(spark, args.models)).load()
+    messages, job = open_topic(spark, args.topic).stream(), _job(spark, args)
+    if args.keep == "first":
+        start_scoring_once_per_hash(messages, model, open_index(spark, args.index), job).awaitTermination()
+    else:
+        start_upserting(messages, model, open_keyed_index(spark, args.index), job).awaitTermination()
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live view of a growing archive up to date in the work folder."""
+    archive, job = Archive(spark, args.data), _job(spark, args)
+    frames, messages = partial(archive.stream, "rpc_frames"), partial(archive.stream, "topic_messages")
+    match args.view:
+        case "prices":
+            query = SlidingPrices(job).start(messages(), archive_model(archive))
+        case "bursts":
+            query = SenderBursts(job, lateness=args.lateness).start(messages())
+        case "errors":
+            query = ErrorAlerts(job).start(frames())
+        case "replies":
+            query = ReplyMatcher(job).start(frames())
+        case _:
+            query = OverdueWatch(job, lambda: archive.transactions).start(frames(), archive.stream("block_heads"))
+    query.awaitTermination()
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a new version of the wait model whenever gas-price tables arrive."""
+    snapshots = stream_files(Location(spark, args.snapshots), schemas.GAS_SNAPSHOTS)
+    ModelRefresh(_job(spark, args), ModelStore(Location(spark, args.models))).start(snapshots).awaitTermination()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score archived messages into a table split by day, replacing only the days asked for."""
     model = ModelStore(Location(spark, args.models)).load()
@@ -134,7 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(handler: Callable, *paths: str, streams: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
+        name = handler.__name__.lstrip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
         for path in paths:
             sub.add_argument(f"--{path}", required=True, help=_PATHS[path])
@@ -158,6 +199,14 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--fractional-gwei", action="store_true", help="keep the fraction of gas prices")
     scoring.add_argument("--legacy-ether", action="store_true", help="write ether as older indexes hold it")
 
+    unique = command(_score_unique, "topic", "models", "index", "work-dir", streams=True)
+    unique.add_argument("--keep", choices=["first", "latest"], default="first", help="which message of a hash counts")
+
+    monitor = command(_monitor, "data", "work-dir", streams=True)
+    monitor.add_argument("view", choices=["prices", "bursts", "errors", "replies", "overdue"])
+    monitor.add_argument("--lateness", help="for bursts: ignore later messages than this, such as '2 hours'")
+    command(_refresh, "snapshots", "models", "work-dir", streams=True)
+
     backfill = command(_backfill, "messages", "models", "table")
     backfill.add_argument("--first-date", type=date.fromisoformat, help="by default the earliest")
     backfill.add_argument("--last-date", type=date.fromisoformat, help="included; by default the latest")

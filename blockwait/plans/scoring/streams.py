@@ -18,14 +18,8 @@ from blockwait.session import workspace
 from blockwait.sources.archive import Archive
 from blockwait.sources.folders import BatchFolder, KeyedFolder
 from blockwait.sources.indexes import FolderIndex
-from blockwait.sources.schemas import TOPIC_MESSAGES
-from blockwait.streaming.scoring import (
-    LATEST_BY_HASH,
-    ScoringOptions,
-    start_scoring,
-    start_scoring_once_per_hash,
-    start_upserting,
-)
+from blockwait.sources.schemas import LATEST_BY_HASH, TOPIC_MESSAGES
+from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash, start_upserting
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockwait.sources.folders import BatchFolder
-from blockwait.sources.schemas import DOCUMENT
+from blockwait.sources.folders import BatchFolder, KeyedFolder
+from blockwait.sources.schemas import DOCUMENT, LATEST_BY_HASH
 from blockwait.sources.storage import Location
 
 
@@ -62,3 +62,11 @@ def open_index(spark: SparkSession, address: str) -> Index:
     if not url.netloc or not url.path.strip("/"):
         raise ValueError(f"A search index is written es://host:port/name, not {address!r}.")
     return SearchIndex(url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
+
+
+def open_keyed_index(spark: SparkSession, address: str) -> KeyedFolder | SearchIndex:
+    """Like :func:`open_index`, for an index that is upserted by ``tx_hash``."""
+    index = open_index(spark, address)
+    if isinstance(index, SearchIndex):
+        return index
+    return KeyedFolder(Location(spark, address), LATEST_BY_HASH, ["tx_hash"])

@@ -47,3 +47,9 @@ DOCUMENT = (
     "`from` string, `to` string, hash string, value double, "
     "gas_price struct<type:int,values:array<double>>, expected_time double, timestamp string"
 )
+
+# A row of the index that keeps each transaction's latest message.
+LATEST_BY_HASH = (
+    "tx_hash string, first_sent_at timestamp, last_sent_at timestamp, messages bigint, "
+    "topic_partition bigint, msg_offset bigint, ether double, gwei double, expected_time double"
+)

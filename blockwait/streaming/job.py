@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ LARGE_STATE = {
 
 _IDENTITY = "identity.json"
 
+# A stream copies the session's settings as it starts, so jobs with defaults of their own start one at a time.
+_STARTING = threading.Lock()
+
 BatchWriter = Callable[[DataFrame, str], object]
 
 
@@ -77,6 +81,7 @@ class Job:
 
         spark = stream.sparkSession
         wanted = {PARTITIONS_SETTING: str(shuffle_partitions(spark)), **(defaults or {})}
-        unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-        with overriding(spark, unset):
-            return self.start(stream, compute_and_write, output_mode)
+        with _STARTING:
+            unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+            with overriding(spark, unset):
+                return self.start(stream, compute_and_write, output_mode)

@@ -19,11 +19,6 @@ from blockwait.sources.indexes import Index, SearchIndex
 from blockwait.streaming.job import LARGE_STATE, Job
 from blockwait.streaming.rejects import Quarantine
 
-LATEST_BY_HASH = (
-    "tx_hash string, first_sent_at timestamp, last_sent_at timestamp, messages bigint, "
-    "topic_partition bigint, msg_offset bigint, ether double, gwei double, expected_time double"
-)
-
 PREVIEW_ROWS = 100
 
 

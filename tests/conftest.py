@@ -11,6 +11,14 @@ from blockwait.sources.storage import Location
 from blockwait.streaming.job import Job
 from tests.feed import Feed
 
+# These send a few rows down the paths that large data takes: many slices, salted joins and no broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES[0]: "-1",
+    HOT_KEY_ROWS[0]: "2",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,14 +47,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send a few rows down the paths that large data takes: many slices, salted joins and no broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_BYTES[0]: "-1",
-        HOT_KEY_ROWS[0]: "2",
-    }
-    with overriding(spark, settings):
+    with overriding(spark, AS_IF_LARGE):
         yield
 
 

@@ -8,7 +8,7 @@ from blockwait.jobs.validation import DailyScores
 from blockwait.models.wait_model import ModelStore, WaitModel
 from blockwait.sources.archive import Archive
 from blockwait.sources.files import write_json_lines
-from blockwait.sources.indexes import FolderIndex
+from blockwait.sources.indexes import FolderIndex, open_keyed_index
 from tests.feed import announcement, error, gas_table, reply, transaction
 from tests.results import rows_of
 
@@ -52,6 +52,31 @@ def test_the_whole_system_runs_continuously_and_resumes(spark, feed, folder, run
     assert [(folder / "metrics").read_json(name)["rmse"] for name in (folder / "metrics").names()] == [0, 0]
 
 
+def test_a_refreshed_model_scores_each_hash_once(spark, feed, folder, run):
+    feed.snapshots((0, gas_table((1, 7))))
+    feed.messages((0, transaction("0x1", gwei=1)), (1, transaction("0x1", gwei=2)))
+    common = "--catch-up --models {work}/models"
+    assert run(f"refresh {common} --snapshots {{data}}/gas_snapshots.parquet --work-dir {{work}}/refresh") == 0
+    for keep in ("first", "latest"):
+        places = f"--topic {{data}}/topic_messages.parquet --index {{work}}/{keep} --work-dir {{work}}/{keep}-job"
+        assert run(f"score-unique {common} --keep {keep} {places}") == 0
+    assert rows_of(FolderIndex(folder / "first").read(), "gas_price.values", "expected_time") == [([1.0], 7.0)]
+    assert rows_of(open_keyed_index(spark, (folder / "latest").path).read(), "gwei", "expected_time") == [(2.0, 7.0)]
+
+
+VIEWS = {"prices": "windows", "bursts": "bursts", "errors": "intervals", "replies": "pairs", "overdue": "watched"}
+
+
+@pytest.mark.parametrize("view, store", VIEWS.items())
+def test_each_monitor_fills_its_store(spark, feed, folder, run, view, store):
+    feed.snapshots((0, gas_table((1, 7))))
+    feed.messages(*[(0, transaction("0x1"))] * 3)
+    feed.frames((0, announcement("0x1")), (30, reply({"hash": "0x1"})), (31, error()))
+    feed.known(("0x1", 5, None))
+    assert run(f"monitor {view} --catch-up --data {{data}} --work-dir {{work}}") == 0
+    assert not spark.read.parquet((folder / store).path).isEmpty()
+
+
 def test_bad_settings_are_all_reported_before_anything_runs(folder, run, caplog):
     assert run("run --data {work}/none --topic {work}/same --index {work}/same/below --work-dir {work} --delay -1") == 2
     assert all(problem in caplog.text for problem in ("lacks rpc_frames", "index must not", "negative"))

@@ -3,7 +3,8 @@
 import pytest
 
 from blockwait.plans.catalog import plans
-from tests.feed import gas_table
+from tests.feed import Feed, gas_table
+from tests.together import check_together
 
 PLANS = plans()
 
@@ -20,8 +21,18 @@ WITHOUT_TABLES = [
 WITH_ONE_ROW = ["approx_active_addresses", "train_wait_model", "train_mllib_model"]
 
 
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, tmp_path_factory):
+    bare, with_a_table = (Feed(tmp_path_factory.mktemp("empty")) for _ in range(2))
+    with_a_table.snapshots((0, gas_table((1, 7))))
+
+    def check(name: str) -> None:
+        feed = bare if name in WITHOUT_TABLES else with_a_table
+        assert len(PLANS[name](spark, feed.path).collect()) == (1 if name in WITH_ONE_ROW else 0)
+
+    return check_together(request, check)
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_plans_cope_with_empty_tables(spark, feed, name):
-    if name not in WITHOUT_TABLES:
-        feed.snapshots((0, gas_table((1, 7))))
-    assert len(PLANS[name](spark, feed.path).collect()) == (name in WITH_ONE_ROW)
+def test_plans_cope_with_empty_tables(empty_checks, name):
+    empty_checks[name].result()
