@@ -72,8 +72,9 @@ def rescore_index_after_retrain(spark: SparkSession, data_dir: str, work_dir: st
     """Index the topic under the oldest table's model, then rewrite the stored documents under the newest's."""
     archive, work = Archive(spark, data_dir), workspace(spark, work_dir)
     models, index = ModelStore(work / "models"), RescorableIndex(work / "index")
+    snapshots = archive.read("gas_snapshots")
     try:
-        old, new = (models.save(fit_single_table(archive.snapshots, newest)[1]) for newest in (False, True))
+        old, new = (models.save(fit_single_table(snapshots, newest)[1]) for newest in (False, True))
     except NothingToTrainOn as problem:
         log.warning("%s Nothing is indexed.", problem)
     else:
@@ -139,7 +140,7 @@ def score_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     messages = materialize(valid_messages(archive.messages).select(*SEND_ORDER, "tx_hash", "gwei"))
     expected_time = predict(F.col("line"), F.col("gwei")).alias("expected_time")
-    current = as_of_join(messages, table_lines(archive.snapshots), "sent_at", FETCH_ORDER)
+    current = as_of_join(messages, materialize(table_lines(archive.snapshots)), "sent_at", FETCH_ORDER)
     return current.select(*POSITION, "tx_hash", "gwei", "snapshot_id", expected_time)
 
 

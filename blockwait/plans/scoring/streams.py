@@ -77,7 +77,7 @@ def score_from_cold_start(spark: SparkSession, data_dir: str, work_dir: str | No
     first, last = archive.messages.agg(F.min(F.unix_micros("sent_at")), F.max(F.unix_micros("sent_at"))).first()
     start = F.timestamp_micros(F.lit(None if first is None else (first + last) // 2).cast("bigint"))
     try:
-        snapshot_id, model = fit_single_table(archive.snapshots.where(F.col("fetched_at") <= start))
+        snapshot_id, model = fit_single_table(archive.read("gas_snapshots").where(F.col("fetched_at") <= start))
     except NothingToTrainOn as problem:
         log.warning("%s Only tables fetched before the start count, so nothing is scored.", problem)
     else:

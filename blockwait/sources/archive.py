@@ -9,6 +9,9 @@ from blockwait.sources.files import stream_files
 from blockwait.sources.schemas import TABLES
 from blockwait.sources.storage import Location
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SNAPSHOT_BYTES_WORTH_A_TASK = 64 * 1024
+
 
 class Archive:
     """The folder that holds ``<table>.parquet`` for each table, as one file or a folder of files."""
@@ -39,8 +42,14 @@ class Archive:
 
     @property
     def snapshots(self) -> DataFrame:
-        """Saved downloads of the gas-price table."""
-        return self.read("gas_snapshots")
+        """Saved downloads of the gas-price table.
+
+        Payloads compress so well that a table with too few splits to go around can still be slow to parse. Such a
+        table is dealt out to more cores; a larger one is read as it lies.
+        """
+        rows, size = self.read("gas_snapshots"), self.location("gas_snapshots").size()
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SNAPSHOT_BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks, "snapshot_id") if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
 
     @property
     def blocks(self) -> DataFrame:

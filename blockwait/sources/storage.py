@@ -37,6 +37,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if the folder is missing."""
         if not self.exists():

@@ -17,7 +17,7 @@ from blockwait.sources.folders import KeyedFolder, VersionedFolder
 from blockwait.streaming.job import Job
 
 _BLOCKS = "block_hash string, mined_at timestamp"
-_WATCHED = "tx_hash string, first_seen timestamp, block_hash string, mined_at timestamp, is_overdue boolean"
+_WATCHED = "tx_hash string, first_seen timestamp, mined_at timestamp, is_overdue boolean"
 
 
 class OverdueWatch:
@@ -56,11 +56,11 @@ class OverdueWatch:
             self._watched.replace(still_open.withColumn("is_overdue", deadline <= horizon(blocks)), label)
 
     def _cases(self, announced: DataFrame, label: str) -> DataFrame:
-        """The watch list, merged with those newly announced hashes that the node knows."""
-        watched = self._watched.read_version(self._watched.latest(before=label)).drop("mined_at", "is_overdue")
-        reported = narrow_to(self._transactions().select("tx_hash", "block_hash"), announced, ["tx_hash"])
-        known = reported.unionByName(watched, allowMissingColumns=True)
-        facts = announced.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+        """The watched and the newly announced hashes that the node knows, with the block that it now reports."""
+        watched = self._watched.read_version(self._watched.latest(before=label))
+        seen = announced.unionByName(watched.select("tx_hash", "first_seen"))
+        known = self._transactions().select("tx_hash", "block_hash", F.lit(True).alias("is_known"))
+        facts = seen.unionByName(narrow_to(known, seen, ["tx_hash"]), allowMissingColumns=True)
         merged = facts.groupBy("tx_hash").agg(
             *(F.min(name).alias(name) for name in ("first_seen", "block_hash", "is_known"))
         )

@@ -4,6 +4,8 @@ import pytest
 
 from blockwait.plans.catalog import plans
 from blockwait.session import overriding
+from blockwait.sources.archive import Archive
+from blockwait.sources.storage import Location
 
 ROW_BY_ROW = [
     "classify_frames",
@@ -40,3 +42,11 @@ def test_only_the_columns_in_use_are_read(explain):
 @pytest.mark.parametrize("name", ["top_addresses", "largest_pending_transfers", "scatter_sample"])
 def test_top_lists_are_cut_before_their_shuffle(explain, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in explain(name).splitlines())
+
+
+@pytest.mark.parametrize("size, is_dealt_out", [(10**4, False), (10**6, True), (10**12, False)])
+def test_gas_tables_are_shuffled_only_if_they_would_leave_cores_idle(spark, feed, monkeypatch, size, is_dealt_out):
+    feed.snapshots((0, "[]"))
+    monkeypatch.setattr(Location, "size", lambda self: size)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    assert Archive(spark, feed.path).snapshots.rdd.getNumPartitions() == (8 if is_dealt_out else 1)
