@@ -18,6 +18,9 @@ from blockwait.sources.storage import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# Once a result is stored, nothing reads the shuffles behind it again. Spark notes this when a DataFrame is made.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -66,7 +69,16 @@ def workspace(spark: SparkSession, work_dir: str | None = None) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+        return rows.select("*").checkpoint()
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for wide rows: they are compressed, and a reader pays only for the columns it uses."""
+    table = (workspace(rows.sparkSession) / "rows").path
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.select("*").write.parquet(table, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
