@@ -1,72 +1,45 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into the neighbour, or itself, that comes first in a fresh pseudo-random order. That
-shrinks any graph, long paths included, by a constant factor in expectation (Bögeholz, Brand and Todor, 2020,
-"In-database connected component analysis"). Neighbours are reduced with partial aggregates and looked up with
-salted joins, so a hub with a large share of the edges never lands in one task.
+In each pass every node hooks on to its least neighbour and then jumps to that one's, while all other links move to the
+nodes that their ends hooked on to (Liu and Tarjan, 2019, "Simple concurrent labeling algorithms for connected
+components"). That takes O(log² n) passes at worst, and none for links that already form stars. Neighbours are reduced
+with partial aggregates and looked up with salted joins, so a hub with many of the links never lands in one task.
 """
 
 from __future__ import annotations
 
-import itertools
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwait.functions.nested import named_struct
-from blockwait.operators.joins import LookupTable, look_up
-from blockwait.session import materialize, runs_on_executors
-
-# Once contraction has left no more edges than this, further passes cost more than finishing them in one task.
-REMNANT_EDGES = 200_000
-
-
-@runs_on_executors
-def _finish(edges: pd.DataFrame) -> pd.DataFrame:
-    """The components of a small remnant, by union-find with path halving."""
-    ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    parent = list(range(len(nodes)))
+from blockwait.operators.joins import LookupTable
+from blockwait.session import materialize
 
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for a, b in zip(*ends.reshape(2, -1).tolist()):
-        parent[root(a)] = root(b)
-    return pd.DataFrame({"node": nodes, "leader": nodes[[root(node) for node in range(len(nodes))]]})
+def _pointing_down(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    return materialize(links.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(*(named_struct(lot=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge."""
+    ends = edges.select(F.posexplode(F.array("b", "a")).alias("points", "node"))
+    nodes = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+    return nodes.where((F.col("points") == 1) & (F.col("degree") > 1)).count() == 0
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    table = LookupTable(leaders, ["node"])
+def _contract(edges: DataFrame) -> DataFrame:
+    hooks = LookupTable(materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("hook"))), ["node"])
     for end in "ab":
-        edges = table.join_to(edges.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("leader", end)
-    return _tidy(edges.where(F.col("a") != F.col("b")))
-
-
-def connected_components(links: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
-    """One row per ``node`` in the links between the strings ``a`` and ``b``, with its component's ``leader``."""
-    edges, merges = materialize(_tidy(links)), []
-    for seed in itertools.count():
-        merges.append(materialize(_choose_leaders(edges, seed)))
-        edges = materialize(_contract(edges, merges[-1]))
-        if edges.count() <= remnant_edges:
-            break
-    components = edges.groupBy().applyInPandas(_finish, "node string, leader string")
-    for leaders in reversed(merges):
-        followed = look_up(leaders, components.toDF("leader", "final"), ["leader"], "left")
-        components = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return components
+        hooked = hooks.join_to(edges.withColumn("node", F.col(end)), "left")
+        edges = hooked.select(*edges.columns, F.coalesce("hook", "node").alias(f"hook_{end}"))
+    moved = F.when(F.col("b") == F.col("hook_a"), F.col("a")).otherwise(F.col("hook_a"))
+    return _pointing_down(edges.where(moved != F.col("hook_b")), moved, "hook_b")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """One row per ``node`` in the links between ``a`` and ``b``, with the least node of its component as ``leader``."""
+    given = _pointing_down(links, "a", "b")
+    edges = given.where(F.col("a") != F.col("b"))
+    while not _are_stars(edges):
+        edges = _contract(edges)
+    with_loops = edges.union(given.where(F.col("a") == F.col("b")))
+    return with_loops.select(F.explode(F.array("a", "b")).alias("node"), "b").groupBy("node").agg(F.min("b").alias("leader"))

@@ -95,7 +95,7 @@ def test_reorged_messages_of_the_sample_archive(spark, data_root):
 def test_contraction_alone_finds_the_components(spark, as_if_large):
     path = [(f"p{n}", f"p{n + 1}") for n in range(14)]
     links = [*path, *(("hub", f"s{n}") for n in range(30)), ("self", "self"), ("x", "y"), ("y", "x")]
-    leaders = dict(rows_of(connected_components(table(spark, "a string, b string", links), remnant_edges=0)))
+    leaders = dict(rows_of(connected_components(table(spark, "a string, b string", links))))
     found = {node: min(other for other in leaders if leaders[other] == leader) for node, leader in leaders.items()}
     assert found == least_members(links)
 
