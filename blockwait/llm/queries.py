@@ -5,8 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwait.llm import exact_dedup, mixing, personal_data, sharding
-from blockwait.llm.corpus import one_row_per_id, read_documents, texts, version
+from blockwait.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    suffix_dedup,
+)
+from blockwait.llm.corpus import one_row_per_id, read_documents, read_labels, texts, version
+from blockwait.llm.minhash import Similarity
+from blockwait.llm.tokens import read_vocabulary
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to the 50-byte strings that it shares with earlier ones, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_documents(spark, sf_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,6 +75,54 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "places")
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component, where documents that share 85% of their three-word shingles are linked."""
+    return near_dedup.find_near_copies(read_documents(spark, sf_dir), Similarity(shingle_words=3, percent=85))
+
+
+def standard_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces in sequences of 2,048 ids of the word-level vocabulary, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(documents, read_vocabulary("word_bpe_49k.json", tokenizer_dir), 2048, end_id=1)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the standard packing."""
+    return standard_packing(read_documents(spark, sf_dir)).drop("ids")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and its distance from its like let it stay."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = quality_rules.judge_quality(read_documents(spark, sf_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.round("distance", 4).alias("distance"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's learned quality, and whether its label was held out of the training."""
+    documents = read_documents(spark, sf_dir)
+    model = quality_classifier.fit_classifier(documents, read_labels(spark, sf_dir))
+    return quality_classifier.score_documents(documents, model).select(
+        "doc_id",
+        quality_classifier.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line, and which lines those were."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_lines",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "n_near",
+        F.array_join(F.col("removed_lines").cast("array<string>"), ",").alias("removed_lines"),
+        "text",
+    )
+
+
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among 24 shards, and its shard once a 25th is added."""
     manifest = sharding.assign_shards(read_documents(spark, sf_dir), shards=24)
