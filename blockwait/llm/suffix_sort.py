@@ -75,7 +75,8 @@ class SuffixSorter:
             ties[spread(lows[leaf] + 1, sizes[leaf] - 1)] = True
             lows, sizes, skips = lows[~leaf], sizes[~leaf], skips[~leaf]
             slots = spread(lows, sizes)
-            children = np.repeat(lows * 256, sizes) + self._tails[starts[order[slots]], np.repeat(skips, sizes)]
+            nodes = np.repeat(np.arange(len(lows)), sizes)
+            children = nodes * 256 + self._tails[starts[order[slots]], skips[nodes]]
             by_child = np.argsort(children, kind="stable")
             order[slots] = order[slots[by_child]]
             bounds = run_bounds(children[by_child])
