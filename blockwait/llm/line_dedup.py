@@ -69,7 +69,7 @@ def _candidates(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
     shared = materialize(keyed.groupBy("segment").agg(mixed.alias("mixed")).where("mixed").select("segment"))
     in_company = salted_join(materialize(possibly_among(keyed, shared)), shared, ["segment"], "left_semi")
     firsts = materialize(in_company.groupBy("digest").agg(F.min("place").alias("place")).select("*", "place.*"))
-    found = possibly_among(lines, firsts.select(*_PLACE)).join(firsts, _PLACE)
+    found = possibly_among(lines, firsts.select(*_PLACE)).dropDuplicates(_PLACE).join(firsts, _PLACE)
     # A partition holds the same rows in the same order whenever it is computed, so a retried task numbers them alike.
     ordered = found.repartition(shuffle_partitions(lines.sparkSession), "digest").sortWithinPartitions("digest")
     return materialize(ordered.select(F.monotonically_increasing_id().alias("line_id"), "place", "digest", "line"))
