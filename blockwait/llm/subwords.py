@@ -9,16 +9,18 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 HASH_BITS = 19
 LONGEST_NGRAM = 4
 
-# Two rows of the table are set aside. Every text has the first once, so it weighs more the shorter the text is. All
-# pairs of two equal words share the second, so that stuttering is recognised whatever the word.
-_END_OF_TEXT, _SAME_WORD_TWICE = 1 << HASH_BITS, (1 << HASH_BITS) + 1
-_TABLE_ROWS = (1 << HASH_BITS) + 2
+# Every text has this last row of the table once, so it weighs more the shorter the text is.
+_END_OF_TEXT = 1 << HASH_BITS
+
+# A word that equals the one before it is read as a ditto mark, so that stuttering is recognised whatever the word.
+_DITTO = "\N{DITTO MARK}".encode()
 
 # Character n-grams are hashed for this many words at a time.
 _WORDS_AT_ONCE = 1 << 14
@@ -30,10 +32,10 @@ def _row_of(hashes: np.ndarray) -> np.ndarray:
 
 def features_of(text: bytes) -> Iterator[np.ndarray]:
     """The table rows of all features of a UTF-8 text, in parts. An n-gram lies in one word and the spaces around it."""
-    words = text.split()
+    words = [_DITTO if word == before else word for before, word in pairwise([b"", *text.split()])]
     codes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
     yield np.append(_row_of(codes), _END_OF_TEXT)
-    yield np.where(codes[:-1] == codes[1:], _SAME_WORD_TWICE, _row_of(codes[:-1] * 0x01000193 + codes[1:]))
+    yield _row_of(codes[:-1] * 0x01000193 + codes[1:])
     for first in range(0, len(words), _WORDS_AT_ONCE):
         spaced = b" ".join([b"", *words[first : first + _WORDS_AT_ONCE], b""])
         hashes = points = np.frombuffer(spaced.decode(errors="replace").encode("utf-32-le"), np.uint32)
@@ -85,7 +87,7 @@ def train(
     the rate however many features it has. Without texts, every class is equally likely.
     """
     random, bags = np.random.default_rng(seed), [_bag(text) for text in texts]
-    embeddings = np.zeros((_TABLE_ROWS, dimensions), np.float32)
+    embeddings = np.zeros((_END_OF_TEXT + 1, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (classes, dimensions)).astype(np.float32)
     visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for visit, step in zip(visits, np.linspace(rate, 0, len(visits), endpoint=False, dtype=np.float32)):
