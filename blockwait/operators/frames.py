@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from blockwait.functions.instants import plus_seconds
 from blockwait.functions.json_values import int_value, is_object, json_type, may_have_member, member, string_value
-from blockwait.operators.parsing import with_computed_once, with_parsed_json
+from blockwait.operators.parsing import (
+    ANY_LENGTH,
+    is_oversized,
+    may_hold_fractions,
+    members_as_written,
+    with_computed_once,
+    with_parsed_json,
+)
 from blockwait.session import built_once
 
 # How long a hash is held before it is looked up, which gives the node time to learn the whole transaction.
@@ -30,7 +37,7 @@ def describe_frames(frames: DataFrame) -> DataFrame:
     """Add what each ``frame`` says. Columns that a job doesn't use cost nothing.
 
     * ``frame_class``: error, notification or result, by the strongest member present, even if that is null;
-      other for any other JSON object; malformed for everything else.
+      other for any other JSON object; oversized if it is beyond the parser's limits; malformed for everything else.
     * ``payload_type``: the JSON type of that member.
     * ``announced_hash``: the hash, if the frame is an announcement.
     * ``is_reply``, ``reply_hash``, ``reply_block_hash``, ``reply_text``: whether the result is an object, and its
@@ -47,7 +54,8 @@ def describe_frames(frames: DataFrame) -> DataFrame:
 
 @built_once
 def _frame_class() -> Column:
-    classes = F.when(F.col("usual_hash") != "", "notification").when(F.col("envelope").isNull(), "malformed")
+    unreadable = F.when(is_oversized("frame"), "oversized").otherwise("malformed")
+    classes = F.when(F.col("usual_hash") != "", "notification").when(F.col("envelope").isNull(), unreadable)
     for name, label in _CLASS_BY_MEMBER.items():
         classes = classes.when(F.col("envelope")[name].isNotNull(), label)
     return classes.otherwise("other")
@@ -60,13 +68,16 @@ def _contents() -> tuple[Column, ...]:
     is_reply = is_result & is_object(result)
     is_usual = F.col("usual_hash") != ""
     announced = F.when(is_usual, F.col("usual_hash")).when(is_notification, string_value(member(params, "result")))
+    frame = F.col("frame")
+    plain_copy = F.from_json(frame, "result string", ANY_LENGTH)
+    copied = F.when(may_hold_fractions(frame), members_as_written(frame, "result")).otherwise(plain_copy)
     return (
         F.when(is_usual, "object").otherwise(json_type(F.coalesce(error, params, result))).alias("payload_type"),
         announced.alias("announced_hash"),
         is_reply.alias("is_reply"),
         F.when(is_result, string_value(member(result, "hash"))).alias("reply_hash"),
         F.when(is_result, string_value(member(result, "blockHash"))).alias("reply_block_hash"),
-        F.when(is_reply, F.from_json("frame", "result string")["result"]).alias("reply_text"),
+        F.when(is_reply, copied["result"]).alias("reply_text"),
         (is_result & F.is_variant_null(result)).alias("is_miss"),
         int_value(member(error, "code")).alias("error_code"),
         string_value(member(error, "message")).alias("error_message"),

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from blockwait.functions.json_values import finite_number
 from blockwait.functions.nested import array_sum
-from blockwait.operators.joins import LookupTable
-from blockwait.operators.ordered import as_of_join
-from blockwait.operators.parsing import with_computed_once, with_parsed_json
-from blockwait.session import built_once, materialize
+from blockwait.operators.ordered import look_up_as_of
+from blockwait.operators.parsing import is_oversized, with_computed_once, with_parsed_json
+from blockwait.session import built_once
 
 # The order in which snapshots count as fetched.
 FETCH_ORDER = ("fetched_at", "snapshot_id")
@@ -79,15 +78,13 @@ def training_entries(snapshots: DataFrame) -> DataFrame:
     return element_rows(snapshots).drop("entry_index").dropna(subset=["gasprice", "expected_time"])
 
 
-def with_table_time(rows: DataFrame, snapshots: DataFrame, at: str) -> DataFrame:
+def with_table_time(rows: DataFrame, snapshots: DataFrame, at: str, instants: DataFrame | None = None) -> DataFrame:
     """Read each row's wait from the newest usable table fetched at or before its ``at`` column.
 
     Adds that table's ``snapshot_id``, the highest ``table_price`` in it that the row's ``gwei`` meets, and the mean
-    ``table_time`` listed for that price. Each is null if there is none.
+    ``table_time`` listed for that price. Each is null if there is none. ``instants`` is as in ``look_up_as_of``.
     """
-    tables = materialize(usable_tables(snapshots))
-    current = as_of_join(materialize(rows), tables.select(*FETCH_ORDER), at, FETCH_ORDER).drop("fetched_at")
-    listed = LookupTable(tables.drop("fetched_at"), ["snapshot_id"]).join_to(current, "left")
+    listed = look_up_as_of(rows, usable_tables(snapshots), at, FETCH_ORDER, instants)
 
     met = F.filter("entries.gasprice", lambda price: price <= F.col("gwei"))
     listed = with_computed_once(listed, "table_price", F.array_max(met))
@@ -98,10 +95,10 @@ def with_table_time(rows: DataFrame, snapshots: DataFrame, at: str) -> DataFrame
 
 
 def health() -> Column:
-    """The state of a snapshot that has its ``elements``: missing, malformed, empty, damaged or ok."""
+    """The state of a snapshot that has its ``elements``: missing, oversized, malformed, empty, damaged or ok."""
     return (
         F.when(F.col("payload").isNull(), "missing")
-        .when(F.col("elements").isNull(), "malformed")
+        .when(F.col("elements").isNull(), F.when(is_oversized("payload"), "oversized").otherwise("malformed"))
         .when(F.size("elements") == 0, "empty")
         .when(F.forall("elements", is_usable), "ok")
         .otherwise("damaged")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blockwait.session import materialize, shuffle_partitions
 
@@ -19,13 +20,30 @@ _SLOTS_PER_TASK = 64
 _MAX_SLOTS = 65_536
 _HOT_FACTOR = 8
 
+_FIELD_BYTES = 8
+
 _SALTS = ("_stored_salt", "_table_salt")
 
 
+def _further_bytes(field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
+        return F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+        return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+    return F.lit(0)
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure rows that are cheap to read, and tell whether they are small enough to send to every executor."""
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct(*stored.columns))))).first()[0]
-    return (size or 0) <= int(stored.sparkSession.conf.get(*BROADCAST_BYTES))
+    """Measure rows that are cheap to read, and tell whether they are small enough to send to every executor.
+
+    Every value takes at least eight bytes, so the count alone rules out a large table before its values are read.
+    """
+    limit = int(stored.sparkSession.conf.get(*BROADCAST_BYTES))
+    room = limit - stored.count() * _FIELD_BYTES * len(stored.columns)
+    if room < 0 or all(isinstance(field.dataType, T.NumericType | T.TimestampType) for field in stored.schema):
+        return room >= 0
+    sizes = stored.agg(*(F.sum(_further_bytes(field)) for field in stored.schema)).first()
+    return sum(size or 0 for size in sizes) <= room
 
 
 class LookupTable:

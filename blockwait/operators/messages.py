@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.functions import quantities
-from blockwait.operators.parsing import with_computed_once, with_parsed_json
+from blockwait.operators.parsing import (
+    ANY_LENGTH,
+    is_oversized,
+    may_hold_fractions,
+    members_as_written,
+    with_computed_once,
+    with_parsed_json,
+)
 from blockwait.session import built_once
 from blockwait.sources.schemas import TRANSACTION_MEMBERS
 
@@ -20,26 +27,38 @@ POSITION = ("topic_partition", "msg_offset")
 SEND_ORDER = ("sent_at", *POSITION)
 
 
-def with_raw_members(messages: DataFrame, columns: Iterable[str] = TRANSACTION_MEMBERS) -> DataFrame:
-    """Add ``malformed`` and the given transaction columns, unchecked; a member that is no string gives its JSON."""
+def _with_members(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
     members = {column: TRANSACTION_MEMBERS[column] for column in columns}
     fields = ",".join(f"`{name}`:string" for name in members.values())
     values = (f"body.`{name}` as {column}" for column, name in members.items())
     parsed = with_parsed_json(messages, "body", "msg_value", f"struct<{fields}>")
-    return parsed.selectExpr("*", "body is null as malformed", *values).drop("body")
+    return parsed.selectExpr("*", "body is null as unreadable", *values).drop("body")
+
+
+def with_raw_members(messages: DataFrame) -> DataFrame:
+    """Add the fourteen transaction columns, unchecked; a member that is no string gives its JSON text.
+
+    Also adds ``malformed``, which is null for a message beyond the parser's limits, since that may be valid.
+    """
+    text, unreadable = F.col("msg_value").cast("string"), F.col("unreadable")
+    as_written = F.when(~unreadable & may_hold_fractions(text), members_as_written(text, *TRANSACTION_MEMBERS.values()))
+    parsed = with_computed_once(_with_members(messages, TRANSACTION_MEMBERS), "as_written", as_written)
+    values = {column: F.coalesce(F.col("as_written")[name], column) for column, name in TRANSACTION_MEMBERS.items()}
+    malformed = F.when(~unreadable, False).when(~is_oversized("msg_value"), True)
+    return parsed.withColumns({**values, "malformed": malformed}).drop("as_written", "unreadable")
 
 
 @built_once
 def _only_if_string(column: str) -> Column:
     # No other JSON value begins with 0x, so the message is parsed again only for unusual text.
     raw, name = F.col(column), TRANSACTION_MEMBERS[column]
-    typed = F.from_json(F.col("msg_value").cast("string"), f"`{name}` variant")[name]
+    typed = F.from_json(F.col("msg_value").cast("string"), f"`{name}` variant", ANY_LENGTH)[name]
     return F.when(raw.isNull() | raw.startswith("0x"), raw).when(F.schema_of_variant(typed) == "STRING", raw)
 
 
 def message_hashes(messages: DataFrame) -> DataFrame:
     """``tx_hash`` and ``sent_at`` of every message that names a hash, whether or not it can be scored."""
-    rows = with_computed_once(with_raw_members(messages, ["tx_hash"]), "tx_hash", _only_if_string("tx_hash"))
+    rows = with_computed_once(_with_members(messages, ["tx_hash"]), "tx_hash", _only_if_string("tx_hash"))
     return rows.where(F.col("tx_hash").isNotNull()).select("tx_hash", "sent_at")
 
 
@@ -48,8 +67,9 @@ def _rejection_reason() -> Column:
     price, value = F.col("gas_price"), F.col("tx_value")
     price_fault = F.when(quantities.is_quantity(price), "gas_price_too_large").otherwise("bad_gas_price")
     value_fault = F.when(quantities.is_quantity(value), "value_too_large").otherwise("bad_value")
+    body_fault = F.when(is_oversized("msg_value"), "oversized").when(F.octet_length("msg_value") > 0, "malformed")
     return (
-        F.when(F.col("malformed"), F.when(F.octet_length("msg_value") > 0, "malformed").otherwise("no_body"))
+        F.when(F.col("unreadable"), body_fault.otherwise("no_body"))
         .when(F.col("tx_hash").isNull(), "bad_hash")
         .when(price.isNull() | ~quantities.fits_long(price), price_fault)
         .when(value.isNull() | ~quantities.fits_wide(value), value_fault)
@@ -76,9 +96,9 @@ def decode_messages(messages: DataFrame, strings: Iterable[str] = (), raw: Itera
     ``gwei``, ``value_wei`` and ``ether``.
     """
     strings = ["tx_hash", "from_address", "to_address", *strings]
-    parsed = with_raw_members(messages, [*strings, "gas_price", "tx_value", *raw])
+    parsed = _with_members(messages, [*strings, "gas_price", "tx_value", *raw])
     typed = parsed.withColumns({column: _only_if_string(column) for column in strings})
-    return with_computed_once(typed, "reason", _rejection_reason()).select("*", *_amounts()).drop("malformed")
+    return with_computed_once(typed, "reason", _rejection_reason()).select("*", *_amounts()).drop("unreadable")
 
 
 def valid_messages(messages: DataFrame, strings: Iterable[str] = (), raw: Iterable[str] = ()) -> DataFrame:

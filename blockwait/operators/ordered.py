@@ -13,16 +13,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockwait.functions.instants import DAY, MICROS_PER_SECOND, floor_div
+from blockwait.operators.joins import look_up
+from blockwait.operators.parsing import with_computed_once
 from blockwait.session import materialize, shuffle_partitions
+from blockwait.sources.files import EXACT_TIMES
+
+# The cuts are placed by a sample of this many sort keys per slice, and at most this many in all.
+_SAMPLE_PER_SLICE = 200
+_LARGEST_SAMPLE = 1_000_000
+
+# A time slot of an as-of lookup holds about this many versions.
+_VERSIONS_PER_SLOT = 2
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value``, and the way to merge its results for an earlier and a later run of rows."""
+    """An aggregate of ``value``, and the way to merge its results for an earlier and a later run of rows.
+
+    If the aggregate depends on the rows' order, ``by_key`` computes it from a value and a sort key in any order.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    by_key: Callable[[Column, Column], Column] | None = None
+
+    def total(self, key: Column) -> Column:
+        return self.by_key(self.value, key) if self.by_key else self.aggregate(self.value)
 
 
 def sum_of(value: Column) -> Running:
@@ -47,44 +65,65 @@ def max_of(value: Column) -> Running:
 
 def last_of(value: Column) -> Running:
     """The value of the nearest preceding row in which it isn't null."""
-    return Running(value, lambda column: F.last(column, True), lambda earlier, later: F.coalesce(later, earlier))
+    return Running(
+        value,
+        lambda column: F.last(column, True),
+        lambda earlier, later: F.coalesce(later, earlier),
+        lambda column, key: F.max_by(column, F.when(column.isNotNull(), key)),
+    )
+
+
+def _cuts(stored: DataFrame, key: Column, slices: int) -> Column:
+    """A constant array with the last sort key of every slice but the last."""
+    keys = stored.select(key.alias("key"))
+    share = min(_SAMPLE_PER_SLICE * slices, _LARGEST_SAMPLE) / max(1, stored.count())
+    sample = keys.sample(min(1.0, share), seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    numbers = F.slice(F.sequence(F.lit(1), F.lit(slices)), 1, slices - 1)
+    chosen = F.transform(numbers, lambda number: F.get("keys", F.floor(number / slices * F.size("keys")).cast("int")))
+    # JSON carries the keys to the driver and back without a detour through Python's types and time zone.
+    (text,) = sample.select(F.to_json(F.array_compact(chosen), EXACT_TIMES)).first()
+    return F.from_json(F.lit(text), sample.schema["keys"].dataType, EXACT_TIMES)
+
+
+def _slice_number(key: Column, cuts: Column, slices: int) -> Column:
+    """The number of cuts below a key, by binary search."""
+    strides = F.lit([1 << power for power in reversed(range(slices.bit_length()))])
+    return F.aggregate(
+        strides, F.lit(0), lambda below, stride: F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below)
+    )
 
 
 def with_preceding(rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
     """Add aggregates over the rows that come strictly before each row in its group.
 
-    Rows sort by the ``order`` columns, ascending with nulls first; these should tell a group's rows apart. The last
-    stage of ``rows`` runs twice, because Spark samples it to place the cuts: materialize it if it is expensive.
+    Rows sort by the ``order`` columns, ascending with nulls first; these should tell a group's rows apart. They are
+    computed once, stored, and shuffled once.
     """
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    stored, key, slices = materialize(rows), F.struct(*by, *order), shuffle_partitions(rows.sparkSession)
+    cuts = _cuts(stored, key, slices)
+    sliced = with_computed_once(stored, "_slice", _slice_number(key, cuts, slices)).withColumn("_group", F.struct(*by))
+
+    before = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     partial = {name: running.aggregate(running.value).over(before) for name, running in aggregates.items()}
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-        .withColumns({**partial, "_ends_group": F.lead(F.lit(False), 1, True).over(in_slice)})
-    )
+    in_slices = sliced.repartitionById(slices, "_slice").withColumns(partial)
 
-    sliced = sliced.withColumn("_group", F.struct(*by))
-    carried = sliced.join(F.broadcast(_carried_totals(sliced, aggregates)), ["_slice", "_group"], "left")
+    first, last = (F.struct(*(F.get(cuts, F.col("_slice") - back)[name].alias(name) for name in by)) for back in (1, 0))
+    carry = _carried_totals(sliced.where((F.col("_group") == first) | (F.col("_group") == last)), key, aggregates)
     merged = {name: running.merge(F.col("_carry")[name], F.col(name)) for name, running in aggregates.items()}
+    carried = in_slices.join(F.broadcast(carry), ["_slice", "_group"], "left")
     return carried.withColumns(merged).select(*rows.columns, *aggregates)
 
 
-def _carried_totals(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
-    """What the earlier slices add to the first and the last group of each slice, the only ones that can be cut.
+def _carried_totals(at_cuts: DataFrame, key: Column, aggregates: Mapping[str, Running]) -> DataFrame:
+    """What the earlier slices add to the groups that a slice's two cuts run through.
 
     That is at most two rows per shuffle partition whatever the size of the data, so they are safe to put in order
     and to broadcast.
     """
-    totals = (running.merge(F.col(name), running.value).alias(name) for name, running in aggregates.items())
-    group_total = F.struct("_group", *totals)
-    edges = F.array_distinct(F.array(F.min_by(group_total, "_group"), F.max_by(group_total, "_group")))
-    parts = sliced.where("_ends_group").groupBy("_slice").agg(edges.alias("edges")).select("_slice", F.inline("edges"))
+    totals = at_cuts.groupBy("_slice", "_group").agg(*(each.total(key).alias(name) for name, each in aggregates.items()))
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = (running.aggregate(F.col(name)).over(earlier).alias(name) for name, running in aggregates.items())
-    return parts.select("_slice", "_group", F.struct(*carry).alias("_carry"))
+    return totals.select("_slice", "_group", F.struct(*carry).alias("_carry"))
 
 
 def as_of_join(
@@ -114,6 +153,37 @@ def as_of_join(
     return line.where(F.col("_row_hash").isNotNull()).select(*rows.columns, "_in_force.*")
 
 
+def look_up_as_of(
+    rows: DataFrame, versions: DataFrame, at: str, since: Sequence[str], instants: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`as_of_join`, for timestamps and far fewer versions than rows.
+
+    Each time slot in which there are rows lists the versions in force during it, and the rows look up their slot. So
+    they aren't shuffled at all if that table is small, and once otherwise. ``instants`` may name a table that is
+    cheaper to read than ``rows`` and has at least the same values in ``at``; without it, ``rows`` is stored first.
+    """
+    if instants is None:
+        rows = instants = materialize(rows)
+    start, version = since[0], F.struct(*dict.fromkeys([*since, *versions.columns]))
+    winners = materialize(versions.groupBy(start).agg(F.max(version).alias("version")))
+    # The middle half of the versions sets the slots' length, so that a freak date can't stretch them.
+    low, high = (F.percentile_approx(F.unix_micros(start), share) for share in (0.25, 0.75))
+    spacing = F.try_divide(2 * (high - low), F.count(start))
+    micros = winners.agg(F.ceil(_VERSIONS_PER_SLOT * spacing)).first()[0] or DAY * MICROS_PER_SECOND
+
+    def slot_of(instant: str) -> Column:
+        return floor_div(F.unix_micros(instant), micros).alias("_slot")
+
+    events = winners.select(slot_of(start), "version").unionByName(instants.select(slot_of(at)).distinct(), True)
+    slots = events.groupBy("_slot").agg(F.sort_array(F.collect_list("version")).alias("own"), F.count("*").alias("events"))
+    slots = with_preceding(slots, [], ["_slot"], inherited=last_of(F.try_element_at("own", F.lit(-1))))
+    listed = slots.where(F.col("events") > F.size("own")).select("_slot", F.array_prepend("own", F.col("inherited")).alias("_listed"))
+    started = F.filter("_listed", lambda version: version[start] <= F.col(at))
+    found = look_up(rows.select("*", slot_of(at)), listed, ["_slot"], "left")
+    in_force = with_computed_once(found, "_in_force", F.try_element_at(started, F.lit(-1)))
+    return in_force.select(*rows.columns, *(f"_in_force.{name}" for name in versions.columns))
+
+
 def percentiles(
     rows: DataFrame,
     by: Sequence[str],

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockwait.functions.nested import named_struct
 from blockwait.session import built_once
 
+# Spark's parser refuses long strings and numbers unless told otherwise.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+# The limits that remain: levels of nesting, characters in a member's name, and bytes in a variant.
+MAX_DEPTH = 998
+MAX_NAME_LENGTH = 50_000
+MAX_VARIANT_BYTES = 128 * 1024 * 1024
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+# A word that no input can know, and so none can forge.
+_SEAL = f"seal{secrets.token_hex(12)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column so that later filters reuse it.
@@ -22,21 +38,62 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_parsed_json(rows: DataFrame, name: str, source: str, data_type: str) -> DataFrame:
     """Add the text or bytes in ``source`` as ``data_type``; null unless they are exactly one JSON value of that shape.
 
-    Spark's parsers stop after the first value and ignore whatever follows. Inside an envelope, anything that
-    follows either breaks the syntax or shows up as a second value.
+    Spark's parsers stop after the first value and ignore whatever follows. Inside a sealed envelope, anything that
+    follows breaks the syntax, shows up as a further member, or cuts off the seal.
+
+    JSON may repeat a name within an object. Spark's variants allow that only by a session setting, which is made here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = with_computed_once(rows, name, _parse_in_envelope(source, data_type))
     return parsed.withColumn(name, _open_envelope(name))
 
 
 @built_once
 def _parse_in_envelope(source: str, data_type: str) -> Column:
-    enveloped = F.concat(F.lit('{"found":['), F.col(source).cast("string"), F.lit('],"complete":true}'))
-    return F.from_json(enveloped, f"found array<{data_type}>, complete boolean, damage string", _STRICT)
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"found":'), F.col(source).cast("string"), F.lit(f',"{_SEAL}":null}}}}'))
+    return F.from_json(enveloped, f"{_SEAL} map<string,{data_type}>, damage string", {**_STRICT, **ANY_LENGTH})
 
 
 @built_once
 def _open_envelope(name: str) -> Column:
-    envelope = F.col(name)
-    is_sound = envelope["complete"] & envelope["damage"].isNull() & (F.size(envelope["found"]) == 1)
-    return F.when(is_sound, F.get(envelope["found"], 0))
+    members = F.col(name)[_SEAL]
+    is_sound = F.col(name)["damage"].isNull() & (F.map_keys(members) == F.lit(["found", _SEAL]))
+    return F.when(is_sound, F.get(F.map_values(members), 0))
+
+
+@built_once
+def is_oversized(source: str) -> Column:
+    """For text that didn't parse: whether it is whole but beyond the parser's limits, and so may well be valid."""
+    text = F.col(source).cast("string")
+    brackets = F.regexp_extract_all(F.regexp_replace(text, _STRING, ""), F.lit(r"[\[\]{}]"), 0)
+
+    def descend(levels: Column, bracket: Column) -> Column:
+        level = levels["last"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return named_struct(last=level, deepest=F.greatest(level, levels["deepest"]))
+
+    def is_beyond(levels: Column) -> Column:
+        long_name = text.rlike(rf'[{{,]\s*+"(?:[^"\\]|\\.){{{MAX_NAME_LENGTH + 1},}}+"\s*+:')
+        too_large = (levels["deepest"] > MAX_DEPTH) | long_name | (F.octet_length(text) > MAX_VARIANT_BYTES // 8)
+        return (levels["last"] == 0) & (levels["deepest"] > 0) & too_large
+
+    ground = named_struct(last=F.lit(0), deepest=F.lit(0))
+    return F.when(F.octet_length(text) > 2 * MAX_DEPTH, F.aggregate(brackets, ground, descend, is_beyond)).otherwise(False)
+
+
+def may_hold_fractions(text: Column) -> Column:
+    """False only for JSON without a fraction or an exponent. Spark rounds those to doubles when it copies JSON text."""
+    return text.rlike(r"[:,\[]\s*+-?[0-9]++[.eE]")
+
+
+def members_as_written(text: Column, *names: str) -> Column:
+    """A struct of members of a valid JSON object: a string's content, or else JSON text with its numbers unchanged.
+
+    Numbers pass through Spark's parser as sealed strings.
+    """
+    sealed = F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING})*+)([-+.0-9eE]++)', f'$1"{_SEAL}$2"')
+    parsed = F.from_json(sealed, ", ".join(f"`{name}` string" for name in names), ANY_LENGTH)
+
+    def unsealed(members: Column) -> Column:
+        return named_struct(**{name: F.regexp_replace(members[name], f'"?{_SEAL}([^"]++)"?', "$1") for name in names})
+
+    return F.transform(F.array(parsed), unsealed)[0]

@@ -110,7 +110,7 @@ def recent_waits_by_price(waits: DataFrame, history: int = HISTORY) -> DataFrame
     """At every block time ``as_of``, the last ``history`` mined transactions summed up by ``gwei``."""
     # Of the rows with one block time, only the last ``history`` can be in any table.
     visible = top_per_group(waits, ["mined_at"], [F.desc("tx_hash")], history)
-    visible = materialize(visible.select("mined_at", "gwei", "wait_seconds", (-F.col("place")).alias("place")))
+    visible = visible.select("mined_at", "gwei", "wait_seconds", (-F.col("place")).alias("place"))
     numbered = with_preceding(visible, [], ["mined_at", "place"], position=row_count())
 
     # A history lies within two neighbouring pages of ``history`` rows, so each row is copied to just two pages.

@@ -16,7 +16,6 @@ from blockwait.operators.gas_tables import FETCH_ORDER, health, is_usable, with_
 from blockwait.operators.messages import message_hashes
 from blockwait.operators.ordered import last_of, max_of, percentiles, with_preceding
 from blockwait.operators.parsing import with_parsed_json
-from blockwait.session import materialize
 from blockwait.sources.archive import Archive
 from blockwait.sources.schemas import TRANSACTION_MEMBERS
 
@@ -31,7 +30,7 @@ def gas_snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_size(F.filter("elements", is_usable)), F.lit(0)).alias("valid_entries"),
         F.coalesce(F.sha2("payload", 256), F.lit("")).alias("digest"),
     )
-    compared = with_preceding(materialize(checked), [], FETCH_ORDER, digest_before=last_of(F.col("digest")))
+    compared = with_preceding(checked, [], FETCH_ORDER, digest_before=last_of(F.col("digest")))
     unchanged = (F.col("health") != "missing") & F.col("digest").eqNullSafe(F.col("digest_before"))
     return compared.select(
         "snapshot_id", "health", F.col("size").alias("elements"), "valid_entries", unchanged.alias("unchanged")

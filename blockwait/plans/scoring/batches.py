@@ -17,7 +17,7 @@ from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit, fit_s
 from blockwait.operators.documents import document_text, from_documents
 from blockwait.operators.gas_tables import FETCH_ORDER, training_entries, with_table_time
 from blockwait.operators.messages import POSITION, SEND_ORDER, valid_messages
-from blockwait.operators.ordered import as_of_join
+from blockwait.operators.ordered import look_up_as_of
 from blockwait.operators.parsing import with_computed_once
 from blockwait.plans.inputs import archive_model, scored_messages
 from blockwait.session import materialize, no_rows, workspace
@@ -138,9 +138,9 @@ def score_with_log_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid message with the model of the gas-price table that was current when it was sent."""
     archive = Archive(spark, data_dir)
-    messages = materialize(valid_messages(archive.messages).select(*SEND_ORDER, "tx_hash", "gwei"))
+    messages = valid_messages(archive.messages).select(*SEND_ORDER, "tx_hash", "gwei")
     expected_time = predict(F.col("line"), F.col("gwei")).alias("expected_time")
-    current = as_of_join(messages, materialize(table_lines(archive.snapshots)), "sent_at", FETCH_ORDER)
+    current = look_up_as_of(messages, table_lines(archive.snapshots), "sent_at", FETCH_ORDER, archive.messages)
     return current.select(*POSITION, "tx_hash", "gwei", "snapshot_id", expected_time)
 
 
@@ -148,4 +148,4 @@ def table_wait_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline without a model: the current gas-price table's wait for the highest price that a message meets."""
     archive = Archive(spark, data_dir)
     messages = valid_messages(archive.messages).select(*SEND_ORDER, "gwei")
-    return with_table_time(messages, archive.snapshots, "sent_at").drop("sent_at")
+    return with_table_time(messages, archive.snapshots, "sent_at", archive.messages).drop("sent_at")

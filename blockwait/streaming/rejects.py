@@ -26,7 +26,7 @@ class _Rejects:
 
 
 class RejectedFrames(_Rejects):
-    """The error and malformed frames that an ingest job has met."""
+    """The error frames and the unreadable ones that an ingest job has met."""
 
     _NAME = "rejected"
     _SCHEMA = RPC_FRAMES
@@ -34,7 +34,7 @@ class RejectedFrames(_Rejects):
     @staticmethod
     def columns() -> list[Column | str]:
         """What to carry along of a described frame. Only a rejected one keeps its text."""
-        is_rejected = F.col("frame_class").isin("error", "malformed")
+        is_rejected = F.col("frame_class").isin("error", "malformed", "oversized")
         return [
             "frame_id",
             "connection_id",

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -61,3 +64,28 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     columns, expected = run_sql(statement, data_dir)
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
+
+
+def work_of(spark: SparkSession, group: str) -> SimpleNamespace:
+    """The rows that the jobs of a group ``read`` from files or caches, ``shuffled`` and ``wrote``."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return SimpleNamespace(
+        read=sum(stage.inputRecords() for stage in stages),
+        shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+        wrote=sum(stage.outputRecords() for stage in stages),
+    )
+
+
+@contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    """Put the jobs of a block into a group of their own. Those of a stream are in the group of its ``runId``."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield group
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

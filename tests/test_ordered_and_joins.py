@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from blockwait.operators import ordered
 from blockwait.operators.joins import look_up, salted_join
 from blockwait.session import materialize
-from tests.results import assert_same_rows, rows_of, table
+from tests.feed import at
+from tests.results import assert_same_rows, job_group, rows_of, table, work_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -86,6 +87,32 @@ def test_as_of_join_takes_the_last_version_that_has_started(spark):
     assert_same_rows(rows_of(result), expected)
 
 
+def test_an_as_of_lookup_equals_the_as_of_join(spark):
+    dice = random.Random(3)
+    times = [at(seconds) for seconds in (-(10**9), 5, 5, 5.000001, 10**9, *(dice.uniform(0, 500) for _ in range(60)))]
+    rows = table(spark, "n int, time timestamp", enumerate([None, *times, *[at(5)] * 50]))
+    for starts in (times[:40], times[1:3], []):
+        versions = table(spark, "number int, start timestamp", enumerate(starts))
+        arguments = rows, versions, "time", ["start", "number"]
+        assert rows_of(ordered.look_up_as_of(*arguments)) == rows_of(ordered.as_of_join(*arguments))
+
+
+def test_running_aggregates_shuffle_each_row_once(spark):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 3)
+    with job_group(spark) as group:
+        ordered.with_preceding(rows, ["key"], ["id"], before=ordered.row_count()).toArrow()
+    assert 20_000 <= work_of(spark, group).shuffled < 21_000
+
+
+def test_an_as_of_lookup_shuffles_each_row_once_and_splits_a_hot_instant(spark):
+    seconds = F.when(F.col("id") % 2 == 0, 77).otherwise(F.col("id"))
+    rows = spark.range(30_000).withColumn("time", F.timestamp_seconds(seconds))
+    versions = spark.range(0, 30_000, 100).select(F.timestamp_seconds("id").alias("start"))
+    with job_group(spark) as group:
+        assert largest_share(ordered.look_up_as_of(rows, versions, "time", ["start"]).dropna()) < 0.3
+    assert 30_000 <= work_of(spark, group).shuffled < 33_000
+
+
 def test_the_training_share_is_rounded_down(spark):
     assert rows_of(ordered.with_training_flag(spark.range(9), ["id"])) == [(n, n < 7) for n in range(9)]
 

@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from blockwait.operators.frames import announcements, describe_frames
-from blockwait.operators.messages import decode_messages, valid_messages
+from blockwait.operators.messages import decode_messages, valid_messages, with_raw_members
+from blockwait.plans.audits.queries import gas_snapshot_health, schema_drift_report
 from blockwait.plans.decoding.queries import gas_table_entries
 from blockwait.sources.archive import Archive
 from tests.feed import announcement, gas_table, reply, transaction
@@ -24,6 +27,11 @@ FRAME_CLASSES = {
     '{"result":1}{"result":2}': ("malformed", None),
     '{"result":1},{"result":2}': ("malformed", None),
     '{"result":1}]}': ("malformed", None),
+    '{"params":{"result":"0xinj"}}],"complete":true} junk': ("malformed", None),
+    '{"result":1},"found":{"result":2}': ("malformed", None),
+    '{"result":1},"seal":null}} junk': ("malformed", None),
+    '{"result":1}},"more":{"found":{"result":2}': ("malformed", None),
+    '{"error":{"code":-5,"message":"m","data":{"a":1,"a":2}}}': ("error", "object"),
     '{"result":1,}': ("malformed", None),
     "{'result':1}": ("malformed", None),
     '{"result":NaN}': ("malformed", None),
@@ -39,6 +47,12 @@ FRAME_CLASSES = {
 }
 
 
+@pytest.fixture
+def spark(spark):
+    """A session in which nothing has been set yet."""
+    return spark.newSession()
+
+
 def test_a_frame_must_be_exactly_one_json_object(spark, feed):
     feed.frames(*enumerate(FRAME_CLASSES))
     described = rows_of(describe_frames(Archive(spark, feed.path).frames), "frame", "frame_class", "payload_type")
@@ -95,3 +109,40 @@ def test_a_payload_must_be_exactly_one_array_and_its_numbers_finite(spark, feed)
         (3, 1, None, None, False),
         (3, 2, 1.0, 2.0, True),
     ]
+
+
+def test_a_repeated_name_within_an_element_or_member_does_no_harm(spark, feed):
+    feed.snapshots((0, '[{"gasprice":1,"expectedTime":9},{"gasprice":2,"expectedTime":3,"x":1,"x":1}]'))
+    feed.messages((0, b'{"extra":{"a":1,"a":2}}'))
+    assert rows_of(gas_table_entries(spark, feed.path), "gasprice", "expected_time") == [(1.0, 9.0), (2.0, 3.0)]
+    assert rows_of(gas_snapshot_health(spark, feed.path), "health") == [("ok",)]
+    assert rows_of(schema_drift_report(spark, feed.path), "member_name", "json_type") == [("extra", "object")]
+
+
+def test_numbers_are_copied_as_they_were_written(spark, feed):
+    body = r'{"hash": "1.50 \" 2e3", "gas": 12345678901234567890.5, "value": 1e400, "input": [ -0.10, {"7": 1E-7}, 3 ]}'
+    feed.frames((0, f'{{"id":1,"result":{body}}}'))
+    feed.messages((0, body.encode()))
+    archive = Archive(spark, feed.path)
+    assert rows_of(describe_frames(archive.frames), "reply_text") == [
+        (r'{"hash":"1.50 \" 2e3","gas":12345678901234567890.5,"value":1e400,"input":[-0.10,{"7":1E-7},3]}',)
+    ]
+    assert rows_of(with_raw_members(archive.messages), "tx_hash", "gas", "tx_value", "tx_input", "nonce") == [
+        ('1.50 " 2e3', "12345678901234567890.5", "1e400", '[-0.10,{"7":1E-7},3]', None)
+    ]
+
+
+def test_huge_values_are_read_and_what_is_beyond_the_parser_is_not_called_malformed(spark, feed):
+    extras = [f'"{"0" * 21_000_000}"', "9" * 1100, "[" * 990 + "]" * 990, "[" * 1100 + "]" * 1100]
+    extras += [f'{{"{"n" * 50_001}":1}}', "[" * 1100]
+    bodies = [json.dumps(transaction("0xa1"))[:-1] + f',"input":{extra}}}' for extra in extras]
+    feed.frames(*((0, f'{{"result":{body}}}') for body in bodies))
+    feed.messages(*((0, body.encode()) for body in bodies))
+    archive, faults = Archive(spark, feed.path), ["oversized", "oversized", "malformed"]
+
+    def column(rows, position: str, name: str) -> list:
+        return [value for _, value in rows_of(rows, position, name)]
+
+    assert column(describe_frames(archive.frames), "frame_id", "frame_class") == ["result"] * 3 + faults
+    assert column(decode_messages(archive.messages), "msg_offset", "reason") == [None] * 3 + faults
+    assert column(with_raw_members(archive.messages), "msg_offset", "malformed") == [False] * 3 + [None, None, True]

@@ -30,7 +30,7 @@ def explain(spark, data_root, capsys):
 @pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_row_by_row_plans_parse_once_and_need_neither_a_shuffle_nor_python(explain, name):
     plan = explain(name)
-    assert plan.count('{"found":[') == 1
+    assert plan.count('{"found":') == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -50,3 +50,9 @@ def test_gas_tables_are_shuffled_only_if_they_would_leave_cores_idle(spark, feed
     monkeypatch.setattr(Location, "size", lambda self: size)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     assert Archive(spark, feed.path).snapshots.rdd.getNumPartitions() == (8 if is_dealt_out else 1)
+
+
+@pytest.mark.parametrize("name", ["score_with_model_as_of", "table_wait_as_of"])
+def test_scoring_as_of_a_time_reads_the_messages_without_a_shuffle(explain, name):
+    plan = explain(name)
+    assert "topic_messages" in plan and plan.count("Exchange") == plan.count("BroadcastExchange") == 1
