@@ -26,10 +26,6 @@ _TABLE_MEMORY = 72
 # The premium, a difference of log prices, enters the models as a broken line with these corners.
 _PREMIUM_CORNERS = (-1.2, -0.8, -0.4, 0.0, 0.4, 0.8)
 
-# Limits that keep a freak bid or table from swaying the features.
-_MAX_GWEI = 5000
-_MAX_DISAGREEMENT = 0.5
-
 
 def _clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
@@ -62,19 +58,26 @@ def _market_by_slot(bids: DataFrame, snapshots: DataFrame) -> DataFrame:
     return looked_back.where((F.col("stretch") == stretch) & F.col("bids").isNotNull()).select("slot", *levels)
 
 
-def _as_bids(rows: DataFrame) -> DataFrame:
-    log_price = F.log1p(F.least("gwei", F.lit(_MAX_GWEI)))
+def _as_bids(rows: DataFrame, max_gwei: float) -> DataFrame:
+    log_price = F.log1p(F.least("gwei", F.lit(max_gwei)))
     return rows.withColumns({"slot": slot_number("first_seen", SLOT_SECONDS), "log_price": log_price})
 
 
-def with_market_features(rows: DataFrame, announced: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the array ``features``. Both ``rows`` and all ``announced`` transactions have ``first_seen`` and ``gwei``."""
+def with_market_features(
+    rows: DataFrame, announced: DataFrame, snapshots: DataFrame, max_gwei: float = 5000, max_disagreement: float = 0.5
+) -> DataFrame:
+    """Add the array ``features``. Both ``rows`` and all ``announced`` transactions have ``first_seen`` and ``gwei``.
+
+    So that a freak bid or table can't sway the features, a bid counts as at most ``max_gwei``, and the log prices of
+    the bids and of the provider's table differ by at most ``max_disagreement``. Infinity turns either limit off.
+    """
     bid_level, table_level = F.col("bid_level"), F.col("table_level")
     going_price = F.coalesce(table_level, bid_level, "log_price")
     premium = F.col("log_price") - going_price
     features = F.array(
         *(_clip(premium, low, high) - low for low, high in pairwise(_PREMIUM_CORNERS)),
-        _clip(F.coalesce(bid_level - table_level, F.lit(0.0)), -_MAX_DISAGREEMENT, _MAX_DISAGREEMENT),
+        _clip(F.coalesce(bid_level - table_level, F.lit(0.0)), -max_disagreement, max_disagreement),
     )
-    in_market = look_up(_as_bids(rows), _market_by_slot(_as_bids(announced), snapshots), ["slot"])
+    market = _market_by_slot(_as_bids(announced, max_gwei), snapshots)
+    in_market = look_up(_as_bids(rows, max_gwei), market, ["slot"])
     return in_market.select(*rows.columns, features.alias("features"))
