@@ -12,10 +12,12 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from blockwait.jobs.cold_start import join_at_latest
 from blockwait.jobs.fail_fast import ingest_until_error
 from blockwait.jobs.system import SystemSettings, run_system
-from blockwait.jobs.training import train
+from blockwait.jobs.training import train, train_with_mllib
 from blockwait.jobs.validation import DailyScores
+from blockwait.models.mllib import SavedPipeline
 from blockwait.models.wait_model import ModelStore
 from blockwait.operators.frames import LOOKUP_DELAY_SECONDS
 from blockwait.plans.catalog import plans
@@ -27,7 +29,8 @@ from blockwait.sources.files import read_downloads, stream_files
 from blockwait.sources.indexes import open_index, open_keyed_index
 from blockwait.sources.node import LiveNode
 from blockwait.sources.storage import Location
-from blockwait.sources.topics import open_topic
+from blockwait.sources.topics import FolderTopic, open_topic
+from blockwait.streaming.delay import FeedClockDelay
 from blockwait.streaming.ingest import AnnouncementIngest, start_landing, start_live_ingest, start_reply_ingest
 from blockwait.streaming.job import Job
 from blockwait.streaming.matching import ReplyMatcher
@@ -35,6 +38,7 @@ from blockwait.streaming.monitors import ErrorAlerts, SenderBursts, SlidingPrice
 from blockwait.streaming.overdue import OverdueWatch
 from blockwait.streaming.refresh import ModelRefresh
 from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash, start_upserting
+from blockwait.streaming.stopping import StoppingDelay
 
 log = logging.getLogger("blockwait")
 
@@ -65,7 +69,9 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         snapshots = read_downloads(Location(spark, args.snapshots))
     else:
         snapshots = _read(spark, args.snapshots, schemas.GAS_SNAPSHOTS)
-    train(snapshots, Location(spark, args.models), args.strict, args.preview).show(vertical=True, truncate=False)
+    models = Location(spark, args.models)
+    metrics = train(snapshots, models, args.strict, args.preview)
+    (train_with_mllib(snapshots, models) if args.mllib else metrics).show(vertical=True, truncate=False)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,15 +83,20 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Publish transactions to the topic: the recorded replies, or the announced hashes after looking them up."""
     topic, job = open_topic(spark, args.topic), _job(spark, args)
+    frames = stream_files(Location(spark, args.frames), schemas.LANDED_FRAMES, args.format)
+    if args.transactions:
+        transactions = stream_files(Location(spark, args.transactions), schemas.NODE_TRANSACTIONS, all_at_once=True)
+        delay = (StoppingDelay if args.stop_on_error else FeedClockDelay)(job, args.delay)
+        if AnnouncementIngest(frames, transactions, topic, job, delay).start():
+            spark.streams.awaitAnyTermination()
+        return _exit_status(delay.stops()) if args.stop_on_error else None
     if args.stop_on_error:
+        if args.node:
+            raise ValueError("--stop-on-error works with recorded replies or --transactions, not with --node.")
         recorded = _read(spark, args.frames, schemas.RPC_FRAMES, args.format)
-        return _exit_status(ingest_until_error(recorded, topic, job.folder / "stops"))
-    frames = stream_files(Location(spark, args.frames), schemas.LANDED_FRAMES, args.format)
+        return _exit_status(ingest_until_error(recorded, frames, topic, Job(job.folder, catch_up=True)))
     if args.node:
         start_live_ingest(frames, LiveNode(args.node), topic, job, args.delay).awaitTermination()
-    elif args.transactions:
-        transactions = partial(_read, spark, args.transactions, schemas.NODE_TRANSACTIONS)
-        AnnouncementIngest(frames, transactions, topic, job, args.delay).run_to_end()
     else:
         start_reply_ingest(frames, topic, job).awaitTermination()
     return None
@@ -102,10 +113,12 @@ def _exit_status(connections: DataFrame) -> int:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the topic with the newest saved model and append the documents to the index."""
-    model = ModelStore(Location(spark, args.models)).load()
+    models, topic, job = Location(spark, args.models), open_topic(spark, args.topic), _job(spark, args)
+    model = SavedPipeline.load(models) if args.mllib else ModelStore(models).load()
     options = ScoringOptions(args.strict, args.preview, args.fractional_gwei, args.legacy_ether)
-    messages, index = open_topic(spark, args.topic).stream(), open_index(spark, args.index)
-    start_scoring(messages, model, index, _job(spark, args), options).awaitTermination()
+    if args.from_latest and isinstance(topic, FolderTopic):
+        join_at_latest(topic.stream(), job)
+    start_scoring(topic.stream(), model, open_index(spark, args.index), job, options).awaitTermination()
 
 
 def _score_unique(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,13 +139,13 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         case "prices":
             query = SlidingPrices(job).start(messages(), archive_model(archive))
         case "bursts":
-            query = SenderBursts(job, lateness=args.lateness).start(messages())
+            query = SenderBursts(job).start(messages())
         case "errors":
             query = ErrorAlerts(job).start(frames())
         case "replies":
             query = ReplyMatcher(job).start(frames())
         case _:
-            query = OverdueWatch(job, lambda: archive.transactions).start(frames(), archive.stream("block_heads"))
+            query = OverdueWatch(job).start(frames(), archive.stream("node_transactions"), archive.stream("block_heads"))
     query.awaitTermination()
 
 
@@ -193,9 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     mode = ingest.add_mutually_exclusive_group()
     mode.add_argument("--transactions", help="look announced hashes up in this Parquet table")
     mode.add_argument("--node", help="look announced hashes up at this HTTP endpoint")
-    mode.add_argument("--stop-on-error", action="store_true", help="end each connection at its first error frame")
+    ingest.add_argument("--stop-on-error", action="store_true", help="end each connection at its first error frame")
 
     scoring = command(_score, "topic", "models", "index", "work-dir", streams=True)
+    scoring.add_argument("--from-latest", action="store_true", help="skip a folder's backlog at first, as on a broker")
     scoring.add_argument("--fractional-gwei", action="store_true", help="keep the fraction of gas prices")
     scoring.add_argument("--legacy-ether", action="store_true", help="write ether as older indexes hold it")
 
@@ -204,7 +218,6 @@ def _parser() -> argparse.ArgumentParser:
 
     monitor = command(_monitor, "data", "work-dir", streams=True)
     monitor.add_argument("view", choices=["prices", "bursts", "errors", "replies", "overdue"])
-    monitor.add_argument("--lateness", help="for bursts: ignore later messages than this, such as '2 hours'")
     command(_refresh, "snapshots", "models", "work-dir", streams=True)
 
     backfill = command(_backfill, "messages", "models", "table")
@@ -215,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (training, scoring):
         sub.add_argument("--strict", action="store_true", help="fail on unusable input instead of setting it aside")
         sub.add_argument("--preview", action="store_true", help="print the first rows")
+        sub.add_argument("--mllib", action="store_true", help="keep the model as an MLlib pipeline")
     for sub in (ingest, system):
         sub.add_argument("--delay", type=int, default=LOOKUP_DELAY_SECONDS, help="seconds to hold a hash")
 

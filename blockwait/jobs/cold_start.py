@@ -1,11 +1,14 @@
-"""Joining an archived topic at some moment, as a consumer without saved progress joins a broker's."""
+"""Joining a topic in a folder at some moment, as a consumer without saved progress joins a broker's."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.operators.joins import fits_broadcast
+from blockwait.operators.messages import POSITION
 from blockwait.sources.folders import BatchFolder
 from blockwait.streaming.job import Job
 
@@ -26,3 +29,20 @@ def skip_backlog(stream: DataFrame, archived: DataFrame, start: Column, job: Job
     recorded = offsets.read()
     joined = stream.join(F.broadcast(recorded) if fits_broadcast(recorded) else recorded, "topic_partition")
     return joined.where(F.col("msg_offset") >= F.col("first_offset")).drop("first_offset")
+
+
+def join_at_latest(stream: DataFrame, job: Job) -> None:
+    """Have a job that has never run pass over all that a folder topic holds now, and record where that ends.
+
+    The files count as read in the job's own progress, so they are never parsed and a restart skips nothing further.
+    """
+    begun, offsets = job.folder / "backlog", starting_offsets(job)
+    if offsets.labels() or (job.has_run() and not begun.exists()):
+        return
+    backlog = BatchFolder(begun, offsets.schema)
+
+    def note_end(batch: DataFrame, label: str) -> None:
+        backlog.append(batch.groupBy("topic_partition").agg(F.try_add(F.max("msg_offset"), F.lit(1)).alias("first_offset")), label)
+
+    replace(job, catch_up=True).start(stream.select(*POSITION), note_end).awaitTermination()
+    offsets.append(backlog.read().groupBy("topic_partition").agg(F.max("first_offset").alias("first_offset")), "start")

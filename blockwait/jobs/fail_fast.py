@@ -1,4 +1,8 @@
-"""Ingest and scoring over recordings in fail mode, where a fault holds back the good data around it."""
+"""Ingest and scoring over recordings in fail mode, where a fault holds back the good data around it.
+
+Faults are sought in the whole recording. What is written comes from ``arrivals``, the same recording as a stream for a
+``catch_up`` job, so a rerun adds only what is new, and takes back nothing that an earlier run wrote.
+"""
 
 from __future__ import annotations
 
@@ -10,36 +14,39 @@ from blockwait.models.wait_model import WaitModel
 from blockwait.operators.documents import document_id, document_members
 from blockwait.operators.frames import describe_frames, error_frames
 from blockwait.operators.joins import LookupTable
-from blockwait.operators.messages import POSITION, decode_messages
-from blockwait.session import materialize
-from blockwait.sources.folders import BatchFolder, new_label
+from blockwait.operators.messages import POSITION, decode_messages, valid_messages
+from blockwait.session import cached, materialize
+from blockwait.sources.folders import VersionedFolder, new_label
 from blockwait.sources.indexes import Index
 from blockwait.sources.schemas import RPC_FRAMES
-from blockwait.sources.storage import Location
 from blockwait.sources.topics import Topic
 from blockwait.streaming.ingest import reply_message
+from blockwait.streaming.job import Job
 
 STOPS = f"{RPC_FRAMES}, error_code int, error_message string"
 FAILED_BATCHES = "batch_start timestamp, messages bigint, invalid_messages bigint, explanation string"
 
 
-def ingest_until_error(frames: DataFrame, topic: Topic, report: Location) -> DataFrame:
-    """Publish each connection's replies up to its first error frame, and add the stopping frames to ``report``.
+def ingest_until_error(frames: DataFrame, arrivals: DataFrame, topic: Topic, job: Job) -> DataFrame:
+    """Publish each connection's replies up to its first error frame, and report the stopping frames in ``stops``.
 
     Returns one row per connection: its stop, the error's code as ``exit_code``, and the numbers of replies
     ``published`` and ``withheld``. The first error is a minimum, so no connection's frames are ever sorted.
     """
-    label, reported = new_label(), BatchFolder(report, STOPS)
+    report = VersionedFolder(job.folder / "stops", STOPS)
     first_error = F.min(F.struct("received_at", "frame_id", "error_code", "error_message", "frame")).alias("stop")
-    stops = error_frames(frames).groupBy("connection_id").agg(first_error)
-    reported.append(stops.select("connection_id", "stop.*"), label)
+    stopping = error_frames(frames).groupBy("connection_id").agg(first_error)
+    report.replace(stopping.select("connection_id", "stop.*"), new_label())
     moment = F.struct("received_at", "frame_id")
-    stops = reported.read([label]).select("connection_id", moment.alias("stop"), "error_code")
+    stops = LookupTable(report.read().select("connection_id", moment.alias("stop"), "error_code"), ["connection_id"])
+    in_time, facts = F.col("stop").isNull() | (moment < F.col("stop")), ["frame_id", "connection_id", "received_at"]
+
+    def publish(batch: DataFrame, label: str) -> None:
+        replies = describe_frames(batch).where("is_reply").select(*facts, *reply_message())
+        topic.publish(stops.join_to(replies, "left").where(in_time), label)
 
-    described = describe_frames(frames).select("frame_id", "connection_id", "received_at", "is_reply", *reply_message())
-    in_time = F.col("stop").isNull() | (moment < F.col("stop"))
-    marked = materialize(LookupTable(stops, ["connection_id"]).join_to(described, "left"))
-    topic.publish(marked.where(F.col("is_reply") & in_time), label)
+    job.start(arrivals, publish).awaitTermination()
+    marked = stops.join_to(describe_frames(frames).select(*facts, "is_reply"), "left")
     return marked.groupBy("connection_id").agg(
         F.max("stop.frame_id").alias("stop_frame_id"),
         F.max("stop.received_at").alias("stopped_at"),
@@ -50,33 +57,35 @@ def ingest_until_error(frames: DataFrame, topic: Topic, report: Location) -> Dat
 
 
 def score_whole_batches(
-    messages: DataFrame, model: WaitModel, index: Index, report: Location, batch_seconds: int = 1
+    messages: DataFrame, arrivals: DataFrame, model: WaitModel, index: Index, job: Job, batch_seconds: int = 1
 ) -> DataFrame:
-    """Index only those batches of ``sent_at`` in which every message is valid, and add the others to ``report``.
+    """Index only those batches of ``sent_at`` in which every message is valid, and report the others in ``failed``.
 
     Returns one row per batch that has a message.
     """
-    label, reported = new_label(), BatchFolder(report, FAILED_BATCHES)
-    batch_start = slot_start("sent_at", batch_seconds).alias("batch_start")
-    scored = model.score(decode_messages(messages))
-    scored = materialize(scored.select(batch_start, *POSITION, "reason", *document_members()))
-    is_clean = F.count("reason") == 0
-    batches = scored.groupBy("batch_start").agg(
-        F.count("*").alias("messages"),
-        F.count("reason").alias("invalid_messages"),
-        F.when(is_clean, F.count("*")).otherwise(0).alias("documents"),
-        F.when(is_clean, F.avg("expected_time")).alias("mean_expected_time"),
-    )
-
-    first = F.min(F.struct(*POSITION, "reason"))
+    batch_start, is_clean = slot_start("sent_at", batch_seconds).alias("batch_start"), F.count("reason") == 0
+    first = F.min(F.when(F.col("reason").isNotNull(), F.struct(*POSITION, "reason")))
     explanation = F.format_string(
         "%s at offset %d of partition %d", first["reason"], first["msg_offset"], first["topic_partition"]
     )
-    faults = scored.where(F.col("reason").isNotNull()).groupBy("batch_start").agg(explanation.alias("explanation"))
-    reported.append(batches.join(faults, "batch_start"), label)
+    summaries = {
+        "messages": F.count("*"),
+        "invalid_messages": F.count("reason"),
+        "documents": F.when(is_clean, F.count("*")).otherwise(0),
+        "mean_expected_time": F.when(is_clean, F.avg("expected_time")),
+        "explanation": explanation,
+    }
+    by_batch = model.score(decode_messages(messages)).groupBy(batch_start)
+    batches = materialize(by_batch.agg(*(summary.alias(name) for name, summary in summaries.items())))
+    report = VersionedFolder(job.folder / "failed", FAILED_BATCHES)
+    report.replace(batches.where("invalid_messages > 0"), new_label())
+    failed = LookupTable(report.read().select("batch_start"), ["batch_start"])
+
+    def append(batch: DataFrame, label: str) -> None:
+        with cached(failed.join_to(batch, "left_anti").drop("batch_start")) as clean:
+            if clean.count():
+                index.append(clean, label)
 
-    failed = LookupTable(reported.read([label]).select("batch_start"), ["batch_start"])
-    clean = failed.join_to(scored, "left_anti").select("*", document_id()).drop("batch_start", *POSITION, "reason")
-    if not clean.isEmpty():
-        index.append(clean, label)
-    return batches
+    members = [batch_start, *document_members(), document_id(arrivals, job.identity())]
+    job.start(model.score(valid_messages(arrivals)).select(*members), append).awaitTermination()
+    return batches.drop("explanation")

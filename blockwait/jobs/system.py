@@ -18,6 +18,7 @@ from blockwait.sources.folders import new_label
 from blockwait.sources.indexes import open_index
 from blockwait.sources.storage import Location
 from blockwait.sources.topics import KafkaTopic, open_topic
+from blockwait.streaming.delay import FeedClockDelay
 from blockwait.streaming.ingest import AnnouncementIngest
 from blockwait.streaming.job import Job
 from blockwait.streaming.scoring import start_scoring
@@ -79,10 +80,11 @@ def run_system(spark: SparkSession, settings: SystemSettings) -> list[StreamingQ
     ingest_job, scoring_job = (
         Job(work / stage, settings.catch_up, settings.interval_seconds) for stage in ("ingest", "scoring")
     )
-    frames = archive.stream("rpc_frames")
-    ingest = AnnouncementIngest(frames, lambda: archive.transactions, topic, ingest_job, settings.delay_seconds)
+    frames, transactions = archive.stream("rpc_frames"), archive.stream("node_transactions")
+    delay = FeedClockDelay(ingest_job, settings.delay_seconds)
+    ingesting = AnnouncementIngest(frames, transactions, topic, ingest_job, delay).start()
+    scoring = start_scoring(topic.stream(), model, index, scoring_job)
     if not settings.catch_up:
-        return [ingest.start(), start_scoring(topic.stream(), model, index, scoring_job)]
-    ingest.run_to_end()
-    start_scoring(topic.stream(), model, index, scoring_job).awaitTermination()
+        return [*ingesting, scoring]
+    scoring.awaitTermination()
     return []

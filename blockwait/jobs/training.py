@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockwait.models import mllib
 from blockwait.models.wait_model import ModelStore, evaluate, fit
-from blockwait.operators.gas_tables import explode_entries, health, is_usable, with_elements
+from blockwait.operators.gas_tables import explode_entries, health, is_usable, training_entries, with_elements
 from blockwait.operators.parsing import with_computed_once
 from blockwait.session import materialize
 from blockwait.sources.folders import BatchFolder, new_label
@@ -58,3 +59,11 @@ def train(snapshots: DataFrame, folder: Location, strict: bool = False, preview:
     ModelStore(folder).save(model, label)
     log.info("Saved %s as version %s in %s", model, label, folder)
     return evaluate(model, entries)
+
+
+def train_with_mllib(snapshots: DataFrame, folder: Location) -> DataFrame:
+    """Fit the wait model with MLlib's solver, save it in ``folder`` as an MLlib pipeline and return its metrics."""
+    entries = materialize(training_entries(snapshots).select("gasprice", "expected_time"))
+    model = mllib.fit(entries)
+    mllib.save(model, folder)
+    return mllib.evaluate(model, entries)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.operators.frames import sightings
+from blockwait.operators.joins import narrow_to
+from blockwait.session import materialize
 from blockwait.sources.folders import KeyedFolder
 from blockwait.sources.storage import Location
 
@@ -46,9 +48,10 @@ class TransactionStates:
         if done is not None and through <= done:
             return
         is_new = F.lit(True) if done is None else F.col("frame_id") > done
-        new = _facts_by_hash(frames.where(is_new & (F.col("frame_id") <= through))).alias("new")
+        new = materialize(_facts_by_hash(frames.where(is_new & (F.col("frame_id") <= through))))
+        old = self._table.read(lambda stored: narrow_to(stored, new, ["tx_hash"]))
         # Sums, minima and maxima come out the same in any order, so a late frame can't overwrite a newer fact.
-        changed = new.join(self._table.read().alias("old"), "tx_hash", "left").selectExpr(
+        changed = new.alias("new").join(old.alias("old"), "tx_hash", "left").selectExpr(
             "tx_hash",
             "new.announcements + coalesce(old.announcements, 0) as announcements",
             "new.replies + coalesce(old.replies, 0) as replies",

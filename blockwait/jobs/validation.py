@@ -1,7 +1,7 @@
 """Batch jobs that sort topic messages into accepted and quarantined ones.
 
-Both kinds are written in one pass and one commit, to the folders ``status=accepted`` and ``status=quarantined``, so
-every message is parsed once and lands in exactly one of the two.
+Both kinds are written in one pass and one commit, with their ``status``, so every message is parsed once and is exactly
+one of the two.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class _SortedTable:
 
     def _read(self, status: str, schema: str) -> DataFrame:
         rows = self._location.spark.read.schema(f"{schema}, status string").parquet(self._location.path)
-        return rows.where(F.col("status") == status).drop("status")
+        return rows.where(F.col("status") == status).select(*StructType.fromDDL(schema).names)
 
     def _with_status(self, decoded: DataFrame) -> DataFrame:
         columns = dict.fromkeys(StructType.fromDDL(f"{self._ACCEPTED}, {_QUARANTINED}").names)
@@ -77,5 +77,5 @@ class DailyScores(_SortedTable):
                 "msg_value": F.when(F.col("reason").isNotNull(), F.col("msg_value")),
             }
         )
-        writer = self._with_status(scored).write.partitionBy("status", "sent_date")
+        writer = self._with_status(scored).write.partitionBy("sent_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._location.path)

@@ -5,6 +5,9 @@ MLlib's solver arrives at the same line as :func:`blockwait.models.wait_model.fi
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -14,9 +17,12 @@ from pyspark.sql import functions as F
 from blockwait.functions.regression import MIXING, STRENGTH
 from blockwait.models.wait_model import NothingToTrainOn, WaitModel
 from blockwait.session import one_row
+from blockwait.sources.storage import Location
 
 MAX_ITERATIONS = 1000
 
+_SAVED = "mllib_model"
+
 
 def with_feature_vector(rows: DataFrame, price: str) -> DataFrame:
     """Replace a price in gwei by the one-element vector ``gas_price``."""
@@ -70,3 +76,26 @@ def score(model: LinearRegressionModel, transactions: DataFrame) -> DataFrame:
 def to_wait_model(model: LinearRegressionModel) -> WaitModel:
     """The same line in the form that the scoring jobs take."""
     return WaitModel(slope=float(model.coefficients[0]), intercept=model.intercept)
+
+
+def save(model: LinearRegressionModel, folder: Location) -> None:
+    """Save the model in ``folder`` together with the stage that prepares its feature, as one MLlib pipeline."""
+    stages = [VectorAssembler(inputCols=["gwei"], outputCol="features"), model.copy().setFeaturesCol("features")]
+    with folder.export(_SAVED) as draft:
+        PipelineModel(stages).save(draft.path)
+
+
+@dataclass(frozen=True)
+class SavedPipeline:
+    """A saved model as the scoring jobs take it. It may hold any stages that turn ``gwei`` into ``expected_time``."""
+
+    stages: PipelineModel
+
+    @classmethod
+    def load(cls, folder: Location) -> SavedPipeline:
+        if not (folder / _SAVED).exists():
+            raise FileNotFoundError(f"No MLlib model is saved in {folder}; run the training job first.")
+        return cls(PipelineModel.load((folder / _SAVED).path))
+
+    def score(self, transactions: DataFrame) -> DataFrame:
+        return self.stages.transform(transactions).select(*transactions.columns, "expected_time")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ class NothingToTrainOn(ValueError):
         super().__init__("Nothing to train on: no gas-price table has an entry with a finite price and time.")
 
 
+class Scorer(Protocol):
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add ``expected_time`` to a table or stream that has ``gwei``."""
+
+
 @dataclass(frozen=True)
 class WaitModel:
     """A fitted line. Scoring with it is plain arithmetic, without a shuffle or a call into Python."""

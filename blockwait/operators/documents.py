@@ -29,9 +29,14 @@ def document_members(clock: datetime | None = None, /) -> tuple[Column, ...]:
     )
 
 
-def document_id() -> Column:
-    """An id that is the same whenever the same message is scored, and differs between repeats of a transaction."""
-    return F.concat_ws("-", "topic_partition", "msg_offset").alias("document_id")
+def document_id(messages: DataFrame, job_identity: str) -> Column:
+    """An id that is the same whenever one job scores one message, and differs between jobs and between repeats.
+
+    A message that a broker holds twice because its batch was sent again has the same ``origin``, and so the same id.
+    """
+    origin = F.col("origin") if "origin" in messages.columns else F.lit(None)
+    position = F.concat_ws("-", "topic_partition", "msg_offset")
+    return F.concat_ws("/", F.lit(job_identity), F.coalesce(origin, position)).alias("document_id")
 
 
 def document_text(clock: datetime | None = None) -> Column:

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from blockwait.operators.joins import narrow_to, salted_join
+from blockwait.operators.joins import salted_join
 from blockwait.operators.messages import transaction_json
 
 
 def resolve(stored: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add to each stored row the transaction with its ``tx_hash``, as the JSON text ``msg_value``.
 
-    A miss gives no row and a hash that is asked for twice gives two. Repeated rows of ``transactions`` count once.
+    ``transactions`` has one row per hash. A miss gives no row and a hash that is asked for twice gives two.
     """
-    known = narrow_to(transactions, stored, ["tx_hash"]).select("tx_hash", transaction_json().alias("msg_value"))
-    # Repeats go before the join copies the rows of hot hashes, since the same hash may be hot on both sides.
-    return salted_join(stored, known.dropDuplicates(["tx_hash"]), ["tx_hash"])
+    return salted_join(stored, transactions, ["tx_hash"]).select(*stored.columns, transaction_json().alias("msg_value"))

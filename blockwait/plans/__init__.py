@@ -2,7 +2,7 @@
 
 Every plan is a function of a session and the archive's folder, and returns a DataFrame. Plans that write stores take
 a ``work_dir`` for them; without one they use a scratch folder under ``spark.checkpoint.dir``. Given the same
-``work_dir`` again, a stream resumes, and an export refuses to overwrite it.
+``work_dir`` again, a stream resumes, and an export takes the place of the last one, which moves to ``_superseded``.
 
 Where plain SQL can state a plan's result, a ``.sql`` file of the same name lies beside it, and the tests compare the
 two. The steps that several of those statements share are in ``shared``.

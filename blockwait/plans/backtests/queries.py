@@ -71,8 +71,8 @@ def rebuild_gas_table(spark: SparkSession, data_dir: str, work_dir: str | None =
     The tables are also saved as ``gas_snapshots`` in ``work_dir``, which training can then take as its archive.
     """
     tables = materialize(pool.recent_waits_by_price(archive_waits(Archive(spark, data_dir))))
-    rebuilt = Archive(spark, workspace(spark, work_dir).path)
-    pool.as_snapshots(tables).write.parquet(rebuilt.location("gas_snapshots").path)
+    with workspace(spark, work_dir).export("gas_snapshots.parquet") as draft:
+        pool.as_snapshots(tables).write.parquet(draft.path)
     return tables
 
 

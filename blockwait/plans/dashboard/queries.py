@@ -16,8 +16,8 @@ from blockwait.operators.components import connected_components
 from blockwait.operators.joins import look_up
 from blockwait.operators.messages import POSITION, first_per_hash, valid_messages
 from blockwait.operators.ordered import percentiles, top_per_group
-from blockwait.plans.inputs import archive_model, scored_messages
-from blockwait.session import materialize, workspace
+from blockwait.plans.inputs import archive_model, replay_job, scored_messages
+from blockwait.session import materialize
 from blockwait.sources.archive import Archive
 
 # The sketch's error is at most 3.5 / this of all messages, far less than the share that makes a recipient heavy.
@@ -133,14 +133,16 @@ def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     transfers = valid_messages(Archive(spark, data_dir).messages).where("value_wei > 0")
     links = transfers.select(F.lower("from_address").alias("a"), F.lower("to_address").alias("b")).dropna()
     members = connected_components(links)
-    clusters = members.groupBy("leader").agg(F.min("node").alias("cluster_address"), F.count("*").alias("cluster_size"))
-    return look_up(members, clusters, ["leader"]).selectExpr("node as address", "cluster_address", "cluster_size")
+    sized = look_up(members, members.groupBy("leader").count(), ["leader"])
+    return sized.selectExpr("node as address", "leader as cluster_address", "count as cluster_size")
 
 
 def approx_active_addresses(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimated distinct transactions, senders and recipients per hour, per day and overall, from hourly sketches."""
-    summaries = ActivitySummaries(workspace(spark, work_dir) / "activity")
-    summaries.add(valid_messages(Archive(spark, data_dir).messages), "archive")
+    job = replay_job(spark, work_dir)
+    summaries = ActivitySummaries(job.folder / "activity")
+    valid = valid_messages(Archive(spark, data_dir).stream("topic_messages"))
+    job.start(valid.select("sent_at", "tx_hash", "from_address", "to_address"), summaries.add).awaitTermination()
     hour = F.translate(F.substring_index(utc_text("hour_start"), ":", 1), "T", " ")
     day = utc_date("hour_start").cast("string")
     hours, days = (summaries.estimate(name.alias("time_range")) for name in (hour, day))

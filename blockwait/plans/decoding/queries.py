@@ -72,9 +72,10 @@ def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sort the messages into accepted and quarantined ones, and return the latter with their reasons."""
-    validated = ValidatedMessages(workspace(spark, work_dir) / "messages")
-    validated.create(Archive(spark, data_dir).messages)
-    return validated.quarantined().select(*POSITION, "reason", "tx_hash")
+    work = workspace(spark, work_dir)
+    with work.export("messages") as draft:
+        ValidatedMessages(draft).create(Archive(spark, data_dir).messages)
+    return ValidatedMessages(work / "messages").quarantined().select(*POSITION, "reason", "tx_hash")
 
 
 def gas_table_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from blockwait.jobs.fail_fast import ingest_until_error
 from blockwait.jobs.transaction_state import TransactionStates
-from blockwait.plans.inputs import replay_job
+from blockwait.operators.joins import look_up
+from blockwait.plans.inputs import in_batches, replay_job
 from blockwait.session import workspace
 from blockwait.sources.archive import Archive
-from blockwait.sources.files import stream_files, write_json_lines
+from blockwait.sources.files import EXACT_TIMES, stream_files
 from blockwait.sources.folders import BatchFolder
 from blockwait.sources.schemas import LANDED_FRAMES, RPC_FRAMES
 from blockwait.sources.topics import FolderTopic
 from blockwait.streaming.delay import DUE, FeedClockDelay
 from blockwait.streaming.ingest import AnnouncementIngest, start_landing, start_reply_ingest
+from blockwait.streaming.stopping import StoppingDelay
 
 
 def ingest_replies_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -30,14 +32,33 @@ def ingest_announcements_to_topic(spark: SparkSession, data_dir: str, work_dir:
     """Hold each announced hash for 30 seconds, look it up and publish the transaction, and return the topic."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
     topic = FolderTopic(job.folder / "topic")
-    AnnouncementIngest(archive.stream("rpc_frames"), lambda: archive.transactions, topic, job).run_to_end()
+    AnnouncementIngest(archive.stream("rpc_frames"), archive.stream("node_transactions"), topic, job).start()
     return topic.read().select("frame_id", "tx_hash", F.col("sent_at").alias("due_at"), "msg_key", "msg_value")
 
 
 def ingest_stop_on_error(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest in fail mode, and tell per connection where it stopped, with which code, and what that withheld."""
-    work = workspace(spark, work_dir)
-    return ingest_until_error(Archive(spark, data_dir).frames, FolderTopic(work / "topic"), work / "stops")
+    archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
+    return ingest_until_error(archive.frames, archive.stream("rpc_frames"), FolderTopic(job.folder / "topic"), job)
+
+
+def stream_ingest_until_error(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Ingest with lookups until each connection's first error frame, and tell what became of every announcement."""
+    archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
+    topic, delay = FolderTopic(job.folder / "topic"), StoppingDelay(job)
+    for frames in in_batches(archive, "rpc_frames", "frame_id", batches, job):
+        ingest = AnnouncementIngest(frames, archive.stream("node_transactions"), topic, job, delay)
+        ingest.start_delay().awaitTermination()
+    ingest.start()
+
+    accounted = delay.outcomes().join(topic.read().select("frame_id", "msg_value"), "frame_id", "left")
+    looked_up = F.when(F.col("msg_value").isNull(), "missed").otherwise("published")
+    outcome = F.when(F.col("outcome") == "released", looked_up).otherwise(F.col("outcome")).alias("outcome")
+    return look_up(accounted, delay.stops(), ["connection_id"], "left").select(
+        "frame_id", "connection_id", "tx_hash", outcome, "msg_value", "stop_frame_id", "exit_code"
+    )
 
 
 def release_after_delay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,8 +73,8 @@ def land_frames_by_day(spark: SparkSession, data_dir: str, work_dir: str | None
     """Land the frames from JSON-lines files in a table split by day, and sum that up per day and connection."""
     job = replay_job(spark, work_dir)
     recording, table = job.folder / "recording", job.folder / "frames_by_day"
-    if not recording.exists():
-        write_json_lines(Archive(spark, data_dir).frames, recording)
+    recorder = job.stage("recorder").writer(Archive(spark, data_dir).stream("rpc_frames"))
+    recorder.format("json").options(**EXACT_TIMES).start(recording.path).awaitTermination()
     start_landing(stream_files(recording, RPC_FRAMES, "json"), table, job).awaitTermination()
     landed = spark.read.schema(LANDED_FRAMES).parquet(table.path)
     return landed.groupBy("received_date", "connection_id").agg(

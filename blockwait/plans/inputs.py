@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwait.models.wait_model import WaitModel, fit
@@ -10,7 +12,10 @@ from blockwait.operators.messages import valid_messages
 from blockwait.operators.waits import mined_only, outcomes
 from blockwait.session import workspace
 from blockwait.sources.archive import Archive
+from blockwait.sources.folders import BatchFolder
+from blockwait.sources.schemas import TABLES
 from blockwait.streaming.job import Job
+from blockwait.streaming.replay import deliveries
 
 
 def archive_model(archive: Archive) -> WaitModel:
@@ -36,3 +41,9 @@ def archive_waits(archive: Archive) -> DataFrame:
 def replay_job(spark: SparkSession, work_dir: str | None) -> Job:
     """A streaming job that works off what the archive holds and ends. In the same ``work_dir`` it resumes."""
     return Job(workspace(spark, work_dir), catch_up=True)
+
+
+def in_batches(archive: Archive, table: str, by: str, count: int, job: Job) -> Iterator[DataFrame]:
+    """A table as a stream, once for each of ``count`` deliveries in ascending ranges of the column ``by``."""
+    delivered = BatchFolder(job.folder / table / "delivered", TABLES[table])
+    return deliveries(archive.stream(table), by, count, job.folder / table, delivered)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blockwait.functions.instants import HOUR
 from blockwait.models.wait_model import ModelStore
-from blockwait.plans.inputs import archive_model, replay_job
+from blockwait.plans.inputs import archive_model, in_batches, replay_job
 from blockwait.sources.archive import Archive
 from blockwait.streaming.matching import ReplyMatcher
 from blockwait.streaming.monitors import ErrorAlerts, SenderBursts, SlidingPrices
@@ -22,7 +23,7 @@ def stream_sliding_prices(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def stream_match_replies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each announcement with the replies that followed it after 30 to 90 seconds, or alone if none did."""
-    matcher = ReplyMatcher(replay_job(spark, work_dir))
+    matcher = ReplyMatcher(replay_job(spark, work_dir), period_seconds=HOUR)
     matcher.start(Archive(spark, data_dir).stream("rpc_frames")).awaitTermination()
     return matcher.read()
 
@@ -43,9 +44,8 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def stream_overdue_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The transactions that weren't mined within ten minutes of their first announcement."""
-    archive = Archive(spark, data_dir)
-    watch = OverdueWatch(replay_job(spark, work_dir), lambda: archive.transactions)
-    watch.start(archive.stream("rpc_frames"), archive.stream("block_heads")).awaitTermination()
+    archive, watch = Archive(spark, data_dir), OverdueWatch(replay_job(spark, work_dir))
+    watch.start(*map(archive.stream, ("rpc_frames", "node_transactions", "block_heads"))).awaitTermination()
     return watch.read()
 
 
@@ -55,5 +55,6 @@ def stream_refresh_model(
     """The wait model as of the end of each hour, kept up to date while the gas-price tables arrive in batches."""
     job = replay_job(spark, work_dir)
     refresh = ModelRefresh(job, ModelStore(job.folder / "models"))
-    refresh.start(Archive(spark, data_dir).stream_in_batches("gas_snapshots", batches, job.folder)).awaitTermination()
+    for snapshots in in_batches(Archive(spark, data_dir), "gas_snapshots", "snapshot_id", batches, job):
+        refresh.start(snapshots).awaitTermination()
     return refresh.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.regression import predict
@@ -19,21 +19,18 @@ from blockwait.operators.gas_tables import FETCH_ORDER, training_entries, with_t
 from blockwait.operators.messages import POSITION, SEND_ORDER, valid_messages
 from blockwait.operators.ordered import look_up_as_of
 from blockwait.operators.parsing import with_computed_once
-from blockwait.plans.inputs import archive_model, scored_messages
+from blockwait.plans.inputs import archive_model, replay_job, scored_messages
 from blockwait.session import materialize, no_rows, workspace
 from blockwait.sources.archive import Archive
 from blockwait.sources.indexes import FolderIndex
 from blockwait.sources.schemas import DOCUMENT
+from blockwait.streaming.previews import RAW_PREVIEW_ROWS, SCORED_PREVIEW_ROWS, first_lines, shortened
 
 log = logging.getLogger(__name__)
 
 # A fixed processing time, so that exports of the same archive are equal.
 EXPORT_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 
-RAW_PREVIEW_ROWS = 20
-SCORED_PREVIEW_ROWS = 100
-_CELL_WIDTH = 20
-
 
 def expected_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected wait of every valid message, computed in one scan without a shuffle or a store."""
@@ -64,8 +61,9 @@ def score_backfill_by_day(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def score_strict_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score in fail mode, where one invalid message costs its whole second, and tell what each second wrote."""
-    archive, work = Archive(spark, data_dir), workspace(spark, work_dir)
-    return score_whole_batches(archive.messages, archive_model(archive), FolderIndex(work / "index"), work / "failed")
+    archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
+    index = FolderIndex(job.folder / "index")
+    return score_whole_batches(archive.messages, archive.stream("topic_messages"), archive_model(archive), index, job)
 
 
 def rescore_index_after_retrain(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -92,7 +90,8 @@ def prediction_documents(
     """
     document = document_text(clock).alias("document")
     rendered = materialize(scored_messages(Archive(spark, data_dir)).select(*POSITION, document))
-    rendered.select("document").write.text((workspace(spark, work_dir) / "documents").path)
+    with workspace(spark, work_dir).export("documents") as draft:
+        rendered.select("document").write.text(draft.path)
     parsed = with_computed_once(rendered, "members", F.from_json("document", DOCUMENT))
     member_names = F.array_join(F.json_object_keys("document"), ",").alias("member_names")
     return from_documents(parsed.select(*POSITION, "document", "members.*")).select(
@@ -100,21 +99,13 @@ def prediction_documents(
     )
 
 
-def _shortened(name: str) -> Column:
-    cut = F.concat(F.substring(name, 1, _CELL_WIDTH - 3), F.lit("..."))
-    return F.when(F.length(name) > _CELL_WIDTH, cut).otherwise(F.col(name)).alias(name)
-
-
 def preview_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return the first 20 valid messages in short and the first 100 predictions in full."""
-    scored = scored_messages(Archive(spark, data_dir)).select(*SEND_ORDER, "tx_hash", "gas_price", "expected_time")
-    first = scored.orderBy(*SEND_ORDER).limit(SCORED_PREVIEW_ROWS)
-    lines = first.select(F.posexplode(F.sort_array(F.collect_list(F.struct("*")))).alias("position", "line"))
-    shown = ("line.tx_hash", "line.gas_price", "line.expected_time")
-    full = materialize(lines.selectExpr("'scored' as stage", "position + 1 as line_number", *shown))
-    short = full.where(F.col("line_number") <= RAW_PREVIEW_ROWS).select(
-        F.lit("raw").alias("stage"), "line_number", _shortened("tx_hash"), _shortened("gas_price")
-    )
+    shown = ("tx_hash", "gas_price", "expected_time")
+    lines = first_lines(scored_messages(Archive(spark, data_dir)), *shown)
+    full = materialize(lines.select(F.lit("scored").alias("stage"), "line_number", *shown))
+    cells = (shortened(F.col(name)).alias(name) for name in ("tx_hash", "gas_price"))
+    short = full.where(F.col("line_number") <= RAW_PREVIEW_ROWS).select(F.lit("raw").alias("stage"), "line_number", *cells)
     if not full.isEmpty():
         short.orderBy("line_number").show(RAW_PREVIEW_ROWS, truncate=False)
         full.orderBy("line_number").show(SCORED_PREVIEW_ROWS, truncate=False)

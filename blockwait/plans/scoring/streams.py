@@ -7,18 +7,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwait.jobs.cold_start import skip_backlog
+from blockwait.jobs.cold_start import join_at_latest, skip_backlog
 from blockwait.jobs.system import SystemSettings, run_system
+from blockwait.jobs.training import train_with_mllib
+from blockwait.models.mllib import SavedPipeline
 from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit_single_table
 from blockwait.operators.documents import from_documents
 from blockwait.operators.joins import look_up
 from blockwait.operators.messages import POSITION
-from blockwait.plans.inputs import archive_model, replay_job
+from blockwait.plans.inputs import archive_model, in_batches, replay_job
 from blockwait.session import workspace
 from blockwait.sources.archive import Archive
 from blockwait.sources.folders import BatchFolder, KeyedFolder
 from blockwait.sources.indexes import FolderIndex
 from blockwait.sources.schemas import LATEST_BY_HASH, TOPIC_MESSAGES
+from blockwait.streaming.job import Job
+from blockwait.streaming.previews import Previews
+from blockwait.streaming.replay import deliveries
 from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash, start_upserting
 
 log = logging.getLogger(__name__)
@@ -31,6 +36,21 @@ def _naming(member: str) -> ScoringOptions:
     return ScoringOptions(extra_members=[*POSITION, member])
 
 
+def _halves(archive: Archive, job: Job) -> tuple[BatchFolder, BatchFolder]:
+    """The archive's new messages, staged in the lower and the upper half of each partition's offsets."""
+    lower, upper = (BatchFolder(job.folder / "halves" / name, TOPIC_MESSAGES) for name in ("lower", "upper"))
+    offset = F.col("msg_offset").cast("decimal(20,0)")
+    midpoints = archive.messages.groupBy("topic_partition").agg(((F.min(offset) + F.max(offset)) / 2).alias("midpoint"))
+
+    def stage(batch: DataFrame, label: str) -> None:
+        messages = look_up(batch, midpoints, ["topic_partition"])
+        lower.append(messages.where(offset <= F.col("midpoint")), f"{label}-lower")
+        upper.append(messages.where(offset > F.col("midpoint")), f"{label}-upper")
+
+    job.stage("halves").start(archive.stream("topic_messages"), stage).awaitTermination()
+    return lower, upper
+
+
 def score_stream_to_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train once, then give every valid message on the topic an expected wait and append it to the index."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
@@ -58,13 +78,10 @@ def score_stream_restart(spark: SparkSession, data_dir: str, work_dir: str | Non
     index = FolderIndex(job.folder / "index", f"{_POSITION_MEMBERS}, run_number int")
     models.save(archive_model(archive))
 
-    offset = F.col("msg_offset").cast("decimal(20,0)")
-    midpoints = archive.messages.groupBy("topic_partition").agg(((F.min(offset) + F.max(offset)) / 2).alias("midpoint"))
-    messages = look_up(archive.messages, midpoints, ["topic_partition"])
-    arrivals = {1: offset <= F.col("midpoint"), 2: offset > F.col("midpoint")}
+    arrivals = dict(zip((1, 2), _halves(archive, job)))
     for run in (1, 2, 3):
         if run in arrivals:
-            topic.append(messages.where(arrivals[run]), f"before-run-{run}")
+            arrivals[run].move(arrivals[run].labels(), topic)
         stream = topic.stream().withColumn("run_number", F.lit(run))
         start_scoring(stream, models.load(), index, job, _naming("run_number")).awaitTermination()
     return from_documents(index.read()).select(*POSITION, "tx_hash", "gwei", "expected_time", "run_number")
@@ -87,6 +104,36 @@ def score_from_cold_start(spark: SparkSession, data_dir: str, work_dir: str | No
     return from_documents(index.read()).select(*POSITION, "tx_hash", "snapshot_id", "gwei", "expected_time")
 
 
+def serve_saved_model(spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Score with a saved MLlib pipeline from the topic's latest offsets, and tell what each batch previewed.
+
+    The lower half of each partition's offsets is on the topic before the job first starts. The rest arrives in batches.
+    """
+    archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
+    topic, index = BatchFolder(job.folder / "topic", TOPIC_MESSAGES), FolderIndex(job.folder / "index", _POSITION_MEMBERS)
+    train_with_mllib(archive.snapshots, job.folder / "models")
+    backlog, later = _halves(archive, job)
+    backlog.move(backlog.labels(), topic)
+
+    model, options = SavedPipeline.load(job.folder / "models"), ScoringOptions(preview=True, extra_members=POSITION)
+    join_at_latest(topic.stream(), job)
+    for messages in deliveries(later.stream(), "msg_offset", batches, job.folder / "arrivals", topic):
+        start_scoring(messages, model, index, job, options).awaitTermination()
+
+    shown = Previews(job).read().select(*POSITION, "line_number", "raw_line")
+    documents = from_documents(index.read_labelled()).join(shown, list(POSITION), "left")
+    return documents.select(
+        *POSITION,
+        "tx_hash",
+        "ether",
+        "gwei",
+        "expected_time",
+        F.substring_index("batch", "-", -1).cast("bigint").alias("batch_id"),
+        F.col("line_number").isNotNull().alias("shown_scored"),
+        "raw_line",
+    )
+
+
 def stream_score_once_per_hash(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Index each transaction once, however often and however far apart it appears on the topic."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
@@ -101,6 +148,7 @@ def index_upsert_by_hash(
     """Keep one document per transaction, that of its latest message, by upserting batch after batch."""
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
     index = KeyedFolder(job.folder / "index", LATEST_BY_HASH, ["tx_hash"])
-    messages = archive.stream_in_batches("topic_messages", batches, job.folder)
-    start_upserting(messages, archive_model(archive), index, job).awaitTermination()
+    model = archive_model(archive)
+    for messages in in_batches(archive, "topic_messages", "msg_offset", batches, job):
+        start_upserting(messages, model, index, job).awaitTermination()
     return index.read()

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.instants import utc_date
-from blockwait.jobs.training import train
-from blockwait.models import mllib
+from blockwait.jobs.training import train, train_with_mllib
 from blockwait.models.monotone import with_decreasing_fit
 from blockwait.models.validation import cross_validate, errors_by_age, holdout_errors
 from blockwait.models.wait_model import ModelStore, error_sum, fit_each_table
 from blockwait.operators.gas_tables import training_entries, usable_tables
-from blockwait.session import materialize, workspace
+from blockwait.session import workspace
 from blockwait.sources.archive import Archive
 
 STRENGTHS = (0.01, 0.3, 1.0, 3.0)
@@ -28,10 +27,7 @@ def train_wait_model(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def train_mllib_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit the wait model with MLlib's solver, save it in MLlib's format, and return it with its five metrics."""
-    entries = materialize(training_entries(Archive(spark, data_dir).snapshots).select("gasprice", "expected_time"))
-    model = mllib.fit(entries)
-    model.save((workspace(spark, work_dir) / "mllib_model").path)
-    return mllib.evaluate(model, entries)
+    return train_with_mllib(Archive(spark, data_dir).snapshots, workspace(spark, work_dir) / "models")
 
 
 def fit_model_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blockwait.sources.files import stream_files
 from blockwait.sources.schemas import TABLES
@@ -58,20 +57,4 @@ class Archive:
 
     def stream(self, table: str) -> DataFrame:
         """Read a table in place as a stream, including files that are added later."""
-        return stream_files(self.location(table), TABLES[table])
-
-    def stream_in_batches(self, table: str, batches: int, scratch: Location) -> DataFrame:
-        """Replay a table in about ``batches`` micro-batches.
-
-        A file stream can't divide a file, so a table with too few files is first copied to ``scratch`` in parts.
-        """
-        source, rows = self.location(table), self.read(table)
-        if len(rows.inputFiles()) < batches:
-            source = scratch / table
-            if not source.exists():
-                draft = scratch.draft()
-                part = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-                rows.withColumn("part", part).write.partitionBy("part").parquet(draft.path)
-                draft.rename_to(source)
-            rows = source.spark.read.schema(TABLES[table]).parquet(source.path)
-        return stream_files(source, TABLES[table], files_per_batch=max(1, len(rows.inputFiles()) // batches))
+        return stream_files(self.location(table), TABLES[table], all_at_once=table == "node_transactions")

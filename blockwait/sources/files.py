@@ -11,20 +11,23 @@ from blockwait.sources.storage import Location
 # JSON keeps only milliseconds unless told otherwise.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# A backlog is worked off in batches of this much input per core, so that a batch fits the executors' caches.
-BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# A session setting and its default: the input per core in a batch of a backlog, which should fit the executors' caches.
+BATCH_BYTES_PER_CORE = ("spark.blockwait.batchBytesPerCore", str(512 * 1024 * 1024))
 
+# Spark would silently skip a new file whose time stamp is a week older than the newest, as a copied file's may be.
+_ANY_AGE = "36500d"
 
-def stream_files(
-    source: Location, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a folder, or a single file, as a stream with a declared schema."""
+
+def stream_files(source: Location, schema: str, file_format: str = "parquet", all_at_once: bool = False) -> DataFrame:
+    """Read a folder, or a single file, as a stream with a declared schema. Every file is read, however old it is.
+
+    A backlog takes several batches, unless the stream is a lookup table that is needed ``all_at_once``.
+    """
     spark = source.spark
-    reader = spark.readStream.format(file_format).schema(schema).option("timeZone", "UTC")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.format(file_format).schema(schema).option("timeZone", "UTC").option("maxFileAge", _ANY_AGE)
+    if not all_at_once:
+        bytes_per_core = int(spark.conf.get(*BATCH_BYTES_PER_CORE))
+        reader = reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
     # A file stream takes only folders and patterns, so a single file is named by a pattern.
     parent, slash, name = source.path.rpartition("/")
     path = f"{parent}{slash}{{{name}}}" if source.exists() and not source.is_folder() else source.path

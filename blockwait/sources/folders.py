@@ -8,7 +8,7 @@ streaming checkpoints, this needs a file system whose renames are atomic.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -34,7 +34,7 @@ class BatchFolder:
     def __init__(self, location: Location, schema: str, file_format: str = "parquet"):
         self.location = location
         self.columns = StructType.fromDDL(schema).names
-        self._schema = schema
+        self.schema = schema
         self._format = file_format
         self._written: set[str] = set()
         location.create_folder()
@@ -58,9 +58,14 @@ class BatchFolder:
         self._written.add(label)
         return True
 
-    def prune_own(self, keep: int) -> None:
-        """Of the batches that this very object wrote, remove all but the newest ``keep``."""
-        for label in sorted(self._written)[:-keep]:
+    def move(self, labels: Iterable[str], other: BatchFolder) -> None:
+        """Hand batches over to another folder with the same schema, without copying them."""
+        for label in labels:
+            self._batch(label).rename_to(other._batch(label))
+
+    def remove_own(self, labels: Iterable[str]) -> None:
+        """Remove those of the given batches that this very object wrote."""
+        for label in self._written.intersection(labels):
             self._batch(label).remove()
             self._written.remove(label)
 
@@ -69,7 +74,7 @@ class BatchFolder:
 
     def read_labelled(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their label in column ``batch``."""
-        reader = self.location.spark.read.format(self._format).schema(f"{self._schema}, {_LABEL} string")
+        reader = self.location.spark.read.format(self._format).schema(f"{self.schema}, {_LABEL} string")
         if labels:
             return reader.option("basePath", self.location.path).load([self._batch(label).path for label in labels])
         return reader.load(self.location.path).where(F.lit(labels is None))
@@ -80,7 +85,7 @@ class BatchFolder:
 
     def stream(self) -> DataFrame:
         """All batches, present and future, as a stream."""
-        return stream_files(self.location, f"{self._schema}, {_LABEL} string", self._format).drop(_LABEL)
+        return stream_files(self.location, f"{self.schema}, {_LABEL} string", self._format).drop(_LABEL)
 
 
 class VersionedFolder:
@@ -97,7 +102,7 @@ class VersionedFolder:
     def replace(self, rows: DataFrame, label: str, note: Any = None) -> None:
         """Write a new version. Of the versions that this object wrote itself, only the last few are kept."""
         self._versions.append(rows, label, note)
-        self._versions.prune_own(self._versions_kept)
+        self._versions.remove_own(self._versions.labels()[: -self._versions_kept])
 
     def note(self, label: str) -> Any:
         return self._versions.note(label)
@@ -112,39 +117,48 @@ class VersionedFolder:
 class KeyedFolder:
     """A table with one row per key, to which each batch writes only the rows that it inserts or updates.
 
-    Reading takes the newest row of each key. Every ``compact_every`` batches the whole table is written once more,
-    and from then on the older batches are no longer read.
+    Reading takes the newest row of each key. Every ``compact_every`` batches are merged into one, whose label ends in
+    one more "+" than theirs, and so are the merged ones in turn. A row is thus rewritten only a few times in its life.
     """
 
-    _WHOLE = "-whole"
-
-    def __init__(self, location: Location, schema: str, key: Sequence[str], compact_every: int = 100):
+    def __init__(self, location: Location, schema: str, key: Sequence[str], compact_every: int = 30):
         self._changes = BatchFolder(location, schema)
         self._key = list(key)
         self._compact_every = compact_every
+        self._last_merged: list[str] = []
 
     def _labels_in_force(self) -> list[str]:
-        labels = self._changes.labels()
-        whole = max((label for label in labels if label.endswith(self._WHOLE)), default="")
-        return [label for label in labels if label >= whole]
+        """Newest first. A merged batch stands for all earlier ones that were merged less often."""
+        labels: list[str] = []
+        for label in reversed(self._changes.labels()):
+            if not labels or label.count("+") >= labels[-1].count("+"):
+                labels.append(label)
+        return labels
 
     def latest(self) -> str | None:
         """The label of the last batch merged in."""
         labels = self._changes.labels()
-        return labels[-1].removesuffix(self._WHOLE) if labels else None
+        return labels[-1].rstrip("+") if labels else None
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge in rows that have different keys."""
-        if self._changes.append(rows, label) and len(self._labels_in_force()) > self._compact_every:
-            self._changes.append(self.read(), label + self._WHOLE)
-            # A reader that began before this compaction still needs the batches since the previous one.
-            self._changes.prune_own(self._compact_every + 2)
-
-    def read(self) -> DataFrame:
-        labels = self._labels_in_force()
-        if len(labels) <= 1:
-            return self._changes.read(labels)
-        values = [column for column in self._changes.columns if column not in self._key]
-        newest = F.max_by(F.struct(*values), _LABEL).alias("newest")
-        rows = self._changes.read_labelled(labels).groupBy(*self._key).agg(newest)
-        return rows.select(*self._key, "newest.*").select(*self._changes.columns)
+        merged: list[str] = []
+        while self._changes.append(rows, label):
+            peers = [other for other in self._labels_in_force() if other.count("+") == label.count("+")]
+            if len(peers) < self._compact_every:
+                break
+            rows, label, merged = self._newest(peers), label + "+", merged + peers
+        if merged:
+            # A reader may still need the batches that were just merged, so they go only at the next merge.
+            self._changes.remove_own(self._last_merged)
+            self._last_merged = merged
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table, or the part that is left after ``narrow`` has filtered the stored rows by their keys."""
+        return self._newest(self._labels_in_force(), narrow)
+
+    def _newest(self, labels: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        rows = narrow(self._changes.read_labelled(labels))
+        if len(labels) > 1:
+            rows = rows.groupBy(*self._key).agg(F.max_by(F.struct("*"), _LABEL).alias("newest")).select("newest.*")
+        return rows.select(*self._changes.columns)

@@ -30,6 +30,10 @@ class FolderIndex:
     def read(self) -> DataFrame:
         return self._batches.read()
 
+    def read_labelled(self) -> DataFrame:
+        """The documents with the label of the ``batch`` that added each."""
+        return self._batches.read_labelled()
+
 
 @dataclass(frozen=True)
 class SearchIndex:

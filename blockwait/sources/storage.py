@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
@@ -45,8 +48,11 @@ class Location:
         """The sorted names of this folder's entries; none if the folder is missing."""
         if not self.exists():
             return []
-        statuses = self._file_system.listStatus(self._hadoop_path)
-        return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+        # Joined in the JVM, since every call into it is slow.
+        jvm, statuses = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -72,6 +78,16 @@ class Location:
         """An unused name in this folder that Spark's readers overlook."""
         return self / f"_draft-{uuid.uuid4().hex}"
 
+    @contextmanager
+    def export(self, name: str) -> Iterator[Location]:
+        """A draft to write to, which then takes the given name. What had that name before moves to ``_superseded``."""
+        draft, target, superseded = self.draft(), self / name, self / "_superseded"
+        yield draft
+        if target.exists():
+            superseded.create_folder()
+            target.rename_to(superseded / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}")
+        draft.rename_to(target)
+
     def write_json(self, name: str, value: Any) -> None:
         """Add a small JSON file to this folder. Readers see all of it or nothing."""
         draft = self.draft()

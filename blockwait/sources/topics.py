@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.nested import named_struct
@@ -14,6 +14,12 @@ from blockwait.sources.folders import BatchFolder
 from blockwait.sources.schemas import TOPIC_MESSAGES
 from blockwait.sources.storage import Location
 
+_ORIGIN_HEADERS = ("batch", "frame_id")
+
+
+def _header(key: str) -> Column:
+    return F.get(F.filter("headers", lambda header: header["key"] == key), 0)["value"].cast("string")
+
 
 class Topic(Protocol):
     def publish(self, transactions: DataFrame, label: str) -> None:
@@ -60,7 +66,7 @@ class KafkaTopic:
     """A topic on a broker, through Spark's Kafka connector, to which ``options`` are passed on.
 
     A reader without saved progress starts at the latest offsets. The connector may deliver a retried batch twice,
-    so each message carries its frame's id in a header.
+    so each message carries its batch's label and its frame's id in headers, which a reader gets as ``origin``.
     """
 
     spark: SparkSession
@@ -69,20 +75,24 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def publish(self, transactions: DataFrame, label: str) -> None:
-        origin = named_struct(key=F.lit("frame_id"), value=F.col("frame_id").cast("string").cast("binary"))
-        records = transactions.select(F.col("msg_value").alias("value"), F.array(origin).alias("headers"))
+        origin = zip(_ORIGIN_HEADERS, (F.lit(label), F.col("frame_id").cast("string")))
+        headers = F.array(*(named_struct(key=F.lit(key), value=value.cast("binary")) for key, value in origin))
+        records = transactions.select(F.col("msg_value").alias("value"), headers.alias("headers"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
     def stream(self) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
-        records = self.spark.readStream.format("kafka").options(**{**options, **self.options}).load()
+        reader = self.spark.readStream.format("kafka")
+        records = reader.options(**{**options, **self.options, "includeHeaders": "true"}).load()
+        batch, frame_id = map(_header, _ORIGIN_HEADERS)
         return records.select(
             F.col("partition").cast("bigint").alias("topic_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("sent_at"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
+            F.concat(batch, F.lit("-"), frame_id).alias("origin"),
         )
 
 

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockwait.functions.instants import utc_date
 from blockwait.operators.frames import LOOKUP_DELAY_SECONDS, announcements, describe_frames, lookup_request
-from blockwait.operators.lookups import resolve
 from blockwait.session import cached
+from blockwait.sources.folders import BatchFolder
 from blockwait.sources.storage import Location
 from blockwait.sources.topics import Topic
-from blockwait.streaming.delay import FeedClockDelay, hold_by_wall_clock
+from blockwait.streaming.delay import DUE, FeedClockDelay, hold_by_wall_clock
 from blockwait.streaming.job import Job
+from blockwait.streaming.lookup import start_lookups
 from blockwait.streaming.rejects import RejectedFrames
+from blockwait.streaming.stopping import StoppingDelay
 
 
 def reply_message() -> list[Column]:
@@ -47,34 +49,45 @@ def start_reply_ingest(frames: DataFrame, topic: Topic, job: Job) -> StreamingQu
 class AnnouncementIngest:
     """Holds each announced hash until it is due, looks it up in a table and publishes the transaction.
 
-    ``transactions`` opens that table. It is called for every batch, so that files added meanwhile are seen.
+    These are two streams, with the due hashes stored between them. ``transactions`` is the table as a stream, and
+    ``delay`` decides when a hash is due; by default the feed's clock does.
     """
 
     def __init__(
         self,
         frames: DataFrame,
-        transactions: Callable[[], DataFrame],
+        transactions: DataFrame,
         topic: Topic,
         job: Job,
-        delay_seconds: int = LOOKUP_DELAY_SECONDS,
+        delay: FeedClockDelay | StoppingDelay | None = None,
     ):
         self._frames = frames
         self._transactions = transactions
         self._topic = topic
-        self._delay = FeedClockDelay(job, delay_seconds)
-
-    def start(self) -> StreamingQuery:
-        """Start the job. Hashes that aren't due when it ends stay held for its next run."""
-        return self._delay.start(self._frames, self._publish)
-
-    def run_to_end(self) -> None:
-        """Work off a finished recording with a ``catch_up`` job, including the hashes of its last seconds."""
-        self.start().awaitTermination()
+        self._job = job
+        self._delay = delay or FeedClockDelay(job)
+        self._due = BatchFolder(job.folder / "due", DUE)
+
+    def start_delay(self) -> StreamingQuery:
+        """Start only the first stream. Hashes that aren't due when it ends stay held for its next run."""
+        return self._delay.start(self._frames, self._due.append)
+
+    def start_lookups(self) -> StreamingQuery:
+        """Start only the second stream."""
+        return start_lookups(self._due.stream(), self._transactions, self._topic, self._job.stage("lookups"))
+
+    def start(self) -> list[StreamingQuery]:
+        """Start both streams and return them.
+
+        A ``catch_up`` job instead works off a finished recording, the hashes of its last seconds too, and leaves none.
+        """
+        if not self._job.catch_up:
+            return [self.start_delay(), self.start_lookups()]
+        self.start_delay().awaitTermination()
         if self._delay.let_time_pass():
-            self.start().awaitTermination()
-
-    def _publish(self, due: DataFrame, label: str) -> None:
-        self._topic.publish(resolve(due, self._transactions()).withColumnRenamed("due_at", "sent_at"), label)
+            self.start_delay().awaitTermination()
+        self.start_lookups().awaitTermination()
+        return []
 
 
 def start_live_ingest(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,6 +46,19 @@ class Job:
     def _checkpoint(self) -> Location:
         return self.folder / "checkpoint"
 
+    def stage(self, name: str) -> Job:
+        """A further stream of this job, with the same trigger and its progress in a folder below."""
+        return replace(self, folder=self.folder / name)
+
+    def has_run(self) -> bool:
+        return (self._checkpoint / _IDENTITY).exists()
+
+    def identity(self) -> str:
+        """A label that this job keeps across restarts, and that no other job has."""
+        if not self.has_run():
+            self._checkpoint.write_json(_IDENTITY, new_label())
+        return self._checkpoint.read_json(_IDENTITY)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer with this job's checkpoint and trigger, for one of Spark's own sinks."""
         writer = stream.writeStream.option("checkpointLocation", self._checkpoint.path)
@@ -59,9 +72,7 @@ class Job:
         A batch that is run again after a crash has the same label. A job that starts afresh has new labels, so it
         can write to a sink that an earlier job has filled.
         """
-        if not (self._checkpoint / _IDENTITY).exists():
-            self._checkpoint.write_json(_IDENTITY, new_label())
-        identity = self._checkpoint.read_json(_IDENTITY)
+        identity = self.identity()
         writer = self.writer(stream).foreachBatch(lambda batch, number: write(batch, f"{identity}-{number:012d}"))
         return writer.outputMode(output_mode).start()
 

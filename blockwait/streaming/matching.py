@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blockwait.functions.instants import MICROS_PER_SECOND, plus_seconds, seconds_between, slot_number
+from blockwait.functions.instants import MINUTE, plus_seconds, seconds_between, slot_number
 from blockwait.operators.frames import LOOKUP_DELAY_SECONDS, sightings
 from blockwait.operators.joins import narrow_to, salted_join
-from blockwait.sources.folders import BatchFolder
+from blockwait.session import cached
+from blockwait.sources.folders import KeyedFolder
 from blockwait.streaming.job import Job
 
-_SIGHTINGS = "frame_id bigint, connection_id bigint, tx_hash string, is_reply boolean, micros bigint"
+_SIGHTINGS = "frame_id bigint, connection_id bigint, tx_hash string, is_reply boolean, at timestamp, batch string"
 _PAIRS = "frame_id bigint, tx_hash string, reply_frame_id bigint, reply_seconds double"
 _CONVERSATION = ["connection_id", "tx_hash"]
 
@@ -21,50 +22,54 @@ class ReplyMatcher:
     """Pairs each announcement with every reply for its hash, on its connection, within a span of seconds after it.
 
     An outer join of two streams needs a watermark and would drop late frames. Here the frames seen so far are kept in
-    a narrow Parquet log instead of in state, and a batch reads only the part of it that lies near its own frames.
+    a narrow Parquet log, split into periods of their own time. A batch opens only the periods that its frames can
+    match in, so a frame that is hours late costs one or two more.
     """
 
-    def __init__(self, job: Job, min_seconds: int = LOOKUP_DELAY_SECONDS, max_seconds: int = 90):
+    def __init__(
+        self, job: Job, min_seconds: int = LOOKUP_DELAY_SECONDS, max_seconds: int = 90, period_seconds: int = 2 * MINUTE
+    ):
         if min_seconds >= max_seconds:
             raise ValueError("min_seconds must be less than max_seconds.")
         self._job = job
         self._min_seconds = min_seconds
         self._max_seconds = max_seconds
-        self._log = BatchFolder(job.folder / "sightings", _SIGHTINGS)
-        self._pairs = BatchFolder(job.folder / "pairs", _PAIRS)
-        # The first and last instant of each batch so far, which tell the batches that a new one needs to open.
-        self._spans = {label: self._pairs.note(label) for label in self._pairs.labels()}
+        self._log = job.folder / "sightings"
+        self._pairs = KeyedFolder(job.folder / "pairs", _PAIRS, ["frame_id", "reply_frame_id"])
+        # A log keeps the periods that it was begun with.
+        if not (self._log / "_period.json").exists():
+            self._log.write_json("_period.json", period_seconds)
+        self._period_seconds = self._log.read_json("_period.json")
 
     def start(self, frames: DataFrame) -> StreamingQuery:
-        return self._job.start(sightings(frames).withColumn("micros", F.unix_micros("received_at")), self._match)
+        return self._job.start(sightings(frames).drop("block_hash").withColumnRenamed("received_at", "at"), self._match)
 
     def read(self) -> DataFrame:
         """One row per pair, and one without a reply for each announcement that has none so far."""
-        finished = self._pairs.labels()
-        pairs, announced = self._pairs.read(finished), self._log.read(finished).where("not is_reply")
-        unanswered = announced.join(pairs.select("frame_id").distinct(), "frame_id", "left_anti")
-        return pairs.unionByName(unanswered.select("frame_id", "tx_hash"), allowMissingColumns=True)
+        rows, is_pair = self._pairs.read(), F.col("reply_frame_id").isNotNull()
+        pairs = rows.where(is_pair)
+        return pairs.union(rows.where(~is_pair).join(pairs.select("frame_id").distinct(), "frame_id", "left_anti"))
 
     def _match(self, batch: DataFrame, label: str) -> None:
-        self._log.append(batch, label)
-        new = self._log.read([label])
-        start, end = new.agg(F.min("micros"), F.max("micros")).first()
-        if start is None:
-            return
-        nearby = new.withColumn("is_new", F.lit(True))
-        if neighbours := self._batches_near(start, end, before=label):
-            earlier = narrow_to(self._log.read(neighbours), new, _CONVERSATION)
-            nearby = nearby.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        self._pairs.append(self._new_pairs(nearby.withColumn("at", F.timestamp_micros("micros"))), label, [start, end])
-        self._spans[label] = [start, end]
+        with cached(batch):
+            nearby = batch.withColumn("is_new", F.lit(True))
+            if periods := self._periods_near(batch):
+                logged = batch.sparkSession.read.schema(_SIGHTINGS).parquet(*periods).where(F.col("batch") < label)
+                # A batch that was run again after a crash is in the log twice.
+                earlier = narrow_to(logged, batch, _CONVERSATION).drop("batch").distinct()
+                nearby = nearby.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            announced = batch.where("not is_reply").select("frame_id", "tx_hash")
+            self._pairs.upsert(self._new_pairs(nearby).unionByName(announced, allowMissingColumns=True), label)
+            entries = batch.withColumns({"batch": F.lit(label), "period": slot_number("at", self._period_seconds)})
+            entries.write.partitionBy("period").parquet(self._log.path, mode="append")
 
-    def _batches_near(self, start: int, end: int, before: str) -> list[str]:
-        reach = self._max_seconds * MICROS_PER_SECOND
-        return [
-            label
-            for label, (first, last) in self._spans.items()
-            if label < before and first - reach <= end and start <= last + reach
-        ]
+    def _periods_near(self, batch: DataFrame) -> list[str]:
+        """The log's folders in which a partner of these frames can lie. The calendar bounds their number."""
+        direction = F.when(F.col("is_reply"), -1).otherwise(1)
+        reaches = (plus_seconds("at", direction * seconds) for seconds in (self._min_seconds, self._max_seconds))
+        periods = F.sequence(*(slot_number(instant, self._period_seconds) for instant in reaches))
+        folders = (self._log / f"period={period}" for (period,) in batch.select(F.explode(periods)).distinct().collect())
+        return [folder.path for folder in folders if folder.exists()]
 
     def _new_pairs(self, nearby: DataFrame) -> DataFrame:
         # With slots as long as the span, a reply's announcements lie in two slots, however often its hash recurs.

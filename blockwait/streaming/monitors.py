@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blockwait.functions.instants import seconds_between, slot_number
 from blockwait.models.wait_model import WaitModel
 from blockwait.operators.frames import describe_frames
 from blockwait.operators.messages import valid_messages
-from blockwait.sources.folders import BatchFolder, KeyedFolder, VersionedFolder
+from blockwait.sources.folders import KeyedFolder
 from blockwait.streaming.job import LARGE_STATE, Job
 
 
@@ -72,45 +73,43 @@ class ErrorAlerts:
 
 
 class SenderBursts:
-    """Runs of messages from one sender in which no pause is longer than ``gap``.
+    """Runs of messages from one sender in which no pause is longer than ``gap_seconds``.
 
-    By default any late message counts, so all bursts stay in the state and each batch stores them anew. For an
-    endless run give a ``lateness``: a burst is then written once, when it can no longer change, and forgotten.
+    A sender's messages within one slot of that length all belong to one burst. A batch updates only the slots that its
+    messages fall in, however late they are, and neighbouring slots are chained when the bursts are read.
     """
 
     _SCHEMA = (
-        "sender string, burst_start timestamp, burst_end timestamp, messages bigint, min_gwei bigint, max_gwei bigint"
+        "sender string, slot bigint, burst_start timestamp, burst_end timestamp, "
+        "messages bigint, min_gwei bigint, max_gwei bigint"
     )
 
-    # Merging before the shuffle keeps a sender who floods the pool from flooding a task as well.
-    _SETTINGS = {**LARGE_STATE, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def __init__(self, job: Job, gap: str = "120 seconds", min_messages: int = 3, lateness: str | None = None):
+    def __init__(self, job: Job, gap_seconds: int = 120, min_messages: int = 3):
         self._job = job
-        self._gap = gap
+        self._gap_seconds = gap_seconds
         self._min_messages = min_messages
-        self._lateness = lateness
-        self._bursts = (BatchFolder if lateness else VersionedFolder)(job.folder / "bursts", self._SCHEMA)
+        self._fragments = KeyedFolder(job.folder / "bursts", self._SCHEMA, ["sender", "slot"])
+
+    @staticmethod
+    def _merged(fragments: GroupedData) -> DataFrame:
+        merges = {"burst_start": F.min, "burst_end": F.max, "messages": F.sum, "min_gwei": F.min, "max_gwei": F.max}
+        return fragments.agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        sent = valid_messages(messages).select(F.lower("from_address").alias("sender"), "sent_at", "gwei")
-        if self._lateness:
-            sent = sent.withWatermark("sent_at", self._lateness)
-        bursts = (
-            sent.where(F.col("sender").isNotNull())
-            .groupBy("sender", F.session_window("sent_at", self._gap))
-            .agg(
-                F.min("sent_at").alias("burst_start"),
-                F.max("sent_at").alias("burst_end"),
-                F.count("*").alias("messages"),
-                F.min("gwei").alias("min_gwei"),
-                F.max("gwei").alias("max_gwei"),
-            )
-            .where(F.col("messages") >= self._min_messages)
+        singles = valid_messages(messages).select(
+            F.lower("from_address").alias("sender"),
+            slot_number("sent_at", self._gap_seconds).alias("slot"),
+            *(F.col("sent_at").alias(name) for name in ("burst_start", "burst_end")),
+            F.lit(1).alias("messages"),
+            *(F.col("gwei").alias(name) for name in ("min_gwei", "max_gwei")),
         )
-        write, mode = (self._bursts.append, "append") if self._lateness else (self._bursts.replace, "complete")
-        return self._job.start_stateful(bursts, write, mode, self._SETTINGS)
+        fragments = self._merged(singles.where(F.col("sender").isNotNull()).groupBy("sender", "slot"))
+        return self._job.start_stateful(fragments, self._fragments.upsert, "update", LARGE_STATE)
 
     def read(self) -> DataFrame:
-        """One row per burst."""
-        return self._bursts.read()
+        """One row per burst. Even a sender who floods the pool has only one row per slot to put in order."""
+        in_order = Window.partitionBy("sender").orderBy("slot")
+        paused = seconds_between(F.lag("burst_end").over(in_order), "burst_start") > self._gap_seconds
+        numbered = self._fragments.read().withColumn("paused", paused).withColumn("burst", F.count_if("paused").over(in_order))
+        bursts = self._merged(numbered.groupBy("sender", "burst"))
+        return bursts.where(F.col("messages") >= self._min_messages).drop("burst")

@@ -2,66 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwait.functions.instants import MINUTE, plus_seconds
 from blockwait.operators.frames import announcements
-from blockwait.operators.joins import LookupTable, narrow_to
+from blockwait.operators.joins import LookupTable
 from blockwait.operators.waits import horizon
-from blockwait.session import cached
-from blockwait.sources.folders import KeyedFolder, VersionedFolder
-from blockwait.streaming.job import Job
+from blockwait.sources.folders import KeyedFolder
+from blockwait.streaming.job import LARGE_STATE, Job
 
 _BLOCKS = "block_hash string, mined_at timestamp"
-_WATCHED = "tx_hash string, first_seen timestamp, mined_at timestamp, is_overdue boolean"
+_WATCHED = "tx_hash string, first_seen timestamp, block_hash string"
 
 
 class OverdueWatch:
     """Follows announcements and blocks, and reports transactions not mined within ``limit_seconds``.
 
-    Each batch assesses the watch list anew, so a late block withdraws an alert and a late announcement corrects one.
-    A transaction mined in time leaves the list: only an earlier announcement can make it overdue, and that brings
-    it back by itself. ``transactions`` opens the node's table anew for each batch.
+    A batch stores only its new blocks, and the hashes that its announcements or the node's new files name. Whether a
+    deadline has passed is decided when the alerts are read, so a late block withdraws an alert and a late announcement
+    corrects one without any other being rewritten.
     """
 
-    def __init__(self, job: Job, transactions: Callable[[], DataFrame], limit_seconds: int = 10 * MINUTE):
+    def __init__(self, job: Job, limit_seconds: int = 10 * MINUTE):
         self._job = job
-        self._transactions = transactions
         self._limit_seconds = limit_seconds
         self._blocks = KeyedFolder(job.folder / "blocks", _BLOCKS, ["block_hash"])
-        self._watched = VersionedFolder(job.folder / "watched", _WATCHED)
+        self._watched = KeyedFolder(job.folder / "watched", _WATCHED, ["tx_hash"])
 
-    def start(self, frames: DataFrame, blocks: DataFrame) -> StreamingQuery:
-        announced = announcements(frames).select("tx_hash", F.col("received_at").alias("first_seen"))
-        news = announced.unionByName(blocks.select("block_hash", "mined_at"), allowMissingColumns=True)
-        return self._job.start(news, self._update)
+    def start(self, frames: DataFrame, transactions: DataFrame, blocks: DataFrame) -> StreamingQuery:
+        """All three are streams. Of the node's reports on one hash, the one read last counts."""
+        report = F.struct(F.current_timestamp().alias("read_at"), "block_hash").alias("report")
+        facts = announcements(frames).unionByName(transactions.select("tx_hash", report), allowMissingColumns=True)
+        cases = facts.groupBy("tx_hash").agg(F.min("received_at").alias("first_seen"), F.max("report").alias("report"))
+        watched = cases.dropna().select("tx_hash", "first_seen", "report.block_hash")
+        news = watched.unionByName(blocks.select("block_hash", "mined_at"), allowMissingColumns=True)
+        return self._job.start_stateful(news, self._store, "update", LARGE_STATE)
 
     def read(self) -> DataFrame:
         """The alerts in force. ``mined_at`` is null while the transaction's block is unknown."""
-        return self._watched.read().where("is_overdue").select("tx_hash", "first_seen", "mined_at")
-
-    def _update(self, news: DataFrame, label: str) -> None:
-        with cached(news):
-            if news.agg(F.count("block_hash")).first()[0]:
-                self._blocks.upsert(news.select("block_hash", "mined_at").dropna().distinct(), label)
-            blocks = self._blocks.read()
-            cases = self._cases(news.where(F.col("tx_hash").isNotNull()).select("tx_hash", "first_seen"), label)
-            deadline = plus_seconds("first_seen", self._limit_seconds)
-            dated = LookupTable(blocks, ["block_hash"]).join_to(cases, "left")
-            still_open = dated.where(F.col("mined_at").isNull() | (F.col("mined_at") > deadline))
-            self._watched.replace(still_open.withColumn("is_overdue", deadline <= horizon(blocks)), label)
-
-    def _cases(self, announced: DataFrame, label: str) -> DataFrame:
-        """The watched and the newly announced hashes that the node knows, with the block that it now reports."""
-        watched = self._watched.read_version(self._watched.latest(before=label))
-        seen = announced.unionByName(watched.select("tx_hash", "first_seen"))
-        known = self._transactions().select("tx_hash", "block_hash", F.lit(True).alias("is_known"))
-        facts = seen.unionByName(narrow_to(known, seen, ["tx_hash"]), allowMissingColumns=True)
-        merged = facts.groupBy("tx_hash").agg(
-            *(F.min(name).alias(name) for name in ("first_seen", "block_hash", "is_known"))
-        )
-        return merged.where("is_known and first_seen is not null").drop("is_known")
+        blocks, deadline = self._blocks.read(), plus_seconds("first_seen", self._limit_seconds)
+        due = self._watched.read().where(deadline <= horizon(blocks))
+        dated = LookupTable(blocks, ["block_hash"]).join_to(due, "left")
+        unmined = F.col("mined_at").isNull() | (F.col("mined_at") > deadline)
+        return dated.where(unmined).select("tx_hash", "first_seen", "mined_at")
+
+    def _store(self, news: DataFrame, label: str) -> None:
+        blocks, cases = news.agg(F.count("mined_at"), F.count("tx_hash")).first()
+        if blocks:
+            self._blocks.upsert(news.select("block_hash", "mined_at").dropna().distinct(), label)
+        if cases:
+            self._watched.upsert(news.where(F.col("tx_hash").isNotNull()), label)

@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blockwait.models.wait_model import WaitModel
+from blockwait.models.wait_model import Scorer, WaitModel
 from blockwait.operators.documents import document_id, document_members
 from blockwait.operators.messages import POSITION, SEND_ORDER, decode_messages, valid_messages, with_units
 from blockwait.session import cached
 from blockwait.sources.folders import KeyedFolder
 from blockwait.sources.indexes import Index, SearchIndex
 from blockwait.streaming.job import LARGE_STATE, Job
+from blockwait.streaming.previews import Previews, raw_line
 from blockwait.streaming.rejects import Quarantine
 
-PREVIEW_ROWS = 100
-
 
 class InvalidBatch(ValueError):
     """A batch holds a message that can't be scored."""
@@ -31,7 +30,7 @@ class ScoringOptions:
     """Choices of the scoring job.
 
     * ``strict``: an invalid message stops the job, before any of its batch is written, instead of being quarantined.
-    * ``preview``: print the first documents of each batch.
+    * ``preview``: print the first messages of each batch in short, and its first documents in full.
     * ``fractional_gwei``, ``legacy_ether``: as in :func:`blockwait.operators.messages.with_units`.
     * ``clock``: the documents' time stamp, by default the moment at which their batch was first attempted.
     * ``extra_members``: columns of the messages to add to their documents.
@@ -46,12 +45,15 @@ class ScoringOptions:
 
 
 def start_scoring(
-    messages: DataFrame, model: WaitModel, index: Index, job: Job, options: ScoringOptions = ScoringOptions()
+    messages: DataFrame, model: Scorer, index: Index, job: Job, options: ScoringOptions = ScoringOptions()
 ) -> StreamingQuery:
-    """Append a document for every valid message to the index. A batch without one writes nothing there."""
+    """Append a document for every valid message to the index. A batch without one writes and prints nothing."""
     decoded = with_units(decode_messages(messages), options.fractional_gwei, options.legacy_ether)
+    # Invalid messages pass through the model too, and MLlib's stages refuse a missing price.
+    decoded = decoded.withColumns({"gwei": F.coalesce("gwei", F.lit(0)), "raw_line": raw_line()})
     document = F.struct(*document_members(options.clock), *options.extra_members).alias("document")
-    scored = model.score(decoded).select(*Quarantine.columns(), document)
+    columns = [*Quarantine.columns(), document, document_id(messages, job.identity())]
+    scored = model.score(decoded).select(*columns, *(["raw_line"] if options.preview else []))
     quarantine = Quarantine(job)
 
     def write(batch: DataFrame, label: str) -> None:
@@ -64,8 +66,8 @@ def start_scoring(
             if total > invalid:
                 valid = batch.where(F.col("reason").isNull())
                 if options.preview:
-                    valid.select("document.*").show(PREVIEW_ROWS, truncate=False)
-                index.append(valid.select("document.*", document_id()), label)
+                    Previews(job).show(valid, label)
+                index.append(valid.select("document.*", "document_id"), label)
 
     return job.start(scored, write)
 
@@ -90,7 +92,7 @@ def start_scoring_once_per_hash(messages: DataFrame, model: WaitModel, index: In
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), F.min(message).alias("first"))
     )
     new = model.score(seen.where("is_new").select("tx_hash", "first.*"))
-    documents = new.select(*document_members(), *POSITION, document_id())
+    documents = new.select(*document_members(), *POSITION, document_id(new, job.identity()))
     return job.start_stateful(documents, index.append, "update", LARGE_STATE)
 
 

@@ -9,6 +9,7 @@ from blockwait.models.wait_model import ModelStore, WaitModel
 from blockwait.sources.archive import Archive
 from blockwait.sources.files import write_json_lines
 from blockwait.sources.indexes import FolderIndex, open_keyed_index
+from blockwait.sources.topics import FolderTopic
 from tests.feed import announcement, error, gas_table, reply, transaction
 from tests.results import rows_of
 
@@ -95,3 +96,25 @@ def test_rebuilt_gas_tables_can_be_trained_on(feed, folder, run):
 def test_plans_are_listed_with_their_purposes(run, capsys):
     assert run("list") == 0
     assert "feed_silences" in capsys.readouterr().out
+
+
+def test_scoring_joins_a_folder_at_its_end_with_the_saved_mllib_pipeline(feed, folder, run, caplog):
+    score = (
+        "score --catch-up --from-latest --mllib"
+        " --topic {data}/topic_messages.parquet --models {work}/models --index {work}/index --work-dir {work}/scoring"
+    )
+    assert run(score) == 2 and "run the training job first" in caplog.text
+    feed.snapshots((0, gas_table((1, 7))))
+    assert run("train --mllib --snapshots {data}/gas_snapshots.parquet --models {work}/models") == 0
+    for name in ("0xbacklog", "0xnew"):
+        feed.messages((0, transaction(name)), (0, None))
+        assert run(score) == 0
+    assert rows_of(FolderIndex(folder / "index").read(), "hash", "expected_time") == [("0xnew", 7.0)]
+
+
+def test_an_ingest_with_lookups_reports_the_error_that_stopped_it(feed, folder, run):
+    feed.known(("0x1", 5, None))
+    feed.frames((0, announcement("0x1")), (20, announcement("0x1")), (30, error(-7)))
+    places = "--frames {data}/rpc_frames.parquet --transactions {data}/node_transactions.parquet --topic {work}/topic"
+    assert run(f"ingest --catch-up --stop-on-error {places} --work-dir {{work}}/ingest") == -7 % 256
+    assert rows_of(FolderTopic(folder / "topic").read(), "frame_id") == [(1,)]

@@ -1,6 +1,6 @@
-"""Rehearsals of the two live jobs, for a container with no node, broker or search index.
+"""Rehearsals of the two live jobs, for a machine with no node, broker or search index.
 
-The library's jobs run unchanged, on their one-second wall-clock trigger. Only their surroundings are made here: the
+The library's jobs run unchanged, on their one-second wall-clock trigger. Only their surroundings are made up: the
 node's answers come from the recorded replies, and folders stand in for the broker and the index. The command line
 runs the same jobs against real services.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blockwait.operators.documents import from_documents
 from blockwait.operators.frames import describe_frames
 from blockwait.operators.joins import salted_join
+from blockwait.plans.catalog import complete
 from blockwait.plans.inputs import archive_model
 from blockwait.session import workspace
 from blockwait.sources.archive import Archive
@@ -26,6 +28,7 @@ from blockwait.sources.topics import FolderTopic
 from blockwait.streaming.ingest import start_live_ingest
 from blockwait.streaming.job import Job
 from blockwait.streaming.scoring import start_scoring
+from tests.results import assert_matches_sql
 
 ANSWERED_ANNOUNCEMENTS_SQL = """-- Uses: announced
 SELECT frame_id, tx_hash, NULL::VARCHAR AS msg_key, msg_value
@@ -91,3 +94,18 @@ def live_broker_to_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
         query.stop()
     documents = from_documents(index.read())
     return documents.select("tx_hash", "from_address", "to_address", "ether", "gwei", "expected_time")
+
+
+@pytest.mark.parametrize(
+    "rehearsal, sql",
+    [(live_node_ingest, ANSWERED_ANNOUNCEMENTS_SQL), (live_broker_to_search_index, INDEXED_MESSAGES_SQL)],
+    ids=["ingest", "scoring"],
+)
+def test_rehearsals_match_their_sql(spark, data_root, rehearsal, sql):
+    archive = str(data_root / "sf0.01")
+    assert_matches_sql(rehearsal(spark, archive), complete(sql), archive)
+    assert not spark.streams.active
+
+
+def test_the_ingest_rehearsal_ends_without_frames(spark, feed):
+    assert live_node_ingest(spark, feed.path).count() == 0

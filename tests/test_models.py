@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 
 from blockwait.jobs.training import DamagedTables, set_aside, train
 from blockwait.models import mllib
@@ -76,7 +75,7 @@ def test_tuning_and_mllib_training_save_their_models(spark, feed, folder):
     best = tune_penalties(spark, feed.path, folder.path).where("chosen").first()
     assert ModelStore(folder / "models").load().slope == pytest.approx(fit(entries, best.strength, best.mixing).slope)
     train_mllib_model(spark, feed.path, folder.path)
-    saved = LinearRegressionModel.load((folder / "mllib_model").path)
+    saved = mllib.SavedPipeline.load(folder / "models").stages.stages[-1]
     assert mllib.to_wait_model(saved).slope == pytest.approx(fit(entries).slope)
 
 

@@ -7,16 +7,22 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from blockwait.operators.documents import document_id
 from blockwait.session import CHECKPOINT_SETTING, shared_folder, workspace
 from blockwait.sources.folders import BatchFolder, KeyedFolder, VersionedFolder
 from blockwait.sources.indexes import FolderIndex, open_index
 from blockwait.sources.node import LiveNode
 from blockwait.sources.schemas import TOPIC_MESSAGES
 from blockwait.sources.topics import FolderTopic, open_topic
+from blockwait.streaming.job import Job
 from tests.feed import at
 from tests.results import rows_of, table
 
 PAIRS = "key string, value int"
+RECORD = (
+    "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key:string,value:binary>>"
+)
 
 
 def test_a_batch_is_written_once(spark, folder):
@@ -30,10 +36,11 @@ def test_a_batch_is_written_once(spark, folder):
 def test_a_keyed_folder_gives_the_newest_row_before_and_after_compaction(spark, folder):
     keyed = KeyedFolder(folder, PAIRS, ["key"], compact_every=2)
     state = {}
-    for number, change in enumerate([{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"b": 4}]):
+    for number, change in enumerate([{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"b": 4}, {"a": 5}, {"c": 6}, {"a": 7}]):
         keyed.upsert(table(spark, PAIRS, change.items()), f"{number:03d}")
         state |= change
         assert (dict(rows_of(keyed.read())), keyed.latest()) == (state, f"{number:03d}")
+    assert [name.removeprefix("batch=") for name in folder.names()] == ["003++", "004", "005", "005+", "006"]
 
 
 def test_a_versioned_folder_prunes_only_versions_that_it_wrote(spark, folder):
@@ -58,17 +65,17 @@ def connector(monkeypatch):
 
 
 def test_a_broker_topic_is_read_from_its_latest_offsets(spark, connector):
-    record = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    connector.records = table(spark, record, [(None, b"{}", "pending", 3, 7, at(0))])
+    connector.records = table(spark, RECORD, [(None, b"{}", 3, 7, at(0), None)])
     messages = open_topic(spark, "kafka://one:9092,two:9092/pending?maxOffsetsPerTrigger=5").stream()
-    assert ", ".join(map(" ".join, messages.dtypes)) == TOPIC_MESSAGES
-    assert rows_of(messages) == [(3, 7, at(0), None, b"{}")]
+    assert ", ".join(map(" ".join, messages.dtypes)) == f"{TOPIC_MESSAGES}, origin string"
+    assert rows_of(messages) == [(3, 7, at(0), None, b"{}", None)]
     assert connector.format == "kafka"
     assert connector.options == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "pending",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "5",
+        "includeHeaders": "true",
     }
 
 
@@ -78,7 +85,25 @@ def test_a_broker_topic_gets_keyless_messages(spark, connector):
     assert connector.format == "kafka"
     assert connector.options == {"kafka.bootstrap.servers": "one:9092", "topic": "pending"}
     assert connector.records.columns == ["value", "headers"]
-    assert rows_of(connector.records) == [("{}", [{"key": "frame_id", "value": b"5"}])]
+    assert rows_of(connector.records) == [("{}", [{"key": "batch", "value": b"0"}, {"key": "frame_id", "value": b"5"}])]
+
+
+def test_a_batch_sent_twice_gets_the_same_document_ids_and_nothing_else_does(spark, folder, connector):
+    topic, records = open_topic(spark, "kafka://one:9092/pending"), [(None, b"{}", 0, 9, at(0), [])]
+    for offset, label in enumerate(["first-0", "first-0", "other-0"]):
+        topic.publish(table(spark, "frame_id bigint, msg_value string", [(5, "{}")]), label)
+        records += [(None, b"{}", 0, offset, at(0), headers) for (headers,) in rows_of(connector.records, "headers")]
+    connector.records = table(spark, RECORD, records)
+    messages = topic.stream()
+
+    def ids(job_name: str) -> list[str]:
+        identified = messages.select("msg_offset", document_id(messages, Job(folder / job_name).identity()))
+        return [found for _, found in rows_of(identified)]
+
+    sent, sent_again, *others = ids("one topic")
+    assert sent == sent_again and len({sent, *others}) == 3
+    assert ids("one topic") == [sent, sent_again, *others]
+    assert not set(ids("one topic")) & set(ids("another topic"))
 
 
 def test_a_search_index_is_created_and_its_documents_have_ids(spark, connector):

@@ -16,9 +16,10 @@ from blockwait.sources.folders import BatchFolder
 from blockwait.sources.node import LiveNode
 from blockwait.sources.schemas import RPC_FRAMES
 from blockwait.sources.topics import FolderTopic
-from blockwait.streaming.ingest import start_landing, start_live_ingest
+from blockwait.streaming.ingest import AnnouncementIngest, start_landing, start_live_ingest
 from blockwait.streaming.job import Job
 from blockwait.streaming.rejects import RejectedFrames
+from blockwait.streaming.stopping import StoppingDelay
 from tests.crashes import forget_last_commit
 from tests.feed import START, announcement, error, reply
 from tests.results import assert_matches_sql, rows_of
@@ -59,8 +60,33 @@ def test_announcement_ingest_finishes_a_recording_and_resumes(spark, feed, job):
     feed.frames((0, announcement("0x1")), (1, announcement("0xmiss")), (40, announcement("0x1")))
     assert published() == [(1, "0x1"), (3, "0x1")]
     forget_last_commit(job)
-    feed.frames((2, announcement("0x2")))
-    assert published() == [(1, "0x1"), (3, "0x1"), (4, "0x2")]
+    forget_last_commit(job.stage("lookups"))
+    feed.known(("0xmiss", 7, None))
+    feed.frames((2, announcement("0x2")), (3, announcement("0xmiss")))
+    assert published() == [(1, "0x1"), (3, "0x1"), (4, "0x2"), (5, "0xmiss")]
+
+
+def test_a_running_ingest_stops_one_connection_and_remembers_that(spark, feed, job):
+    archive, topic = Archive(spark, feed.path), FolderTopic(job.folder / "topic")
+
+    def resume() -> tuple[list, list]:
+        delay = StoppingDelay(job)
+        ingest = AnnouncementIngest(*map(archive.stream, ("rpc_frames", "node_transactions")), topic, job, delay)
+        ingest.start_delay().awaitTermination()
+        ingest.start_lookups().awaitTermination()
+        forget_last_commit(job)
+        return rows_of(topic.read(), "frame_id"), rows_of(delay.outcomes().where("outcome != 'released'"), "frame_id", "outcome")
+
+    feed.known(("0x1", 5, None))
+    feed.frames((0, announcement("0x1")), (5, announcement("0x1")), (6, announcement("0x1")), (30, "cut {"))
+    feed.frames((9000, announcement("0x1")), connection=2)
+    assert resume() == ([(1,)], [])
+    feed.frames((35, error(-5)), (99, error(-6)))
+    assert resume() == ([(1,), (2,)], [(3, "abandoned")])
+    feed.frames((0, announcement("0x1")))
+    feed.frames((9030, None), connection=2)
+    assert resume() == ([(1,), (2,), (5,)], [(3, "abandoned"), (8, "after_stop")])
+    assert rows_of(StoppingDelay(job).stops(), "connection_id", "stop_frame_id", "exit_code") == [(1, 6, -5)]
 
 
 def test_fail_mode_publishes_only_what_came_before_the_stop(spark, feed, folder):

@@ -1,6 +1,8 @@
 """The scoring jobs' documents, quarantine and reruns. The messages, damaged ones too, are made up for the tests."""
 
 import json
+import os
+import time
 from datetime import date
 from pathlib import Path
 
@@ -8,12 +10,15 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from blockwait.jobs.cold_start import join_at_latest, starting_offsets
 from blockwait.jobs.fail_fast import FAILED_BATCHES, score_whole_batches
 from blockwait.jobs.rescoring import RescorableIndex
 from blockwait.jobs.validation import DailyScores, ValidatedMessages
 from blockwait.models.wait_model import WaitModel
 from blockwait.operators.messages import valid_messages
+from blockwait.plans.catalog import complete
 from blockwait.plans.scoring.batches import prediction_documents, preview_transactions
+from blockwait.plans.scoring.streams import score_from_cold_start, serve_saved_model
 from blockwait.sources.archive import Archive
 from blockwait.sources.folders import BatchFolder
 from blockwait.sources.indexes import FolderIndex
@@ -22,7 +27,7 @@ from blockwait.streaming.rejects import Quarantine
 from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash
 from tests.crashes import forget_last_commit
 from tests.feed import ETHER, at, gas_table, transaction
-from tests.results import rows_of
+from tests.results import assert_matches_sql, rows_of
 
 MODEL = WaitModel(slope=-0.5, intercept=30.0)
 
@@ -107,11 +112,11 @@ def test_every_message_is_either_accepted_or_quarantined_with_its_bytes(spark, f
     assert kept[0] + kept[1] == rows_of(messages, "msg_offset", "msg_value")
 
 
-def test_one_bad_message_keeps_its_whole_second_out_of_the_index(spark, feed, index, folder):
+def test_one_bad_message_keeps_its_whole_second_out_of_the_index(spark, feed, topic, index, job):
     feed.messages((0, transaction("0x1")), (0.999, transaction(None)), (1, transaction("0x2")))
-    score_whole_batches(Archive(spark, feed.path).messages, MODEL, index, folder / "failed")
+    score_whole_batches(Archive(spark, feed.path).messages, topic, MODEL, index, job)
     assert rows_of(index.read(), "hash") == [("0x2",)]
-    failed = BatchFolder(folder / "failed", FAILED_BATCHES).read()
+    failed = BatchFolder(job.folder / "failed", FAILED_BATCHES).read()
     assert rows_of(failed) == [(at(0), 2, 1, "bad_hash at offset 2 of partition 0")]
 
 
@@ -146,3 +151,64 @@ def test_the_preview_prints_both_stages_but_nothing_for_an_empty_topic(spark, fe
     preview_transactions(spark, feed.path)
     printed = capsys.readouterr().out
     assert "0x" + "a" * 15 + "..." in printed and "0x" + "a" * 64 in printed
+
+
+def test_a_file_with_a_month_old_time_stamp_is_read_on_resume(feed, topic, index, job):
+    feed.messages((0, transaction("0x1")))
+    start_scoring(topic, MODEL, index, job).awaitTermination()
+    feed.messages((1, transaction("0x2")))
+    os.utime(max(Path(feed.path).glob("topic_messages.parquet/*")), (0, time.time() - 30 * 86_400))
+    start_scoring(topic, MODEL, index, job).awaitTermination()
+    assert rows_of(index.read(), "hash") == [("0x1",), ("0x2",)]
+
+
+def test_a_repaired_message_leaves_the_quarantine_of_its_day(spark, feed, folder):
+    feed.messages((0, b"damaged"), (0, transaction("0x1")))
+    messages, table = Archive(spark, feed.path).messages, DailyScores(folder)
+    for offset in (1, 2):
+        table.backfill(messages.where(F.col("msg_offset") == offset), MODEL)
+    assert (table.accepted().count(), table.quarantined().count()) == (1, 0)
+
+
+def test_a_cold_start_records_its_offsets_once(spark, feed, job):
+    feed.snapshots((0, gas_table((1, 7))))
+    feed.messages((0, transaction("0x1")), (51, None), (3, transaction("0x3")), partition=4)
+    feed.messages((50, transaction("0x4")), (100, transaction("0x5")), partition=5)
+    for _ in range(2):
+        score_from_cold_start(spark, feed.path, job.folder.path)
+        assert rows_of(starting_offsets(job).read()) == [(4, 2), (5, 5)]
+        feed.messages((9000, transaction("0x6")), partition=5)
+
+
+def test_only_the_first_start_skips_the_backlog(feed, topic, index, job):
+    feed.messages((0, transaction("0xold")), (0, b"bad"))
+    for name in ("0x1", "0x2", "0xunread"):
+        join_at_latest(topic, job)
+        start_scoring(topic, MODEL, index, job).awaitTermination()
+        feed.messages((0, transaction(name)), partition=len(name))
+    assert rows_of(index.read(), "hash") == [("0x1",), ("0x2",)]
+    assert rows_of(starting_offsets(job).read()) == [(0, 3)]
+    assert Quarantine(job).read().isEmpty()
+
+
+def test_a_job_that_has_run_from_the_start_skips_nothing_later(feed, topic, index, job):
+    start_scoring(topic, MODEL, index, job).awaitTermination()
+    feed.messages((0, transaction("0x1")))
+    join_at_latest(topic, job)
+    start_scoring(topic, MODEL, index, job).awaitTermination()
+    assert index.read().count() == 1
+
+
+def test_the_saved_model_scores_and_previews_the_new_half_of_the_topic(spark, data_root, capsys):
+    sample = str(data_root / "sf0.01")
+    served = serve_saved_model(spark, sample)
+    columns = ["topic_partition", "msg_offset", "tx_hash", "gwei", "expected_time"]
+    upper_half = f"-- Uses: score_stream_restart\nSELECT {', '.join(columns)} FROM score_stream_restart WHERE run_number = 2"
+    assert_matches_sql(served.select(*columns), complete(upper_half), sample)
+
+    batches = rows_of(served.groupBy("batch_id").agg(F.count("*"), F.count_if("shown_scored"), F.count("raw_line")))
+    assert len(batches) > 1 and all((full, raw) == (min(size, 100), min(size, 20)) for _, size, full, raw in batches)
+    printed = capsys.readouterr().out
+    for tx_hash, line in rows_of(served.where("shown_scored"), "tx_hash", "raw_line"):
+        assert tx_hash in printed
+        assert line is None or (line in printed and line.split("|")[2] == tx_hash[:17] + "...")
