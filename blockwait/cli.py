@@ -145,7 +145,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         case "replies":
             query = ReplyMatcher(job).start(frames())
         case _:
-            query = OverdueWatch(job).start(frames(), archive.stream("node_transactions"), archive.stream("block_heads"))
+            query = OverdueWatch(job).start(frames(), *map(archive.stream, ("node_transactions", "block_heads")))
     query.awaitTermination()
 
 

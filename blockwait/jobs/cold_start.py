@@ -42,7 +42,8 @@ def join_at_latest(stream: DataFrame, job: Job) -> None:
     backlog = BatchFolder(begun, offsets.schema)
 
     def note_end(batch: DataFrame, label: str) -> None:
-        backlog.append(batch.groupBy("topic_partition").agg(F.try_add(F.max("msg_offset"), F.lit(1)).alias("first_offset")), label)
+        following = F.try_add(F.max("msg_offset"), F.lit(1)).alias("first_offset")
+        backlog.append(batch.groupBy("topic_partition").agg(following), label)
 
     replace(job, catch_up=True).start(stream.select(*POSITION), note_end).awaitTermination()
     offsets.append(backlog.read().groupBy("topic_partition").agg(F.max("first_offset").alias("first_offset")), "start")

@@ -42,4 +42,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = _contract(edges)
     with_loops = edges.union(given.where(F.col("a") == F.col("b")))
-    return with_loops.select(F.explode(F.array("a", "b")).alias("node"), "b").groupBy("node").agg(F.min("b").alias("leader"))
+    ends = with_loops.select(F.explode(F.array("a", "b")).alias("node"), "b")
+    return ends.groupBy("node").agg(F.min("b").alias("leader"))

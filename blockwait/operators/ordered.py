@@ -80,17 +80,18 @@ def _cuts(stored: DataFrame, key: Column, slices: int) -> Column:
     sample = keys.sample(min(1.0, share), seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
     numbers = F.slice(F.sequence(F.lit(1), F.lit(slices)), 1, slices - 1)
     chosen = F.transform(numbers, lambda number: F.get("keys", F.floor(number / slices * F.size("keys")).cast("int")))
-    # JSON carries the keys to the driver and back without a detour through Python's types and time zone.
+    # As JSON the keys become a constant without a detour through Python's types and time zone.
     (text,) = sample.select(F.to_json(F.array_compact(chosen), EXACT_TIMES)).first()
     return F.from_json(F.lit(text), sample.schema["keys"].dataType, EXACT_TIMES)
 
 
 def _slice_number(key: Column, cuts: Column, slices: int) -> Column:
     """The number of cuts below a key, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(slices.bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda below, stride: F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below)
-    )
+
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(slices.bit_length()))]), F.lit(0), advance)
 
 
 def with_preceding(rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
@@ -120,7 +121,8 @@ def _carried_totals(at_cuts: DataFrame, key: Column, aggregates: Mapping[str, Ru
     That is at most two rows per shuffle partition whatever the size of the data, so they are safe to put in order
     and to broadcast.
     """
-    totals = at_cuts.groupBy("_slice", "_group").agg(*(each.total(key).alias(name) for name, each in aggregates.items()))
+    parts = (running.total(key).alias(name) for name, running in aggregates.items())
+    totals = at_cuts.groupBy("_slice", "_group").agg(*parts)
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = (running.aggregate(F.col(name)).over(earlier).alias(name) for name, running in aggregates.items())
     return totals.select("_slice", "_group", F.struct(*carry).alias("_carry"))
@@ -175,9 +177,10 @@ def look_up_as_of(
         return floor_div(F.unix_micros(instant), micros).alias("_slot")
 
     events = winners.select(slot_of(start), "version").unionByName(instants.select(slot_of(at)).distinct(), True)
-    slots = events.groupBy("_slot").agg(F.sort_array(F.collect_list("version")).alias("own"), F.count("*").alias("events"))
+    own, has_rows = F.sort_array(F.collect_list("version")), F.bool_or(F.col("version").isNull())
+    slots = events.groupBy("_slot").agg(own.alias("own"), has_rows.alias("has_rows"))
     slots = with_preceding(slots, [], ["_slot"], inherited=last_of(F.try_element_at("own", F.lit(-1))))
-    listed = slots.where(F.col("events") > F.size("own")).select("_slot", F.array_prepend("own", F.col("inherited")).alias("_listed"))
+    listed = slots.where("has_rows").select("_slot", F.array_prepend("own", F.col("inherited")).alias("_listed"))
     started = F.filter("_listed", lambda version: version[start] <= F.col(at))
     found = look_up(rows.select("*", slot_of(at)), listed, ["_slot"], "left")
     in_force = with_computed_once(found, "_in_force", F.try_element_at(started, F.lit(-1)))

@@ -13,10 +13,11 @@ from blockwait.session import built_once
 # Spark's parser refuses long strings and numbers unless told otherwise.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
-# The limits that remain: levels of nesting, characters in a member's name, and bytes in a variant.
+# The limits that remain: levels of nesting, characters in a member's name, and bytes of text that are sure to fit
+# in a variant.
 MAX_DEPTH = 998
 MAX_NAME_LENGTH = 50_000
-MAX_VARIANT_BYTES = 128 * 1024 * 1024
+MAX_VARIANT_BYTES = 16 * 1024 * 1024
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -73,11 +74,11 @@ def is_oversized(source: str) -> Column:
 
     def is_beyond(levels: Column) -> Column:
         long_name = text.rlike(rf'[{{,]\s*+"(?:[^"\\]|\\.){{{MAX_NAME_LENGTH + 1},}}+"\s*+:')
-        too_large = (levels["deepest"] > MAX_DEPTH) | long_name | (F.octet_length(text) > MAX_VARIANT_BYTES // 8)
+        too_large = (levels["deepest"] > MAX_DEPTH) | long_name | (F.octet_length(text) > MAX_VARIANT_BYTES)
         return (levels["last"] == 0) & (levels["deepest"] > 0) & too_large
 
-    ground = named_struct(last=F.lit(0), deepest=F.lit(0))
-    return F.when(F.octet_length(text) > 2 * MAX_DEPTH, F.aggregate(brackets, ground, descend, is_beyond)).otherwise(False)
+    verdict = F.aggregate(brackets, named_struct(last=F.lit(0), deepest=F.lit(0)), descend, is_beyond)
+    return F.when(F.octet_length(text) > 2 * MAX_DEPTH, verdict).otherwise(False)
 
 
 def may_hold_fractions(text: Column) -> Column:

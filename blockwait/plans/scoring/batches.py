@@ -105,7 +105,8 @@ def preview_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = first_lines(scored_messages(Archive(spark, data_dir)), *shown)
     full = materialize(lines.select(F.lit("scored").alias("stage"), "line_number", *shown))
     cells = (shortened(F.col(name)).alias(name) for name in ("tx_hash", "gas_price"))
-    short = full.where(F.col("line_number") <= RAW_PREVIEW_ROWS).select(F.lit("raw").alias("stage"), "line_number", *cells)
+    top = full.where(F.col("line_number") <= RAW_PREVIEW_ROWS)
+    short = top.select(F.lit("raw").alias("stage"), "line_number", *cells)
     if not full.isEmpty():
         short.orderBy("line_number").show(RAW_PREVIEW_ROWS, truncate=False)
         full.orderBy("line_number").show(SCORED_PREVIEW_ROWS, truncate=False)

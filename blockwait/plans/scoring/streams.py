@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.jobs.cold_start import join_at_latest, skip_backlog
+from blockwait.jobs.retention import RetainedIndex
 from blockwait.jobs.system import SystemSettings, run_system
 from blockwait.jobs.training import train_with_mllib
 from blockwait.models.mllib import SavedPipeline
 from blockwait.models.wait_model import ModelStore, NothingToTrainOn, fit_single_table
 from blockwait.operators.documents import from_documents
 from blockwait.operators.joins import look_up
-from blockwait.operators.messages import POSITION
+from blockwait.operators.messages import POSITION, valid_messages
 from blockwait.plans.inputs import archive_model, in_batches, replay_job
 from blockwait.session import workspace
 from blockwait.sources.archive import Archive
@@ -110,7 +111,8 @@ def serve_saved_model(spark: SparkSession, data_dir: str, work_dir: str | None =
     The lower half of each partition's offsets is on the topic before the job first starts. The rest arrives in batches.
     """
     archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
-    topic, index = BatchFolder(job.folder / "topic", TOPIC_MESSAGES), FolderIndex(job.folder / "index", _POSITION_MEMBERS)
+    topic = BatchFolder(job.folder / "topic", TOPIC_MESSAGES)
+    index = FolderIndex(job.folder / "index", _POSITION_MEMBERS)
     train_with_mllib(archive.snapshots, job.folder / "models")
     backlog, later = _halves(archive, job)
     backlog.move(backlog.labels(), topic)
@@ -152,3 +154,16 @@ def index_upsert_by_hash(
     for messages in in_batches(archive, "topic_messages", "msg_offset", batches, job):
         start_upserting(messages, model, index, job).awaitTermination()
     return index.read()
+
+
+def compact_index(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3, retention_days: int = 2
+) -> DataFrame:
+    """Index the topic in batches, merging them by day after each and folding older days into hourly summaries."""
+    archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
+    model, index = archive_model(archive), RetainedIndex(job.folder / "index", retention_days)
+    for messages in in_batches(archive, "topic_messages", "msg_offset", batches, job):
+        scored = model.score(valid_messages(messages).select(*POSITION, "sent_at", "tx_hash", "ether", "gwei"))
+        job.start(scored, index.append).awaitTermination()
+        index.maintain()
+    return index.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwait.functions.instants import utc_date
+from blockwait.jobs.promotion import promote
 from blockwait.jobs.training import train, train_with_mllib
 from blockwait.models.monotone import with_decreasing_fit
 from blockwait.models.validation import cross_validate, errors_by_age, holdout_errors
@@ -58,6 +59,11 @@ def tune_penalties(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return scores
 
 
+def promote_wait_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Retrain every hour, and tell whether each version beat the serving one on the tables of the hour after it."""
+    return promote(Archive(spark, data_dir).snapshots, workspace(spark, work_dir))
+
+
 def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What training only once costs: the error of models that are 0, 1, 6 and 24 hours older than a table."""
     return errors_by_age(Archive(spark, data_dir).snapshots, MODEL_AGES_HOURS)

@@ -24,7 +24,7 @@ def stream_files(source: Location, schema: str, file_format: str = "parquet", al
     A backlog takes several batches, unless the stream is a lookup table that is needed ``all_at_once``.
     """
     spark = source.spark
-    reader = spark.readStream.format(file_format).schema(schema).option("timeZone", "UTC").option("maxFileAge", _ANY_AGE)
+    reader = spark.readStream.format(file_format).schema(schema).options(timeZone="UTC", maxFileAge=_ANY_AGE)
     if not all_at_once:
         bytes_per_core = int(spark.conf.get(*BATCH_BYTES_PER_CORE))
         reader = reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)

@@ -68,7 +68,8 @@ class ReplyMatcher:
         direction = F.when(F.col("is_reply"), -1).otherwise(1)
         reaches = (plus_seconds("at", direction * seconds) for seconds in (self._min_seconds, self._max_seconds))
         periods = F.sequence(*(slot_number(instant, self._period_seconds) for instant in reaches))
-        folders = (self._log / f"period={period}" for (period,) in batch.select(F.explode(periods)).distinct().collect())
+        touched = batch.select(F.explode(periods)).distinct().collect()
+        folders = (self._log / f"period={period}" for (period,) in touched)
         return [folder.path for folder in folders if folder.exists()]
 
     def _new_pairs(self, nearby: DataFrame) -> DataFrame:

@@ -110,6 +110,7 @@ class SenderBursts:
         """One row per burst. Even a sender who floods the pool has only one row per slot to put in order."""
         in_order = Window.partitionBy("sender").orderBy("slot")
         paused = seconds_between(F.lag("burst_end").over(in_order), "burst_start") > self._gap_seconds
-        numbered = self._fragments.read().withColumn("paused", paused).withColumn("burst", F.count_if("paused").over(in_order))
+        fragments = self._fragments.read().withColumn("paused", paused)
+        numbered = fragments.withColumn("burst", F.count_if("paused").over(in_order))
         bursts = self._merged(numbered.groupBy("sender", "burst"))
         return bursts.where(F.col("messages") >= self._min_messages).drop("burst")

@@ -42,14 +42,14 @@ class StoppingDelay:
 
     def start(self, frames: DataFrame, release: BatchWriter) -> StreamingQuery:
         """Hand the announcements that fall due to ``release``."""
-        stop = F.when(F.col("frame_class") == "error", F.struct("frame_id", "received_at", "error_code", "error_message"))
+        stop = F.struct("frame_id", "received_at", "error_code", "error_message")
         arrivals = describe_frames(frames).select(
             "frame_id",
             "connection_id",
             F.col("received_at").alias("clock"),
             F.col("announced_hash").alias("tx_hash"),
             due_time(self._delay_seconds).alias("due_at"),
-            stop.alias("stop"),
+            F.when(F.col("frame_class") == "error", stop).alias("stop"),
         )
         stream = arrivals.unionByName(stream_files(self._endings, "ended boolean", "json"), allowMissingColumns=True)
         return self._job.start(stream, lambda batch, label: self._advance(batch, label, release))

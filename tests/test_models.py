@@ -10,7 +10,7 @@ from blockwait.models.robust import THRESHOLD, fit_huber_line
 from blockwait.models.tiers import price_tiers
 from blockwait.models.wait_model import ModelStore, NothingToTrainOn, WaitModel, evaluate, fit, fit_single_table
 from blockwait.operators.gas_tables import training_entries
-from blockwait.plans.training.queries import train_mllib_model, tune_penalties
+from blockwait.plans.training.queries import promote_wait_model, train_mllib_model, tune_penalties
 from blockwait.sources.archive import Archive
 from tests.feed import gas_table
 from tests.results import assert_same_rows, rows_of, table
@@ -135,3 +135,13 @@ def test_tiers_equal_lloyds_algorithm_on_all_rows(spark, prices):
     expected = [(t + 1, centres[t], len(own), min(own), max(own), np.mean(own) / 2) for t, own in members.items()]
     waits = table(spark, "gwei bigint, wait_seconds double", [(price, price / 2) for price in prices])
     assert_same_rows(rows_of(price_tiers(waits)), expected)
+
+
+def test_promotion_saves_the_serving_version_once(spark, feed, folder):
+    feed.snapshots(*((hour * 3600, gas_table((1, time))) for hour, time in enumerate([9, 5, 5, 1, 5])))
+    for _ in range(2):
+        decisions = rows_of(promote_wait_model(spark, feed.path, folder.path), "hour_start", "promoted", "intercept")
+        assert [decision[1:] for decision in decisions] == [(False, 9), (True, 5), (False, 5), (False, 5)]
+    models = ModelStore(folder / "models")
+    assert (len(models.labels()), models.load()) == (1, WaitModel(0.0, 5.0))
+    assert [spark.read.parquet((folder / name).path).count() for name in ("versions", "decisions")] == [5, 4]

@@ -22,7 +22,8 @@ def add_traffic(feed: Feed, wave: int) -> None:
     feed.blocks((f"0xb{wave}", f"0xb{wave - 1}", wave, 700))
     announced = [(130 * number, announcement(tx_hash)) for number, tx_hash in enumerate(hashes)]
     feed.frames(*announced, (30, reply(transaction(hashes[0]))), (660, error()), connection=wave)
-    feed.messages(*((20 * number, transaction(tx_hash)) for number, tx_hash in enumerate(hashes)), (80, None), partition=wave)
+    sent = [(20 * number, transaction(tx_hash)) for number, tx_hash in enumerate(hashes)]
+    feed.messages(*sent, (80, None), partition=wave)
 
 
 def rows_in_sinks(work: Path) -> tuple[int, int]:

@@ -75,7 +75,8 @@ def test_a_running_ingest_stops_one_connection_and_remembers_that(spark, feed, j
         ingest.start_delay().awaitTermination()
         ingest.start_lookups().awaitTermination()
         forget_last_commit(job)
-        return rows_of(topic.read(), "frame_id"), rows_of(delay.outcomes().where("outcome != 'released'"), "frame_id", "outcome")
+        cut_off = delay.outcomes().where("outcome != 'released'")
+        return rows_of(topic.read(), "frame_id"), rows_of(cut_off, "frame_id", "outcome")
 
     feed.known(("0x1", 5, None))
     feed.frames((0, announcement("0x1")), (5, announcement("0x1")), (6, announcement("0x1")), (30, "cut {"))

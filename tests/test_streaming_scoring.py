@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blockwait.jobs.cold_start import join_at_latest, starting_offsets
 from blockwait.jobs.fail_fast import FAILED_BATCHES, score_whole_batches
 from blockwait.jobs.rescoring import RescorableIndex
+from blockwait.jobs.retention import RetainedIndex
 from blockwait.jobs.validation import DailyScores, ValidatedMessages
 from blockwait.models.wait_model import WaitModel
 from blockwait.operators.messages import valid_messages
@@ -22,6 +23,7 @@ from blockwait.plans.scoring.streams import score_from_cold_start, serve_saved_m
 from blockwait.sources.archive import Archive
 from blockwait.sources.folders import BatchFolder
 from blockwait.sources.indexes import FolderIndex
+from blockwait.sources.storage import Location
 from blockwait.streaming.job import Job
 from blockwait.streaming.rejects import Quarantine
 from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash
@@ -203,7 +205,8 @@ def test_the_saved_model_scores_and_previews_the_new_half_of_the_topic(spark, da
     sample = str(data_root / "sf0.01")
     served = serve_saved_model(spark, sample)
     columns = ["topic_partition", "msg_offset", "tx_hash", "gwei", "expected_time"]
-    upper_half = f"-- Uses: score_stream_restart\nSELECT {', '.join(columns)} FROM score_stream_restart WHERE run_number = 2"
+    upper_half = """-- Uses: score_stream_restart
+        SELECT * EXCLUDE (run_number) FROM score_stream_restart WHERE run_number = 2"""
     assert_matches_sql(served.select(*columns), complete(upper_half), sample)
 
     batches = rows_of(served.groupBy("batch_id").agg(F.count("*"), F.count_if("shown_scored"), F.count("raw_line")))
@@ -212,3 +215,26 @@ def test_the_saved_model_scores_and_previews_the_new_half_of_the_topic(spark, da
     for tx_hash, line in rows_of(served.where("shown_scored"), "tx_hash", "raw_line"):
         assert tx_hash in printed
         assert line is None or (line in printed and line.split("|")[2] == tx_hash[:17] + "...")
+
+
+def test_maintenance_folds_old_days_survives_an_interruption_and_leaves_other_days_alone(spark, feed, folder):
+    feed.messages(*((day * 86_400, transaction("0x1", gwei=gwei)) for day, gwei in ((0, 1), (1, 2), (2, 3), (0, 5))))
+    scored, index = MODEL.score(valid_messages(Archive(spark, feed.path).messages)), RetainedIndex(folder)
+
+    def add_and_maintain(label: str, *offsets: int) -> list[tuple]:
+        index.append(scored.where(F.col("msg_offset").isin(*offsets)), label)
+        index.maintain()
+        return rows_of(index.read(), "row_kind", "documents", "gwei")
+
+    assert add_and_maintain("a", 1, 2) == [("document", 1, 1.0), ("document", 1, 2.0)]
+    second_day = list(Path(folder.path).rglob("*2024-03-02/*.parquet"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "write_json", lambda *arguments: 1 / 0)
+        add_and_maintain("b", 3)
+    assert rows_of(index.read(), "row_kind") == [("document",)] * 3
+
+    add_and_maintain("b", 3)
+    for _ in range(2):
+        assert add_and_maintain("c", 4) == [("document", 1, 2.0), ("document", 1, 3.0), ("summary", 2, 3.0)]
+    assert list(Path(folder.path).rglob("*2024-03-02/*.parquet")) == second_day
+    assert len(list(Path(folder.path).rglob("*.parquet"))) == 3 + len(index.leftovers()) == 5
