@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blockwait.operators.joins import fits_broadcast
 from blockwait.operators.messages import POSITION
-from blockwait.sources.folders import BatchFolder
+from blockwait.sources.folders import BatchFolder, new_label
 from blockwait.streaming.job import Job
 
 
@@ -21,11 +21,12 @@ def starting_offsets(job: Job) -> BatchFolder:
 def skip_backlog(stream: DataFrame, archived: DataFrame, start: Column, job: Job) -> DataFrame:
     """Keep each partition from its lowest offset sent after ``start``; later offsets count whenever they were sent.
 
-    The offsets are recorded on the job's first run and reused by later ones.
+    A partition's offset is recorded by the first run that finds one, and reused by later runs.
     """
     offsets = starting_offsets(job)
     by_partition = archived.where(F.col("sent_at") > start).groupBy("topic_partition")
-    offsets.append(by_partition.agg(F.min("msg_offset").alias("first_offset")), "start")
+    found = by_partition.agg(F.min("msg_offset").alias("first_offset"))
+    offsets.append(found.join(offsets.read(), "topic_partition", "left_anti"), new_label())
     recorded = offsets.read()
     joined = stream.join(F.broadcast(recorded) if fits_broadcast(recorded) else recorded, "topic_partition")
     return joined.where(F.col("msg_offset") >= F.col("first_offset")).drop("first_offset")

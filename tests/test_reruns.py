@@ -32,6 +32,11 @@ def rows_in_sinks(work: Path) -> tuple[int, int]:
     return messages, sum(len(path.read_text().splitlines()) for path in documents)
 
 
+def assert_same_outcome(actual: tuple, expected: tuple) -> None:
+    assert actual[0] and actual[1] == expected[1]
+    assert_same_rows(actual[0], expected[0])
+
+
 @pytest.fixture(scope="module")
 def rerun_checks(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("reruns")
@@ -42,11 +47,16 @@ def rerun_checks(request, spark, tmp_path_factory):
             return rows_of(PLANS[name](spark, feed.path, work_dir=str(work)).drop("batch_id")), rows_in_sinks(work)
 
         feed = Feed(root / name / "archive")
-        for wave, folders in ((1, ("reused", "reused")), (2, ("reused", "fresh"))):
-            add_traffic(feed, wave)
-            (rows, sinks), (expected_rows, expected_sinks) = map(run, folders)
-            assert rows and sinks == expected_sinks
-            assert_same_rows(rows, expected_rows)
+        add_traffic(feed, wave=1)
+        first = run("reused")
+        assert_same_outcome(run("reused"), first)
+        add_traffic(feed, wave=2)
+        if name == "serve_saved_model":
+            # A fresh start would skip a new backlog, but a resumed job scores all six new valid messages.
+            rows, (_, documents) = run("reused")
+            assert len(set(rows)) == documents == len(first[0]) + 6
+        else:
+            assert_same_outcome(run("reused"), run("fresh"))
 
     return check_together(request, check)
 
