@@ -73,14 +73,27 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.select("*").checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for wide rows: they are compressed, and a reader pays only for the columns it uses."""
-    table = (workspace(rows.sparkSession) / "rows").path
+def materialize_columns(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Like :func:`materialize`, for wide rows: they are compressed, and a reader pays only for the columns it uses.
+
+    They go below ``folder``, or else to a new shared folder that lasts until Spark exits.
+    """
+    table = ((folder or workspace(rows.sparkSession)) / f"rows-{uuid.uuid4().hex}").path
     with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.select("*").write.parquet(table, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new shared folder that is removed again at the end of the block."""
+    folder = workspace(spark)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty result with the given columns."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
