@@ -22,6 +22,9 @@ from blockwait.llm.ranks import with_total_before
 from blockwait.llm.tokens import ID_TYPE, Encoder
 from blockwait.session import materialize_columns
 
+# Texts are tokenized this many bytes at a time.
+_TOKENIZED_AT_ONCE = 6 << 20
+
 _PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
 _PLACE_COLUMNS = ("length", "rank_bin", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -80,10 +83,10 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
             yield doc_id, start, min(capacity, tokens - start), tokens, ids[start * width : (start + capacity) * width]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _TOKENIZED_AT_ONCE):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["vocabulary"])
-            encoded = shared.value["encoder"].encode(chunk["text"].cast(pa.binary()).to_pylist())
+            encoded = shared.value["encoder"].encode(chunk["text"])
             rows = [piece for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded) for piece in pieces_of(doc_id, ids + end)]
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 

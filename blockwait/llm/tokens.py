@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-from tokenizers import AddedToken, Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+from blockwait.llm.batches import flat_bytes
 
 # Ids are kept as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most this many words, which takes about 100 MB, and only of words this short.
-_MEMO_WORDS = 650_000
-_MEMO_WORD_BYTES = 32
+# A worker remembers the ids of the first words that it meets, up to this many bytes of them.
+_MEMO_BYTES = 12 << 20
+
+# New words are tokenized this many to a call, with a control character as a word between them.
+_WORDS_PER_CALL = 512
+_SEPARATOR = " \x01 "
 
 # A tokenizer can work word by word if it reads this text as it reads the text's words.
 _PROBE = " It's  2024,\n\tnaïve - - words\r\nend. 1 2 "
@@ -36,36 +43,43 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[bytes, bytes] = {}
         self._by_word = self._whole([_PROBE]) == [b"".join(self._whole(_PROBE.split()))]
-        if self._by_word:
-            # No word holds a line feed, so as a token of its own it can separate the words of one call.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        (self._separator,) = self._whole([_SEPARATOR])
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. It pays to pass megabytes at a time."""
         if not self._by_word:
-            return self._whole(text.decode() for text in texts)
-        return [self._word_by_word(text.split()) for text in texts]
+            return [self._whole([text])[0] for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        data, word_bounds = flat_bytes(self._ids_of(split.flatten()))
+        return [data[start:end].tobytes() for start, end in pairwise(word_bounds[split.offsets.to_numpy()])]
 
-    def _whole(self, texts: Iterable[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _word_by_word(self, words: list[bytes]) -> bytes:
-        parts = list(map(self._memo.get, words))
-        if missing := [index for index, ids in enumerate(parts) if ids is None]:
-            learned = self._learn(list(dict.fromkeys(words[index] for index in missing)))
-            for index in missing:
-                parts[index] = learned[words[index]]
-        return b"".join(parts)
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        (ids,) = self._whole([b"\n".join([*words, b""]).decode()])
-        separators = np.frombuffer(ids, ID_TYPE) == self._tokenizer.token_to_id("\n")
-        ends = (np.flatnonzero(separators) * ID_TYPE.itemsize).tolist()
-        starts = [0, *(end + ID_TYPE.itemsize for end in ends)]
-        learned = {word: ids[start:end] for word, start, end in zip(words, starts, ends)}
-        if len(self._memo) + len(learned) <= _MEMO_WORDS:
-            self._memo.update(item for item in learned.items() if len(item[0]) <= _MEMO_WORD_BYTES)
-        return learned
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        # Probing the few distinct words with the many known ones keeps the hash table small.
+        places = pc.index_in(self._known_words, coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
+
+        calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
+        all_words = pa.concat_arrays([self._known_words, new_words])
+        all_ids = pa.concat_arrays([self._known_ids, *map(self._learn, calls)])
+        remembered = np.searchsorted(flat_bytes(all_words)[1], _MEMO_BYTES, "right") - 1
+        self._known_words, self._known_ids = all_words[:remembered], all_ids[:remembered]
+        return all_ids.take(rows).take(coded.indices)
+
+    def _learn(self, new_words: pa.Array) -> pa.Array:
+        words = new_words.to_pylist()
+        (ids,) = self._whole([_SEPARATOR.join([*words, ""])])
+        ends = np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), np.frombuffer(self._separator, ID_TYPE)))
+        if len(self._separator) != ID_TYPE.itemsize or len(ends) != len(words):
+            return pa.array(self._whole(words), pa.large_binary())
+        bounds = ((np.append(-1, ends) + 1) * ID_TYPE.itemsize).tolist()
+        return pa.array([ids[start : end - ID_TYPE.itemsize] for start, end in pairwise(bounds)], pa.large_binary())
