@@ -17,7 +17,7 @@ PLANS = {name: plan for name, plan in plans().items() if "work_dir" in inspect.s
 def add_traffic(feed: Feed, wave: int) -> None:
     """Each wave spans the same time, so that it moves neither the model nor any job's starting point."""
     hashes = [f"0x{wave}{number}" for number in range(6)]
-    feed.snapshots(*((time, gas_table((10, 30), (60, 1))) for time in (0, 3600)))
+    feed.snapshots(*((time, gas_table((10, 30), (60, 1))) for time in (-wave, 3600)))
     feed.known(*((tx_hash, 10 + 9 * number, f"0xb{wave}") for number, tx_hash in enumerate(hashes)))
     feed.blocks((f"0xb{wave}", f"0xb{wave - 1}", wave, 700))
     announced = [(130 * number, announcement(tx_hash)) for number, tx_hash in enumerate(hashes)]
