@@ -1,7 +1,7 @@
 """Near-duplicate detection by banded MinHash, sequential Bayesian pruning and exact verification.
 
-Documents that share a band of their signatures form a *bucket*. Every pair in a bucket is either tested or already
-known to be connected, yet pairs are never listed:
+Documents that share a band of their signatures are candidates, and all bands with the same first document form one
+*bucket*. Every pair in a bucket is either tested or already known to be connected, yet pairs are never listed:
 
 1. Documents with the same words are represented by the first of them.
 2. Each document is tested against one *pivot* of its buckets. That joins a family of any size in linear work.
@@ -51,14 +51,15 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per ``bucket`` and member, with its ``weight`` and the ``label`` of its component. Most loners are gone."""
+    """A row per ``bucket`` and member, with the member's ``weight`` and the ``label`` of its component."""
     width = similarity.band_bytes
     offsets = range(1, SIGNATURE_BYTES - width + 2, width)
     bands = F.array(*(F.xxhash64(F.lit(offset), F.substring("signature", offset, width)) for offset in offsets))
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    members = nodes.select(F.explode(bands).alias("bucket"), "doc_id", weight.alias("weight"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return possibly_among(members, shared).withColumn("label", F.col("doc_id"))
+    banded = nodes.select(F.explode(bands).alias("band"), "doc_id", weight.alias("weight"))
+    groups = banded.groupBy("band").agg(F.min("doc_id").alias("bucket"), F.count("*").alias("members"))
+    shared = materialize(groups.where(F.col("members") > 1).drop("members"))
+    return salted_join(banded, shared, ["band"]).drop("band").distinct().withColumn("label", F.col("doc_id"))
 
 
 def _in_open_buckets(members: DataFrame, attempt: int) -> DataFrame:
@@ -147,7 +148,8 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity,
 
     def merged(components: DataFrame, tiles: DataFrame) -> DataFrame:
         seated = tiles.join(contents.hint("merge"), "doc_id").groupBy("tile")
-        return connected_components(seated.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long").union(components))
+        links = materialize(seated.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long"))
+        return connected_components(links.union(components))
 
     components, last_cost = no_rows(documents.sparkSession, "node long, leader long"), math.inf
     for attempt in itertools.count(1):
