@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 # Texts are worked on in runs of about this many bytes, which keeps NumPy's temporaries in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(6 << 20))
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
@@ -62,6 +64,16 @@ def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     return np.ndarray(len(data), f"{byte_order}u8", padded, strides=1)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send texts to Python a few megabytes at a time, unless it says otherwise.
+
+    Each batch is held outside the JVM's heap and again in Python, which by default costs every core hundreds of MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES[0], None) is None:
+        rows.sparkSession.conf.set(*_BATCH_BYTES)
+    return rows
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``size`` bytes of ``text``, or with a single longer text."""
     for batch in batches:
@@ -79,7 +91,7 @@ def map_texts(rows: DataFrame, describe: Callable[[pa.Array], Sequence], columns
         for chunk in text_chunks(batches):
             yield pa.record_batch([*chunk.select(kept).columns, *describe(chunk["text"])], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def parcels(address: str, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blockwait.llm.batches import text_chunks
+from blockwait.llm.batches import in_small_batches, text_chunks
 from blockwait.llm.corpus import texts
 from blockwait.llm.ranks import with_total_before
 from blockwait.llm.tokens import ID_TYPE, Encoder
@@ -90,7 +90,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
             rows = [piece for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded) for piece in pieces_of(doc_id, ids + end)]
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
-    return texts(documents).mapInArrow(cut, from_arrow_schema(_PIECES))
+    return in_small_batches(texts(documents)).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def place_pieces(stored: DataFrame, capacity: int) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwait.llm import subwords
-from blockwait.llm.batches import map_texts
-from blockwait.llm.corpus import one_row_per_id, texts, version
+from blockwait.llm.batches import in_small_batches, text_chunks
+from blockwait.llm.corpus import one_row_per_id, texts, version, whole_text
 
 
 def is_held_out() -> Column:
@@ -16,16 +19,23 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def _training_sample(documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
+def _training_sample(documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
     """The first labelled texts in a fixed pseudo-random order that fit both bounds. Only sizes are shuffled."""
     usable = labels.where(F.col("quality").isin(0, 1) & ~is_held_out())
-    verdicts = usable.groupBy("doc_id").agg(F.min("quality").alias("label"))
+    verdicts = usable.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("label"))
     sizes = texts(documents).groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     first = sizes.where(F.col("size") <= max_bytes).join(verdicts, "doc_id").orderBy(*order).limit(max_examples)
     chosen = first.withColumn("total", F.sum("size").over(Window.orderBy(*order))).where(F.col("total") <= max_bytes)
     examples = texts(documents).join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
-    return one_row_per_id(examples.select("*", version())).toArrow().sort_by("doc_id")
+    return one_row_per_id(examples.select("*", version())).drop("version")
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the sample, in order, into one row with the model's two matrices."""
+    rows = (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
+    model = subwords.train((row["text"].encode(), row["label"]) for row in rows)
+    yield pa.record_batch({"embeddings": [model.embeddings.tobytes()], "output": [model.output.tolist()]})
 
 
 def fit_classifier(
@@ -33,20 +43,23 @@ def fit_classifier(
 ) -> subwords.SubwordModel:
     """Learn ``labels.quality`` from the texts alone, leaving out the documents that are held out.
 
-    The sample has at most ``max_examples`` whole texts and ``max_bytes`` in all, which bounds the memory of training.
+    The sample has at most ``max_examples`` whole texts and ``max_bytes`` in all, so one task can train on it.
     Labels other than 0 and 1, or without a document, are ignored. Of labels that disagree, 0 counts.
     """
-    sample = _training_sample(documents, labels, max_examples, max_bytes)
-    return subwords.train(sample["text"].cast(pa.large_binary()).to_pylist(), sample["label"].to_pylist())
+    sample = _training_sample(documents, labels, max_examples, max_bytes).repartition(1).sortWithinPartitions("doc_id")
+    ((embeddings, output),) = sample.mapInArrow(_train, "embeddings binary, output array<array<double>>").collect()
+    return subwords.SubwordModel(np.frombuffer(embeddings, np.float32).reshape(-1, len(output[0])), np.float32(output))
 
 
-def _with_scores(rows: DataFrame, model: subwords.SubwordModel) -> DataFrame:
-    logits = rows.sparkSession.sparkContext.broadcast(model.feature_logits)
+def _score(documents: DataFrame, model: subwords.SubwordModel) -> Column:
+    logits = documents.sparkSession.sparkContext.broadcast(model.feature_logits)
 
-    def score(chunk: pa.Array) -> list[list[float]]:
-        return [[subwords.probabilities(text, logits.value)[1] for text in chunk.cast(pa.binary()).to_pylist()]]
+    @F.arrow_udf("double")
+    def score(batch: pa.Array) -> pa.Array:
+        chances = (subwords.probabilities(text.as_py(), logits.value) for text in batch.cast(pa.large_binary()))
+        return pa.array([good for _, good in chances], pa.float64())
 
-    return map_texts(rows, score, "score double")
+    return score(whole_text())
 
 
 def score_documents(documents: DataFrame, model: subwords.SubwordModel) -> DataFrame:
@@ -54,10 +67,10 @@ def score_documents(documents: DataFrame, model: subwords.SubwordModel) -> DataF
 
     Equal texts score alike, and empty ones have a score too. A model that saw no labels scores everything 0.5.
     """
-    return _with_scores(texts(documents), model)
+    return texts(in_small_batches(documents)).select("doc_id", _score(documents, model).alias("score"))
 
 
 def drop_low_quality(documents: DataFrame, model: subwords.SubwordModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged. Nothing is shuffled."""
-    scored = _with_scores(texts(documents, F.struct("*").alias("row")), model)
-    return scored.where(F.col("score") >= threshold).select("row.*")
+    identified = in_small_batches(documents).where(F.col("doc_id").isNotNull())
+    return identified.where(_score(documents, model) >= threshold)

@@ -7,7 +7,7 @@ classifies that average.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -75,27 +75,32 @@ class SubwordModel:
 
 def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     rows, counts = np.unique(np.concatenate(list(features_of(text)), dtype=np.int32), return_counts=True)
-    return rows, (counts / counts.sum()).astype(np.float32)
+    return rows, counts.astype(np.min_scalar_type(counts.max()))
 
 
 def train(
-    texts: Iterable[bytes], labels: Sequence[int], classes: int = 2, dimensions: int = 8, epochs: int = 5, rate: float = 0.5, seed: int = 0
+    examples: Iterable[tuple[bytes, int]],
+    classes: int = 2,
+    dimensions: int = 8,
+    epochs: int = 5,
+    rate: float = 0.5,
+    seed: int = 0,
 ) -> SubwordModel:
     """Minimise the cross-entropy by stochastic gradient descent, one text at a time, at a rate that falls to zero.
 
     A text's step on the embeddings is divided by the squared length of its bag, so that its average vector moves by
     the rate however many features it has. Without texts, every class is equally likely.
     """
-    random, bags = np.random.default_rng(seed), [_bag(text) for text in texts]
+    random, bags = np.random.default_rng(seed), [(*_bag(text), label) for text, label in examples]
     embeddings = np.zeros((_END_OF_TEXT + 1, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (classes, dimensions)).astype(np.float32)
     visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for visit, step in zip(visits, np.linspace(rate, 0, len(visits), endpoint=False, dtype=np.float32)):
-        rows, shares = bags[visit]
-        vectors = embeddings.take(rows, axis=0)
+        rows, counts, label = bags[visit]
+        shares, vectors = (counts / counts.sum()).astype(np.float32), embeddings.take(rows, axis=0)
         average = shares @ vectors
         error = _softmax(output @ average)
-        error[labels[visit]] -= 1
+        error[label] -= 1
         embeddings[rows] = vectors - np.outer(shares * (step / (shares @ shares)), error @ output)
         output -= np.outer(error, average * (step / (1 + average @ average)))
     return SubwordModel(embeddings, output)

@@ -55,8 +55,8 @@ def test_held_out_missing_and_repeated_labels_change_nothing(spark, examples, do
 
 def test_the_sample_keeps_both_bounds_with_whole_texts(spark, examples, documents):
     labels = labels_of(spark, enumerate(label for _, label in examples))
-    assert len(_training_sample(documents, labels, 20, 1 << 20)) == 20
-    sample = _training_sample(documents, labels, 1000, 10_000).to_pylist()
+    assert _training_sample(documents, labels, 20, 1 << 20).count() == 20
+    sample = _training_sample(documents, labels, 1000, 10_000).collect()
     assert 8_000 < sum(len(row["text"].encode()) for row in sample) <= 10_000
     assert all((row["text"], row["label"]) == examples[row["doc_id"]] for row in sample)
 
