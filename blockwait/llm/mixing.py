@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwait.llm.corpus import WORD, boxed, one_row_per_id, texts, version
@@ -61,11 +61,12 @@ class Mix:
 
     sizes: DataFrame
     draws: DataFrame
+    shards: int
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """The mixed corpus: a document's unchanged row for each draw, with every shard together and in its order."""
+        """The mixed corpus: a document's unchanged row for each draw, with each shard in order in a partition."""
         drawn = one_row_per_id(boxed(documents)).join(self.draws, "doc_id")
-        return drawn.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+        return drawn.repartitionById(self.shards, "shard").sortWithinPartitions("position").select("row.*")
 
 
 def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
@@ -125,7 +126,8 @@ def plan_mix(
 
     quotas = sources.select("source_key", F.ceil(F.col("target") / block_words).alias("blocks"))
     numbers = F.sequence("first_block", F.col("first_block") + F.col("blocks") - 1)
-    blocks = deal_blocks(quotas, shards, seed).select("source_key", "shard", F.explode(numbers).alias("block"))
+    ranges = materialize(deal_blocks(quotas, shards, seed))
+    blocks = ranges.select("source_key", "shard", F.explode(numbers).alias("block"))
 
     lined_up = with_total_before(measured, "words_before", "source_key", [F.xxhash64(F.lit(seed), "doc_id")], F.col("size"))
     drawn = _in_blocks(targets.join_to(lined_up), block_words).join(blocks.hint("merge"), ["source_key", "block"])
@@ -133,5 +135,6 @@ def plan_mix(
     position = F.row_number().over(shuffled).cast("long") - 1
     return Mix(
         sizes=targets.join_to(measured).select("doc_id", "source", "size", "source_size", "target"),
-        draws=drawn.select("doc_id", "epoch", "shard", position.alias("position")),
+        draws=materialize(drawn.select("doc_id", "epoch", "shard", position.alias("position"))),
+        shards=shards,
     )
