@@ -28,7 +28,8 @@ from blockwait.llm.minhash import SIGNATURE_BYTES, Similarity
 from blockwait.llm.sieve import possibly_among
 from blockwait.operators.components import connected_components
 from blockwait.operators.joins import salted_join
-from blockwait.session import materialize, materialize_columns, no_rows
+from blockwait.session import materialize, materialize_columns, no_rows, scratch_folder
+from blockwait.sources.storage import Location
 
 # However short it is, a document weighs this many shingles, which bounds the documents in a tile too.
 _LEAST_WEIGHT = 400
@@ -37,17 +38,18 @@ _LEAST_WEIGHT = 400
 _AFFORDABLE_COPIES = 8
 
 
-def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketch(documents: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
     """Each document's ``n_shingles`` and ``signature``, and as its ``node`` the first document with the same words."""
     sketches = map_texts(
         texts(documents, version()),
         lambda chunk: list(zip(*map(similarity.sketch, chunk.cast(pa.binary()).to_pylist()))),
         "n_shingles long, digest binary, signature binary",
     )
-    sketches = materialize_columns(one_row_per_id(sketches))
+    sketches = materialize_columns(one_row_per_id(sketches), scratch)
     groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("digest").alias("copies"))
     joined = salted_join(sketches, materialize(groups.where(F.col("copies") > 1)), ["digest"], "left")
-    return materialize_columns(joined.select("doc_id", "n_shingles", "signature", F.coalesce("node", "doc_id").alias("node")))
+    node = F.coalesce("node", "doc_id").alias("node")
+    return materialize_columns(joined.select("doc_id", "n_shingles", "signature", node), scratch)
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,12 +141,15 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"a": before[labels != before], "b": labels[labels != before]})
 
 
-def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
+def _components(
+    documents: DataFrame, nodes: DataFrame, similarity: Similarity, slice_shingles: int, scratch: Location
+) -> DataFrame:
     """The ``leader`` of each ``node`` that is similar to another."""
     members = _in_open_buckets(_bucket_members(nodes, similarity), attempt=0)
     wanted = members.select("doc_id")
     contents = one_row_per_id(possibly_among(texts(documents, version()), wanted)).drop("version")
-    contents = materialize_columns(contents.join(nodes.select("doc_id", "signature").join(wanted.distinct(), "doc_id"), "doc_id"))
+    signatures = nodes.select("doc_id", "signature").join(wanted.distinct(), "doc_id")
+    contents = materialize_columns(contents.join(signatures, "doc_id"), scratch)
 
     def merged(components: DataFrame, tiles: DataFrame) -> DataFrame:
         seated = tiles.join(contents.hint("merge"), "doc_id").groupBy("tile")
@@ -173,13 +178,13 @@ def find_near_copies(documents: DataFrame, similarity: Similarity | None = None,
     ``slice_shingles`` bounds a task's memory, not the result.
     """
     similarity = similarity or Similarity()
-    sketches = _sketch(documents, similarity)
-    nodes = sketches.where((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
-    components = materialize(_components(documents, nodes, similarity, slice_shingles))
-    component = F.coalesce("leader", "node")
-    return salted_join(sketches.drop("signature"), components, ["node"], "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
-    )
+    with scratch_folder(documents.sparkSession) as scratch:
+        sketches = _sketch(documents, similarity, scratch)
+        nodes = sketches.where((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
+        components = materialize(_components(documents, nodes, similarity, slice_shingles, scratch))
+        joined = salted_join(sketches.drop("signature"), components, ["node"], "left")
+        found = materialize(joined.select("doc_id", "n_shingles", F.coalesce("leader", "node").alias("component_id")))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
