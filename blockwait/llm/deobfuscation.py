@@ -64,9 +64,8 @@ _BRACKETED_SIGN = re.compile(_bracketed(rf"(?P<at>{_AT_NAMES}|@)|{_DOT_NAMES}|\.
 _DISGUISED_DOT = rf"(?: (?:{_DOT_NAMES}) | ?{_bracketed(_DOT_NAMES + '|[.]')} ?)"
 _LABEL = "[a-z0-9-]{1,63}+"
 # A bare "at" is an everyday word. It counts only before a domain that has a disguised dot too.
-_BARE_SIGN = re.compile(
-    rf" (?:(?P<at>@|(?:{_AT_NAMES})(?= (?:{_LABEL}\.)*+{_LABEL}{_DISGUISED_DOT}[a-z]))|{_DOT_NAMES}) (?=\w)", re.IGNORECASE
-)
+_BARE_AT = rf"(?:{_AT_NAMES})(?= (?:{_LABEL}\.)*+{_LABEL}{_DISGUISED_DOT}[a-z])"
+_BARE_SIGN = re.compile(rf" (?:(?P<at>@|{_BARE_AT})|{_DOT_NAMES}) (?=\w)", re.IGNORECASE)
 
 
 def fold_homoglyphs(text: str) -> Iterator[Edit]:
@@ -92,7 +91,7 @@ def read_bracketed_signs(text: str) -> Iterator[Edit]:
 
 
 def read_spelled_digits(text: str) -> Iterator[Edit]:
-    """Turn ``five five five 0100`` into ``555 0100``. One or two everyday words, like French ``un``, aren't a number."""
+    """Turn ``five five five 0100`` into ``555 0100``. One or two everyday words, like French ``un``, stay words."""
     for run in _SPELLED_RUN.finditer(text):
         names = [name for name in _NAME_AND_GAP.finditer(text, *run.span()) if name[1].lower() in _DIGITS]
         if len(names) > 2 or any(name[1].lower() not in _EVERYDAY_WORDS for name in names):

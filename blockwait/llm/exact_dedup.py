@@ -29,8 +29,9 @@ def _with_company(rows: DataFrame, *key: str) -> DataFrame:
 def _digest_survivors(documents: DataFrame, prefix_bytes: int) -> DataFrame:
     """Each document's ``code_points`` and its ``digest``, which is null if a cheaper key shows it to be unique."""
     body = without_white_space(F.col("text")).cast("binary")
-    bodies = texts(documents, version()).select("doc_id", "version", F.length("text").alias("code_points"), body.alias("body"))
-    probed = bodies.withColumns({"length": F.length("body"), "prefix": F.xxhash64(F.substring("body", 1, prefix_bytes))})
+    bodies = texts(documents).select("doc_id", version(), F.length("text").alias("code_points"), body.alias("body"))
+    prefix = F.xxhash64(F.substring("body", 1, prefix_bytes))
+    probed = bodies.withColumns({"length": F.length("body"), "prefix": prefix})
 
     probes = materialize(probed.select("length", "prefix"))
     same_length = possibly_among(probes, _with_company(probes, "length"))
@@ -45,6 +46,9 @@ def find_copies(documents: DataFrame, prefix_bytes: int = 64) -> DataFrame:
     Texts are equal if they are the same without their ASCII white space, so null, empty and blank texts are all equal.
     Of equal texts the one with the most code points stays, and on a tie the smallest ``doc_id``. Rows that repeat a
     ``doc_id`` are one document. ``prefix_bytes`` decides how much is hashed in vain, never the result.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     digested = materialize(_digest_survivors(documents, prefix_bytes))
     survivors = digested.where(F.col("digest").isNotNull())

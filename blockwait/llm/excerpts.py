@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-from blockwait.llm.batches import bounds_of, eight_bytes_at, flat_bytes, run_bounds, scramble, spread
+from blockwait.llm.batches import bounds_of, eight_bytes_at, flat_bytes, run_bounds, scramble, spread, stretches
 
 ANCHOR_BYTES = 24
 
@@ -84,8 +85,16 @@ class Block:
         text, ends = self.data.tobytes(), excerpts.starts + excerpts.counts + self.width - 1
         return [text[start:end] for start, end in zip(excerpts.starts.tolist(), ends.tolist())]
 
+    def single_windows(self, excerpts: Excerpts) -> Iterator[Excerpts]:
+        """Break excerpts up, a part at a time, into windows that have a hash of their own bytes as their anchor."""
+        for part in stretches(bounds_of(excerpts.counts), _STRIDE):
+            starts = spread(excerpts.starts[part], excerpts.counts[part])
+            windows = Excerpts(starts, np.ones_like(starts), np.empty(len(starts), np.uint64))
+            windows.anchors[:] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.read(windows)), np.uint64)
+            yield windows
+
     def without(self, marked: np.ndarray) -> pa.Table:
-        """Each document's ``n_bytes``, the maximal spans ``removed`` with the marked windows, and the bytes ``kept``."""
+        """Each document's ``n_bytes``, the spans ``removed`` with the marked windows, and the bytes ``kept``."""
         runs = run_bounds(marked)
         is_marked = marked[runs[:-1]]
         starts, ends = runs[:-1][is_marked], runs[1:][is_marked] + self.width - 1

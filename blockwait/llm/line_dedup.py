@@ -33,8 +33,8 @@ _PLACE = ["doc_id", "version", "line_no"]
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Each ``line`` that holds a word, and its place."""
-    lines = texts(documents, version()).select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    return texts(documents, version()).select("doc_id", "version", numbered).where(F.col("line").rlike(WORD))
 
 
 def _segment_keys(max_edits: int) -> Column:
@@ -63,7 +63,7 @@ def _occurrences(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The distinct lines that share a segment with a different one: ``line_id``, first ``place``, ``digest``, ``line``."""
+    """The distinct lines that share a segment with another: ``line_id``, first ``place``, ``digest``, ``line``."""
     keyed = occurrences.select("place", "digest", F.explode("segments").alias("segment"))
     mixed = F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))
     shared = materialize(keyed.groupBy("segment").agg(mixed.alias("mixed")).where("mixed").select("segment"))
@@ -96,7 +96,8 @@ def _variant_groups(candidates: DataFrame, max_edits: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered = (row for chunk in text_chunks(batches) for row in zip(*chunk.to_pydict().values()))
         for line_ids, hashes in variant_hashes(numbered, max_edits, _VARIANTS_AT_ONCE):
-            yield from parcels("bucket", (hashes >> 32) % buckets, variants=hashes.astype(np.int32), line_ids=line_ids).to_batches()
+            addresses, short_hashes = (hashes >> 32) % buckets, hashes.astype(np.int32)
+            yield from parcels("bucket", addresses, variants=short_hashes, line_ids=line_ids).to_batches()
 
     emitted = candidates.select("line_id", F.col("line").alias("text")).mapInArrow(
         emit, "bucket int, variants array<int>, line_ids array<long>"
@@ -131,7 +132,9 @@ def _removals(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     if max_edits:
         near = materialize(_near_repeats(_candidates(lines, occurrences), max_edits))
         tallied = tallied.unionByName(near.withColumn("near", F.lit(True)), allowMissingColumns=True)
-    distinct = tallied.groupBy("digest").agg(F.min("place").alias("first"), F.max("near").alias("near"), F.count("*").alias("rows"))
+    distinct = tallied.groupBy("digest").agg(
+        F.min("place").alias("first"), F.max("near").alias("near"), F.count("*").alias("rows")
+    )
     repeated = materialize(distinct.where(F.col("rows") > 1).drop("rows"))
 
     is_first = F.col("place") == F.col("first")
@@ -151,6 +154,9 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: i
     only exactly, since one edit changes their meaning. Repeated rows don't remove anything from each other.
 
     A line of n characters has about n to the power of ``max_edits`` variants, so bounds above 1 suit short lines only.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     removals = materialize(_removals(documents, max_edits, min_chars))
     rows = texts(documents, version()).join(removals, ["doc_id", "version"], "left")

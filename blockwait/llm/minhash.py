@@ -74,7 +74,8 @@ class Similarity:
             permuted = values[first : first + _SHINGLES_AT_ONCE, None] * self._permutations
             np.minimum(minima, permuted.min(axis=0), out=minima)
         signature = ((minima * 0x9E3779B1) >> 24).astype(np.uint8).tobytes()
-        return 1 + int(np.count_nonzero(hashes[1:] != hashes[:-1])), hashlib.sha256(b" ".join(words)).digest(), signature
+        distinct = 1 + int(np.count_nonzero(hashes[1:] != hashes[:-1]))
+        return distinct, hashlib.sha256(b" ".join(words)).digest(), signature
 
     def survivors(self, signature: np.ndarray, signatures: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """The candidates, as rows of ``signatures``, that may be similar after every batch (Satuluri et al., 2012)."""

@@ -116,6 +116,9 @@ def plan_mix(
     are taken whole, so a source misses its target by at most half of one document, and no document is taken again
     before all of its source have been. Null is a source like any other. Documents without words are never taken.
     Rows that repeat a ``doc_id`` are one document. The seed and the data decide the result, not the partitioning.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     measured = materialize(_measure(documents))
     totals = materialize(measured.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")))
@@ -129,7 +132,8 @@ def plan_mix(
     ranges = materialize(deal_blocks(quotas, shards, seed))
     blocks = ranges.select("source_key", "shard", F.explode(numbers).alias("block"))
 
-    lined_up = with_total_before(measured, "words_before", "source_key", [F.xxhash64(F.lit(seed), "doc_id")], F.col("size"))
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    lined_up = with_total_before(measured, "words_before", "source_key", [lot], F.col("size"))
     drawn = _in_blocks(targets.join_to(lined_up), block_words).join(blocks.hint("merge"), ["source_key", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("doc_id", "epoch", F.lit(seed)), "doc_id", "epoch")
     position = F.row_number().over(shuffled).cast("long") - 1

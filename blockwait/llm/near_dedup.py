@@ -93,8 +93,8 @@ def _slices(load: Column, slice_shingles: int) -> Column:
 
 def _pivot_tiles(members: DataFrame, slice_shingles: int) -> DataFrame:
     """Seat each document as a target, opposite the foremost pivot of its buckets."""
-    choice = F.min(F.struct("pivot", -F.col("load"), "bucket", "load"))
-    chosen = members.where(F.col("label") != F.col("pivot.label")).groupBy("doc_id", "label").agg(choice.alias("choice"))
+    choice = F.min(F.struct("pivot", -F.col("load"), "bucket", "load")).alias("choice")
+    chosen = members.where(F.col("label") != F.col("pivot.label")).groupBy("doc_id", "label").agg(choice)
     tile = F.xxhash64("choice.bucket", F.pmod(F.xxhash64("doc_id"), _slices(F.col("choice.load"), slice_shingles)))
     seats = F.array(
         F.struct("doc_id", "label", F.lit(False).alias("probe")),
@@ -160,7 +160,8 @@ def _components(
     for attempt in itertools.count(1):
         components = merged(components, _pivot_tiles(members, slice_shingles))
         labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        members = _in_open_buckets(labelled.select("bucket", "doc_id", "weight", F.coalesce("leader", "doc_id").alias("label")), attempt)
+        label = F.coalesce("leader", "doc_id").alias("label")
+        members = _in_open_buckets(labelled.select("bucket", "doc_id", "weight", label), attempt)
         count, cost = members.agg(F.count("*"), F.sum(_own_and_other_slices(slice_shingles)[1])).first()
         if not count:
             return components
@@ -169,13 +170,18 @@ def _components(
         last_cost = cost
 
 
-def find_near_copies(documents: DataFrame, similarity: Similarity | None = None, slice_shingles: int = 200_000) -> DataFrame:
+def find_near_copies(
+    documents: DataFrame, similarity: Similarity | None = None, slice_shingles: int = 200_000
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if they are similar, by default in 80% of their five-word shingles, and every link is confirmed
     on the whole sets. ``component_id`` is the smallest ``doc_id`` that links reach, and that document is kept. A text
     without words links with nothing, not even its like. Rows that repeat a ``doc_id`` are one document.
     ``slice_shingles`` bounds a task's memory, not the result.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     similarity = similarity or Similarity()
     with scratch_folder(documents.sparkSession) as scratch:

@@ -39,7 +39,9 @@ def _last_deletions(owners: list[int], strings: list[str]) -> tuple[np.ndarray,
     return np.append(owners, np.repeat(owners, lengths)[new]), scramble(np.append(tails - heads, variants[new]))
 
 
-def variant_hashes(lines: Iterable[tuple[int, str]], max_edits: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def variant_hashes(
+    lines: Iterable[tuple[int, str]], max_edits: int, at_once: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For numbered lines, arrays of about ``at_once`` line numbers and the hashes of those lines' variants."""
     owners, strings, size = [], [], 0
     for number, line in lines:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from blockwait.session import materialize_columns
 # Texts are tokenized this many bytes at a time.
 _TOKENIZED_AT_ONCE = 6 << 20
 
-_PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
+_PIECES = pa.schema({**dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()), "ids": pa.binary()})
 _PLACE_COLUMNS = ("length", "rank_bin", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -78,6 +78,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
     end, width = end_id.to_bytes(ID_TYPE.itemsize, "little"), ID_TYPE.itemsize
 
     def pieces_of(doc_id: int, ids: bytes) -> Iterator[tuple]:
+        ids += end
         tokens = len(ids) // width
         for start in range(0, tokens, capacity):
             yield doc_id, start, min(capacity, tokens - start), tokens, ids[start * width : (start + capacity) * width]
@@ -87,7 +88,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["vocabulary"])
             encoded = shared.value["encoder"].encode(chunk["text"])
-            rows = [piece for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded) for piece in pieces_of(doc_id, ids + end)]
+            rows = chain.from_iterable(map(pieces_of, chunk["doc_id"].to_pylist(), encoded))
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
     return in_small_batches(texts(documents)).mapInArrow(cut, from_arrow_schema(_PIECES))
@@ -97,14 +98,15 @@ def place_pieces(stored: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. ``stored`` is read three times, and shuffled once."""
     histogram = dict(stored.groupBy("length").count().collect())
     patterns = shortest_pack_first(histogram, capacity)
-    # With bins of this size the places number a few times ``capacity`` more than the runs, so they can be broadcast.
+    # The numbers of patterns and of bins are bounded by ``capacity``, not by the corpus, so places can be broadcast.
     bin_ranks = max(1, sum(histogram.values()) // (4 * capacity))
     places = _places(stored.sparkSession, patterns, bin_ranks)
 
     rank = F.col("rank")
     ranked = with_total_before(stored, "rank", "length", ["doc_id", "start"], F.lit(1))
     binned = ranked.withColumn("rank_bin", F.call_function("div", rank, F.lit(bin_ranks)))
-    placed = binned.join(F.broadcast(places), ["length", "rank_bin"]).where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
+    in_range = (F.col("first_rank") <= rank) & (rank < F.col("end_rank"))
+    placed = binned.join(F.broadcast(places), ["length", "rank_bin"]).where(in_range)
     nth = rank - F.col("first_rank")
     return placed.select(
         *stored.columns,
@@ -119,6 +121,9 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = 2048,
     Every id lies in exactly one piece, and only documents longer than a sequence are cut. An empty text is just
     ``end_id``. Repeated rows are packed once each, since a mix repeats documents on purpose. Pieces of equal length
     take their places in a fixed pseudo-random order.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     return place_pieces(materialize_columns(cut_pieces(documents, vocabulary, capacity, end_id)), capacity)
 

@@ -96,6 +96,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Of each kind, the leftmost matches that don't overlap are tried. An IP address needs parts of at most 255, a card
     16 to 19 digits that pass the Luhn check, and a phone number a "+" and 8 to 15 digits. A match that fails is
     dropped, and no part of it is tried again. Undoing disguises only ever adds spans. An empty text has none.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     return map_texts(
         texts(documents),

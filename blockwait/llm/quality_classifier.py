@@ -66,6 +66,9 @@ def score_documents(documents: DataFrame, model: subwords.SubwordModel) -> DataF
     """A row per input row: ``doc_id`` and the ``score``, which is the chance that its label is 1.
 
     Equal texts score alike, and empty ones have a score too. A model that saw no labels scores everything 0.5.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     return texts(in_small_batches(documents)).select("doc_id", _score(documents, model).alias("score"))
 

@@ -22,12 +22,9 @@ SYMBOLS = "#*$%&|<>"
 
 # White space, and the bytes that continue a UTF-8 character, add no character to a word.
 _NOT_WORD_CHARACTERS = [*WHITE_SPACE.encode(), *range(0x80, 0xC0)]
+_COUNTED = [list(members.encode()) for members in (SYMBOLS, string.ascii_uppercase, string.digits)]
 _BYTE_CLASSES = np.array(
-    [
-        ~np.isin(np.arange(256), _NOT_WORD_CHARACTERS),
-        *(np.isin(np.arange(256), list(members.encode())) for members in (SYMBOLS, string.ascii_uppercase, string.digits)),
-    ],
-    np.int64,
+    [~np.isin(range(256), _NOT_WORD_CHARACTERS), *(np.isin(range(256), members) for members in _COUNTED)], np.int64
 )
 
 
@@ -105,8 +102,12 @@ def judge_quality(
     distance is one that only the share ``tail`` of normal data reach. Cells with under ``fewest`` texts are pooled by
     language, and then all together; if they are still too few, their distance is null and the base rules decide.
     Repeated rows and copies each count, and get the same verdict.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
-    cell, language = (F.to_json(F.struct(*names)) for names in (["lang", "source", F.lit(True).alias("cell")], ["lang"]))
+    lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
+    cell, language = F.to_json(F.array(lang, source)), F.to_json(F.array(lang))
     counted = map_texts(
         texts(documents, cell.alias("cell"), language.alias("language")),
         lambda chunk: list(zip(*map(statistics_of, chunk.cast(pa.binary()).to_pylist()))),
@@ -124,4 +125,5 @@ def judge_quality(
 
     is_outlier = F.col("distance") > math.sqrt(chi_square_quantile(1 - tail, len(features)))
     kept = ~F.col("base_failed") & ~is_outlier.eqNullSafe(True)
-    return scatter.with_distances(vectors).select("doc_id", *Statistics._fields, "base_failed", "distance", kept.alias("kept"))
+    measured = scatter.with_distances(vectors)
+    return measured.select("doc_id", *Statistics._fields, "base_failed", "distance", kept.alias("kept"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from blockwait.session import shuffle_partitions
 
 
-def with_total_before(stored: DataFrame, name: str, by: str, identity: Sequence[Column | str], weight: Column) -> DataFrame:
+def with_total_before(
+    stored: DataFrame, name: str, by: str, identity: Sequence[Column | str], weight: Column
+) -> DataFrame:
     """Put each group in the order of a hash of ``identity``, and add the total ``weight`` of the rows before each row.
 
     Ranges of the hash cut every group into even slices, so even a group with all the rows spreads over all tasks.
@@ -25,6 +27,7 @@ def with_total_before(stored: DataFrame, name: str, by: str, identity: Sequence[
         return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     totals = sliced.groupBy(by, "_slice").agg(F.sum(weight).alias("_total"))
-    carried = totals.select(by, "_slice", before(F.col("_total"), Window.partitionBy(by).orderBy("_slice")).alias("_carry"))
+    carry = before(F.col("_total"), Window.partitionBy(by).orderBy("_slice")).alias("_carry")
+    carried = sliced.join(totals.select(by, "_slice", carry), [by, "_slice"], "left")
     in_slice = before(weight, Window.partitionBy(by, "_slice").orderBy(lot, *identity))
-    return sliced.join(carried, [by, "_slice"], "left").select(*stored.columns, (F.col("_carry") + in_slice).alias(name))
+    return carried.select(*stored.columns, (F.col("_carry") + in_slice).alias(name))

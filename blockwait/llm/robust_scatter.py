@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blockwait.llm.batches import run_bounds, unpacked
 from blockwait.operators.joins import LookupTable
@@ -33,10 +34,7 @@ _REWEIGHTING_QUANTILE = 0.975
 # Steps end once no log-determinant falls by more than this.
 _TOLERANCE = 0.01
 
-_DOUBLES = pa.list_(pa.float64())
-_FITS = pa.schema(
-    {"group": pa.string(), "start": pa.int32(), "center": _DOUBLES, "whitener": _DOUBLES, "log_det": pa.float64(), "gain": pa.float64()}
-)
+_FITS = "group string, start int, center array<double>, whitener array<double>, log_det double, gain double"
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -69,14 +67,21 @@ def _fit(moments: np.ndarray, inflation: float) -> dict:
     return {"center": center, "whitener": np.linalg.inv(root).ravel(), "log_det": 2 * np.log(root.diagonal()).sum()}
 
 
-def _starting_fits(sums: pa.Table) -> pa.Table:
-    """Two starts around the mean: the classical ellipsoid, and a ball, which a tight cluster of outliers can't stretch."""
-    fits = ({"start": start, **_fit(unpacked(sums, "moments"), start), "log_det": math.inf} for start in (0, 1))
-    return pa.Table.from_pylist([{"group": sums["group"][0].as_py(), **fit} for fit in fits], _FITS)
+def _starting_fits(sums: pa.Table) -> Iterator[dict]:
+    """Two starts around the mean: a ball, which no cluster of outliers can stretch, and the classical ellipsoid."""
+    for start, inflation in enumerate([0.0, 1.0]):
+        fit = _fit(unpacked(sums, "moments"), inflation)
+        yield {"group": sums["group"][0].as_py(), "start": start, **fit, "log_det": math.inf}
+
+
+def _fit_each_group(rows: DataFrame, fit: Callable[[pa.Table], Iterator[dict]]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_FITS))
+    fits = rows.groupBy("group").applyInArrow(lambda group: pa.Table.from_pylist(list(fit(group)), schema), _FITS)
+    return materialize(fits)
 
 
 def _refits(rings: pa.Table, weigh: Callable[[np.ndarray, np.ndarray], np.ndarray], inflation: float) -> Iterator[dict]:
-    """A new fit for each start of a group. ``weigh`` gives each ring's weight from the rings' numbers and row counts."""
+    """A new fit for each start of a group. ``weigh`` gives the rings' weights from their numbers and row counts."""
     rings = rings.sort_by([("start", "ascending"), ("ring", "ascending")])
     moments, numbers = unpacked(rings, "moments").reshape(len(rings), -1), rings["ring"].to_numpy()
     bounds = run_bounds(rings["start"].to_numpy()).tolist()
@@ -97,7 +102,8 @@ class RobustScatter:
         self._stored, self._degrees = stored, len(resolutions)
         self._coordinates = [F.col(name) / resolution for name, resolution in resolutions.items()]
         terms = [F.lit(1.0), *self._coordinates]
-        self._moments = F.array(*(F.sum(terms[row] * terms[column]) for row, column in zip(*np.tril_indices(len(terms)))))
+        products = (terms[row] * terms[column] for row, column in zip(*np.tril_indices(len(terms))))
+        self._moments = F.array(*map(F.sum, products))
         self._distance = self._squared_distance()
 
         def innermost(_: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,32 +114,31 @@ class RobustScatter:
 
         outer_ring = _RINGS_PER_DOUBLING * math.log2(chi_square_quantile(_REWEIGHTING_QUANTILE, self._degrees))
         sums = stored.groupBy("group").agg(self._moments.alias("moments"))
-        fits = materialize(sums.groupBy("group").applyInArrow(_starting_fits, from_arrow_schema(_FITS)))
+        fits = _fit_each_group(sums, _starting_fits)
         for _ in range(max_steps):
             fits = self._refit(fits, innermost, support)
             if not fits.where(F.col("gain") > _TOLERANCE).count():
                 break
-        best = fits.groupBy("group").agg(F.min_by(F.struct(*fits.columns), F.struct(F.round("log_det", 9), "start")).alias("fit"))
+        tightest = F.min_by(F.struct(*fits.columns), F.struct(F.round("log_det", 9), "start"))
+        best = fits.groupBy("group").agg(tightest.alias("fit"))
         final = self._refit(materialize(best.select("fit.*")), plausible, _REWEIGHTING_QUANTILE)
         self.fits = final.select("group", "center", "whitener")
 
     def _squared_distance(self) -> Column:
         centered = [coordinate - F.col("center")[index] for index, coordinate in enumerate(self._coordinates)]
-        whitened = (
-            reduce(operator.add, (F.col("whitener")[row * self._degrees + column] * centered[column] for column in range(row + 1)))
-            for row in range(self._degrees)
-        )
-        return reduce(operator.add, (F.pow(value, 2) for value in whitened))
+
+        def whitened(row: int) -> Column:
+            weights = (F.col("whitener")[row * self._degrees + column] for column in range(row + 1))
+            return reduce(operator.add, map(operator.mul, weights, centered))
+
+        return reduce(operator.add, (F.pow(whitened(row), 2) for row in range(self._degrees)))
 
     def _refit(self, fits: DataFrame, weigh: Callable, share: float) -> DataFrame:
         inflation = _consistency(share, self._degrees)
         ring = F.floor(_RINGS_PER_DOUBLING * F.log2(F.greatest(self._distance, F.lit(_INNERMOST))))
         rows = LookupTable(fits, ["group"]).join_to(self._stored)
         rings = rows.groupBy("group", "start", "log_det", ring.alias("ring")).agg(self._moments.alias("moments"))
-        refitted = rings.groupBy("group").applyInArrow(
-            lambda group: pa.Table.from_pylist(list(_refits(group, weigh, inflation)), _FITS), from_arrow_schema(_FITS)
-        )
-        return materialize(refitted)
+        return _fit_each_group(rings, lambda group: _refits(group, weigh, inflation))
 
     def with_distances(self, rows: DataFrame) -> DataFrame:
         """Add each row's Mahalanobis ``distance`` from its group; null if the group has no estimate."""

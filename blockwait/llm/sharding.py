@@ -69,6 +69,9 @@ def assign_shards(documents: DataFrame, shards: int, appended: int = 1) -> DataF
     ``size`` is the bytes of the text and the id. Slots count from 0 in each shard, in a fixed pseudo-random order.
     ``grown_shard`` is where the row belongs once ``appended`` shards are added. Equal texts go where their ids send
     them, so copies can't overfill a shard. Repeated rows share a shard and get a slot each.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     size = F.octet_length("text").cast("long") + _ID_BYTES
     records = texts(documents).select("doc_id", size.alias("size"), _checksum(), shard_of(shards).alias("shard"))

@@ -8,6 +8,7 @@ cut into equal shards, yet only counts are ever handled (Sanders et al., 2018, "
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +57,11 @@ def _draw_from_each(quotas: Column, population: Column, draws: Column, seed: Col
 
     def draw(urn: Column, quota: Column) -> Column:
         def after(count: Column) -> Column:
-            counts = F.array_append(urn["counts"], count)
-            return named_struct(population=urn["population"] - quota["blocks"], draws=urn["draws"] - count, counts=counts)
+            return named_struct(
+                population=urn["population"] - quota["blocks"],
+                draws=urn["draws"] - count,
+                counts=F.array_append(urn["counts"], count),
+            )
 
         count = hypergeometric(urn["population"], quota["blocks"], urn["draws"], F.xxhash64(seed, quota["source_key"]))
         return F.transform(F.array(count), after)[0]
@@ -74,21 +78,20 @@ def _split(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
     def blocks_below(shard: Column) -> Column:
         return F.call_function("div", F.col("total") * shard, F.lit(shards))
 
-    def half(start: Column, end: Column, first, blocks) -> Column:
-        quotas = F.zip_with(
-            "quotas",
-            "drawn",
-            lambda quota, drawn: named_struct(
-                source_key=quota["source_key"], first_block=first(quota, drawn), blocks=blocks(quota, drawn)
-            ),
-        )
-        return named_struct(low=start, high=end, quotas=F.filter(quotas, lambda quota: quota["blocks"] > 0))
+    def left_share(quota: Column, drawn: Column) -> Column:
+        return quota.withField("blocks", drawn)
+
+    def right_share(quota: Column, drawn: Column) -> Column:
+        return quota.withField("first_block", quota["first_block"] + drawn).withField("blocks", quota["blocks"] - drawn)
+
+    def half(start: Column, end: Column, share: Callable[[Column, Column], Column]) -> Column:
+        quotas = F.filter(F.zip_with("quotas", "drawn", share), lambda quota: quota["blocks"] > 0)
+        return named_struct(low=start, high=end, quotas=quotas)
 
     population, draws = (blocks_below(end) - blocks_below(low) for end in (high, middle))
     counts = _draw_from_each(F.col("quotas"), population, draws, F.xxhash64(F.lit(seed), "tree", low, high))
-    left = half(low, middle, lambda quota, drawn: quota["first_block"], lambda quota, drawn: drawn)
-    right = half(middle, high, lambda quota, drawn: quota["first_block"] + drawn, lambda quota, drawn: quota["blocks"] - drawn)
-    halves = F.filter(F.array(left, right), lambda node: F.size(node["quotas"]) > 0)
+    both = F.array(half(low, middle, left_share), half(middle, high, right_share))
+    halves = F.filter(both, lambda node: F.size(node["quotas"]) > 0)
     return nodes.withColumn("drawn", counts).select("tree", "total", F.inline(halves))
 
 

@@ -14,14 +14,13 @@ anchor, where all suffixes with the same first bytes meet.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,7 +30,7 @@ from blockwait.llm.excerpts import ANCHOR_BYTES, Block, Excerpts
 from blockwait.llm.suffix_sort import SuffixSorter
 from blockwait.session import shuffle_partitions
 
-# Suffixes are sorted, and crowded windows listed, about this many at a time.
+# Suffixes are sorted about this many at a time.
 _SLAB = 1 << 16
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -40,8 +39,11 @@ _SHARED = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "anchors": _INTS
 # Runs of a block's windows. They are repeats, or, if they have sources, they are whatever the windows there are.
 _VERDICTS = pa.schema({"block": pa.int32(), "starts": _INTS, "counts": _INTS, "sources": _INTS})
 # Excerpts with their compressed bytes. Rows without bytes are verdicts that a block sends to itself.
-_EXCERPTS = pa.schema([*_VERDICTS, ("bucket", pa.int32()), ("anchors", _INTS), ("doc_ids", _LONGS), ("bytes", pa.binary())])
-_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_EXCERPTS = pa.schema(
+    [("bucket", pa.int32()), *_VERDICTS, ("anchors", _INTS), ("doc_ids", _LONGS), ("bytes", pa.binary())]
+)
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": _SPANS, "kept": pa.binary()})
 
 
 def _conform(tables: list[pa.Table], schema: pa.Schema, **constants: pa.Scalar) -> pa.Table:
@@ -69,11 +71,13 @@ class _Steps:
         return (anchors % (self.buckets << 32)).astype(np.int64)
 
     def count_anchors(self, documents: pa.Table) -> pa.Table:
+        """In a block: how many excerpts have each anchor."""
         keys, counts = np.unique(self._keys(Block(documents, self.width).excerpts().anchors), return_counts=True)
         census = parcels("bucket", keys >> 32, **_narrow(anchors=keys, counts=counts))
         return _conform([census], _CENSUS, block=documents["block"][0])
 
     def find_shared(self, census: pa.Table) -> pa.Table:
+        """In a bucket: for each block, its anchors that the corpus has more than once."""
         anchors, blocks = unpacked(census, "anchors"), repeated_along(census, "block", "anchors")
         groups = np.unique(anchors, return_inverse=True)[1]
         totals = np.bincount(groups, unpacked(census, "counts"))[groups]
@@ -82,14 +86,20 @@ class _Steps:
         return _conform([replies], _SHARED, bucket=census["bucket"][0])
 
     def send_excerpts(self, documents: pa.Table, shared: pa.Table) -> pa.Table:
-        block = Block(documents, self.width)
+        """In a block: the excerpts with shared anchors, addressed to their buckets."""
+        block, number = Block(documents, self.width), documents["block"][0]
+        buckets = repeated_along(shared, "bucket", "anchors").astype(np.int64)
+        keys = buckets << 32 | unpacked(shared, "anchors").view(np.uint32)
         excerpts = block.excerpts()
-        keys = repeated_along(shared, "bucket", "anchors").astype(np.int64) << 32 | unpacked(shared, "anchors").view(np.uint32)
-        distinct, sent = self._first_of_each(block, excerpts.where(np.isin(self._keys(excerpts.anchors), keys)))
+        distinct, verdicts = self._first_of_each(block, excerpts.where(np.isin(self._keys(excerpts.anchors), keys)))
+
         crowded = np.isin(self._keys(distinct.anchors), keys[unpacked(shared, "crowded")])
-        sent += self._pack(block, distinct.where(~crowded)), *self._scatter_windows(block, distinct.where(crowded))
-        table = _conform(sent, _EXCERPTS, block=documents["block"][0])
-        return table.set_column(_EXCERPTS.get_field_index("bucket"), "bucket", table["bucket"].fill_null(documents["block"][0]))
+        sent = [self._pack(block, distinct.where(~crowded))]
+        for windows in block.single_windows(distinct.where(crowded)):
+            distinct_windows, more_verdicts = self._first_of_each(block, windows)
+            sent.append(self._pack(block, distinct_windows))
+            verdicts += more_verdicts
+        return _conform([_conform(verdicts, _EXCERPTS, bucket=number), *sent], _EXCERPTS, block=number)
 
     @staticmethod
     def _first_of_each(block: Block, excerpts: Excerpts) -> tuple[Excerpts, list[pa.Table]]:
@@ -105,14 +115,6 @@ class _Steps:
         rows = [pa.table({name: [values] for name, values in verdict.items()}) for verdict in verdicts]
         return excerpts.where(sources == starts), rows
 
-    def _scatter_windows(self, block: Block, excerpts: Excerpts) -> Iterator[pa.Table]:
-        for part in stretches(bounds_of(excerpts.counts), _SLAB):
-            starts = spread(excerpts.starts[part], excerpts.counts[part])
-            windows = Excerpts(starts, np.ones_like(starts), np.empty(len(starts), np.uint64))
-            windows.anchors[:] = np.fromiter(map(xxhash.xxh3_64_intdigest, block.read(windows)), np.uint64)
-            distinct, verdicts = self._first_of_each(block, windows)
-            yield from (self._pack(block, distinct), *verdicts)
-
     def _pack(self, block: Block, excerpts: Excerpts) -> pa.Table:
         excerpts = excerpts.where(np.argsort(self._keys(excerpts.anchors) >> 32, kind="stable"))
         keys, strings = self._keys(excerpts.anchors), block.read(excerpts)
@@ -123,18 +125,19 @@ class _Steps:
         return table.append_column("bytes", pa.array(packed, pa.binary()))
 
     def find_repeats(self, received: pa.Table) -> pa.Table:
-        passed_on = received.filter(received["bytes"].is_null()).select(_VERDICTS.names)
-        excerpts = received.filter(received["bytes"].is_valid())
-        if not len(excerpts):
-            return _conform([passed_on.cast(_VERDICTS)], _VERDICTS)
-        blocks, starts, counts = map(np.concatenate, zip(*self._repeated_runs(excerpts)))
-        return _conform([passed_on.cast(_VERDICTS), parcels("block", blocks, **_narrow(starts=starts, counts=counts))], _VERDICTS)
+        """In a bucket: for each block, the runs of its windows that an earlier document has too."""
+        verdicts = [received.filter(received["bytes"].is_null()).select(_VERDICTS.names).cast(_VERDICTS)]
+        if len(excerpts := received.filter(received["bytes"].is_valid())):
+            blocks, starts, counts = map(np.concatenate, zip(*self._repeated_runs(excerpts)))
+            verdicts.append(parcels("block", blocks, **_narrow(starts=starts, counts=counts)))
+        return _conform(verdicts, _VERDICTS)
 
     def _repeated_runs(self, excerpts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The block, start and length of each run of suffixes that tie with a suffix of an earlier document."""
         data = b"".join(map(zstandard.ZstdDecompressor().decompress, excerpts["bytes"].to_pylist()))
         sorter = SuffixSorter(np.frombuffer(data, np.uint8), self.width)
-        starts, counts, anchors, doc_ids = (unpacked(excerpts, name) for name in ("starts", "counts", "anchors", "doc_ids"))
+        starts, counts = unpacked(excerpts, "starts"), unpacked(excerpts, "counts")
+        anchors, doc_ids = unpacked(excerpts, "anchors"), unpacked(excerpts, "doc_ids")
         blocks, offsets = repeated_along(excerpts, "block", "starts"), bounds_of(counts + self.width - 1)
 
         by_anchor = np.argsort(anchors)
@@ -152,6 +155,7 @@ class _Steps:
             yield blocks[owners[heads]], starts[owners[heads]] + suffixes[heads] - offsets[owners[heads]], np.diff(runs)
 
     def cut_repeats(self, documents: pa.Table, verdicts: pa.Table) -> pa.Table:
+        """In a block: the documents without their repeated windows."""
         block = Block(documents, self.width)
         marked = np.zeros(len(block.data), bool)
         repeats, alike = verdicts.filter(verdicts["sources"].is_null()), verdicts.filter(verdicts["sources"].is_valid())
@@ -170,6 +174,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int =
     ``kept``, which may end in mid-character. Strings are judged on the input and never cross documents, so the earliest
     copy of every passage stays. A text that only repeats itself stays whole, as do empty and short ones. Rows with
     equal ids don't remove anything from each other. ``block_bytes`` bounds a task's memory, not the result.
+
+    Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
+    they are called, and an empty table gives no rows.
     """
     if min_bytes < ANCHOR_BYTES:
         raise ValueError(f"Repeats must be at least {ANCHOR_BYTES} bytes long.")
@@ -179,10 +186,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int =
     steps = _Steps(min_bytes, buckets=count, crowd=max(8, total // count // 128))
 
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")).groupBy("block")
-    census = blocks.applyInArrow(lambda block: steps.count_anchors(block), from_arrow_schema(_CENSUS))
-    shared = census.groupBy("bucket").applyInArrow(lambda bucket: steps.find_shared(bucket), from_arrow_schema(_SHARED))
-    excerpts = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda block, anchors: steps.send_excerpts(block, anchors), from_arrow_schema(_EXCERPTS)
-    )
-    verdicts = excerpts.groupBy("bucket").applyInArrow(lambda bucket: steps.find_repeats(bucket), from_arrow_schema(_VERDICTS))
-    return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(lambda block, runs: steps.cut_repeats(block, runs), _RESULT)
+
+    def in_each(groups: GroupedData, step: Callable, schema: pa.Schema) -> DataFrame:
+        return groups.applyInArrow(lambda group: step(group), from_arrow_schema(schema))
+
+    def back_in_blocks(replies: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
+        together = blocks.cogroup(replies.groupBy("block"))
+        return together.applyInArrow(lambda block, reply: step(block, reply), from_arrow_schema(schema))
+
+    census = in_each(blocks, steps.count_anchors, _CENSUS)
+    shared = in_each(census.groupBy("bucket"), steps.find_shared, _SHARED)
+    excerpts = back_in_blocks(shared, steps.send_excerpts, _EXCERPTS)
+    verdicts = in_each(excerpts.groupBy("bucket"), steps.find_repeats, _VERDICTS)
+    return back_in_blocks(verdicts, steps.cut_repeats, _RESULT)

@@ -16,7 +16,7 @@ CLASHING_COLUMNS = (
     "group cell spans position source_key"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "x", "two words", "naïve 😀 中文   \x00 \x1c end", "a" * 200, "\n\nend\n"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "x", "two words", "naïve 😀 中文 \u00a0 \x00 \x1c end", "a" * 200, "\n\nend\n"]
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus_of, prose, table_of, word
 @pytest.mark.parametrize("prefix_bytes", [1, 64])
 def test_groups_match_brute_force(spark, as_if_large, prefix_bytes):
     long = prose(random.Random(1), 100_000)
-    texts = [*ODD_TEXTS, "a b", "ab", "a  b", " ab ", "a b", "A b", "é é", "\x0bé\x0cé", long + "1", long + "2"]
+    texts = [*ODD_TEXTS, "a b", "ab", "a  b", " ab ", "a\u00a0b", "A b", "é é", "\x0bé\x0cé", long + "1", long + "2"]
     texts += [long + " 1", *["the same"] * 40]
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):

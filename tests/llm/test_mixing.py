@@ -62,8 +62,9 @@ def test_sources_meet_their_targets(spark, as_if_large, rows):
     weights = dict(zip(sorted(totals, key=lambda source: (source is None, source)), [5, 2, 1] * 3))
     low, high = 0, totals.total()
     for _ in range(100):
-        targets = {source: min(2 * totals[source], weights[source] * (low + high) / 2) for source in totals}
-        low, high = ((low + high) / 2, high) if sum(targets.values()) < 1.5 * totals.total() else (low, (low + high) / 2)
+        level = (low + high) / 2
+        targets = {source: min(2 * totals[source], weights[source] * level) for source in totals}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * totals.total() else (low, level)
     assert {row.source: row.target for row in sizes.values()} == pytest.approx(targets)
     assert {row.source: row.source_size for row in sizes.values()} == totals
 

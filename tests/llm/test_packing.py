@@ -39,10 +39,10 @@ def test_planning_does_not_grow_with_the_counts():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     encoder, tokenizer = Encoder(read_vocabulary(name)), Tokenizer.from_str(read_vocabulary(name))
-    fragments = st.sampled_from([*" \n\t\x01\x0b\x1c\x85 'sΣİ.1́", "<|endoftext|>", "word"]) | st.text(max_size=3)
+    fragments = st.sampled_from([*" \n\t\x01\x0b\x1c\x85\u00a0'sΣİ.1\u0301", "<|endoftext|>", "word"])
 
     @settings(max_examples=500, deadline=None)
-    @given(st.lists(st.lists(fragments).map("".join), min_size=1))
+    @given(st.lists(st.lists(fragments | st.text(max_size=3)).map("".join), min_size=1))
     def agrees(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert list(map(ids_in, encoder.encode(pa.array(["skipped", *texts])[1:]))) == expected

@@ -26,7 +26,8 @@ PLAIN_RULES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits_of(found)) <= 15),
 }
 
-FRAGMENTS = [*"a_@.-+ (é\n09１​", "b.c", "255.", "256", "4111111111111111", "+1 555", " dot ", "[at]", "two ", " at "]
+FRAGMENTS = [*"a_@.-+ (é\n09１\u200b", "b.c", "255.", "256", "4111111111111111", "+1 555"]
+FRAGMENTS += [" dot ", "[at]", "two ", " at "]
 
 
 @settings(max_examples=2000, deadline=None)
@@ -50,7 +51,7 @@ def test_undisguised_spans_follow_the_plain_patterns(text):
         ("email", "ann(AT)example.org"),
         ("email", "ann dot lee at mail dot example dot org"),
         ("email", "ann @ example.org"),
-        ("email", "ann＠ex​ample．org"),
+        ("email", "ann＠ex\u200bample．org"),
         ("email", "аnn@exаmple.оrg"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
@@ -61,7 +62,7 @@ def test_undisguised_spans_follow_the_plain_patterns(text):
     ],
 )
 def test_a_disguise_maps_back_to_its_own_characters(kind, disguised):
-    text = f"😀 ｘ​ (dot) six seven; write to {disguised}, thanks"
+    text = f"😀 ｘ\u200b (dot) six seven; write to {disguised}, thanks"
     assert [(span.kind, text[span.start : span.end], span.disguised) for span in spans_in(text)] == [
         (kind, disguised, True)
     ]

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus_of, prose, table_of, word
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(["a ", "b ", "É", "\n", "\r\n", " ", "\x1c", " ", "#", "<", "Z7", "😀"])).map("".join))
+@given(st.lists(st.sampled_from(["a ", "b ", "\r\n", "Z7", *"É\n \x1c\u00a0#<😀"])).map("".join))
 def test_statistics_match_their_definitions(text):
     words, lines = words_of(text), text.split("\n")
     windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
@@ -32,19 +32,16 @@ def test_statistics_match_their_definitions(text):
 
 
 def test_quantiles_match_printed_tables():
-    assert [round(chi_square_quantile(*case), 3) for case in ((0.95, 1), (0.5, 2), (0.975, 7))] == [3.841, 1.386, 16.013]
+    printed = {(0.95, 1): 3.841, (0.5, 2): 1.386, (0.975, 7): 16.013}
+    assert {case: round(chi_square_quantile(*case), 3) for case in printed} == printed
 
 
 def test_a_third_of_outliers_does_not_move_the_estimate(spark, as_if_large):
     rng, covariance = np.random.default_rng(1), np.array([[4, 1.8], [1.8, 1]])
     centers = {"near": [0, 0], "far": [100, -50]}
-    points = np.concatenate(
-        [
-            np.concatenate([rng.multivariate_normal([0, 0], covariance, 4000), rng.normal([4, -4], 0.7, (2000, 2))]) + center
-            for center in centers.values()
-        ]
-    )
-    rows = spark.createDataFrame(pa.table({"group": np.repeat(list(centers), 6000), "x": points[:, 0], "y": points[:, 1]}))
+    cloud = np.concatenate([rng.multivariate_normal([0, 0], covariance, 4000), rng.normal([4, -4], 0.7, (2000, 2))])
+    x, y = np.concatenate([cloud + center for center in centers.values()]).T.tolist()
+    rows = spark.createDataFrame(pa.table({"group": np.repeat(list(centers), 6000), "x": x, "y": y}))
     fits = RobustScatter(rows, {"x": 0.01, "y": 0.01}).fits.collect()
     assert len(fits) == 2
     for fit in fits:

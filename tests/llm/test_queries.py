@@ -99,7 +99,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample, tmp_path):
 
     good_ids = {row.doc_id for row in good}
     assert np.mean([(row.doc_id in good_ids) == row.quality for row in read_labels(spark, sample).collect()]) >= 0.98
-    assert sorted("".join(words_of(row.text)) for row in distinct) == sorted({"".join(words_of(row.text)) for row in good})
+    bodies_before, bodies_after = (["".join(words_of(row.text)) for row in rows] for rows in (good, distinct))
+    assert sorted(bodies_after) == sorted(set(bodies_before))
     components = test_near_dedup.brute_force([row.text for row in distinct], 5, 80)
     assert unlike == [row for place, row in enumerate(distinct) if components[place][3]] != distinct
     assert set(mixed) <= set(unlike)
@@ -109,7 +110,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample, tmp_path):
     tokenizer, expected = Tokenizer.from_str(read_vocabulary("word_bpe_49k.json")), Counter()
     for row in mixed:
         ids = np.array([*tokenizer.encode(row.text, add_special_tokens=False).ids, 1], "<u4")
-        expected.update((row.doc_id, start, zlib.crc32(ids[start : start + 2048])) for start in range(0, len(ids), 2048))
+        for start in range(0, len(ids), 2048):
+            expected[row.doc_id, start, zlib.crc32(ids[start : start + 2048])] += 1
     assert Counter((piece.doc_id, piece.start, piece.ids_crc32) for piece in pieces) == expected
 
 
