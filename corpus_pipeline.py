@@ -2,17 +2,23 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of the tables. All
 but the last return rows with the columns of the documents. This module belongs to ``blockwait.llm``.
+
+Every stage reads texts whole and a null text as empty, leaves out rows without a ``doc_id``, and turns an empty table
+into an empty one. Further columns pass through whatever they are called, and null is a source like any other. Repeated
+rows pass the classifier alike, count as one document in the next three stages, and are each packed.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwait.llm import exact_dedup, near_dedup, quality_classifier
 from blockwait.llm.corpus import read_documents, read_labels
 from blockwait.llm.minhash import Similarity
 from blockwait.llm.queries import standard_mix, standard_packing
-from blockwait.session import workspace
+from blockwait.session import build_session, workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             draft.rename_to(folder / name)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="the folder for each stage's result; the pieces end up in packing/")
+    args = parser.parse_args()
+    pieces = run(build_session(), args.data, args.work_dir)
+    pieces.selectExpr("count(*) as pieces", "sum(length) as tokens", "max(sequence_id) + 1 as sequences").show()
+
+
+if __name__ == "__main__":
+    main()
