@@ -44,6 +44,20 @@ def array_moments(points: str, x: str, y: str) -> Column:
             'cov', (m.cov + {dx} * {dy} / {count}) * m.count / {count}))""")
 
 
+def pooled_moments(parts: str) -> Column:
+    """The moments of all data behind a non-empty array of moments, by Chan's pairwise updates."""
+    dx, dy, count = "(p.mean_x - m.mean_x)", "(p.mean_y - m.mean_y)", "(m.count + p.count)"
+    old, new = f"(m.count / {count})", f"(p.count / {count})"
+    return F.expr(f"""aggregate(
+        {parts},
+        named_struct('count', 0L, 'mean_x', 0D, 'mean_y', 0D, 'var_x', 0D, 'var_y', 0D, 'cov', 0D),
+        (m, p) -> named_struct(
+            'count', {count}, 'mean_x', m.mean_x + {dx} * {new}, 'mean_y', m.mean_y + {dy} * {new},
+            'var_x', (m.var_x + {dx} * {dx} * {new}) * {old} + p.var_x * {new},
+            'var_y', (m.var_y + {dy} * {dy} * {new}) * {old} + p.var_y * {new},
+            'cov', (m.cov + {dx} * {dy} * {new}) * {old} + p.cov * {new}))""")
+
+
 def fit_line(data: str, strength: str | float = STRENGTH, mixing: str | float = MIXING) -> Column:
     """The elastic-net line through data with the given moments. It is flat if x or y is constant."""
     lasso, ridge = f"double({strength}) * {mixing}", f"double({strength}) * (1 - {mixing})"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blockwait.functions.instants import HOUR, plus_seconds
 from blockwait.functions.nested import named_struct
-from blockwait.functions.regression import fit_line, mean_squared_error
+from blockwait.functions.regression import fit_line, mean_squared_error, pooled_moments
 from blockwait.models.wait_model import WaitModel, entry_moments, error_sum, fit_each_table
 from blockwait.operators.gas_tables import FETCH_ORDER, explode_entries, training_entries, usable_tables
 from blockwait.operators.ordered import as_of_join, with_training_flag
@@ -45,9 +45,10 @@ def holdout_errors(snapshots: DataFrame, training_percent: int = 80) -> DataFram
 
 def _fold_moments(snapshots: DataFrame, folds: int) -> DataFrame:
     """The moments ``held_out`` by each fold and those left for ``training``. One extra fold holds out nothing."""
-    entries = training_entries(snapshots).withColumn("fold", F.explode(F.lit(list(range(folds + 1)))))
-    is_inside = F.pmod("snapshot_id", F.lit(folds)) == F.col("fold")
-    sides = entries.groupBy("fold", is_inside.alias("is_inside")).agg(entry_moments())
+    own = training_entries(snapshots).groupBy(F.pmod("snapshot_id", F.lit(folds)).alias("home")).agg(entry_moments())
+    placed = own.withColumn("fold", F.explode(F.lit(list(range(folds + 1)))))
+    by_side = placed.groupBy("fold", (F.col("home") == F.col("fold")).alias("is_inside"))
+    sides = by_side.agg(pooled_moments("sort_array(collect_list(moments))").alias("moments"))
     return sides.groupBy("fold").agg(
         F.max(F.when(F.col("is_inside"), F.col("moments"))).alias("held_out"),
         F.max(F.when(~F.col("is_inside"), F.col("moments"))).alias("training"),
