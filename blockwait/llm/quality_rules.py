@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwait.llm.batches import map_texts
-from blockwait.llm.corpus import WHITE_SPACE, texts
+from blockwait.llm.corpus import WHITE_SPACE, texts, version
 from blockwait.llm.robust_scatter import RobustScatter, chi_square_quantile
-from blockwait.operators.joins import look_up
+from blockwait.operators.joins import LookupTable, look_up
 from blockwait.session import materialize, materialize_columns
 
 SYMBOLS = "#*$%&|<>"
@@ -101,7 +101,7 @@ def judge_quality(
     fitted by ``lang`` and ``source``, where null is a value like any other. A text is rejected if its Mahalanobis
     distance is one that only the share ``tail`` of normal data reach. Cells with under ``fewest`` texts are pooled by
     language, and then all together; if they are still too few, their distance is null and the base rules decide.
-    Repeated rows and copies each count, and get the same verdict.
+    Repeated rows and copies within a cell count once in its fit, so that no flood of one text becomes the norm.
 
     Texts are read whole, and null as empty. Rows without an id are left out, further columns are ignored whatever
     they are called, and an empty table gives no rows.
@@ -109,7 +109,7 @@ def judge_quality(
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
     cell, language = F.to_json(F.array(lang, source)), F.to_json(F.array(lang))
     counted = map_texts(
-        texts(documents, cell.alias("cell"), language.alias("language")),
+        texts(documents, version(), cell.alias("cell"), language.alias("language")),
         lambda chunk: list(zip(*map(statistics_of, chunk.cast(pa.binary()).to_pylist()))),
         ", ".join(f"{name} long" for name in Statistics._fields),
     )
@@ -118,12 +118,14 @@ def judge_quality(
     counted = materialize_columns(counted.withColumn("base_failed", failed))
 
     features = _features()
-    grouped = look_up(counted, _cohorts(counted.where("NOT base_failed"), fewest), ["cell"], "left")
-    vectors = materialize_columns(grouped.withColumns({name: value for name, (value, _) in features.items()}))
-    fitted = vectors.where(~F.col("base_failed") & F.col("group").isNotNull())
+    vectors = counted.withColumns({name: value for name, (value, _) in features.items()})
+    passed = vectors.where("NOT base_failed").select("cell", "language", "version", *features)
+    distinct = materialize_columns(passed.distinct())
+    cohorts = LookupTable(materialize(_cohorts(distinct, fewest)), ["cell"])
+    fitted = materialize_columns(cohorts.join_to(distinct).select("group", *features))
     scatter = RobustScatter(fitted, {name: resolution for name, (_, resolution) in features.items()})
 
     is_outlier = F.col("distance") > math.sqrt(chi_square_quantile(1 - tail, len(features)))
     kept = ~F.col("base_failed") & ~is_outlier.eqNullSafe(True)
-    measured = scatter.with_distances(vectors)
+    measured = scatter.with_distances(cohorts.join_to(vectors, "left"))
     return measured.select("doc_id", *Statistics._fields, "base_failed", "distance", kept.alias("kept"))

@@ -66,6 +66,7 @@ def test_each_text_is_judged_against_its_own_language_and_source(spark):
     cases += [(junk(), "en", "news", False) for junk in (shouted, littered) for _ in range(10)]
     cases += [(plain(), None, f"tiny{number}" if number else None, True) for number in range(60)]
     cases += [(littered(), None, None, False), (plain(), "en", "telex", False), (littered(), "xx", "alone", True)]
+    cases += [(littered(), "en", "news", False)] * 300
     cases += [(prose(rng, 20_000), "en", "news", True), ("so and so " * 40, "en", "news", False)]
     rows = [(doc_id, *case[:3]) for doc_id, case in enumerate(cases)]
     verdicts = judge_quality(table_of(spark, [*rows, rows[0]])).select("doc_id", "kept").collect()
