@@ -13,6 +13,9 @@ from blockwait.llm import subwords
 from blockwait.llm.batches import in_small_batches, text_chunks
 from blockwait.llm.corpus import one_row_per_id, texts, version, whole_text
 
+# A sampled text leaves room for this many of its size, or a few long ones could crowd out all others.
+_FEWEST_EXAMPLES = 16
+
 
 def is_held_out() -> Column:
     """True for the third of all ids whose labels are never learned from, so that they can measure the model."""
@@ -25,7 +28,8 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_examples: int,
     verdicts = usable.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("label"))
     sizes = texts(documents).groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
     order = [F.xxhash64("doc_id"), "doc_id"]
-    first = sizes.where(F.col("size") <= max_bytes).join(verdicts, "doc_id").orderBy(*order).limit(max_examples)
+    eligible = sizes.where(F.col("size") <= max_bytes // _FEWEST_EXAMPLES).join(verdicts, "doc_id")
+    first = eligible.orderBy(*order).limit(max_examples)
     chosen = first.withColumn("total", F.sum("size").over(Window.orderBy(*order))).where(F.col("total") <= max_bytes)
     examples = texts(documents).join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
     return one_row_per_id(examples.select("*", version())).drop("version")
@@ -44,6 +48,7 @@ def fit_classifier(
     """Learn ``labels.quality`` from the texts alone, leaving out the documents that are held out.
 
     The sample has at most ``max_examples`` whole texts and ``max_bytes`` in all, so one task can train on it.
+    A text over a sixteenth of ``max_bytes`` is scored like any other, but not learned from.
     Labels other than 0 and 1, or without a document, are ignored. Of labels that disagree, 0 counts.
     """
     sample = _training_sample(documents, labels, max_examples, max_bytes).repartition(1).sortWithinPartitions("doc_id")
