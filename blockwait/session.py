@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Once a result is stored, nothing reads the shuffles behind it again. Spark notes this when a DataFrame is made.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_OVERRIDING = threading.Lock()
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,8 +71,9 @@ def workspace(spark: SparkSession, work_dir: str | None = None) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
-        return rows.select("*").checkpoint()
+    with _OVERRIDING, overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+        releasing = rows.select("*")
+    return releasing.checkpoint()
 
 
 def materialize_columns(rows: DataFrame, folder: Location | None = None) -> DataFrame:
