@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwait.llm.batches import bounds_of, parcels, run_bounds, text_chunks, unpacked
+from blockwait.llm.batches import bounds_of, in_small_batches, parcels, run_bounds, text_chunks, unpacked
 from blockwait.llm.corpus import WORD, texts, version
 from blockwait.llm.neighbourhoods import variant_hashes, within_edits
 from blockwait.llm.sieve import possibly_among
@@ -99,7 +99,7 @@ def _variant_groups(candidates: DataFrame, max_edits: int) -> DataFrame:
             addresses, short_hashes = (hashes >> 32) % buckets, hashes.astype(np.int32)
             yield from parcels("bucket", addresses, variants=short_hashes, line_ids=line_ids).to_batches()
 
-    emitted = candidates.select("line_id", F.col("line").alias("text")).mapInArrow(
+    emitted = in_small_batches(candidates).select("line_id", F.col("line").alias("text")).mapInArrow(
         emit, "bucket int, variants array<int>, line_ids array<long>"
     )
     return emitted.groupBy("bucket").applyInArrow(_equal_variants, "line_ids array<long>").distinct()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwait.llm.batches import map_texts
+from blockwait.llm.batches import in_small_batches, map_texts
 from blockwait.llm.corpus import texts
 from blockwait.llm.deobfuscation import PlainText
 
@@ -117,4 +117,5 @@ def redact(documents: DataFrame) -> DataFrame:
     def redacted(batch: pa.Array) -> pa.Array:
         return pa.array((text and _redacted(text) for text in batch.to_pylist()), pa.string())
 
-    return documents.where(F.col("doc_id").isNotNull()).withColumn("text", redacted(F.col("text").cast("string")))
+    identified = in_small_batches(documents).where(F.col("doc_id").isNotNull())
+    return identified.withColumn("text", redacted(F.col("text").cast("string")))
