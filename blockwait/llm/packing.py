@@ -90,6 +90,8 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
             encoded = shared.value["encoder"].encode(chunk["text"])
             rows = chain.from_iterable(map(pieces_of, chunk["doc_id"].to_pylist(), encoded))
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+        # The worker outlives the task, and Arrow would keep all the memory that it has ever used.
+        pa.default_memory_pool().release_unused()
 
     return in_small_batches(texts(documents)).mapInArrow(cut, from_arrow_schema(_PIECES))
 

@@ -16,8 +16,9 @@ from blockwait.llm.batches import flat_bytes
 # Ids are kept as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of the first words that it meets, up to this many bytes of them.
-_MEMO_BYTES = 12 << 20
+# A worker remembers the ids of the first words that it meets, until they fill this many bytes.
+_MEMO_BYTES = 40 << 20
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # New words are tokenized this many to a call, with a control character as a word between them.
 _WORDS_PER_CALL = 512
@@ -45,13 +46,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = self._whole([_PROBE]) == [b"".join(self._whole(_PROBE.split()))]
         (self._separator,) = self._whole([_SEPARATOR])
-        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._memo = _MEMO.empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. It pays to pass megabytes at a time."""
         if not self._by_word:
             return [self._whole([text])[0] for text in texts.to_pylist()]
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         data, word_bounds = flat_bytes(self._ids_of(split.flatten()))
         return [data[start:end].tobytes() for start, end in pairwise(word_bounds[split.offsets.to_numpy()])]
 
@@ -62,24 +63,23 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
         # Probing the few distinct words with the many known ones keeps the hash table small.
-        places = pc.index_in(self._known_words, coded.dictionary).fill_null(-1).to_numpy()
-        rows = np.full(len(coded.dictionary), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new_words = coded.dictionary.filter(rows < 0)
-        rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
+        places = pc.index_in(self._memo["word"], coded.dictionary)
+        known_places, known_ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(coded.dictionary)), known_places)
+        new_words = coded.dictionary.take(new_places)
 
         calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
-        all_words = pa.concat_arrays([self._known_words, new_words])
-        all_ids = pa.concat_arrays([self._known_ids, *map(self._learn, calls)])
-        remembered = np.searchsorted(flat_bytes(all_words)[1], _MEMO_BYTES, "right") - 1
-        self._known_words, self._known_ids = all_words[:remembered], all_ids[:remembered]
-        return all_ids.take(rows).take(coded.indices)
+        new_ids = pa.chunked_array(map(self._learn, calls), pa.binary()).combine_chunks()
+        if len(new_words) and self._memo.nbytes < _MEMO_BYTES:
+            self._memo = pa.concat_tables([self._memo, pa.table([new_words, new_ids], schema=_MEMO)])
+        in_dictionary_order = np.argsort(np.concatenate([known_places, new_places]))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(in_dictionary_order).take(coded.indices)
 
     def _learn(self, new_words: pa.Array) -> pa.Array:
         words = new_words.to_pylist()
         (ids,) = self._whole([_SEPARATOR.join([*words, ""])])
         ends = np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), np.frombuffer(self._separator, ID_TYPE)))
         if len(self._separator) != ID_TYPE.itemsize or len(ends) != len(words):
-            return pa.array(self._whole(words), pa.large_binary())
+            return pa.array(self._whole(words), pa.binary())
         bounds = ((np.append(-1, ends) + 1) * ID_TYPE.itemsize).tolist()
-        return pa.array([ids[start : end - ID_TYPE.itemsize] for start, end in pairwise(bounds)], pa.large_binary())
+        return pa.array([ids[start : end - ID_TYPE.itemsize] for start, end in pairwise(bounds)], pa.binary())
