@@ -33,6 +33,12 @@ from blockwait.session import shuffle_partitions
 # Suffixes are sorted about this many at a time.
 _SLAB = 1 << 16
 
+# Only the shared part of the corpus reaches the buckets, so fewer will do, and a block sends each a longer list.
+_BLOCKS_PER_BUCKET = 4
+
+# An anchor crowds its bucket if it has an excerpt for every so many bytes of the bucket's share of the corpus.
+_BYTES_PER_CROWDING_EXCERPT = 128
+
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
 _CENSUS = pa.schema({"bucket": pa.int32(), "block": pa.int32(), "anchors": _INTS, "counts": _INTS})
 _SHARED = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "anchors": _INTS, "crowded": pa.list_(pa.bool_())})
@@ -182,9 +188,10 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int =
         raise ValueError(f"Repeats must be at least {ANCHOR_BYTES} bytes long.")
     rows = texts(documents)
     total = rows.agg(F.sum(F.octet_length("text") + F.lit(8).cast("long"))).first()[0] or 0
-    count = max(shuffle_partitions(documents.sparkSession), math.ceil(total / block_bytes))
-    steps = _Steps(min_bytes, buckets=count, crowd=max(8, total // count // 128))
-
+    tasks = shuffle_partitions(documents.sparkSession)
+    count = max(tasks, math.ceil(total / block_bytes))
+    buckets = max(tasks, count // _BLOCKS_PER_BUCKET)
+    steps = _Steps(min_bytes, buckets, crowd=max(8, total // buckets // _BYTES_PER_CROWDING_EXCERPT))
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")).groupBy("block")
 
     def in_each(groups: GroupedData, step: Callable, schema: pa.Schema) -> DataFrame:

@@ -42,7 +42,7 @@ def test_the_sorter_orders_each_bucket_and_finds_its_ties(parts, depth):
     assert list(ties) == [False, *(before == after for before, after in zip(keys, keys[1:]))]
 
 
-@pytest.mark.parametrize("width, block_bytes", [(50, 1 << 20), (24, 4000)])
+@pytest.mark.parametrize("width, block_bytes", [(50, 1 << 20), (24, 1000)])
 def test_repeats_match_brute_force(spark, width, block_bytes):
     rng = random.Random(1)
     passage, originals = prose(rng, 60), [prose(rng, rng.randint(1, 300)) for _ in range(30)]
