@@ -36,10 +36,10 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_examples: int,
 
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the sample, in order, into one row with the model's two matrices."""
+    """Turn the sample, in order, into the model: a row of logits for each class."""
     rows = (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
     model = subwords.train((row["text"].encode(), row["label"]) for row in rows)
-    yield pa.record_batch({"embeddings": [model.embeddings.tobytes()], "output": [model.output.tolist()]})
+    yield pa.record_batch({"logits": [logits.tobytes() for logits in model.feature_logits]})
 
 
 def fit_classifier(
@@ -52,8 +52,8 @@ def fit_classifier(
     Labels other than 0 and 1, or without a document, are ignored. Of labels that disagree, 0 counts.
     """
     sample = _training_sample(documents, labels, max_examples, max_bytes).repartition(1).sortWithinPartitions("doc_id")
-    ((embeddings, output),) = sample.mapInArrow(_train, "embeddings binary, output array<array<double>>").collect()
-    return subwords.SubwordModel(np.frombuffer(embeddings, np.float32).reshape(-1, len(output[0])), np.float32(output))
+    classes = sample.mapInArrow(_train, "logits binary").collect()
+    return subwords.SubwordModel(np.stack([np.frombuffer(row.logits, np.float32) for row in classes]))
 
 
 def _score(documents: DataFrame, model: subwords.SubwordModel) -> Column:

@@ -62,15 +62,12 @@ def probabilities(text: bytes, feature_logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """A vector for each hashed feature, and the output layer with a row for each class."""
+    """Each hashed feature's learned vector after the output layer, with a row for each class.
 
-    embeddings: np.ndarray
-    output: np.ndarray
+    The layer is linear, so averaging these equals classifying the average vector, in a fraction of the space.
+    """
 
-    @property
-    def feature_logits(self) -> np.ndarray:
-        """Each feature's vector through the output layer. Their average is that of the text's average vector."""
-        return self.output @ self.embeddings.T
+    feature_logits: np.ndarray
 
 
 def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -103,4 +100,4 @@ def train(
         error[label] -= 1
         embeddings[rows] = vectors - np.outer(shares * (step / (shares @ shares)), error @ output)
         output -= np.outer(error, average * (step / (1 + average @ average)))
-    return SubwordModel(embeddings, output)
+    return SubwordModel(output @ embeddings.T)
