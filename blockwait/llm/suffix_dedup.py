@@ -197,12 +197,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int =
     def in_each(groups: GroupedData, step: Callable, schema: pa.Schema) -> DataFrame:
         return groups.applyInArrow(lambda group: step(group), from_arrow_schema(schema))
 
+    def by_bucket(sent: DataFrame) -> GroupedData:
+        # Dealt in turn, since hashing would give some tasks several buckets and others none.
+        return sent.repartitionById(tasks, "bucket").groupBy("bucket")
+
     def back_in_blocks(replies: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
         together = blocks.cogroup(replies.groupBy("block"))
         return together.applyInArrow(lambda block, reply: step(block, reply), from_arrow_schema(schema))
 
     census = in_each(blocks, steps.count_anchors, _CENSUS)
-    shared = in_each(census.groupBy("bucket"), steps.find_shared, _SHARED)
+    shared = in_each(by_bucket(census), steps.find_shared, _SHARED)
     excerpts = back_in_blocks(shared, steps.send_excerpts, _EXCERPTS)
-    verdicts = in_each(excerpts.groupBy("bucket"), steps.find_repeats, _VERDICTS)
+    verdicts = in_each(by_bucket(excerpts), steps.find_repeats, _VERDICTS)
     return back_in_blocks(verdicts, steps.cut_repeats, _RESULT)
