@@ -59,23 +59,30 @@ class Similarity:
         common = len(one & other)
         return 100 * common >= self.percent * (len(one) + len(other) - common)
 
+    def _hashes_of(self, words: list[bytes]) -> np.ndarray:
+        hashes = codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        for first in range(1, min(self.shingle_words, len(words))):
+            hashes = hashes[:-1] * 0x9E3779B97F4A7C15 + codes[first:]
+        hashes = np.sort(hashes)
+        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+    def hashed_shingles(self, text: bytes) -> np.ndarray:
+        """The text's whole set, as signed 64-bit hashes."""
+        return self._hashes_of(text.lower().split()).view(np.int64)
+
     def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
         """The size of the text's set, a digest of its words and its signature; only the size if it has no words."""
         words = text.lower().split()
         if not words:
             return 0, None, None
-        hashes = codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        for first in range(1, min(self.shingle_words, len(words))):
-            hashes = hashes[:-1] * 0x9E3779B97F4A7C15 + codes[first:]
-        hashes = np.sort(hashes)
+        hashes = self._hashes_of(words)
         values = (hashes >> 32).astype(np.uint32) | 1
         minima = np.full(SIGNATURE_BYTES, 0xFFFFFFFF, np.uint32)
         for first in range(0, len(values), _SHINGLES_AT_ONCE):
             permuted = values[first : first + _SHINGLES_AT_ONCE, None] * self._permutations
             np.minimum(minima, permuted.min(axis=0), out=minima)
         signature = ((minima * 0x9E3779B1) >> 24).astype(np.uint8).tobytes()
-        distinct = 1 + int(np.count_nonzero(hashes[1:] != hashes[:-1]))
-        return distinct, hashlib.sha256(b" ".join(words)).digest(), signature
+        return len(hashes), hashlib.sha256(b" ".join(words)).digest(), signature
 
     def survivors(self, signature: np.ndarray, signatures: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """The candidates, as rows of ``signatures``, that may be similar after every batch (Satuluri et al., 2012)."""

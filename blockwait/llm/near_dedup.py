@@ -1,11 +1,13 @@
 """Near-duplicate detection by banded MinHash, sequential Bayesian pruning and exact verification.
 
 Documents that share a band of their signatures are candidates, and all bands with the same first document form one
-*bucket*. Every pair in a bucket is either tested or already known to be connected, yet pairs are never listed:
+*bucket*. Every pair in a bucket is tested, known to be connected or proven unlike, yet pairs are never listed:
 
 1. Documents with the same words are represented by the first of them.
 2. Each document is tested against one *pivot* of its buckets. That joins a family of any size in linear work.
-3. In buckets that still span several components, the *strays* outside the largest one are tested against all members.
+3. If buckets stay crowded, as with pages made from one template, their members are regrouped by their rarest shingles.
+   That parts no similar pair, and is used only where it leaves less to test.
+4. In buckets that still span several components, the *strays* outside the largest one are tested against all members.
 
 Tests run in *tiles*, which hold a bounded number of shingles however large their bucket is, and emit only the links
 that join two components.
@@ -19,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwait.llm.batches import flat_bytes, map_texts
@@ -27,14 +29,14 @@ from blockwait.llm.corpus import keep_documents, one_row_per_id, texts, version
 from blockwait.llm.minhash import SIGNATURE_BYTES, Similarity
 from blockwait.llm.sieve import possibly_among
 from blockwait.operators.components import connected_components
-from blockwait.operators.joins import salted_join
+from blockwait.operators.joins import look_up, salted_join
 from blockwait.session import materialize, materialize_columns, no_rows, scratch_folder
 from blockwait.sources.storage import Location
 
 # However short it is, a document weighs this many shingles, which bounds the documents in a tile too.
 _LEAST_WEIGHT = 400
 
-# Further pivots are tried only while step 3 would send the average document to more tiles than this.
+# Further pivots are tried only while step 4 would send the average document to more tiles than this.
 _AFFORDABLE_COPIES = 8
 
 
@@ -64,13 +66,12 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return salted_join(banded, shared, ["band"]).drop("band").distinct().withColumn("label", F.col("doc_id"))
 
 
-def _in_open_buckets(members: DataFrame, attempt: int) -> DataFrame:
+def _in_open_buckets(members: DataFrame, lot: Column) -> DataFrame:
     """The members of buckets that span several components, with the bucket's ``pivot``, ``load`` and ``main`` part.
 
-    Of buckets with the same members, one is enough. The first pivots are the smallest ids, and later ones are random.
+    Of buckets with the same members, one is enough. The pivot is the member with the least ``lot``.
     """
     members = materialize(members)
-    lot = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("doc_id")
     parts = members.groupBy("bucket", "label").agg(
         F.sum("weight").alias("load"),
         F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
@@ -83,7 +84,8 @@ def _in_open_buckets(members: DataFrame, attempt: int) -> DataFrame:
         F.min(F.struct("lot", "doc_id", "label")).alias("pivot"),
         F.max(F.struct("load", "label")).alias("main"),
     )
-    still_open = buckets.where(F.col("main.load") < F.col("load")).dropDuplicates(["roster", "pivot"]).drop("roster")
+    buckets = buckets.withColumn("roster", F.struct("roster", "pivot.doc_id"))
+    still_open = buckets.where(F.col("main.load") < F.col("load")).dropDuplicates(["roster"]).drop("roster")
     return materialize(salted_join(members, materialize(still_open), ["bucket"]))
 
 
@@ -125,6 +127,37 @@ def _stray_tiles(members: DataFrame, slice_shingles: int) -> DataFrame:
     )
 
 
+def _stray_cost(members: DataFrame, slice_shingles: int) -> tuple[int, int]:
+    """The weight of the documents in these buckets, and that of all their seats in :func:`_stray_tiles`."""
+    seats = members.groupBy("doc_id", "weight").agg(F.sum(_own_and_other_slices(slice_shingles)[1]).alias("seats"))
+    return seats.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("seats"))).fillna(0).first()
+
+
+def _by_rare_shingles(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same documents in open buckets by shingle, such that similar ones still meet (Xiao et al., 2008).
+
+    Two texts meet at the rarest shingle that both have. They have at most the ``rest`` of either in common, and their
+    union holds the ``rarer`` ones of both. So a text needn't join a bucket if it has too many shingles that are rarer.
+    """
+    hashed = map_texts(
+        contents.drop("signature").join(members.select("doc_id", "weight", "label").distinct(), "doc_id"),
+        lambda chunk: [list(map(similarity.hashed_shingles, chunk.cast(pa.binary()).to_pylist()))],
+        "shingles array<long>",
+    )
+    shingles = hashed.withColumns({"size": F.size("shingles"), "bucket": F.explode("shingles")}).drop("shingles")
+    shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")).cast("long")
+    ranked = look_up(shingles, shared, ["bucket"]).withColumns({"rest": rest, "rarer": F.col("size") - rest})
+
+    def within_reach(rarer_of_other: Column | int) -> Column:
+        return 100 * F.col("rest") >= similarity.percent * (F.col("rest") + F.col("rarer") + rarer_of_other)
+
+    prefixes = materialize(ranked.where(within_reach(0)))
+    fewest = prefixes.groupBy("bucket").agg(F.min("rarer").alias("fewest"))
+    hopeful = look_up(prefixes, fewest, ["bucket"]).where(within_reach(F.col("fewest")))
+    return _in_open_buckets(hopeful, F.struct(-F.col("holders"), "rarer", "doc_id"))
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Test each probe against the targets in other components, and link each merged label to its least."""
     signatures = flat_bytes(tile["signature"].combine_chunks())[0].reshape(-1, SIGNATURE_BYTES)
@@ -145,7 +178,7 @@ def _components(
     documents: DataFrame, nodes: DataFrame, similarity: Similarity, slice_shingles: int, scratch: Location
 ) -> DataFrame:
     """The ``leader`` of each ``node`` that is similar to another."""
-    members = _in_open_buckets(_bucket_members(nodes, similarity), attempt=0)
+    members = _in_open_buckets(_bucket_members(nodes, similarity), F.col("doc_id"))
     wanted = members.select("doc_id")
     contents = one_row_per_id(possibly_among(texts(documents, version()), wanted)).drop("version")
     signatures = nodes.select("doc_id", "signature").join(wanted.distinct(), "doc_id")
@@ -156,18 +189,27 @@ def _components(
         links = materialize(seated.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long"))
         return connected_components(links.union(components))
 
-    components, last_cost = no_rows(documents.sparkSession, "node long, leader long"), math.inf
-    for attempt in itertools.count(1):
+    def after_pivots(components: DataFrame, members: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
         components = merged(components, _pivot_tiles(members, slice_shingles))
         labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        label = F.coalesce("leader", "doc_id").alias("label")
-        members = _in_open_buckets(labelled.select("bucket", "doc_id", "weight", label), attempt)
-        count, cost = members.agg(F.count("*"), F.sum(_own_and_other_slices(slice_shingles)[1])).first()
-        if not count:
+        label, lot = F.coalesce("leader", "doc_id").alias("label"), F.xxhash64("doc_id", F.lit(attempt))
+        return components, _in_open_buckets(labelled.select("bucket", "doc_id", "weight", label), lot)
+
+    components, last_cost = no_rows(documents.sparkSession, "node long, leader long"), math.inf
+    for attempt in itertools.count(1):
+        components, members = after_pivots(components, members, attempt)
+        weight, cost = _stray_cost(members, slice_shingles)
+        if not weight:
             return components
-        if cost <= _AFFORDABLE_COPIES * count or cost > last_cost / 2:
-            return merged(components, _stray_tiles(members, slice_shingles))
+        if cost <= _AFFORDABLE_COPIES * weight:
+            break
+        if cost > last_cost / 2:
+            components, regrouped = after_pivots(components, _by_rare_shingles(members, contents, similarity), attempt)
+            if _stray_cost(regrouped, slice_shingles)[1] < cost:
+                members = regrouped
+            break
         last_cost = cost
+    return merged(components, _stray_tiles(members, slice_shingles))
 
 
 def find_near_copies(

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from blockwait.llm import near_dedup
 from blockwait.llm.minhash import Similarity
 from blockwait.llm.near_dedup import drop_near_copies, find_near_copies
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus_of, prose, reworded, table_of, words_of
@@ -49,6 +50,25 @@ def test_buckets_that_span_many_tiles_lose_no_link(spark, as_if_large, texts):
     assert by_id(found) == brute_force(texts, 3, 85)
 
 
+def test_texts_from_one_template_are_settled_without_meeting_each_other(spark, monkeypatch):
+    rng = random.Random(3)
+    template = prose(rng, 100)
+    pages = [f"{template} {prose(rng, rng.randint(6, 30))}" for _ in range(600)]
+    pages += [reworded(rng, page, 1) for page in pages[:40]]
+    seats, stray_tiles = [], near_dedup._stray_tiles
+
+    def counted_tiles(members, slice_shingles):
+        tiles = stray_tiles(members, slice_shingles)
+        seats.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_stray_tiles", counted_tiles)
+    expected = brute_force(pages, 3, 85)
+    assert by_id(find_near_copies(corpus_of(spark, pages), Similarity(3, 85), slice_shingles=2000)) == expected
+    assert 100 < sum(kept for *_, kept in expected.values()) < 550
+    assert sum(seats) < 2 * len(pages)
+
+
 def test_the_bayesian_test_prunes_unlike_pairs_and_spares_those_at_the_threshold():
     similarity = Similarity(1, 85)
 
