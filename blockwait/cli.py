@@ -38,6 +38,7 @@ from blockwait.streaming.monitors import ErrorAlerts, SenderBursts, SlidingPrice
 from blockwait.streaming.overdue import OverdueWatch
 from blockwait.streaming.refresh import ModelRefresh
 from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash, start_upserting
+from blockwait.streaming.settlement import Settlement
 from blockwait.streaming.stopping import StoppingDelay
 
 log = logging.getLogger("blockwait")
@@ -131,6 +132,15 @@ def _score_unique(spark: SparkSession, args: argparse.Namespace) -> None:
         start_upserting(messages, model, open_keyed_index(spark, args.index), job).awaitTermination()
 
 
+def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a growing archive into a table, and mark each prediction as mined or replaced when its block arrives."""
+    archive, job = Archive(spark, args.data), _job(spark, args)
+    streams = map(archive.stream, ("topic_messages", "node_transactions", "block_heads"))
+    Settlement(Location(spark, args.table), job).start(*streams, archive_model(archive))
+    if not job.catch_up:
+        spark.streams.awaitAnyTermination()
+
+
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live view of a growing archive up to date in the work folder."""
     archive, job = Archive(spark, args.data), _job(spark, args)
@@ -216,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     unique = command(_score_unique, "topic", "models", "index", "work-dir", streams=True)
     unique.add_argument("--keep", choices=["first", "latest"], default="first", help="which message of a hash counts")
 
+    command(_settle, "data", "table", "work-dir", streams=True)
     monitor = command(_monitor, "data", "work-dir", streams=True)
     monitor.add_argument("view", choices=["prices", "bursts", "errors", "replies", "overdue"])
     command(_refresh, "snapshots", "models", "work-dir", streams=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from blockwait.streaming.job import Job
 from blockwait.streaming.previews import Previews
 from blockwait.streaming.replay import deliveries
 from blockwait.streaming.scoring import ScoringOptions, start_scoring, start_scoring_once_per_hash, start_upserting
+from blockwait.streaming.settlement import Settlement
 
 log = logging.getLogger(__name__)
 
@@ -167,3 +169,18 @@ def compact_index(
         job.start(scored, index.append).awaitTermination()
         index.maintain()
     return index.read()
+
+
+def settle_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 2) -> DataFrame:
+    """Each prediction with its fate, which is written back to the index while messages and blocks arrive in batches."""
+    archive, job = Archive(spark, data_dir), replay_job(spark, work_dir)
+    model, settlement = archive_model(archive), Settlement(job.folder / "fates", job)
+    arrivals = zip_longest(
+        in_batches(archive, "topic_messages", "msg_offset", batches, job),
+        in_batches(archive, "block_heads", "block_number", batches, job),
+    )
+    messages = blocks = None
+    for more_messages, more_blocks in arrivals:
+        messages, blocks = more_messages or messages, more_blocks or blocks
+        settlement.start(messages, archive.stream("node_transactions"), blocks, model)
+    return settlement.read()
