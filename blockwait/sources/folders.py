@@ -31,11 +31,12 @@ def new_label() -> str:
 class BatchFolder:
     """A table that grows by whole batches. It is created if it is missing."""
 
-    def __init__(self, location: Location, schema: str, file_format: str = "parquet"):
+    def __init__(self, location: Location, schema: str, file_format: str = "parquet", compression: str | None = None):
         self.location = location
         self.columns = StructType.fromDDL(schema).names
         self.schema = schema
         self._format = file_format
+        self._options = {"compression": compression} if compression else {}
         self._written: set[str] = set()
         location.create_folder()
 
@@ -51,7 +52,7 @@ class BatchFolder:
         if self._batch(label).exists():
             return False
         draft = self.location.draft()
-        rows.select(*self.columns).write.format(self._format).save(draft.path)
+        rows.select(*self.columns).write.format(self._format).save(draft.path, **self._options)
         if note is not None:
             draft.write_json(_NOTE, note)
         draft.rename_to(self._batch(label))

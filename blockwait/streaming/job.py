@@ -22,6 +22,19 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Left alone, RocksDB reserves megabytes of disk for each store in each partition, however little it holds, and the
+# shuffle files of finished batches stay until the JVM happens to collect its garbage.
+_LITTLE_DISK = {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.compression": "zstd",
+    "spark.sql.streaming.stateStore.compression.codec": "zstd",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# Open stores make small batches quick, but hold a second copy of all state in the executors' memory and on their disks.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 _IDENTITY = "identity.json"
 
 # A stream copies the session's settings as it starts, so jobs with defaults of their own start one at a time.
@@ -59,6 +72,10 @@ class Job:
             self._checkpoint.write_json(_IDENTITY, new_label())
         return self._checkpoint.read_json(_IDENTITY)
 
+    def compact_state(self) -> dict[str, str]:
+        """Like ``LARGE_STATE``, for state as large as the input. A job that catches up keeps no store open."""
+        return {**LARGE_STATE, **_LITTLE_DISK, **(_CLOSE_STORES if self.catch_up else {})}
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer with this job's checkpoint and trigger, for one of Spark's own sinks."""
         writer = stream.writeStream.option("checkpointLocation", self._checkpoint.path)

@@ -18,7 +18,7 @@ def deliveries(recorded: DataFrame, by: str, count: int, folder: Location, targe
     After each delivery, or once if nothing is new, this yields the target as a stream for the job to catch up on.
     Each input file is copied once, when it is first seen; ``folder`` remembers which were.
     """
-    staged = BatchFolder(folder / "staged", target.schema)
+    staged = BatchFolder(folder / "staged", target.schema, compression="zstd")
 
     def stage(batch: DataFrame, label: str) -> None:
         low, high = batch.agg(F.min(by), F.max(by)).first()

@@ -1,11 +1,16 @@
 """Fates that are written back to the index as blocks arrive."""
 
+from hashlib import sha256
+from pathlib import Path
+
 import pytest
 
 from blockwait.cli import main
 from blockwait.plans.inputs import archive_model
+from blockwait.plans.scoring.streams import settle_predictions
 from blockwait.session import overriding
 from blockwait.sources.archive import Archive
+from blockwait.streaming.pairing import salt_if_crowded
 from blockwait.streaming.settlement import Settlement
 from tests.crashes import forget_last_commit
 from tests.feed import gas_table, transaction
@@ -67,6 +72,53 @@ def test_a_new_block_costs_only_the_documents_that_it_settles(spark, feed, settl
     assert settlement.read().where("fate = 'mined'").count() == history // 2 + 1
 
 
+def made_up_hash(*seed):
+    return f"0x{sha256(repr(seed).encode()).hexdigest()}"
+
+
+def test_the_work_folder_takes_under_a_kilobyte_for_a_message(spark, feed, folder, settlement):
+    # The hashes and addresses are made up, and as hard to compress as real ones.
+    count, blocks = 20_000, [made_up_hash("block", number) for number in range(4000)]
+    known = [(made_up_hash(n), made_up_hash("from", n)[:42], hex(n % 9), blocks[n // 5]) for n in range(count)]
+    tell_node(feed, *known)
+    feed.messages(*((0, transaction(tx_hash, sender=sender, nonce=nonce)) for tx_hash, sender, nonce, _ in known))
+    feed.blocks(*((block, "0x0", number, number) for number, block in enumerate(blocks)))
+    fates = settle_predictions(spark, feed.path, work_dir=folder.path)
+    assert fates.where("fate = 'mined' and settled_by = tx_hash").count() == count
+    assert sum(path.stat().st_size for path in Path(folder.path).rglob("*") if path.is_file()) < 1000 * count
+
+
+def test_only_crowded_keys_are_salted(spark):
+    batch = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) as key")
+    salted = batch.withColumn("salt", salt_if_crowded(batch, 30_000, "key"))
+    assert salted.where("key >= 0 and salt is not null").count() < 20
+    assert salted.groupBy("key", "salt").count().where("count > 30").isEmpty()
+
+
+def test_a_key_that_is_crowded_in_only_one_batch_settles_all_its_messages(spark, feed, settlement):
+    rival = (0, transaction("0xaa", nonce="0x7"))
+    tell_node(feed, ("0xbb", "0xf1", "0x7", "0xb2"), ("0xcc", "0xf1", "0x7", "0xb1"))
+    feed.messages(rival, *((0, transaction(f"0x{number:08x}", nonce=hex(8 + number))) for number in range(5000)))
+    feed.blocks(("0xb2", "0xb1", 2, 40))
+    catch_up(spark, feed, settlement)
+    feed.messages(*[rival] * 50)
+    feed.blocks(("0xb1", "0xb0", 1, 4))
+    catch_up(spark, feed, settlement)
+    replaced = [("replaced", "0xcc", 4)]
+    assert fates_of(settlement) == replaced + [("pending", None, None)] * 5000 + replaced * 50
+
+
+def test_hashes_are_kept_compared_and_ranked_as_written(spark, feed, settlement):
+    # Made-up spellings, which are the same bytes when read as hex digits or no hex digits at all.
+    mined, others = ["0x0a", "0x0A"], ["0xa", "0X0a", "0a", "\n", "0x0a\n", "0x", "", "0xé"]
+    tell_node(feed, *((tx_hash, "0xf1", "0x1", "0xb1") for tx_hash in mined), ("0xa", "0xf1", "0x1", "0xB1"))
+    feed.messages(*((0, transaction(tx_hash, nonce="0x1")) for tx_hash in mined + others))
+    feed.blocks(("0xb1", "0xb0", 1, 4))
+    catch_up(spark, feed, settlement)
+    expected = [(text, "mined", text) for text in mined] + [(text, "replaced", "0x0A") for text in others]
+    assert rows_of(settlement.read(), "tx_hash", "fate", "settled_by") == sorted(expected)
+
+
 def test_the_command_fills_its_table(spark, feed, folder, job, settlement):
     feed.messages((1, transaction("0x1")))
     feed.known(("0x1", 5, "0xb1"))
